@@ -1,0 +1,204 @@
+"""Hexagonal neighbourhood cells, numbered by the public H3 standard.
+
+H3 wraps the earth in an icosahedron and lays a hexagonal lattice on each face. A cell's index
+names one of 122 base cells and then, one digit per resolution, which of seven children to take.
+All of that is column arithmetic here, so no native library is needed. The two small lookup arrays
+that it uses are derived from the icosahedron's geometry.
+"""
+
+import cmath
+import json
+import math
+from functools import cache
+from itertools import product
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rillwatch.functions.geo import unit_vector
+
+# Cells of about 0.74 square kilometres. Each step down is seven times larger.
+DEFAULT_RESOLUTION = 8
+FINEST_RESOLUTION = 15
+
+# The standard's faces 0 to 19: latitude and longitude of the centre, and the azimuth of the
+# lattice's i axis, in radians.
+FACES = (
+    (0.803582649718989942, 1.248397419617396099, 5.619958268523939882),
+    (1.307747883455638156, 2.536945009877921159, 5.760339081714187279),
+    (1.054751253523952054, -1.347517358900396623, 0.780213654393430055),
+    (0.600191595538186799, -0.450603909469755746, 0.430469363979999913),
+    (0.491715428198773866, 0.401988202911306943, 6.130269123335111400),
+    (0.172745327415618701, 1.678146885280433686, 2.692877706530642877),
+    (0.605929321571350690, 2.953923329812411617, 2.982963003477243874),
+    (0.427370518328979641, -1.888876200336285401, 3.532912002790141181),
+    (-0.079066118549212831, -0.733429513380867741, 3.494305004259568154),
+    (-0.230961644455383637, 0.506495587332349035, 3.003214169499538391),
+    (0.079066118549212831, 2.408163140208925497, 5.930472956509811562),
+    (0.230961644455383637, -2.635097066257444203, 0.138378484090254847),
+    (-0.172745327415618701, -1.463445768309359553, 0.448714947059150361),
+    (-0.605929321571350690, -0.187669323777381622, 0.158629650112549365),
+    (-0.427370518328979641, 1.252716453253507838, 5.891865957979238535),
+    (-0.600191595538186799, 2.690988744120037492, 2.711123289609793325),
+    (-0.491715428198773866, -2.739604450678486295, 3.294508837434268316),
+    (-0.803582649718989942, -1.893195233972397139, 3.804819692245439833),
+    (-1.307747883455638156, -0.604647643711872080, 3.664438879055192436),
+    (-1.054751253523952054, 1.794075294689396615, 2.361378999196363184),
+)
+# The face whose lattice orients each base cell. Base cells are numbered from north to south.
+HOME_FACES = """
+    1 2 1 2 0 1 1 2 0 2 1 1 3 3 11 4 0 6 0 2 7 2 0 6 10 6 3 11 4 3
+    0 4 5 0 7 11 7 10 12 6 7 4 3 3 4 6 11 8 5 14 5 12 10 4 12 7 11 10 13 10
+    11 9 8 6 8 9 14 5 16 8 5 12 7 12 10 9 13 16 15 15 16 14 13 5 8 14 9 14 17 12
+    16 17 15 16 9 15 13 8 13 17 19 14 19 17 13 17 16 9 15 15 18 18 19 17 19 18 18 19 19 18
+    19 18
+"""
+# The digits of a cell's six outer children, counter-clockwise from the i axis. The centre child
+# is 0, and the pentagons at the icosahedron's corners lack the digit 1.
+DIGITS = (4, 6, 2, 3, 1, 5)
+
+# Lattice points are complex numbers i + j * J_AXIS. Directions count sixths of a turn.
+_J_AXIS = cmath.rect(1, 2 * math.pi / 3)
+_STEPS = ((1, 0), (1, 1), (0, 1), (-1, 0), (-1, -1), (0, -1))
+_PENTAGON_DIRECTIONS = (3, 5, 0, 1, 2)
+_BASE_SPACING = (3 - math.sqrt(5)) / 2
+_BASE_SPAN = range(-2, 3)
+
+
+def with_cell(
+    rows: DataFrame, position: Column, resolution: int = DEFAULT_RESOLUTION, name: str = "grid_cell"
+) -> DataFrame:
+    """Add the H3 index of a ``struct<lat, lon>`` position; null where the position is null."""
+    if not 0 <= resolution <= FINEST_RESOLUTION:
+        raise ValueError(f"resolution must be from 0 to {FINEST_RESOLUTION}, not {resolution}")
+    work = _nearest_lattice_point(rows.withColumn("_position", position), resolution)
+    levels = range(1, resolution + 1)
+    for level in reversed(levels):
+        work = work.withColumns(_step_to_parent(level))
+
+    slot = (F.col("_face") * 25 + (F.col("_i") + 2) * 5 + F.col("_j") + 2).cast("int")
+    base = F.get(_constant(_base_cells(), "array<struct<number:long,turns:array<int>>>"), slot)
+    leading = F.coalesce(*[f"_direction{level}" for level in levels], F.lit(0))
+    work = work.withColumn("_base", base).withColumn("_turns", F.get("_base.turns", leading))
+
+    unused_digits = 8 ** (FINEST_RESOLUTION - resolution) - 1
+    index = F.shiftleft("_base.number", 45) + (1 << 59 | resolution << 52 | unused_digits)
+    for level in levels:
+        direction = (F.col(f"_direction{level}") + F.col("_turns")) % 6
+        digit = F.coalesce(F.get(_constant(DIGITS, "array<long>"), direction), F.lit(0))
+        index += F.shiftleft(digit, 3 * (FINEST_RESOLUTION - level))
+    return work.select(*rows.columns, index.alias(name))
+
+
+def cell_address(cell: Column) -> Column:
+    """A cell index in the hexadecimal form that map tools take."""
+    return F.when(cell.isNotNull(), F.format_string("%x", cell))
+
+
+def _constant(value, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _nearest_lattice_point(rows: DataFrame, resolution: int) -> DataFrame:
+    """Project ``_position`` onto the nearest face and find the hexagon ``(_i, _j)`` under it."""
+
+    def along(axis: Column) -> Column:
+        return F.col("_x") * axis[0] + F.col("_y") * axis[1] + F.col("_z") * axis[2]
+
+    faces = _constant(_projections(resolution), "array<array<array<double>>>")
+    closeness = F.transform(faces, lambda axes, n: F.struct(along(axes[0]), n.alias("face")))
+    centre, i_axis, j_axis = (F.col("_axes")[place] for place in range(3))
+
+    # Three families of parallel lines cut the plane into triangles, each inside one hexagon.
+    i, j = F.col("_i"), F.col("_j")
+    first, second, third = F.floor(2 * i - j), F.floor(i + j), F.floor(2 * j - i)
+    nearest = {"_i": F.floor((first + second + 2) / 3), "_j": F.floor((second + third + 2) / 3)}
+    return (
+        rows.withColumns(dict(zip(("_x", "_y", "_z"), unit_vector(F.col("_position")))))
+        .withColumn("_face", F.when(F.col("_x").isNotNull(), F.array_max(closeness)["face"]))
+        .withColumn("_axes", F.get(faces, F.col("_face")))
+        .withColumns({"_i": along(i_axis) / along(centre), "_j": along(j_axis) / along(centre)})
+        .withColumns(nearest)
+    )
+
+
+def _step_to_parent(level: int) -> dict[str, Column]:
+    """Move ``(_i, _j)`` to the parent cell, noting the child's direction (null for the centre)."""
+
+    def sevenths(i, j):
+        return (3 * i - j, i + 2 * j) if level % 2 else (2 * i + j, 3 * j - i)
+
+    remainders = {sevenths(*step)[0] % 7: direction for direction, step in enumerate(_STEPS)}
+    directions = _constant([remainders.get(remainder) for remainder in range(7)], "array<int>")
+    i, j = sevenths(F.col("_i"), F.col("_j"))
+    return {
+        f"_direction{level}": F.get(directions, F.pmod(i, F.lit(7)).cast("int")),
+        "_i": F.floor((i + 3) / 7),
+        "_j": F.floor((j + 3) / 7),
+    }
+
+
+@cache
+def _frame(face: int) -> tuple[np.ndarray, np.ndarray]:
+    """A face's centre, and its plane's two unit axes as the real and imaginary part of a vector."""
+    lat, lon, azimuth = FACES[face]
+    centre = np.array([math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)])
+    east = np.array([-math.sin(lon), math.cos(lon), 0.0])
+    i_axis = math.cos(azimuth) * np.cross(centre, east) + math.sin(azimuth) * east
+    return centre, i_axis + 1j * np.cross(centre, i_axis)
+
+
+@cache
+def _projections(resolution: int) -> list:
+    """Per face, its centre and the two vectors that measure lattice coordinates."""
+    # Each finer lattice is smaller by the root of 7, and the odd ones are slightly turned.
+    spacing = _BASE_SPACING / 7 ** (resolution // 2) / (3 + _J_AXIS).conjugate() ** (resolution % 2)
+    projections = []
+    for face in range(len(FACES)):
+        centre, axes = _frame(face)
+        plane = axes / spacing
+        j = plane.imag / _J_AXIS.imag
+        projections.append([centre.tolist(), (plane.real + j / 2).tolist(), j.tolist()])
+    return projections
+
+
+def _on_sphere(face: int, point: complex) -> np.ndarray:
+    centre, axes = _frame(face)
+    vector = centre + _BASE_SPACING * (axes * point.conjugate()).real
+    return vector / np.linalg.norm(vector)
+
+
+def _turns_around(pole: np.ndarray, start: np.ndarray, end: np.ndarray, sides: int) -> int:
+    """The counter-clockwise angle from ``start`` to ``end``, in ``sides``-ths of a turn."""
+    start, end = np.cross(pole, start), np.cross(pole, end)
+    angle = math.atan2(pole @ np.cross(start, end), start @ end)
+    return round(angle / math.tau * sides) % sides
+
+
+@cache
+def _base_cells() -> list[dict]:
+    """Per face and coarsest lattice point: its base cell, and the turns to that cell's own frame.
+
+    Five faces meet in a pentagon, so there the turns depend on the first outer child's direction.
+    """
+    slots = [(f, i + j * _J_AXIS) for f, i, j in product(range(len(FACES)), _BASE_SPAN, _BASE_SPAN)]
+    on_face = [(f, p) for f, p in slots if all((p * _J_AXIS**k).real > -1.01 for k in range(3))]
+    by_height = {round(_on_sphere(*slot)[2], 6): _on_sphere(*slot) for slot in on_face}
+    centres = np.array([by_height[height] for height in sorted(by_height, reverse=True)])
+    homes = [int(face) for face in HOME_FACES.split()]
+
+    cells = []
+    for face, point in slots:
+        number = int(np.argmax(centres @ _on_sphere(face, point)))
+        (centre, axes), (home_centre, home_axes) = _frame(face), _frame(homes[number])
+        if (face, point) in on_face and abs(point) > 1.9:
+            place = _turns_around(centres[number], home_centre, centre, 5)
+            inward = round(cmath.phase(-point) / math.tau * 6)
+            sides = [(direction - inward + 3) % 6 - 3 for direction in range(6)]
+            targets = [_PENTAGON_DIRECTIONS[(place + side) % 5] for side in sides]
+            turns = [(target - direction) % 6 for direction, target in enumerate(targets)]
+        else:
+            turns = [_turns_around(centres[number], home_axes.real, axes.real, 6)] * 6
+        cells.append({"number": number, "turns": turns})
+    return cells

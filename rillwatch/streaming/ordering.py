@@ -1,0 +1,16 @@
+"""Restoring event order across micro-batches."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rillwatch.streaming.runs import MicroBatch
+
+
+def release(batch: MicroBatch, rows: DataFrame, horizon: Column) -> DataFrame:
+    """The on-time rows, new or waiting, whose ``ts`` is before ``horizon``; the others wait on.
+
+    Whatever later batches release has a later ``ts``, so sorting each release gives event order.
+    """
+    held = batch.carried("waiting", rows.schema).unionByName(rows)
+    batch.carry("waiting", held.where(F.col("ts") >= horizon))
+    return held.where(F.col("ts") < horizon)
