@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rillwatch.functions.binding import let
 from rillwatch.functions.numbers import is_finite
 from rillwatch.schemas import UNCONVERTED
 
@@ -28,7 +29,7 @@ def parse_curve(text: Column) -> Column:
         return F.struct(xs.alias("xs"), ys.alias("ys"), valid.alias("valid"))
 
     knots = F.struct(coordinates(1).alias("xs"), coordinates(2).alias("ys"))
-    return F.transform(F.array(knots), with_validity)[0]
+    return let(knots, with_validity)
 
 
 def _covers(curve: Column, raw: Column) -> Column:
@@ -44,7 +45,7 @@ def calibrated(curve: Column, raw: Column) -> Column:
         return F.when(x1.isNull(), y0).otherwise(y0 + (y1 - y0) / (x1 - x0) * (raw - x0))
 
     knots_passed = F.size(F.filter(xs, lambda x: x <= raw))
-    value = F.transform(F.array(knots_passed), on_segment)[0]
+    value = let(knots_passed, on_segment)
     return F.when(curve["valid"] & _covers(curve, raw), value).otherwise(UNCONVERTED)
 
 

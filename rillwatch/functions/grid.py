@@ -9,13 +9,15 @@ that it uses are derived from the icosahedron's geometry.
 import cmath
 import json
 import math
+from collections.abc import Callable, Sequence
 from functools import cache
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rillwatch.functions.binding import let
 from rillwatch.functions.geo import unit_vector
 
 # Cells of about 0.74 square kilometres. Each step down is seven times larger.
@@ -66,29 +68,17 @@ _BASE_SPACING = (3 - math.sqrt(5)) / 2
 _BASE_SPAN = range(-2, 3)
 
 
-def with_cell(
-    rows: DataFrame, position: Column, resolution: int = DEFAULT_RESOLUTION, name: str = "grid_cell"
-) -> DataFrame:
-    """Add the H3 index of a ``struct<lat, lon>`` position; null where the position is null."""
+def cell_index(position: Column, resolution: int = DEFAULT_RESOLUTION) -> Column:
+    """The H3 index of a ``struct<lat, lon>`` position; null where the position is null."""
     if not 0 <= resolution <= FINEST_RESOLUTION:
         raise ValueError(f"resolution must be from 0 to {FINEST_RESOLUTION}, not {resolution}")
-    work = _nearest_lattice_point(rows.withColumn("_position", position), resolution)
-    levels = range(1, resolution + 1)
-    for level in reversed(levels):
-        work = work.withColumns(_step_to_parent(level))
 
-    slot = (F.col("_face") * 25 + (F.col("_i") + 2) * 5 + F.col("_j") + 2).cast("int")
-    base = F.get(_constant(_base_cells(), "array<struct<number:long,turns:array<int>>>"), slot)
-    leading = F.coalesce(*[f"_direction{level}" for level in levels], F.lit(0))
-    work = work.withColumn("_base", base).withColumn("_turns", F.get("_base.turns", leading))
+    def index(place: Column) -> Column:
+        cell = let(F.array(*unit_vector(place)), lambda vector: _cell_under(vector, resolution))
+        levels = _constant(list(range(resolution, 0, -1)), "array<int>")
+        return F.when(place.isNotNull(), F.aggregate(levels, cell, _parent, _packed))
 
-    unused_digits = 8 ** (FINEST_RESOLUTION - resolution) - 1
-    index = F.shiftleft("_base.number", 45) + (1 << 59 | resolution << 52 | unused_digits)
-    for level in levels:
-        direction = (F.col(f"_direction{level}") + F.col("_turns")) % 6
-        digit = F.coalesce(F.get(_constant(DIGITS, "array<long>"), direction), F.lit(0))
-        index += F.shiftleft(digit, 3 * (FINEST_RESOLUTION - level))
-    return work.select(*rows.columns, index.alias(name))
+    return let(position, index)
 
 
 def cell_address(cell: Column) -> Column:
@@ -96,47 +86,66 @@ def cell_address(cell: Column) -> Column:
     return F.when(cell.isNotNull(), F.format_string("%x", cell))
 
 
-def _constant(value, data_type: str) -> Column:
+def _constant(value: Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _nearest_lattice_point(rows: DataFrame, resolution: int) -> DataFrame:
-    """Project ``_position`` onto the nearest face and find the hexagon ``(_i, _j)`` under it."""
+def _cell(face: Column, i: Column, j: Column, path: Column) -> Column:
+    """A lattice point of a face, and the directions that lead from it down to the finest cell."""
+    return F.struct(face.alias("face"), i.alias("i"), j.alias("j"), path.alias("path"))
 
-    def along(axis: Column) -> Column:
-        return F.col("_x") * axis[0] + F.col("_y") * axis[1] + F.col("_z") * axis[2]
 
+def _cell_under(vector: Column, resolution: int) -> Column:
+    """Project a unit vector onto the nearest face and find the hexagon that it falls in."""
     faces = _constant(_projections(resolution), "array<array<array<double>>>")
+
+    def along(axis: Column) -> Column:
+        return vector[0] * axis[0] + vector[1] * axis[1] + vector[2] * axis[2]
+
+    def hexagon(face: Column, projected: Column) -> Column:
+        # Three families of parallel lines cut the plane into triangles, each inside one hexagon.
+        i, j = projected[1] / projected[0], projected[2] / projected[0]
+        first, second, third = F.floor(2 * i - j), F.floor(i + j), F.floor(2 * j - i)
+        nearest = F.floor((first + second + 2) / 3), F.floor((second + third + 2) / 3)
+        return _cell(face, *nearest, _constant([], "array<int>"))
+
+    def on_face(face: Column) -> Column:
+        return let(F.transform(F.get(faces, face), along), lambda found: hexagon(face, found))
+
     closeness = F.transform(faces, lambda axes, n: F.struct(along(axes[0]), n.alias("face")))
-    centre, i_axis, j_axis = (F.col("_axes")[place] for place in range(3))
-
-    # Three families of parallel lines cut the plane into triangles, each inside one hexagon.
-    i, j = F.col("_i"), F.col("_j")
-    first, second, third = F.floor(2 * i - j), F.floor(i + j), F.floor(2 * j - i)
-    nearest = {"_i": F.floor((first + second + 2) / 3), "_j": F.floor((second + third + 2) / 3)}
-    return (
-        rows.withColumns(dict(zip(("_x", "_y", "_z"), unit_vector(F.col("_position")))))
-        .withColumn("_face", F.when(F.col("_x").isNotNull(), F.array_max(closeness)["face"]))
-        .withColumn("_axes", F.get(faces, F.col("_face")))
-        .withColumns({"_i": along(i_axis) / along(centre), "_j": along(j_axis) / along(centre)})
-        .withColumns(nearest)
-    )
-
-
-def _step_to_parent(level: int) -> dict[str, Column]:
-    """Move ``(_i, _j)`` to the parent cell, noting the child's direction (null for the centre)."""
-
-    def sevenths(i, j):
-        return (3 * i - j, i + 2 * j) if level % 2 else (2 * i + j, 3 * j - i)
-
-    remainders = {sevenths(*step)[0] % 7: direction for direction, step in enumerate(_STEPS)}
-    directions = _constant([remainders.get(remainder) for remainder in range(7)], "array<int>")
-    i, j = sevenths(F.col("_i"), F.col("_j"))
-    return {
-        f"_direction{level}": F.get(directions, F.pmod(i, F.lit(7)).cast("int")),
-        "_i": F.floor((i + 3) / 7),
-        "_j": F.floor((j + 3) / 7),
-    }
+    return let(F.array_max(closeness)["face"], on_face)
+
+
+def _parent(cell: Column, level: Column) -> Column:
+    """The cell one level coarser, with this child's direction (null for the centre) on its path."""
+
+    def up(sevenths: Callable) -> Column:
+        by_remainder = {sevenths(*step)[0] % 7: direction for direction, step in enumerate(_STEPS)}
+        directions = _constant([by_remainder.get(rest) for rest in range(7)], "array<int>")
+        i, j = sevenths(cell["i"], cell["j"])
+        direction = F.get(directions, F.pmod(i, F.lit(7)).cast("int"))
+        path = F.concat(F.array(direction), cell["path"])
+        return _cell(cell["face"], F.floor((i + 3) / 7), F.floor((j + 3) / 7), path)
+
+    from_odd = up(lambda i, j: (3 * i - j, i + 2 * j))
+    from_even = up(lambda i, j: (2 * i + j, 3 * j - i))
+    return F.when(level % 2 == 1, from_odd).otherwise(from_even)
+
+
+def _packed(cell: Column) -> Column:
+    """The index bits: the cell mode, the resolution, the base cell, and three per digit."""
+    path, digits = cell["path"], _constant(DIGITS, "array<long>")
+    slot = (cell["face"] * 25 + (cell["i"] + 2) * 5 + cell["j"] + 2).cast("int")
+    base = F.get(_constant(_base_cells(), "array<struct<number:long,turns:array<int>>>"), slot)
+    header = (1 << 14) + F.shiftleft(F.size(path), 7) + base["number"]
+    unused = F.array_repeat(F.lit(7), FINEST_RESOLUTION - F.size(path))
+
+    def turned(turns: Column) -> Column:
+        return F.transform(path, lambda step: F.coalesce(F.get(digits, (step + turns) % 6), F.lit(0)))
+
+    leading = F.coalesce(F.get(F.filter(path, lambda step: step.isNotNull()), 0), F.lit(0))
+    used = let(F.get(base["turns"], leading), turned)
+    return F.aggregate(F.concat(used, unused), header, lambda bits, digit: bits * 8 + digit)
 
 
 @cache

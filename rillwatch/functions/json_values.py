@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rillwatch.functions.binding import evaluated_once, let
 from rillwatch.functions.numbers import JSON_INTEGER, JSON_NUMBER, parse_integer, parse_number
 from rillwatch.schemas import TEXT, record
 
@@ -29,15 +30,6 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KINDS = {"=": "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a generator of exactly one row, to be selected as a column of its own.
-
-    The optimizer copies a plain column's expression into every filter that tests it, but pushes
-    nothing through a generator. That keeps costly parsing to once per row.
-    """
-    return F.explode_outer(F.array(value))
-
-
 def _parse_whole(payload: Column, tagging: str, object_type: str) -> Column:
     """Parse ``[payload, end marker]``, which proves that nothing trails the object.
 
@@ -50,7 +42,7 @@ def _parse_whole(payload: Column, tagging: str, object_type: str) -> Column:
     def sole_object(values: Column) -> Column:
         return F.when((F.size(values) == 2) & F.get(values, 1)["end"].isNotNull(), F.get(values, 0))
 
-    return evaluated_once(F.transform(F.array(parsed), sole_object)[0])
+    return evaluated_once(let(parsed, sole_object))
 
 
 def members(payload: Column, keys: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from rillwatch import schemas
 from rillwatch.functions.times import ALLOWED_LATENESS, DAY, is_late
 from rillwatch.operators.attributes import ATTRIBUTE_KEY, snapshot_entries
 from rillwatch.operators.enrichment import apply_attributes, compile_updates, enrich_asof
-from rillwatch.operators.grid import DEFAULT_RESOLUTION
+from rillwatch.functions.grid import DEFAULT_RESOLUTION
 from rillwatch.operators.messages import MEASUREMENT, UPDATE, accepted, rejected
 from rillwatch.operators.packets import inspect_packets, packet_readings
 from rillwatch.sources.caching import cached

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillwatch.jobs.alerting import start_neighborhood_alerts
 from rillwatch.jobs.archiving import start_archiving
 from rillwatch.jobs.enrichment import start_enrichment
-from rillwatch.operators.grid import DEFAULT_RESOLUTION
+from rillwatch.functions.grid import DEFAULT_RESOLUTION
 from rillwatch.operators.neighborhood import STANDARD_RULE, AlertRule
 from rillwatch.sources.topics import EARLIEST
 from rillwatch.streaming.runs import StreamRun, await_all

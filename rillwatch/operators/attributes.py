@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rillwatch.functions.curves import parse_curve
 from rillwatch.functions.geo import distance_metres, parse_location
 from rillwatch.functions.times import MILLISECOND, to_epoch
-from rillwatch.operators.grid import DEFAULT_RESOLUTION, with_cell
+from rillwatch.functions.grid import DEFAULT_RESOLUTION, cell_index
 from rillwatch.operators.ordering import in_order
-from rillwatch.operators.writes import last_write_wins
+from rillwatch.operators.writes import has_key, last_write_wins
 from rillwatch.schemas import ATTRIBUTES, NO_CELL
 
 ATTRIBUTE_KEY = ("sensor_id", "parameter")
@@ -21,7 +21,7 @@ _ENTRY = r"(?s)\A(.*)@(\d{1,14})\z"
 
 def complete_updates(updates: DataFrame) -> DataFrame:
     """The updates that name a sensor, a time, a parameter and a value."""
-    return updates.dropna(subset=["sensor_id", "ts", "parameter", "value"])
+    return updates.where(has_key([*ATTRIBUTE_KEY, "ts"]) & F.col("value").isNotNull())
 
 
 def updates_of(updates: DataFrame, parameters: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -85,12 +85,12 @@ def locations(
     updates: DataFrame, resolution: int = DEFAULT_RESOLUTION, longitude_first: bool = False
 ) -> DataFrame:
     """The geolocation updates with ``lat``, ``lon`` and the ``grid_cell`` that they fall in."""
-    placed = updates.where(F.col("parameter") == "geolocation").withColumn(
-        "position", parse_location(F.col("value"), longitude_first)
+    cell = F.coalesce(cell_index(F.col("position"), resolution), F.lit(NO_CELL))
+    return (
+        updates.where(F.col("parameter") == "geolocation")
+        .withColumn("position", parse_location(F.col("value"), longitude_first))
+        .select(*updates.columns, "position.*", cell.alias("grid_cell"))
     )
-    cell = F.coalesce("grid_cell", F.lit(NO_CELL)).alias("grid_cell")
-    gridded = with_cell(placed, F.col("position"), resolution)
-    return gridded.select(*updates.columns, "position.*", cell)
 
 
 def relocations(updates: DataFrame, min_metres: float = 100.0) -> DataFrame:

@@ -27,7 +27,7 @@ from rillwatch.operators.attributes import (
     snapshot_updates,
     updates_of,
 )
-from rillwatch.operators.grid import DEFAULT_RESOLUTION, with_cell
+from rillwatch.functions.grid import DEFAULT_RESOLUTION, cell_index
 from rillwatch.operators.ordering import in_order
 from rillwatch.schemas import ATTRIBUTES, NO_CELL, UNKNOWN
 
@@ -104,14 +104,13 @@ def compile_updates(updates: DataFrame, resolution: int = DEFAULT_RESOLUTION) ->
         return F.when(F.col("parameter") == parameter, value)
 
     text = F.col("value")
-    position = only_for("geolocation", parse_location(text))
+    located_cell = only_for("geolocation", cell_index(parse_location(text), resolution))
     compiled = F.struct(
         text.alias("text"),
-        F.coalesce("grid_cell", only_for("cell", parse_integer(text))).alias("cell"),
+        F.coalesce(located_cell, only_for("cell", parse_integer(text))).alias("cell"),
         only_for("conversion", parse_curve(text)).alias("curve"),
     )
-    gridded = with_cell(updates_of(updates), position, resolution)
-    return gridded.withColumn("value", compiled).drop("grid_cell")
+    return updates_of(updates).withColumn("value", compiled)
 
 
 def apply_attributes(enriched: DataFrame) -> DataFrame:

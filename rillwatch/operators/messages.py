@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwatch.functions import json_values as json
+from rillwatch.functions.binding import evaluated_once
 from rillwatch.functions.numbers import JSON_NUMBER, finite_or_null
 from rillwatch.functions.times import MILLISECOND, SECOND, from_epoch, to_epoch
 from rillwatch.schemas import NO_CELL, UNCONVERTED, UNKNOWN
@@ -78,7 +79,7 @@ class MessageFormat:
         )
         return (
             messages.withColumn("_json", parsed)
-            .withColumn("_values", json.evaluated_once(F.struct(*values)))
+            .withColumn("_values", evaluated_once(F.struct(*values)))
             .select(*messages.columns, "_values.*", reason.alias("reason"))
         )
 

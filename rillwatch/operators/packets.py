@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwatch.functions import json_values as json
+from rillwatch.functions.binding import evaluated_once
 from rillwatch.functions.times import HOUR, SECOND, floor_time, from_epoch, from_iso
 from rillwatch.operators.messages import is_rejected
 
@@ -81,7 +82,7 @@ def inspect_packets(packets: DataFrame, on_bad_field: str = "stop") -> DataFrame
         packets.withColumn("_json", json.members(F.col("payload"), keys))
         .withColumn("format", _format(F.col("_json"), lambda key: member(key).isNotNull()))
         .withColumns(header)
-        .withColumn("_offered", json.evaluated_once(offered))
+        .withColumn("_offered", evaluated_once(offered))
         .withColumn("_first_fault", F.array_position(faults, True))
         .select(*packets.columns, "format", readings.alias("readings"), reason.alias("reason"))
     )

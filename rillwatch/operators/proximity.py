@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwatch.functions.geo import chord, distance_metres, parse_location, unit_vector
-from rillwatch.functions.json_values import evaluated_once
+from rillwatch.functions.binding import evaluated_once
 from rillwatch.functions.times import HOUR, floor_time, shifted
 from rillwatch.operators.components import connected_components
 from rillwatch.operators.neighborhood import STANDARD_RULE, AlertRule, deviations, is_usable

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillwatch.jobs.enrichment import backfill_measurements, refresh_snapshot
 from rillwatch.operators import attributes, audits, enrichment
-from rillwatch.operators.grid import cell_address
+from rillwatch.functions.grid import cell_address
 from rillwatch.plans.workspace import Workspace
 from rillwatch.sources.datasets import load
 from rillwatch.sources.tables import Table

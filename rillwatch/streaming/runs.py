@@ -86,6 +86,10 @@ class StreamRun:
         return self.spark.read.schema(schema).json(folder.path)
 
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        if self.trigger is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval(self.trigger))
         # A query copies the session's settings as it starts, so they can be put back at once.
         conf = self.spark.conf
         with ExitStack() as restore:
