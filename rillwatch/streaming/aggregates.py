@@ -22,7 +22,6 @@ from rillwatch.functions.times import (
 from rillwatch.operators.messages import ALERT
 from rillwatch.operators.neighborhood import NEIGHBORHOOD, is_usable
 from rillwatch.operators.writes import first_write_wins, has_key
-from rillwatch.sources.topics import is_heartbeat
 from rillwatch.streaming.clocks import on_time, with_arrival_watermark
 
 # An alert is raised well after the measurement that it is about, so it may be much later.
@@ -36,7 +35,7 @@ def deduplicate(measurements: DataFrame, lateness: timedelta = ALLOWED_LATENESS)
     emitted, and forgotten, once it can only come again late.
     """
     key = ["sensor_id", "ts"]
-    kept = on_time(measurements, has_key(key), lateness)
+    kept = on_time(measurements, "measurements", has_key(key), lateness)
     return first_write_wins(kept, key, ["arrived_at", "seq"])
 
 
@@ -51,7 +50,7 @@ def cell_windows(
     Aggregating per sensor first gives the exact number of sensors without keeping a set of them.
     """
     return (
-        on_time(measurements, is_usable() & F.col("type").isNotNull(), lateness)
+        on_time(measurements, "measurements", is_usable() & F.col("type").isNotNull(), lateness)
         .groupBy(*NEIGHBORHOOD, F.window("ts", interval(length), interval(slide)), "sensor_id")
         .agg(
             F.count("*").alias("points"),
@@ -91,7 +90,7 @@ def arrival_delays(
     levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     quantiles = F.percentile_approx(delay, list(levels.values()), accuracy)
     return (
-        with_arrival_watermark(measurements, ~is_heartbeat() & has_key(["ts"]), lateness)
+        with_arrival_watermark(measurements, "measurements", has_key(["ts"]), lateness)
         .groupBy(F.window("arrived_at", interval(HOUR)))
         .agg(
             F.count("*").alias("points"),
@@ -139,7 +138,7 @@ def alert_followups(
     alerts = _alerts_on_time(alert_messages, lateness).select(
         "seq", "sensor_id", "ts", "lower", "upper", F.explode(F.array(block, block + 1)).alias("at")
     )
-    later = on_time(measurements, is_usable(), lateness).select(
+    later = on_time(measurements, "measurements", is_usable(), lateness).select(
         F.col("sensor_id").alias("later_sensor_id"),
         F.col("ts").alias("later_ts"),
         block.alias("later_at"),
@@ -162,4 +161,4 @@ def alert_followups(
 
 
 def _alerts_on_time(alert_messages: DataFrame, lateness: timedelta) -> DataFrame:
-    return on_time(ALERT.inspect(alert_messages), F.col("reason").isNull(), lateness)
+    return on_time(ALERT.inspect(alert_messages), "alerts", F.col("reason").isNull(), lateness)

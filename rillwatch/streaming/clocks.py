@@ -16,21 +16,27 @@ from rillwatch.functions.times import ALLOWED_LATENESS, SECOND, interval, is_lat
 
 
 def with_arrival_watermark(
-    stream: DataFrame, keep: Column, lateness: timedelta = ALLOWED_LATENESS
+    stream: DataFrame, name: str, keep: Column, lateness: timedelta = ALLOWED_LATENESS
 ) -> DataFrame:
-    """Let every row and heartbeat move a watermark on ``arrived_at``, then apply ``keep``."""
+    """Let every row and heartbeat move a watermark on ``arrived_at``, then apply ``keep``.
+
+    The rows received and kept are counted in the query's progress, under ``name``.
+    """
     # Spark treats a row at the watermark itself as late, hence the extra second.
     clocked = stream.withWatermark("arrived_at", interval(lateness + SECOND))
-    # A single condition that uses the watermark's column is never pushed below the watermark.
-    return clocked.where(F.when(keep, F.col("arrived_at")).isNotNull())
+    # No filter is pushed below an observation, so none can hide a heartbeat from the watermark.
+    counted = clocked.observe(name, F.count("*").alias("received"), F.count_if(keep).alias("kept"))
+    return counted.where(keep)
 
 
-def on_time(stream: DataFrame, keep: Column, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def on_time(
+    stream: DataFrame, name: str, keep: Column, lateness: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
     """The rows that satisfy ``keep`` and are not late, with ``ts`` as the watermarked column.
 
     Windows, joins and aggregates over ``ts`` then finish and forget by the arrival clock.
     """
-    kept = with_arrival_watermark(stream, keep & ~is_late(lateness), lateness)
+    kept = with_arrival_watermark(stream, name, keep & ~is_late(lateness), lateness)
     marked = kept.withMetadata("ts", kept.schema["arrived_at"].metadata)
     return marked.withColumn("arrived_at", F.timestamp_micros(F.unix_micros("arrived_at")))
 

@@ -13,14 +13,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType
 
 from rillwatch.functions.times import ALLOWED_LATENESS, CALENDAR, elapsed, is_late, micros, to_epoch
 from rillwatch.operators.writes import has_key
+from rillwatch.schemas import LONG, TEXT, TIME, record
 from rillwatch.sources.topics import is_heartbeat
 from rillwatch.streaming.clocks import with_arrival_watermark
 
 MAX_SILENCE = timedelta(minutes=90)
 
+# Event times cross into Python as epoch microseconds, since pandas cannot hold every year.
+_SPAN = record(sensor_id=TEXT, first=LONG, last=LONG, arrived_at=TIME)
+_REPORT = record(sensor_id=TEXT, last_seen=LONG, resumed_at=LONG, at_close=BooleanType())
+
 
 def silence_reports(
     measurements: DataFrame, limit: timedelta = MAX_SILENCE, lateness: timedelta = ALLOWED_LATENESS
@@ -30,16 +36,15 @@ def silence_reports(
     Pass every micro-batch of the result through :func:`confirmed`.
     """
     alive = has_key(["sensor_id", "ts"]) & ~is_late(lateness)
-    signs = measurements.where(alive | is_heartbeat()).select(
-        "sensor_id", to_epoch("ts", limit).alias("block"), F.unix_micros("ts").alias("at"), "arrived_at"
-    )
-    spans = signs.mapInArrow(_spans, "sensor_id string, first long, last long, arrived_at timestamp")
+    block, instant = to_epoch("ts", limit).alias("block"), F.unix_micros("ts").alias("at")
+    signs = measurements.where(alive | is_heartbeat())
+    spans = signs.select("sensor_id", block, instant, "arrived_at").mapInArrow(_spans, _SPAN)
     reports = (
-        with_arrival_watermark(spans, has_key(["sensor_id"]), lateness)
+        with_arrival_watermark(spans, "spans", has_key(["sensor_id"]), lateness)
         .groupBy("sensor_id")
         .applyInPandasWithState(
             partial(_watch, limit=micros(limit)),
-            outputStructType="sensor_id string, last_seen long, resumed_at long, at_close boolean",
+            outputStructType=_REPORT,
             stateStructType="firsts array<long>, lasts array<long>, reported boolean",
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
@@ -89,7 +94,7 @@ def _watch(
     if not reported or len(spans) > 1:
         state.setTimeoutTimestamp((spans[1][0] if reported else last_seen + limit) // 1000)
     if reports:
-        yield pd.DataFrame(reports, dtype=object)
+        yield pd.DataFrame(reports, columns=_REPORT.names, dtype=object)
 
 
 def _bridged(spans: list[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
