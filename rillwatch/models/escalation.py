@@ -15,7 +15,7 @@ from rillwatch.functions.numbers import finite_or_null
 from rillwatch.functions.times import elapsed, micros
 from rillwatch.models.splits import is_training
 from rillwatch.operators.neighborhood import EVENT_ORDER, STANDARD_RULE, AlertRule, deviations
-from rillwatch.operators.ordering import in_order
+from rillwatch.operators.ordering import SUM, in_order
 from rillwatch.sources.files import staged
 
 INTERCEPT = "intercept"
@@ -26,14 +26,21 @@ _DECIMALS = 6
 def examples(measurements: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """Every outlier with its ``features``, whether it ``escalated``, and if it is for ``training``.
 
-    Features look only backwards: at the outlier, and at its sensor's last measurement and outlier.
+    Features look only backwards: at the outlier itself, at its sensor's last measurement and last
+    outlier, and at how far and how often that sensor has deviated so far.
     """
     scored = staged(deviations(measurements, rule).drop("grid_cell", "type", "average"))
     reading = F.struct("ts", "deviation", "raw_value")
+    so_far = {
+        "readings": F.lit(1),
+        "outliers": F.col("is_outlier").cast("int"),
+        "total_deviation": F.col("deviation"),
+    }
     found = (
         in_order(scored, ["sensor_id"], EVENT_ORDER)
+        .running(SUM, so_far)
         .lagged(reading, "last_reading")
-        .transform(lambda rows: rows.where("is_outlier"))
+        .transform(lambda rows: staged(rows.where("is_outlier")))
         .lagged(reading, "last_outlier")
         .led(reading, "next_outlier")
         .rows
@@ -95,6 +102,8 @@ def _features(rule: AlertRule) -> dict[str, Column]:
     deviation = F.col("deviation")
     features = {
         "size": F.log(deviation / rule.threshold),
+        "size_for_sensor": F.log(deviation * F.col("readings") / F.col("total_deviation")),
+        "outlier_share": F.col("outliers") / F.col("readings"),
         "jump": F.log1p(F.abs(F.col("raw_value") - F.col("last_reading.raw_value"))),
         "follows_outlier": F.col("last_reading.deviation") > rule.threshold,
     }

@@ -37,17 +37,19 @@ def daily_profiles(measurements: DataFrame) -> DataFrame:
 
 def fit(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """The ``centre`` of each of at most ``clusters`` k-means clusters, run until none moves."""
-    spark, count = profiles.sparkSession, profiles.count()
-    centres = []
-    if count:
+    spark = profiles.sparkSession
+    # With no more shapes than clusters, each shape is a cluster of its own.
+    shapes = profiles.select("profile").distinct().limit(clusters + 1)
+    centres = [row.profile for row in shapes.collect()]
+    if len(centres) > clusters:
         # The seeding depends on how rows lie in partitions, so the layout is fixed first.
-        arranged = profiles.repartition(1 + count // slice_rows(spark), "sensor_id")
+        arranged = profiles.repartition(1 + profiles.count() // slice_rows(spark), "sensor_id")
         vectors = arranged.sortWithinPartitions("sensor_id").select(
             array_to_vector("profile").alias("features")
         )
         model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-9).fit(vectors)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    return spark.createDataFrame(list(enumerate(centres)), CENTRES_SCHEMA).coalesce(1)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    return spark.createDataFrame(list(enumerate(sorted(centres))), CENTRES_SCHEMA).coalesce(1)
 
 
 def assign(profiles: DataFrame, centres: DataFrame) -> DataFrame:

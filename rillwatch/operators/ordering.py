@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rillwatch.functions.binding import evaluated_once
+
 SLICE_ROWS_SETTING = "spark.rillwatch.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 # Slices grow when the input would need more cuts than this. It bounds every broadcast below.
@@ -226,4 +228,5 @@ def _assign_slices(
         passed, step = F.col("_passed"), 1 << power
         beyond = F.get("_cuts", passed + step - 1) <= F.struct(*order)
         searched = searched.withColumn("_passed", passed + F.when(beyond, step).otherwise(0))
-    return searched.select(*rows.columns, (F.col("_first") + F.col("_passed")).alias(SLICE))
+    slice_id = evaluated_once(F.col("_first") + F.col("_passed"))
+    return searched.select(*rows.columns, slice_id.alias(SLICE))

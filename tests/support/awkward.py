@@ -201,7 +201,8 @@ def _update_message(chance: random.Random, sensor_id: str, ts: datetime) -> dict
 def _measurement_message(chance: random.Random, sensor_id: str, ts: datetime) -> dict:
     time = millis(FAR_FUTURE if chance.random() < 0.005 else ts)
     extras = chance.choice([{}, {"r": "1", "ty": "level", "c": 2}, {"r": 2, "g": "1,2", "u": 5}])
-    return {"n": sensor_id, "t": time, "v": _value(chance), **extras}
+    spike = 400 * (ts.minute == 55 and ts.hour % 3 == 0)
+    return {"n": sensor_id, "t": time, "v": _value(chance) + spike, **extras}
 
 
 def _alert_message(chance: random.Random, sensor_id: str, ts: datetime) -> dict:

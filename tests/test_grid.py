@@ -19,7 +19,7 @@ METRES_PER_DEGREE = 6_371_000 * math.pi / 180
 
 
 def cells(spark, lats, lons, resolution=8) -> np.ndarray:
-    positions = spark.createDataFrame(pa.table({"lat": lats, "lon": lons}))
+    positions = spark.createDataFrame(pa.table({"lat": lats, "lon": lons})).coalesce(1)
     return positions.select(cell_index(F.struct("lat", "lon"), resolution)).toArrow()[0].to_numpy()
 
 
