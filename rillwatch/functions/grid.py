@@ -141,7 +141,7 @@ def _packed(cell: Column) -> Column:
     unused = F.array_repeat(F.lit(7), FINEST_RESOLUTION - F.size(path))
 
     def turned(turns: Column) -> Column:
-        return F.transform(path, lambda step: F.coalesce(F.get(digits, (step + turns) % 6), F.lit(0)))
+        return F.transform(path, lambda to: F.coalesce(F.get(digits, (to + turns) % 6), F.lit(0)))
 
     leading = F.coalesce(F.get(F.filter(path, lambda step: step.isNotNull()), 0), F.lit(0))
     used = let(F.get(base["turns"], leading), turned)

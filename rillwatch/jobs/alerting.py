@@ -64,7 +64,7 @@ def start_moving_averages(
     rule: AlertRule = STANDARD_RULE,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
-    """Give each on-time row of a live measurement log its neighbourhood's average in event order."""
+    """Give each on-time row of a live log its neighbourhood's average, in event order."""
 
     def handle(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)

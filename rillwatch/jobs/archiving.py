@@ -21,7 +21,7 @@ from rillwatch.operators.messages import (
 )
 from rillwatch.operators.writes import has_key
 from rillwatch.sources.archive import LAYOUTS, Archive
-from rillwatch.sources.datasets import read_parquet
+from rillwatch.sources.datasets import read_messages, read_parquet
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import LATEST, arrival_order
 from rillwatch.streaming.runs import MicroBatch, StreamRun
@@ -43,10 +43,11 @@ def start_archiving(
     """Store the live measurement, update and alert topics, inserting only absent keys.
 
     The archive itself decides what is a repeat, so no record is too late and a replay adds
-    nothing. With ``fresh`` the three tables are dropped first.
+    nothing. With ``fresh`` the three tables are dropped first, but only at a checkpoint's first
+    start: a restart with the same options must not lose what it will not read again.
     """
     tables = Archive(run.spark, archive)
-    tables.create(fresh)
+    tables.create(fresh and run.is_first_start())
 
     def store(table: str, batch: MicroBatch) -> None:
         inspected = batch.cache(FORMATS[table].inspect(batch.rows).drop("payload"))
@@ -76,12 +77,12 @@ def start_passthrough(
 
     Packets are stamped with constant attributes, published, and upserted so that the last write
     wins. Updates are only counted. Unless told otherwise, this job starts from new messages. It
-    creates the archive only with ``create``, or with ``fresh``, which drops it first.
+    creates the archive only with ``create``, or with ``fresh``, which drops it at the first start.
     """
     run = replace(run, start=run.start or LATEST)
     tables = Archive(run.spark, archive)
     if create or fresh:
-        tables.create(fresh)
+        tables.create(fresh and run.is_first_start())
     if not tables["measurements"].exists():
         raise FileNotFoundError(f"there is no archive in {archive}; ask for it to be created")
 
@@ -121,7 +122,7 @@ def rebuild_archive(
         "measurements": read_parquet(spark, measurements, schemas.MEASUREMENTS),
         "parameters": read_parquet(spark, updates, schemas.UPDATES),
     }
-    inspected = ALERT.inspect(read_parquet(spark, alerts, schemas.MESSAGES))
+    inspected = ALERT.inspect(read_messages(spark, alerts))
     inputs = {table: (log, _without_key(log, table)) for table, log in logs.items()}
     inputs["alarms"] = (with_severity(accepted(inspected)), rejected(inspected))
 

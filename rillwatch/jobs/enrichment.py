@@ -1,5 +1,6 @@
 """Jobs that turn packets and attribute updates into measurements."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillwatch import schemas
+from rillwatch.functions.grid import DEFAULT_RESOLUTION
 from rillwatch.functions.times import ALLOWED_LATENESS, DAY, is_late
-from rillwatch.operators.attributes import ATTRIBUTE_KEY, snapshot_entries
+from rillwatch.operators.attributes import (
+    ATTRIBUTE_KEY,
+    normalize_ids,
+    snapshot_entries,
+    snapshot_updates,
+)
 from rillwatch.operators.enrichment import apply_attributes, compile_updates, enrich_asof
-from rillwatch.functions.grid import DEFAULT_RESOLUTION
 from rillwatch.operators.messages import MEASUREMENT, UPDATE, accepted, rejected
 from rillwatch.operators.packets import inspect_packets, packet_readings
 from rillwatch.sources.caching import cached
-from rillwatch.sources.datasets import read_parquet
+from rillwatch.sources.datasets import read_messages, read_parquet
 from rillwatch.sources.tables import KeyedTable, Table
 from rillwatch.sources.topics import is_heartbeat
 from rillwatch.streaming.clocks import arrival_clock, horizon_at
@@ -22,6 +28,28 @@ from rillwatch.streaming.enrichment import enrich_at_once, enrich_when_settled
 from rillwatch.streaming.runs import MicroBatch, StreamRun
 
 
+@dataclass(frozen=True)
+class Conventions:
+    """How a site's messages are read.
+
+    These are the size of its cells, what a non-numeric field does to its packet (``stop`` or
+    ``skip``), the order of coordinates, and whether update ids need lower-casing as packet ids get.
+    """
+
+    resolution: int = DEFAULT_RESOLUTION
+    on_bad_field: str = "stop"
+    longitude_first: bool = False
+    normalize_ids: bool = False
+
+    def compile(self, updates: DataFrame) -> DataFrame:
+        """Decoded updates, compiled under these conventions."""
+        named = normalize_ids(updates) if self.normalize_ids else updates
+        return compile_updates(named, self.resolution, self.longitude_first)
+
+
+STANDARD_CONVENTIONS = Conventions()
+
+
 def start_enrichment(
     run: StreamRun,
     *,
@@ -29,13 +57,14 @@ def start_enrichment(
     updates: str,
     measurements: str,
     quarantine: str,
-    resolution: int = DEFAULT_RESOLUTION,
-    on_bad_field: str = "stop",
+    snapshot: str | None = None,
+    conventions: Conventions = STANDARD_CONVENTIONS,
 ) -> list[StreamingQuery]:
     """Publish every reading of the live packet topic as a measurement, at once.
 
     A reading gets its location, cell, type, unit and calibrated value from the updates that
     arrived before it, and is never revised. Faulty messages go to the quarantine with a reason.
+    With a ``snapshot`` table the first start is warm: its entries count as having arrived first.
     """
 
     def handle(batch: MicroBatch) -> None:
@@ -47,11 +76,15 @@ def start_enrichment(
         }
         clock = horizon_at(batch.report(messages, counters)["clock"], timedelta(0))
         from_devices = messages.where(is_packet).drop("is_packet")
-        parsed = batch.cache(inspect_packets(from_devices, on_bad_field))
+        parsed = batch.cache(inspect_packets(from_devices, conventions.on_bad_field))
         decoded = batch.cache(UPDATE.inspect(messages.where(~is_packet).drop("is_packet")))
         batch.publish(_rejects(parsed, decoded), quarantine)
 
-        compiled = compile_updates(accepted(decoded), resolution)
+        arrived = accepted(decoded)
+        if snapshot and batch.number == 0:
+            stored = snapshot_updates(Table(arrived.sparkSession, snapshot).read())
+            arrived = arrived.unionByName(stored)
+        compiled = conventions.compile(arrived)
         enriched = apply_attributes(enrich_at_once(batch, packet_readings(parsed), compiled, clock))
         heartbeats = from_devices.where(is_heartbeat())
         batch.publish(MEASUREMENT.encode(enriched).unionByName(heartbeats), measurements)
@@ -101,20 +134,19 @@ def backfill_measurements(
     updates: str,
     measurements: str,
     quarantine: str,
-    resolution: int = DEFAULT_RESOLUTION,
-    on_bad_field: str = "stop",
+    conventions: Conventions = STANDARD_CONVENTIONS,
 ) -> dict[str, int]:
     """Reprocess stored packets and updates into a table of measurements by date.
 
     Every reading gets the attributes that held when it was taken, however late they arrived.
     Faulty messages go to the quarantine table with a reason. A rerun replaces both tables.
     """
-    parsed = inspect_packets(read_parquet(spark, packets, schemas.MESSAGES), on_bad_field)
-    decoded = UPDATE.inspect(read_parquet(spark, updates, schemas.MESSAGES))
+    parsed = inspect_packets(read_messages(spark, packets), conventions.on_bad_field)
+    decoded = UPDATE.inspect(read_messages(spark, updates))
     parsed = parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     with cached(parsed), cached(decoded):
         rejects = Table(spark, quarantine).replace(_rejects(parsed, decoded))
-        compiled = compile_updates(accepted(decoded), resolution)
+        compiled = conventions.compile(accepted(decoded))
         enriched = apply_attributes(enrich_asof(packet_readings(parsed).drop("format"), compiled))
         written = Table(spark, measurements, period=DAY).replace(enriched)
     return {"measurements": written.count(), "rejected": rejects.count()}

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillwatch import schemas
@@ -61,7 +60,7 @@ def start_silence_watch(
     limit: timedelta = MAX_SILENCE,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
-    """Keep a table of the times when a sensor sent nothing; ``resumed_at`` is null until it does."""
+    """Keep a table of sensors' silences, with a null ``resumed_at`` while one lasts."""
     table = KeyedTable(run.spark, silences, ["sensor_id", "last_seen"])
 
     def handle(batch: MicroBatch) -> None:

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillwatch.jobs.alerting import start_neighborhood_alerts
 from rillwatch.jobs.archiving import start_archiving
-from rillwatch.jobs.enrichment import start_enrichment
-from rillwatch.functions.grid import DEFAULT_RESOLUTION
+from rillwatch.jobs.enrichment import STANDARD_CONVENTIONS, Conventions, start_enrichment
 from rillwatch.operators.neighborhood import STANDARD_RULE, AlertRule
 from rillwatch.sources.topics import EARLIEST
 from rillwatch.streaming.runs import StreamRun, await_all
@@ -23,7 +22,8 @@ def start_platform(
     alerts: str,
     archive: str,
     quarantine: str,
-    resolution: int = DEFAULT_RESOLUTION,
+    snapshot: str | None = None,
+    conventions: Conventions = STANDARD_CONVENTIONS,
     rule: AlertRule = STANDARD_RULE,
     fresh: bool = False,
 ) -> list[StreamingQuery]:
@@ -39,7 +39,8 @@ def start_platform(
         packets=packets,
         updates=updates,
         quarantine=quarantine,
-        resolution=resolution,
+        snapshot=snapshot,
+        conventions=conventions,
     )
     # Whatever the first job lets in, the others must see.
     downstream = replace(run, start=EARLIEST)

@@ -1,4 +1,4 @@
-"""Jobs that move records between topics, logs and files without judging their values."""
+"""Jobs that move records between topics, logs and files without interpreting their values."""
 
 from datetime import timedelta
 
@@ -11,7 +11,7 @@ from rillwatch.functions.times import ALLOWED_LATENESS, is_late
 from rillwatch.operators import messages as formats
 from rillwatch.operators.packets import inspect_packets, packet_readings
 from rillwatch.operators.summaries import quality_counters
-from rillwatch.sources.datasets import read_parquet
+from rillwatch.sources.datasets import read_messages, read_parquet
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import is_heartbeat, open_topic
 from rillwatch.streaming.aggregates import deduplicate
@@ -127,7 +127,7 @@ def export_messages(
         "measurement": read_parquet(spark, measurements, schemas.MEASUREMENTS),
         "update": read_parquet(spark, updates, schemas.UPDATES),
         "packet": read_parquet(spark, readings, schemas.READINGS),
-        "alert": formats.ALERT.inspect(read_parquet(spark, alerts, schemas.MESSAGES)),
+        "alert": formats.ALERT.inspect(read_messages(spark, alerts)),
     }
     report = {}
     for kind, rows in records.items():
@@ -146,6 +146,6 @@ def republish_legacy_alerts(
 
     A folder topic takes each ``segment`` name once, so a rerun repeats nothing.
     """
-    recovered = formats.recover_legacy_alerts(read_parquet(spark, messages, schemas.MESSAGES))
+    recovered = formats.recover_legacy_alerts(read_messages(spark, messages))
     open_topic(alerts).publish(formats.ALERT.encode(recovered), segment)
     return {"recovered": recovered.count()}

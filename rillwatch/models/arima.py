@@ -64,14 +64,14 @@ def with_model(moments: DataFrame) -> DataFrame:
 
 
 def with_forecast(points: DataFrame) -> DataFrame:
-    """Add ``forecast``, ``lower``, ``upper`` and ``is_anomaly`` to points with history and model."""
+    """Add the ``forecast``, its band and ``is_anomaly`` to points with history and a model."""
     near, far = _last_changes()
     expected = F.col("back1") + F.col("ar1") * near + F.col("ar2") * far
     forecast, margin = F.col("forecast"), BAND_DEVIATIONS * F.col("sigma")
     band = {"lower": forecast - margin, "upper": forecast + margin}
     return (
         points.withColumn("forecast", F.coalesce(finite_or_null(expected), "back1"))
-        .withColumns({name: F.coalesce(finite_or_null(end), forecast) for name, end in band.items()})
+        .withColumns({n: F.coalesce(finite_or_null(end), forecast) for n, end in band.items()})
         .withColumn("is_anomaly", ~F.col("raw_value").between(F.col("lower"), F.col("upper")))
     )
 

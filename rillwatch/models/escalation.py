@@ -57,10 +57,9 @@ def examples(measurements: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFr
         "ts",
         F.coalesce(in_time & grew, F.lit(False)).alias("escalated"),
         F.struct(*features).alias("features"),
-        F.lit(0).alias("fleet"),
     )
-    numbered = in_order(staged(labelled), ["fleet"], EVENT_ORDER).numbered().rows
-    return numbered.withColumn("training", is_training()).drop("fleet", "position", "size")
+    numbered = in_order(staged(labelled), [], EVENT_ORDER).numbered().rows
+    return numbered.withColumn("training", is_training()).drop("position", "size")
 
 
 def fit(labelled: DataFrame, regularization: float = 1e-3) -> DataFrame:

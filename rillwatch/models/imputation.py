@@ -25,7 +25,7 @@ def fit(means: DataFrame, min_windows: int = 12) -> DataFrame:
 
 
 def impute(means: DataFrame, lines: DataFrame) -> DataFrame:
-    """An ``estimate`` for every window in which a modelled sensor's peers reported and it did not."""
+    """An ``estimate`` for each window that a modelled sensor missed and its peers did not."""
     windows = means.groupBy(*WINDOW).agg(F.avg("own_mean").alias("peer_mean"))
     estimate = F.col("intercept") + F.col("slope") * F.col("peer_mean")
     return (

@@ -1,4 +1,4 @@
-"""The split in time that every backtest uses: learn from the earlier rows, judge on the later."""
+"""The split in time that every backtest uses: learn from the earlier rows, test on the later."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

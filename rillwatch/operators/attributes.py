@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rillwatch.functions.curves import parse_curve
 from rillwatch.functions.geo import distance_metres, parse_location
-from rillwatch.functions.times import MILLISECOND, to_epoch
 from rillwatch.functions.grid import DEFAULT_RESOLUTION, cell_index
+from rillwatch.functions.times import MILLISECOND, to_epoch
 from rillwatch.operators.ordering import in_order
 from rillwatch.operators.writes import has_key, last_write_wins
 from rillwatch.schemas import ATTRIBUTES, NO_CELL
@@ -17,6 +17,7 @@ ATTRIBUTE_KEY = ("sensor_id", "parameter")
 
 # A snapshot entry is "value@epochMillis". The value itself may hold an @ or a line break.
 _ENTRY = r"(?s)\A(.*)@(\d{1,14})\z"
+_DEVICE_AND_FIELD = r"(?s)\A(.*?)(-[^-]*|)\z"
 
 
 def complete_updates(updates: DataFrame) -> DataFrame:
@@ -29,6 +30,12 @@ def updates_of(updates: DataFrame, parameters: Sequence[str] = ATTRIBUTES) -> Da
     return complete_updates(updates.where(F.col("parameter").isin(*parameters)))
 
 
+def normalize_ids(updates: DataFrame) -> DataFrame:
+    """Lower-case each id as packet parsing does, sparing a field name after the last hyphen."""
+    device, field = (F.regexp_extract("sensor_id", _DEVICE_AND_FIELD, group) for group in (1, 2))
+    return updates.withColumn("sensor_id", F.concat(F.lower(device), field))
+
+
 def per_attribute(value: Column) -> dict[str, Column]:
     """One column per attribute, holding ``value`` in the updates of that attribute."""
     return {name: F.when(F.col("parameter") == name, value) for name in ATTRIBUTES}
@@ -64,9 +71,10 @@ def is_readable_entry() -> Column:
 
 
 def snapshot_updates(snapshot: DataFrame) -> DataFrame:
-    """The readable snapshot entries as updates. Their null ``seq`` sorts before any logged one."""
+    """The readable snapshot entries as updates that arrived before any logged one."""
     return snapshot.where(is_readable_entry()).select(
         F.lit(None).cast("long").alias("seq"),
+        F.timestamp_seconds(F.lit(0)).alias("arrived_at"),
         "sensor_id",
         F.timestamp_millis(F.regexp_extract("entry", _ENTRY, 2).try_cast("long")).alias("ts"),
         "parameter",

@@ -18,9 +18,8 @@ def behind_watermark(rows: DataFrame, disorder: timedelta = ALLOWED_LATENESS) ->
 
     A row's watermark is the greatest ``ts`` that arrived before it, less ``disorder``.
     """
-    # The whole log is a single key here, which in_order cuts into slices like any large key.
-    log = rows.where(F.col("ts").isNotNull()).withColumn("_log", F.lit(0))
-    seen = in_order(log, ["_log"], ["seq"]).running(MAX, {"_newest": F.col("ts")}, inclusive=False)
+    log = in_order(rows.where(F.col("ts").isNotNull()), [], ["seq"])
+    seen = log.running(MAX, {"_newest": F.col("ts")}, inclusive=False)
     return (
         seen.rows.select(*rows.columns, shifted("_newest", -disorder).alias("watermark"))
         .where(F.col("ts") < F.col("watermark"))

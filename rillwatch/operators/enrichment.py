@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rillwatch.functions.curves import calibrated, calibration_status, parse_curve
 from rillwatch.functions.geo import parse_location
+from rillwatch.functions.grid import DEFAULT_RESOLUTION, cell_index
 from rillwatch.functions.numbers import parse_integer
 from rillwatch.operators.asof import asof_join
 from rillwatch.operators.attributes import (
@@ -27,7 +28,6 @@ from rillwatch.operators.attributes import (
     snapshot_updates,
     updates_of,
 )
-from rillwatch.functions.grid import DEFAULT_RESOLUTION, cell_index
 from rillwatch.operators.ordering import in_order
 from rillwatch.schemas import ATTRIBUTES, NO_CELL, UNKNOWN
 
@@ -49,8 +49,7 @@ def enrich_from_snapshot(readings: DataFrame, snapshot: DataFrame, updates: Data
 
     At equal times a logged update beats the snapshot.
     """
-    stored = snapshot_updates(snapshot)
-    history = updates_of(stored.unionByName(updates.select(stored.columns)))
+    history = updates_of(snapshot_updates(snapshot).unionByName(updates))
     origin = F.struct("value", F.col("seq").isNull().cast("long").alias("stored"))
     joined = asof_join(readings, history, per_attribute(origin))
     supplied = reduce(add, [F.coalesce(F.col(name)["stored"], F.lit(0)) for name in ATTRIBUTES])
@@ -94,7 +93,9 @@ def enrich_on_arrival(readings: DataFrame, updates: DataFrame) -> DataFrame:
     return _choose_versions(joined)
 
 
-def compile_updates(updates: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+def compile_updates(
+    updates: DataFrame, resolution: int = DEFAULT_RESOLUTION, longitude_first: bool = False
+) -> DataFrame:
     """Make each attribute update's ``value`` a ``struct<text, cell, curve>``.
 
     Updates are rare next to readings, so this is where locations and curves are parsed.
@@ -104,7 +105,8 @@ def compile_updates(updates: DataFrame, resolution: int = DEFAULT_RESOLUTION) ->
         return F.when(F.col("parameter") == parameter, value)
 
     text = F.col("value")
-    located_cell = only_for("geolocation", cell_index(parse_location(text), resolution))
+    position = parse_location(text, longitude_first)
+    located_cell = only_for("geolocation", cell_index(position, resolution))
     compiled = F.struct(
         text.alias("text"),
         F.coalesce(located_cell, only_for("cell", parse_integer(text))).alias("cell"),

@@ -29,11 +29,15 @@ CORE_COLUMNS = ("seq", "sensor_id", "ts", *NEIGHBORHOOD, "raw_value")
 
 @dataclass(frozen=True)
 class AlertRule:
-    """A new value's weight in the average, the outlier distance, and the time limit of a pair."""
+    """A new value's weight in the average, the outlier distance, and the time limit of a pair.
+
+    Sensors without a cell count as one more neighbourhood per type, unless ``skip_unlocated``.
+    """
 
     weight: float = 0.1
     threshold: float = 10.0
     within: timedelta = timedelta(minutes=15)
+    skip_unlocated: bool = False
 
 
 STANDARD_RULE = AlertRule()
@@ -57,6 +61,8 @@ def with_deviation(
 
     Raw values must be finite. Every input column passes through Python, so select first.
     """
+    if rule.skip_unlocated:
+        measurements = measurements.where(F.col("grid_cell") != NO_CELL)
     weights = {"average": rule.weight}
     averaged = with_moving_averages(measurements, NEIGHBORHOOD, order, "raw_value", weights)
     deviation = F.abs(F.col("raw_value") - F.col("average"))

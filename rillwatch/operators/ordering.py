@@ -15,15 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rillwatch.functions.binding import evaluated_once
+from rillwatch.sources.caching import cached
 
+# A key is cut if it would fill more than one shuffle partition, into slices of a quarter of that
+# but not below the minimum. The setting fixes both numbers instead.
 SLICE_ROWS_SETTING = "spark.rillwatch.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+SLICES_PER_PARTITION = 4
+MIN_SLICE_ROWS = 50_000
 # Slices grow when the input would need more cuts than this. It bounds every broadcast below.
 MAX_CUTS = 50_000
 SAMPLES_PER_SLICE = 32
 
 # Null for the rows of an ordinary key. Otherwise unique to the slice, and rising along its key.
 SLICE = "_slice"
+# The key that all rows share when none is given.
+_WHOLE = "_whole"
 
 
 class Accumulator(NamedTuple):
@@ -59,7 +65,7 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The input with every column added so far."""
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, _WHOLE)
 
     @property
     def rows_in_slices(self) -> DataFrame:
@@ -163,20 +169,25 @@ def in_order(
 ) -> OrderedRows:
     """Prepare ``rows`` for ordered work per key. Null keys form groups like any other.
 
-    ``order`` must have no ties that matter to the result. This call samples the key and order
-    columns at once. An input that is costly to compute should be cached or staged, unless
-    ``like`` names a cheaper table with about the same keys and order to sample in its place.
+    Without keys the whole table is one sequence, which is cut like any large key. ``order`` must
+    have no ties that matter to the result.
+
+    This call samples the key and order columns at once. An input that is costly to compute should
+    be cached or staged, unless ``like`` is a cheaper table with about the same keys and order.
     """
-    keys, order = tuple(keys), tuple(order)
-    cuts = _sample_cuts(rows if like is None else like, keys, order)
+    like = rows if like is None else like
+    if not keys:
+        rows, like = (side.withColumn(_WHOLE, evaluated_once(F.lit(0))) for side in (rows, like))
+    keys, order = tuple(keys) or (_WHOLE,), tuple(order)
+    cuts = _sample_cuts(like, keys, order)
     if cuts is None:
         return OrderedRows(rows.withColumn(SLICE, F.lit(None).cast("long")), keys, order, False)
     return OrderedRows(_assign_slices(rows, keys, order, cuts), keys, order, True)
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one key a task takes on; set by ``spark.rillwatch.sliceRows``."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    """A number of rows that one task can always take on, and so the least size of a slice."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
 
 
 def _carry_in(
@@ -186,34 +197,46 @@ def _carry_in(
     return rows.join(carry, SLICE, "left").withColumns(merged).drop("_carried")
 
 
+def _limits(spark: SparkSession, total_rows: float) -> tuple[float, float]:
+    """The number of rows from which a key is cut, and the number that a slice should get."""
+    if spark.conf.get(SLICE_ROWS_SETTING, None):
+        fair_share = 0.0
+    else:
+        fair_share = total_rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = max(slice_rows(spark), fair_share / SLICES_PER_PARTITION, total_rows / MAX_CUTS)
+    return max(size, fair_share), size
+
+
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
     """One row per large key with the sorted points at which its slices begin, if there are any."""
-    target = slice_rows(rows.sparkSession)
-    spacing = min(SAMPLES_PER_SLICE, target)
-    points = rows.select(*keys, F.struct(*order).alias("_cut"))
-    sample = points.sample(spacing / target, seed=0)
-
-    sizes = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    sampled, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    thinning = min(1.0, MAX_CUTS * spacing / (sampled or 1))
-    if (largest or 0) * thinning < spacing:
-        return None
-
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
-    cuts = (
-        sample.sample(thinning, seed=1)
-        .withColumn("_place", place)
-        .where(F.col("_place") % spacing == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .toArrow()
-    )
+    smallest = slice_rows(rows.sparkSession)
+    spacing = min(SAMPLES_PER_SLICE, smallest)
+    fraction = spacing / smallest
+    with cached(rows.select(*keys, *order).sample(fraction, seed=0)) as sample:
+        sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+        total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
+        large, size = _limits(rows.sparkSession, total)
+        if largest < large:
+            return None
+
+        large_keys = sizes.where(F.col("_rows") >= large).select(F.struct(*keys).alias("_key"))
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        cuts = (
+            sample.sample(smallest / size, seed=1)
+            .join(F.broadcast(large_keys), F.struct(*keys) == F.col("_key"), "left_semi")
+            .withColumn("_place", place)
+            .where(F.col("_place") % spacing == 0)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+            .toArrow()
+        )
     return cuts if cuts.num_rows else None
 
 
 def _assign_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
 ) -> DataFrame:
+    """Add ``SLICE``: a key's own first number, plus the count of its cuts that a row has passed."""
     longest = max(len(points) for points in cuts["_cuts"])
     first_slices = pa.array(range(0, cuts.num_rows * (longest + 1), longest + 1), pa.int64())
     names = [f"_key_{key}" for key in keys]

@@ -50,6 +50,17 @@ def decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decode(messages.ALERT, load(spark, data_dir, "alert_messages"))
 
 
+def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update, measurement and alert messages that cannot be decoded, each with its reason."""
+    rejects = [
+        messages.rejected(
+            transport.KINDS[kind].inspect(load(spark, data_dir, f"{kind}_messages"))
+        ).select(F.lit(kind).alias("kind"), "seq", "payload", "reason")
+        for kind in ("update", "measurement", "alert")
+    ]
+    return reduce(DataFrame.unionByName, rejects)
+
+
 def normalize_update_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates with their times in one unit, whichever their producers used."""
     return messages.normalize_update_times(load(spark, data_dir, "update_messages"))
@@ -77,7 +88,10 @@ def export_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "alerts": "alert_messages",
     }
     work = Workspace(spark, data_dir).run(transport.export_messages, inputs, ["output"])
-    kinds = [work.read(f"output/messages/{k}").withColumn("kind", F.lit(k)) for k in transport.KINDS]
+    kinds = [
+        work.read(f"output/messages/{kind}").withColumn("kind", F.lit(kind))
+        for kind in transport.KINDS
+    ]
     number = F.when(F.col("kind") != "update", F.col("json.v").try_cast("double"))
     return (
         reduce(DataFrame.unionByName, kinds)

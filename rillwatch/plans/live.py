@@ -14,7 +14,7 @@ from rillwatch.operators.messages import ALERT, MEASUREMENT
 from rillwatch.operators.neighborhood import CORE_COLUMNS
 from rillwatch.plans.workspace import copy_archive
 from rillwatch.sources.archive import Archive
-from rillwatch.sources.datasets import load
+from rillwatch.sources.datasets import load, read_messages
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import EARLIEST, LATEST, FolderTopic
 from rillwatch.streaming.replay import Replay
@@ -27,7 +27,24 @@ def enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that live enrichment publishes for the packets."""
     inputs = _logs(spark, data_dir, packets="raw_packets", updates="update_messages")
     replay = Replay(spark).play(enrichment.start_enrichment, inputs, ["measurements", "quarantine"])
-    return MEASUREMENT.decode(replay.read("measurements")).drop("arrived_at")
+    return MEASUREMENT.decode(read_messages(spark, replay.path("measurements"))).drop("arrived_at")
+
+
+def warm_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements that live enrichment publishes when it starts from the snapshot."""
+    inputs = _logs(spark, data_dir, packets="raw_packets", updates="update_messages")
+    replay = Replay(spark)
+    Table(spark, replay.path("snapshot")).replace(load(spark, data_dir, "attribute_snapshot"))
+    replay.play(enrichment.start_enrichment, inputs, ["measurements", "quarantine", "snapshot"])
+    return MEASUREMENT.decode(read_messages(spark, replay.path("measurements"))).drop("arrived_at")
+
+
+def stream_parse_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed log of readings that a subscriber to the packet topic keeps."""
+    inputs = _logs(spark, data_dir, messages="raw_packets")
+    outputs = ["log", "quarantine"]
+    replay = Replay(spark).play(transport.start_decoding, inputs, outputs, by="seq", kind="packet")
+    return replay.read("log").drop("arrived_at")
 
 
 def neighborhood_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ TABLES = {
     "archived_alarms": schemas.ARCHIVED_ALARMS,
     "metric_samples": schemas.METRIC_SAMPLES,
 }
+MIN_MESSAGES_PER_TASK = 8_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,8 +33,24 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """A stored dump of a topic.
+
+    JSON compresses so well that a file too small to be split can hold minutes of parsing. Such a
+    dump is dealt out to the idle cores; one with enough splits is read as it is.
+    """
+    dump = read_parquet(spark, path, schemas.MESSAGES)
+    splits, cores = dump.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if 2 * splits > cores:
+        return dump
+    tasks = min(cores, dump.count() // MIN_MESSAGES_PER_TASK)
+    return dump.repartition(tasks, "seq") if tasks > splits else dump
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset."""
+    if TABLES[name] is schemas.MESSAGES:
+        return read_messages(spark, table_path(data_dir, name))
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 

@@ -41,12 +41,13 @@ class Table:
         self.file_format = file_format
         self._root = Folder(spark, path)
         self._versions = Folder(spark, f"{path}/_versions")
+        self._newest = 0
         self._own_parts: set[str] = set()
         self._superseded: list[set[str]] = []
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._versions.names())
+        return self._current()["number"] > 0
 
     def create(self, schema: StructType, fresh: bool = False) -> None:
         """Create an empty table if there is none. With ``fresh``, drop an existing one first."""
@@ -70,10 +71,14 @@ class Table:
         return self.read()
 
     def _current(self) -> dict:
-        names = self._versions.names()
-        if not names:
+        """The newest version. The folder is listed only until a first version is known."""
+        number = self._newest or int(max(self._versions.names(), default="0").split(".")[0])
+        while self._versions.has(_version_file(number + 1)):
+            number += 1
+        self._newest = number
+        if not number:
             return {"number": 0, "schema": None, "parts": []}
-        return json.loads(self._versions.read_text(names[-1]))
+        return json.loads(self._versions.read_text(_version_file(number)))
 
     def _read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         if not parts:
@@ -103,7 +108,7 @@ class Table:
     def _commit(self, previous: dict, schema: StructType, parts: list[str]) -> None:
         number = previous["number"] + 1
         version = {"number": number, "schema": schema.jsonValue(), "parts": parts}
-        if not self._versions.write_text_once(f"{number:012d}.json", json.dumps(version)):
+        if not self._versions.write_text_once(_version_file(number), json.dumps(version)):
             raise RuntimeError(f"another writer changed {self._root.path}; run the job again")
         self._superseded.append(self._own_parts.intersection(previous["parts"]).difference(parts))
         if len(self._superseded) > RETAINED_VERSIONS:
@@ -182,5 +187,9 @@ class KeyedTable(Table):
         return [row.part for row in found.collect()]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _date_of(part: str) -> str:
     return part.partition("=")[2]

@@ -27,7 +27,7 @@ def enrich_at_once(
 def enrich_when_settled(
     batch: MicroBatch, readings: DataFrame, updates: DataFrame, horizon: Column
 ) -> DataFrame:
-    """Hold on-time readings until no on-time update can precede them, then enrich them as of then."""
+    """Hold readings until no on-time update can still precede them, then enrich by event time."""
     known = batch.carried("updates", updates.schema).unionByName(updates_of(updates))
     settled = F.col("ts") < horizon
     in_force = newest_updates(known.where(settled), 1, ["ts", "seq"]).drop("recency")

@@ -41,6 +41,10 @@ class StreamRun:
         if self.start not in (None, EARLIEST, LATEST):
             raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {self.start!r}")
 
+    def is_first_start(self) -> bool:
+        """Whether no job has subscribed to anything under this checkpoint yet."""
+        return not Folder(self.spark, self.checkpoint).has("inputs")
+
     def child(self, name: str) -> "StreamRun":
         """The same options for a job with a checkpoint of its own inside this one."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
@@ -128,7 +132,7 @@ class MicroBatch:
         open_topic(address).publish(records, f"{self._producer}-{self.number:012d}")
 
     def report(self, rows: DataFrame, counters: dict[str, Column]) -> dict[str, int | None]:
-        """Evaluate integer aggregates over ``rows``, log them, and keep them with the checkpoint."""
+        """Evaluate integer aggregates over ``rows``; log them and keep them in the checkpoint."""
         values = rows.agg(*[value.alias(name) for name, value in counters.items()]).first().asDict()
         self._folder.write_text_once(f"counters/{self.number:012d}.json", json.dumps(values))
         log.info("%s, batch %d: %s", self._folder.path, self.number, values)

@@ -55,7 +55,8 @@ ODD_PAYLOADS = [
     ],
     *[f'{{"n": "a", "t": 8, "v": 1}}{tail}' for tail in [" x", "]", ",{}", "{}", ',{"end":""}]']],
     *['{"n": "a", "t": 9, "v": 1,}', '{"n": "a", "t": 9, "v": 1, 2: 3}', '{"n": "a", "t": 9, "v'],
-    *['{"n": true, "t": 9, "v": 1}', '{"n": {"a": 1}, "t": 9, "v": 1}', '{"n": 1, "t ": 5, "v": 2}'],
+    *['{"n": true, "t": 9, "v": 1}', '{"n": {"a": 1}, "t": 9, "v": 1}'],
+    '{"n": 1, "t ": 5, "v": 2}',
     f'{{"n": null, "hardware_serial": "A", {TIME}, "payload_fields": {{"x": 1}}}}',
     f'{{"hardware_serial": "A", {TIME}, "payload_fields": {{"z": 1, "m": "x", "a": 2}}}}',
     f'{{"hardware_serial": 1E2, {TIME}, "payload_fields": {{"a": "x", "b": 2, "a": "3", "": 4}}}}',
@@ -136,7 +137,7 @@ def _logged(chance: random.Random, events: list[dict]) -> list[dict]:
 
 
 def _with_nulls(chance: random.Random, rows: list[dict], columns: list[str]) -> list[dict]:
-    return [{**row, chance.choice(columns): None} if chance.random() < 0.05 else row for row in rows]
+    return [{**r, chance.choice(columns): None} if chance.random() < 0.05 else r for r in rows]
 
 
 def _unique(rows: list[dict], *key: str) -> list[dict]:
@@ -172,7 +173,8 @@ def _update(chance: random.Random) -> dict:
 
 def _snapshot_entry(chance: random.Random) -> dict:
     update = _update(chance)
-    ending = chance.choice([f"@{millis(update['ts'])}"] * 6 + ["@0", "", "@", "@-1", "@" + "9" * 15])
+    odd_endings = ["@0", "", "@", "@-1", "@" + "9" * 15]
+    ending = chance.choice([f"@{millis(update['ts'])}"] * 6 + odd_endings)
     return {**update, "entry": (update["value"] or "") + ending}
 
 
@@ -236,5 +238,6 @@ def _metric_samples(chance: random.Random) -> list[dict]:
                 value = chance.choice([0.0, 1.0] + [value + 7, value + 1, value] * 5)
                 sample = math.nan if chance.random() < 0.05 else value
                 shuffled = chance.sample(labels, len(labels))
-                rows.append({"metric": metric, "labels": shuffled, "ts": at(second), "value": sample})
+                series = {"metric": metric, "labels": shuffled}
+                rows.append({**series, "ts": at(second), "value": sample})
     return rows

@@ -55,7 +55,8 @@ def as_of(reading: dict, versions: list[dict]) -> dict | None:
 def on_arrival(reading: dict, versions: list[dict]) -> dict | None:
     arrived = [version for version in versions if version["arrived_at"] <= reading["arrived_at"]]
     newest = sorted(arrived, key=itemgetter("arrived_at", "seq"), reverse=True)[:2]
-    return next(iter([version for version in newest if version["ts"] < reading["ts"]] + newest), None)
+    earlier = [version for version in newest if version["ts"] < reading["ts"]]
+    return next(iter(earlier + newest), None)
 
 
 def enrich(spark, readings: list[dict], updates: list[dict], choose) -> list[dict]:

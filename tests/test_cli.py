@@ -25,7 +25,8 @@ def test_a_backfill_takes_its_rule_from_options_and_can_be_rerun(spark, awkward,
     paths = ["--measurements", table_path(awkward, "measurements"), "--alerts", str(tmp_path)]
     for _ in range(2):
         cli.main(["backfill-alerts", *paths, "--weight=0.3", "--threshold=20", "--within=300"])
-    expected = rows_of(find_alerts(load(spark, awkward, "measurements"), AlertRule(0.3, 20, 5 * MINUTE)))
+    rule = AlertRule(weight=0.3, threshold=20, within=5 * MINUTE)
+    expected = rows_of(find_alerts(load(spark, awkward, "measurements"), rule))
     report = json.loads(capsys.readouterr().out.splitlines()[-1])
     assert report["alerts"] == len(expected) > 0 and report["unusable"] > 0
 

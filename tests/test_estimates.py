@@ -8,7 +8,7 @@ from datetime import timedelta
 from rillwatch.operators.summaries import sample_per_type
 from rillwatch.plans import live, series
 from rillwatch.sources.datasets import load
-from tests.support.data import rows_of, table_rows
+from tests.support.data import EPOCH, rows_of, table_rows
 from tests.support.plain_jobs import grouped
 
 
@@ -26,10 +26,10 @@ def assert_quantile(estimate, values, share, error):
 
 def test_active_sensors_per_hour_and_day(spark, data_dir):
     periods = [
-        {**row, "grain": grain, "start": row["ts"].replace(**cut, minute=0, second=0, microsecond=0)}
+        {**row, "grain": grain, "start": row["ts"] - (row["ts"] - EPOCH) % length}
         for row in log_rows(data_dir)
         if row["ts"] and row["sensor_id"] is not None
-        for grain, cut in (("hour", {}), ("day", {"hour": 0}))
+        for grain, length in (("hour", timedelta(hours=1)), ("day", timedelta(days=1)))
     ]
     exact = grouped(periods, "grain", "type", "start")
     estimates = rows_of(series.approx_active_sensors(spark, data_dir))

@@ -54,7 +54,8 @@ def test_cells_tile_the_globe_across_face_edges_and_pentagons(spark, resolution)
     distinct, first, owner = np.unique(found, return_index=True, return_inverse=True)
     assert len(distinct) == 2 + 120 * 7**resolution
     points = np.stack([np.cos(lats) * np.cos(lons), np.cos(lats) * np.sin(lons), np.sin(lats)], 1)
-    assert np.linalg.norm(points - points[first[owner]], axis=1).max() < 0.45 / 7 ** (resolution / 2)
+    widest = np.linalg.norm(points - points[first[owner]], axis=1).max()
+    assert widest < 0.45 / 7 ** (resolution / 2)
     for cell in distinct.tolist():
         digits = f"{cell % 8**15:015o}"[:resolution]
         assert not (cell >> 45 & 127 in PENTAGONS and digits.lstrip("0").startswith("1"))

@@ -106,6 +106,16 @@ def test_messages_become_typed_rows(spark, data_dir, query, decode):
     assert_same_rows(query(spark, data_dir), without(decode(data_dir), "arrived_at"))
 
 
+def test_every_message_is_decoded_or_rejected(spark, awkward):
+    decoders = {"update": plain.updates, "measurement": plain.measurements, "alert": plain.alerts}
+    expected = []
+    for kind, decode in decoders.items():
+        decoded = {row["seq"] for row in decode(awkward)}
+        sent = without(table_rows(awkward, f"{kind}_messages"), "arrived_at")
+        expected += [{**row, "kind": kind} for row in sent if row["seq"] not in decoded]
+    assert_same_rows(ingest.rejected_messages(spark, awkward).drop("reason"), expected)
+
+
 def test_rejected_messages_say_what_was_wrong(spark):
     # Corrupted on purpose for this test.
     reasons = {

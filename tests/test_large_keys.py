@@ -31,7 +31,16 @@ def test_no_task_gets_a_whole_large_key_even_if_its_times_repeat(spark):
         ordered = in_order(skewed(spark, 120_000), ["key"], ["time", "seq"])
     sizes = ordered.sliced.groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 4_000
-    assert {row.key for row in ordered.rows_in_slices.select("key").distinct().collect()} == {0, None}
+    assert {row.key for row in sizes.collect() if row[SLICE] is not None} == {0, None}
+
+
+def test_by_default_only_keys_that_overfill_a_partition_are_cut(spark):
+    twentieth = F.col("id") % 20
+    key = F.when(twentieth < 8, -1).when(twentieth < 10, -2).otherwise(F.col("id") % 1000)
+    ordered = in_order(spark.range(1_000_000).withColumn("key", key), ["key"], ["id"])
+    slices = ordered.rows_in_slices.groupBy("key", SLICE).count().collect()
+    assert {row.key for row in slices} == {-1}
+    assert max(row["count"] for row in slices) < 125_000
 
 
 def test_the_number_of_slices_is_bounded(spark, small_slices, monkeypatch):

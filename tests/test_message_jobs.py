@@ -1,6 +1,7 @@
 """The jobs over JSON topics agree with loops that take one record at a time."""
 
 import math
+import re
 from datetime import timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from rillwatch.plans import archive, enrichment, live
 from rillwatch.streaming.replay import INSTALMENTS_SETTING
 from tests.support import plain_jobs as jobs
 from tests.support import plain_json as plain
-from tests.support.data import assert_same_rows, setting, table_rows
+from tests.support.data import EPOCH, assert_same_rows, setting, table_rows
 from tests.support.plain_jobs import grouped, on_time, only, without
 
 QUARTER_HOUR = timedelta(minutes=15)
@@ -37,6 +38,21 @@ def test_live_enrichment_uses_the_last_two_updates_that_arrived(spark, data_dir)
     assert_same_rows(live.enrichment_job(spark, data_dir), expected)
 
 
+def test_a_warm_start_knows_the_snapshot_before_any_update(spark, data_dir):
+    updates = plain.updates(data_dir)
+    for row in table_rows(data_dir, "attribute_snapshot"):
+        if entry := re.fullmatch("(?s)(.*)@([0-9]{1,14})", row["entry"]):
+            ts = plain.instant(int(entry[2]), 1000)
+            updates.append({**row, "seq": -1, "arrived_at": EPOCH, "value": entry[1], "ts": ts})
+    expected = jobs.enrich(spark, plain.readings(data_dir), updates, jobs.on_arrival)
+    assert_same_rows(live.warm_enrichment_job(spark, data_dir), without(expected, "arrived_at"))
+
+
+def test_a_subscriber_logs_every_reading(spark, data_dir):
+    expected = without(plain.readings(data_dir), "arrived_at")
+    assert_same_rows(live.stream_parse_packets(spark, data_dir), expected)
+
+
 def test_live_alerts_follow_arrival_order(spark, data_dir):
     expected = jobs.live_alerts(plain.measurements(data_dir))
     assert expected

@@ -117,7 +117,8 @@ def test_fewer_shapes_than_clusters(spark, tmp_path):
 
 
 def test_escalation_scores_the_later_outliers_repeatably(spark, data_dir, fleet):
-    outliers = [r for r in sql_rows(data_dir, neighborhood_sql.NEIGHBORHOOD_EWMA) if r["is_outlier"]]
+    averaged = sql_rows(data_dir, neighborhood_sql.NEIGHBORHOOD_EWMA)
+    outliers = [row for row in averaged if row["is_outlier"]]
     later = sorted(outliers, key=lambda row: (row["ts"], row["seq"]))[7 * len(outliers) // 10 :]
     alerted = {row["seq"] for row in sql_rows(data_dir, neighborhood_sql.NEIGHBORHOOD_BACKFILL_JOB)}
 

@@ -3,6 +3,7 @@
 import pytest
 
 from rillwatch import schemas
+from rillwatch.jobs.enrichment import Conventions
 from rillwatch.operators import enrichment, metrics, neighborhood
 from rillwatch.operators.archive import with_severity
 from tests.support.data import at
@@ -16,7 +17,7 @@ def readings(spark, *points):
 
 
 def updates(spark, *changes, sensor="a"):
-    rows = [(seq, at(t), sensor, at(t), name, value) for seq, (t, name, value) in enumerate(changes)]
+    rows = [(seq, at(t), sensor, at(t), *change) for seq, (t, *change) in enumerate(changes)]
     return spark.createDataFrame(rows, schemas.UPDATES)
 
 
@@ -62,6 +63,15 @@ def test_a_valid_location_decides_the_cell_and_an_invalid_one_is_still_kept(spar
     assert column(enriched, "grid_cell") == [999, 42, 0x88754E6499FFFFF]
 
 
+def test_a_site_can_send_longitudes_first_and_ids_in_capitals(spark):
+    ids = {"AX01-Level": "ax01-Level", "Inlet-7": "inlet-7", "NODE:1": "node:1"}
+    sent = [(0, at(0), name, at(0), "geolocation", "-122.0553238,37.3615593") for name in ids]
+    conventions = Conventions(resolution=5, longitude_first=True, normalize_ids=True)
+    compiled = conventions.compile(spark.createDataFrame(sent, schemas.UPDATES))
+    cells = dict(compiled.select("sensor_id", "value.cell").collect())
+    assert cells == dict.fromkeys(ids.values(), 0x85283473FFFFFFF)
+
+
 def test_the_caller_can_supply_defaults(spark):
     taken, none = readings(spark, (5, 15)), updates(spark)
     row = enrichment.enrich_with_defaults(taken, none, location="1,2", curve=CURVE).first()
@@ -91,6 +101,13 @@ def test_two_growing_outliers_in_time_raise_one_alert(spark, values, times, aler
     assert alerts.select("value", "lower", "upper", "message").collect() == [expected] * alerted
 
 
+@pytest.mark.parametrize(("skip", "alerts"), [(False, 1), (True, 0)])
+def test_unlocated_sensors_can_be_left_out(spark, skip, alerts):
+    unlocated = measurements(spark, [100, 150, 170]).replace(1, 999, "grid_cell")
+    rule = neighborhood.AlertRule(skip_unlocated=skip)
+    assert neighborhood.find_alerts(unlocated, rule).count() == alerts
+
+
 def test_a_counter_reset_does_not_lower_the_rate(spark):
     counts = {30: 1000.0, 60: 1060.0, 90: 60.0, 120: 120.0}
     rows = [("broker_messages_in", {"topic": "raw"}, at(t), count) for t, count in counts.items()]
