@@ -13,7 +13,15 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from rillwatch.jobs import alerting, archiving, enrichment, monitoring, platform, transport
+from rillwatch.jobs import (
+    alerting,
+    archiving,
+    enrichment,
+    modeling,
+    monitoring,
+    platform,
+    transport,
+)
 from rillwatch.plans.catalog import find_query
 from rillwatch.session import build_session
 from rillwatch.sources.tables import Table
@@ -66,6 +74,15 @@ BATCH_JOBS = {
     "recalibrate-archive": archiving.recalibrate_archive,
     "compact-archive": archiving.compact_archive,
     "dashboard": monitoring.build_dashboard,
+    "rollup": monitoring.build_rollup,
+    "sketch-sensors": monitoring.sketch_sensors,
+    "backtest-forecasts": modeling.backtest_forecasts,
+    "learn-bands": modeling.learn_alert_bands,
+    "impute": modeling.impute_gaps,
+    "cluster-profiles": modeling.cluster_profiles,
+    "predict-escalation": modeling.predict_escalation,
+    "decode-dump": transport.decode_dump,
+    "quarantine-packets": transport.quarantine_packets,
     "export": transport.export_messages,
     "recover-alerts": transport.republish_legacy_alerts,
     "close-topic": close_topic,

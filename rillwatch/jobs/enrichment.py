@@ -17,7 +17,13 @@ from rillwatch.operators.attributes import (
     snapshot_updates,
 )
 from rillwatch.operators.enrichment import apply_attributes, compile_updates, enrich_asof
-from rillwatch.operators.messages import MEASUREMENT, UPDATE, accepted, rejected
+from rillwatch.operators.messages import (
+    MEASUREMENT,
+    UPDATE,
+    accepted,
+    rejected,
+    without_sound_payloads,
+)
 from rillwatch.operators.packets import inspect_packets, packet_readings
 from rillwatch.sources.caching import cached
 from rillwatch.sources.datasets import read_messages, read_parquet
@@ -41,6 +47,10 @@ class Conventions:
     longitude_first: bool = False
     normalize_ids: bool = False
 
+    def inspect(self, packets: DataFrame) -> DataFrame:
+        """Packets, inspected under these conventions."""
+        return without_sound_payloads(inspect_packets(packets, self.on_bad_field))
+
     def compile(self, updates: DataFrame) -> DataFrame:
         """Decoded updates, compiled under these conventions."""
         named = normalize_ids(updates) if self.normalize_ids else updates
@@ -76,7 +86,7 @@ def start_enrichment(
         }
         clock = horizon_at(batch.report(messages, counters)["clock"], timedelta(0))
         from_devices = messages.where(is_packet).drop("is_packet")
-        parsed = batch.cache(inspect_packets(from_devices, conventions.on_bad_field))
+        parsed = batch.cache(conventions.inspect(from_devices))
         decoded = batch.cache(UPDATE.inspect(messages.where(~is_packet).drop("is_packet")))
         batch.publish(_rejects(parsed, decoded), quarantine)
 
@@ -141,9 +151,8 @@ def backfill_measurements(
     Every reading gets the attributes that held when it was taken, however late they arrived.
     Faulty messages go to the quarantine table with a reason. A rerun replaces both tables.
     """
-    parsed = inspect_packets(read_messages(spark, packets), conventions.on_bad_field)
+    parsed = conventions.inspect(read_messages(spark, packets))
     decoded = UPDATE.inspect(read_messages(spark, updates))
-    parsed = parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     with cached(parsed), cached(decoded):
         rejects = Table(spark, quarantine).replace(_rejects(parsed, decoded))
         compiled = conventions.compile(accepted(decoded))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillwatch import schemas
 from rillwatch.functions.numbers import is_finite
 from rillwatch.functions.times import ALLOWED_LATENESS, MINUTE, QUARTER_HOUR
-from rillwatch.operators import metrics
+from rillwatch.operators import metrics, summaries
 from rillwatch.operators.messages import MEASUREMENT
 from rillwatch.operators.outages import find_outages, merge_spans, presence_spans
 from rillwatch.sources.datasets import read_parquet
@@ -32,6 +32,19 @@ def build_dashboard(
     return {"points": stored.count(), "ignored_samples": scraped.where(~is_finite("value")).count()}
 
 
+def build_rollup(spark: SparkSession, *, measurements: str, summary: str) -> dict[str, int]:
+    """Write the summary of a stored measurement log by type, cell and hour. A rerun replaces it."""
+    rollup = summaries.rollup(read_parquet(spark, measurements, schemas.MEASUREMENTS))
+    return {"groups": Table(spark, summary).replace(rollup).count()}
+
+
+def sketch_sensors(spark: SparkSession, *, measurements: str, sketches: str) -> dict[str, int]:
+    """Store a small sketch of the reporting sensors per type and hour, to merge for any period."""
+    log = read_parquet(spark, measurements, schemas.MEASUREMENTS)
+    stored = Table(spark, sketches).replace(summaries.hourly_sensor_sketches(log))
+    return {"sketches": stored.count()}
+
+
 def start_worker_watch(
     run: StreamRun, *, samples: str, outages: str, minimum: int = 2, hold: timedelta = MINUTE
 ) -> list[StreamingQuery]:

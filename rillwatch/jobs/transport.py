@@ -1,5 +1,6 @@
 """Jobs that move records between topics, logs and files without interpreting their values."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rillwatch import schemas
 from rillwatch.functions.times import ALLOWED_LATENESS, is_late
 from rillwatch.operators import messages as formats
-from rillwatch.operators.packets import inspect_packets, packet_readings
+from rillwatch.operators.packets import inspect_packets, packet_readings, packet_rejects
 from rillwatch.operators.summaries import quality_counters
+from rillwatch.sources.caching import cached
 from rillwatch.sources.datasets import read_messages, read_parquet
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import is_heartbeat, open_topic
@@ -37,23 +39,36 @@ def start_decoding(
 
     Faulty messages go to the quarantine with a reason.
     """
-    if kind not in KINDS:
-        raise ValueError(f"kind must be one of {sorted(KINDS)}, not {kind!r}")
+    inspect, records = _decoder(kind)
 
     def handle(batch: MicroBatch) -> None:
-        if kind == "packet":
-            inspected = batch.cache(inspect_packets(batch.rows))
-            records = packet_readings(inspected)
-        else:
-            inspected = batch.cache(KINDS[kind].inspect(batch.rows))
-            records = formats.accepted(inspected)
+        inspected = batch.cache(inspect(batch.rows))
         heartbeats = inspected.where(is_heartbeat()).select("arrived_at")
         batch.publish(formats.rejected(inspected), quarantine)
-        batch.publish(records.unionByName(heartbeats, allowMissingColumns=True), log)
+        batch.publish(records(inspected).unionByName(heartbeats, allowMissingColumns=True), log)
 
     return [run.each_batch("decoding", run.subscribe("messages", messages), handle)]
 
 
+def decode_dump(
+    spark: SparkSession, *, kind: str, messages: str, log: str, quarantine: str
+) -> dict[str, int]:
+    """Turn stored packet, update, measurement or alert messages into a typed table.
+
+    Faulty messages go to the quarantine table with a reason. A rerun replaces both tables.
+    """
+    inspect, records = _decoder(kind)
+    with cached(formats.without_sound_payloads(inspect(read_messages(spark, messages)))) as parsed:
+        Table(spark, log).replace(records(parsed))
+        return {"rejected": Table(spark, quarantine).replace(formats.rejected(parsed)).count()}
+
+
+def quarantine_packets(spark: SparkSession, *, packets: str, quarantine: str) -> dict[str, int]:
+    """Write the stored packets that cannot be parsed in full to a table, to trace device faults."""
+    rejects = packet_rejects(inspect_packets(read_messages(spark, packets)))
+    return {"rejected": Table(spark, quarantine).replace(rejects).count()}
+
+
 def start_update_sql(
     run: StreamRun,
     *,
@@ -149,3 +164,12 @@ def republish_legacy_alerts(
     recovered = formats.recover_legacy_alerts(read_messages(spark, messages))
     open_topic(alerts).publish(formats.ALERT.encode(recovered), segment)
     return {"recovered": recovered.count()}
+
+
+def _decoder(kind: str) -> tuple[Callable, Callable]:
+    """The steps that inspect messages of a kind, and that take the records from the result."""
+    if kind not in KINDS:
+        raise ValueError(f"kind must be one of {sorted(KINDS)}, not {kind!r}")
+    if kind == "packet":
+        return inspect_packets, packet_readings
+    return KINDS[kind].inspect, formats.accepted

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rillwatch.functions.times import floor_div
 from rillwatch.models.splits import is_training
+from rillwatch.operators.joins import join_summary
 from rillwatch.operators.neighborhood import (
     EVENT_ORDER,
     NEIGHBORHOOD,
@@ -41,8 +42,7 @@ def learn_bands(
     residual = F.col("residual")
     in_band = residual.between(F.col("band_low"), F.col("band_high"))
     return (
-        history.where(~F.col("training"))
-        .join(bands, list(NEIGHBORHOOD))
+        join_summary(history.where(~F.col("training")), bands, NEIGHBORHOOD)
         .groupBy(*NEIGHBORHOOD, *percentiles, F.col("size").alias("train_points"))
         .agg(
             F.count("*").alias("test_points"),

@@ -28,6 +28,7 @@ from rillwatch.operators.attributes import (
     snapshot_updates,
     updates_of,
 )
+from rillwatch.operators.joins import join_summary
 from rillwatch.operators.ordering import in_order
 from rillwatch.schemas import ATTRIBUTES, NO_CELL, UNKNOWN
 
@@ -79,7 +80,7 @@ def enrich_two_version(readings: DataFrame, updates: DataFrame) -> DataFrame:
         for name in ATTRIBUTES
     ]
     state = newest_updates(updates_of(updates), 2).groupBy("sensor_id").agg(*versions)
-    joined = readings.join(state, "sensor_id", "left")
+    joined = join_summary(readings, state, ["sensor_id"], "left")
     return _choose_versions(joined).select(*readings.columns, *ATTRIBUTES)
 
 

@@ -163,6 +163,11 @@ def is_rejected() -> Column:
     return F.col("reason").isNotNull() & ~is_heartbeat()
 
 
+def without_sound_payloads(inspected: DataFrame) -> DataFrame:
+    """Blank the payloads that no quarantine needs, which makes the rows far cheaper to cache."""
+    return inspected.withColumn("payload", F.when(is_rejected(), F.col("payload")))
+
+
 def accepted(inspected: DataFrame) -> DataFrame:
     """The sound rows among inspected messages."""
     return inspected.where(F.col("reason").isNull()).drop("payload", "reason")

@@ -104,32 +104,34 @@ def packet_rejects(inspected: DataFrame) -> DataFrame:
 def ingest_health(packets: DataFrame) -> DataFrame:
     """Per hour of arrival and format: packets received, rejected and resent, and their readings.
 
-    Copies of a payload are counted first and parsed once, so a flood of resends costs little.
+    One pass groups both by sensor, to count sensors, and by a digest of the payload, to find the
+    hour in which each payload was new. The payloads themselves are never shuffled.
     """
-    hour = floor_time("arrived_at", HOUR).alias("hour_start")
-    arrivals = packets.groupBy("payload", hour).agg(
-        F.min("seq").alias("first_seq"), F.count("*").alias("packets")
+    per_reading = inspect_packets(packets).select(
+        "*",
+        floor_time("arrived_at", HOUR).alias("hour"),
+        F.unhex(F.sha2("payload", 256)).alias("digest"),
+        F.posexplode_outer("readings.sensor_id").alias("place", "sensor_id"),
     )
-    payloads = arrivals.groupBy("payload").agg(
-        F.min_by("hour_start", "first_seq").alias("first_hour"),
-        F.collect_list(F.struct("hour_start", "packets")).alias("hours"),
+    is_packet = F.coalesce("place", F.lit(0)) == 0
+    by_sensor, by_payload = ["format", "hour", "sensor_id"], ["format", "digest"]
+    groups = per_reading.groupingSets([by_sensor, by_payload], *by_sensor, "digest").agg(
+        F.min_by("hour", "seq").alias("hour_start"),
+        F.count_if(is_packet).alias("packets"),
+        F.count_if(is_packet & is_rejected()).alias("rejected"),
+        F.count_if(is_packet & F.col("payload").isNotNull()).alias("with_payload"),
+        F.count("place").alias("readings"),
     )
-    is_first = (F.col("hour_start") == F.col("first_hour")).cast("long")
-    counts = {
-        "packets": F.col("packets"),
-        "rejected": F.when(F.col("reason").isNotNull(), F.col("packets")).otherwise(0),
-        "resent": F.when(F.col("payload").isNotNull(), F.col("packets") - is_first).otherwise(0),
-        "readings": F.col("packets") * F.size("readings"),
-    }
-    per_sensor = (
-        inspect_packets(payloads)
-        .select("*", F.inline("hours"))
-        .select("*", F.posexplode_outer("readings.sensor_id").alias("place", "sensor_id"))
-    )
-    counted_once = (F.coalesce("place", F.lit(0)) == 0).cast("long")
-    return per_sensor.groupBy("hour_start", "format").agg(
-        *[F.sum(count * counted_once).alias(name) for name, count in counts.items()],
-        F.count_distinct("sensor_id").alias("sensors"),
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("hour").isNotNull(), F.col(name)))
+
+    return groups.groupBy("hour_start", "format").agg(
+        total("packets").alias("packets"),
+        total("rejected").alias("rejected"),
+        (total("with_payload") - F.count("digest")).alias("resent"),
+        total("readings").alias("readings"),
+        F.count("sensor_id").alias("sensors"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillwatch.functions.slopes import median_slope
 from rillwatch.functions.times import DAY, HOUR, QUARTER_HOUR, floor_time, to_epoch
+from rillwatch.operators.joins import join_summary
 from rillwatch.operators.neighborhood import NEIGHBORHOOD, in_real_neighborhoods
 from rillwatch.operators.ordering import slice_rows
 from rillwatch.operators.ranks import lower_median
@@ -44,7 +45,7 @@ def with_peer_mean(means: DataFrame) -> DataFrame:
         (F.count("*") - 1).alias("peers"), F.sum("own_mean").alias("total")
     )
     peer_mean = F.try_divide(F.col("total") - F.col("own_mean"), "peers").alias("peer_mean")
-    return means.join(totals, list(WINDOW)).select(*means.columns, "peers", peer_mean)
+    return join_summary(means, totals, WINDOW).select(*means.columns, "peers", peer_mean)
 
 
 def peer_correlation(measurements: DataFrame, min_windows: int = 12) -> DataFrame:
@@ -103,7 +104,7 @@ def clogged_inlets(
         (F.col("size") >= min_sensors) & (F.col("cell_rise") > min_rise)
     )
     return (
-        rises.join(wet, cell_hour)
+        join_summary(rises, wet, cell_hour)
         .where(F.col("rise") - F.col("cell_rise") > min_excess)
         .select(*rises.columns, "cell_rise", F.col("size").alias("sensors"))
     )
@@ -121,7 +122,7 @@ def sensor_offsets(measurements: DataFrame, iterations: int = 10) -> DataFrame:
     large = sizes.where(F.col("count") > slice_rows(means.sparkSession))
     if large.isEmpty():
         return _offsets_in_tasks(means, iterations)
-    in_small, in_large = (means.join(large, list(NEIGHBORHOOD), how) for how in ("anti", "semi"))
+    in_small, in_large = (join_summary(means, large, NEIGHBORHOOD, how) for how in ("anti", "semi"))
     fitted_by_joins = _offsets_by_joins(staged(in_large), iterations)
     return _offsets_in_tasks(in_small, iterations).unionByName(fitted_by_joins)
 
@@ -152,5 +153,5 @@ def _offsets_by_joins(means: DataFrame, iterations: int) -> DataFrame:
     offsets = means.groupBy(*MEMBER).agg(windows, F.lit(0.0).alias("sensor_offset"))
     for _ in range(iterations):
         levels = means.join(offsets, list(MEMBER)).groupBy(*WINDOW).agg(level)
-        offsets = staged(means.join(levels, list(WINDOW)).groupBy(*MEMBER).agg(windows, offset))
+        offsets = staged(join_summary(means, levels, WINDOW).groupBy(*MEMBER).agg(windows, offset))
     return offsets

@@ -17,6 +17,7 @@ from rillwatch.functions.binding import evaluated_once
 from rillwatch.functions.geo import chord, distance_metres, parse_location, unit_vector
 from rillwatch.functions.times import HOUR, floor_time, shifted
 from rillwatch.operators.components import connected_components
+from rillwatch.operators.joins import join_summary
 from rillwatch.operators.neighborhood import STANDARD_RULE, AlertRule, deviations, is_usable
 from rillwatch.operators.writes import first_write_wins
 from rillwatch.sources.files import staged
@@ -53,11 +54,11 @@ def surrounding_means(measurements: DataFrame, metres: float = 500.0) -> DataFra
     near = staged(_tiles_in_reach(tiles.drop("sensors", "total"), tiles, layer, metres))
 
     from_tiles = near.where("wholly").groupBy("tile").agg(*sums)
-    parts = sites.select("tile", "position").join(from_tiles, "tile")
+    parts = join_summary(sites.select("tile", "position"), from_tiles, ["tile"])
     parts = parts.unionByName(_sites_in_reach(near, sites, metres).select(parts.columns))
     in_reach = parts.groupBy(*[F.col("tile")[name].alias(name) for name in layer], "position")
     neighbors = F.col("sensors") - 1
-    return sensors.join(in_reach.agg(*sums), [*layer, "position"]).select(
+    return join_summary(sensors, in_reach.agg(*sums), [*layer, "position"]).select(
         *layer,
         "sensor_id",
         "own_mean",
@@ -92,11 +93,11 @@ def outlier_regions(
     labels = tiles.join(components, "node", "left").select(
         "tile", F.coalesce("component", "node").alias("component")
     )
-    members = staged(events.join(labels, "tile").select(*key, "seq", "component"))
+    members = staged(join_summary(events, labels, ["tile"]).select(*key, "seq", "component"))
     regions = members.groupBy("component").agg(
         F.min("seq").alias("region"), F.count("*").alias("region_size")
     )
-    return members.join(regions, "component").drop("component")
+    return join_summary(members, regions, ["component"]).drop("component")
 
 
 def _located(measurements: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rillwatch.functions.alerts import parse_alarm_message
 from rillwatch.jobs import archiving
 from rillwatch.operators import archive
-from rillwatch.plans.workspace import Workspace, copy_archive
+from rillwatch.plans.workspace import MEASUREMENT_LOG, Workspace, copy_archive
 from rillwatch.sources.datasets import load
 
 
@@ -25,10 +25,9 @@ def archive_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the archived measurements after the log was merged in, the last write winning."""
-    inputs = {"measurements": "measurements"}
     work = Workspace(spark, data_dir)
     copy = copy_archive(spark, data_dir, work.path("archive"), ["measurements"])
-    work.run(archiving.upsert_measurements, inputs, ["archive", "quarantine"])
+    work.run(archiving.upsert_measurements, MEASUREMENT_LOG, ["archive", "quarantine"])
     return copy["measurements"].read()
 
 

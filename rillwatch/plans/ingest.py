@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillwatch.jobs import transport
 from rillwatch.operators import messages, packets
 from rillwatch.operators.archive import with_severity
-from rillwatch.plans.workspace import Workspace, store
+from rillwatch.plans.workspace import Workspace
 from rillwatch.sources.datasets import load
 from rillwatch.sources.topics import FolderTopic
 
@@ -21,8 +21,9 @@ def parse_packets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarantine table of the packets that could not be parsed in full, to trace faults by."""
-    inspected = packets.inspect_packets(load(spark, data_dir, "raw_packets"))
-    return store(packets.packet_rejects(inspected), "quarantine").drop("arrived_at")
+    work = Workspace(spark, data_dir)
+    work.run(transport.quarantine_packets, {"packets": "raw_packets"}, ["quarantine"])
+    return work.read("quarantine").drop("arrived_at")
 
 
 def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +38,17 @@ def packet_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound update messages as typed rows."""
-    return _decode(messages.UPDATE, load(spark, data_dir, "update_messages"))
+    return _decode(spark, data_dir, "update")
 
 
 def decode_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound measurement messages as typed rows, with defaults for absent fields."""
-    return _decode(messages.MEASUREMENT, load(spark, data_dir, "measurement_messages"))
+    return _decode(spark, data_dir, "measurement")
 
 
 def decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound alert messages as typed rows."""
-    return _decode(messages.ALERT, load(spark, data_dir, "alert_messages"))
+    return _decode(spark, data_dir, "alert")
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,7 @@ def export_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _decode(message_format: messages.MessageFormat, topic: DataFrame) -> DataFrame:
-    """Parse once into a table that also keeps each rejected message, with its reason."""
-    kept_payload = F.when(messages.is_rejected(), F.col("payload"))
-    inspected = message_format.inspect(topic).withColumn("payload", kept_payload)
-    return messages.accepted(store(inspected, "decoded")).drop("arrived_at")
+def _decode(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    work, inputs = Workspace(spark, data_dir), {"messages": f"{kind}_messages"}
+    work.run(transport.decode_dump, inputs, ["log", "quarantine"], kind=kind)
+    return work.read("log").drop("arrived_at")

@@ -1,47 +1,38 @@
 """Queries that fit a model to the measurement log, store it, and apply the stored copy."""
 
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rillwatch.models import arima, bands, escalation, imputation, profiles
-from rillwatch.operators.peers import window_means
-from rillwatch.plans.workspace import store
-from rillwatch.sources.datasets import load
-from rillwatch.sources.files import staged
-
-log = logging.getLogger(__name__)
+from rillwatch.jobs import modeling
+from rillwatch.plans.workspace import MEASUREMENT_LOG, Workspace
 
 
 def arima_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's later measurements, forecast by a model of its earlier ones."""
-    points = staged(arima.backtest_points(load(spark, data_dir, "measurements")))
-    models = store(arima.fit(points.where("training")), "arima")
-    return arima.score(points.where(~F.col("training")), models)
+    return _output_of(modeling.backtest_forecasts, spark, data_dir)
 
 
 def learned_alert_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outlier band for each neighbourhood, and how it compares with the fixed one."""
-    return store(bands.learn_bands(load(spark, data_dir, "measurements")), "bands")
+    work = Workspace(spark, data_dir)
+    return work.run(modeling.learn_alert_bands, MEASUREMENT_LOG, ["bands"]).read("bands")
 
 
 def impute_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the quarter hours that sensors missed."""
-    means = staged(window_means(load(spark, data_dir, "measurements")))
-    return imputation.impute(means, store(imputation.fit(means), "lines"))
+    return _output_of(modeling.impute_gaps, spark, data_dir)
 
 
 def daily_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors grouped by the shape of their day."""
-    days = staged(profiles.daily_profiles(load(spark, data_dir, "measurements")))
-    return profiles.assign(days, store(profiles.fit(days), "centres")).drop("profile")
+    return _output_of(modeling.cluster_profiles, spark, data_dir).drop("profile")
 
 
 def escalation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later outliers, scored for escalation by a model of the earlier ones."""
-    examples = staged(escalation.examples(load(spark, data_dir, "measurements")))
-    model = store(escalation.fit(examples.where("training")), "escalation")
-    scored = escalation.score(examples.where(~F.col("training")), model)
-    log.info("escalation model on the later outliers: %s", escalation.quality(scored))
-    return scored.select("seq", "sensor_id", "ts", "escalated", "score")
+    return _output_of(modeling.predict_escalation, spark, data_dir)
+
+
+def _output_of(job: Callable[..., dict], spark: SparkSession, data_dir: str) -> DataFrame:
+    return Workspace(spark, data_dir).run(job, MEASUREMENT_LOG, ["model", "output"]).read("output")

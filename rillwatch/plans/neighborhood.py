@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from rillwatch.jobs.alerting import backfill_alerts
 from rillwatch.operators import neighborhood, peers, proximity
-from rillwatch.plans.workspace import Workspace
+from rillwatch.plans.workspace import MEASUREMENT_LOG, Workspace
 from rillwatch.sources.datasets import load
 
 
 def neighborhood_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored case of a sensor drifting away from its neighbours, as written alerts."""
-    work = Workspace(spark, data_dir)
-    work.run(backfill_alerts, {"measurements": "measurements"}, ["alerts"])
+    work = Workspace(spark, data_dir).run(backfill_alerts, MEASUREMENT_LOG, ["alerts"])
     return work.read("alerts/rows")
 
 

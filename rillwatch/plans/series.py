@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillwatch.jobs.monitoring import build_rollup, sketch_sensors
 from rillwatch.operators import audits, series, summaries
-from rillwatch.plans.workspace import store
+from rillwatch.plans.workspace import MEASUREMENT_LOG, Workspace
 from rillwatch.sources.datasets import load
 
 
 def measurement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table of measurements by type, cell and hour, with subtotals."""
-    return store(summaries.rollup(load(spark, data_dir, "measurements")), "rollup")
+    work = Workspace(spark, data_dir).run(build_rollup, MEASUREMENT_LOG, ["summary"])
+    return work.read("summary")
 
 
 def resample_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +32,8 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many sensors of each type report per hour and per day, from stored sketches."""
-    sketches = summaries.hourly_sensor_sketches(load(spark, data_dir, "measurements"))
-    return summaries.active_sensors(store(sketches, "sketches"))
+    work = Workspace(spark, data_dir).run(sketch_sensors, MEASUREMENT_LOG, ["sketches"])
+    return summaries.active_sensors(work.read("sketches"))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ from rillwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# The inputs of a job that reads nothing but the measurement log.
+MEASUREMENT_LOG = {"measurements": "measurements"}
+
 
 class Workspace:
     """A new scratch folder for the outputs of a batch job that reads the dataset ``data_dir``."""
@@ -39,13 +42,6 @@ class Workspace:
         return Table(self.spark, self.path(name)).read()
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to a new scratch table, log where it is, and return them as stored."""
-    path = scratch_folder(rows.sparkSession, name)
-    log.info("writing %s to %s", name, path)
-    return Table(rows.sparkSession, path).replace(rows)
-
-
 def copy_archive(
     spark: SparkSession, data_dir: str, path: str, tables: Sequence[str] = tuple(LAYOUTS)
 ) -> Archive:

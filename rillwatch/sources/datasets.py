@@ -1,10 +1,10 @@
 """A dataset is a folder with one ``<name>.parquet`` file or folder per log or stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rillwatch import schemas
+from rillwatch.sources.tables import Table
 
 TABLES = {
     "raw_packets": schemas.MESSAGES,
@@ -29,7 +29,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file, or all files below a folder, with a declared schema."""
+    """A Parquet file, all files below a folder, or a table's current rows, with this schema."""
+    table = Table(spark, path)
+    if table.exists():
+        return table.read(schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
@@ -52,9 +55,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if TABLES[name] is schemas.MESSAGES:
         return read_messages(spark, table_path(data_dir, name))
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from rillwatch.functions.times import floor_time, utc_date
 from rillwatch.sources.caching import cached
-from rillwatch.sources.datasets import no_rows
 from rillwatch.sources.files import Folder
 
 # A writer clears away its own superseded data once no reader of this many versions can need it.
@@ -58,12 +57,12 @@ class Table:
         """The folders that hold the current rows, for tools that read the files directly."""
         return [f"{self._root.path}/{part}" for part in self._current()["parts"]]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows, by default with the columns that they were written with."""
         version = self._current()
         if version["schema"] is None:
             raise FileNotFoundError(f"there is no table in {self._root.path}")
-        return self._read_parts(version["parts"], StructType.fromJson(version["schema"]))
+        return self._read_parts(version["parts"], schema or StructType.fromJson(version["schema"]))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
@@ -135,7 +134,9 @@ class KeyedTable(Table):
         version = self._current()
         with cached(rows):
             stored = self._read_parts(self._parts_near(rows, version["parts"]), rows.schema)
-            added = self._write(rows.join(stored, self.key, "left_anti").select(rows.columns))
+            # Asked this way, a small batch can be broadcast and the stored keys stay in place.
+            taken = stored.select(self.key).join(rows, self.key, "left_semi")
+            added = self._write(rows.join(taken, self.key, "left_anti").select(rows.columns))
         self._commit(version, rows.schema, version["parts"] + added)
 
     def upsert(self, rows: DataFrame) -> int:
@@ -146,9 +147,12 @@ class KeyedTable(Table):
         version = self._current()
         with cached(rows):
             count = rows.count()
+            if not count:
+                self.create(rows.schema)
+                return 0
             outdated = self._parts_holding(rows, self._parts_near(rows, version["parts"]))
             survivors = self._read_parts(outdated, rows.schema).join(rows, self.key, "left_anti")
-            written = self._write(rows.unionByName(survivors)) if count else []
+            written = self._write(rows.unionByName(survivors))
         kept = sorted(set(version["parts"]).difference(outdated))
         self._commit(version, rows.schema, kept + written)
         return count
@@ -187,6 +191,12 @@ class KeyedTable(Table):
         return [row.part for row in found.collect()]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*columns).limit(0)
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 

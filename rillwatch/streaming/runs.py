@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from rillwatch.functions.times import interval
 from rillwatch.sources.caching import cached
-from rillwatch.sources.datasets import no_rows
 from rillwatch.sources.files import Folder
+from rillwatch.sources.tables import no_rows
 from rillwatch.sources.topics import EARLIEST, LATEST, FolderTopic, open_topic
 
 log = logging.getLogger(__name__)

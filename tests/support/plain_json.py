@@ -28,7 +28,8 @@ def parse_object(payload: str | None) -> dict | None:
 
 
 def text(value) -> str | None:
-    return str(value) if isinstance(value, str) else None
+    """A string or bare number. Half a surrogate pair has no UTF-8 form, and reads as ``?``."""
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
 
 
 def number(value) -> float | None:

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import re
 
 import pytest
@@ -15,7 +16,7 @@ from rillwatch.plans import ingest
 from rillwatch.sources.datasets import load
 from rillwatch.sources.tables import Table
 from tests.support import plain_json as plain
-from tests.support.data import assert_same_rows, at, millis, rows_of, table_rows
+from tests.support.data import assert_same_rows, at, millis, rows_of, table_rows, write_dataset
 from tests.support.plain_jobs import grouped, only, without
 
 
@@ -53,6 +54,28 @@ def test_a_bad_field_ends_the_packet_or_is_skipped(spark, policy, kept):
     assert inspected.reason == "bad_field"
 
 
+def test_randomly_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark, awkward, tmp_path):
+    # The damage is made up for the test: pieces of JSON syntax put in at random places.
+    pieces = [*'{}[]",:\\ \n=-+.0e', "", "null", "true", '"n"', "1", "\\u0041", '"v":2,']
+    chance = random.Random(0)
+    originals = [row["payload"] for row in table_rows(awkward, "raw_packets") if row["payload"]]
+    damaged = []
+    for seq in range(30_000):
+        payload = chance.choice(originals)
+        for _ in range(chance.randint(1, 3)):
+            cut = chance.randrange(len(payload) + 1)
+            payload = payload[:cut] + chance.choice(pieces) + payload[cut + chance.randrange(3) :]
+        damaged.append({"seq": seq, "arrived_at": at(0), "payload": payload})
+    data_dir = write_dataset(tmp_path, raw_packets=damaged, measurement_messages=damaged)
+
+    expected = without(plain.readings(data_dir), "arrived_at")
+    assert_same_rows(ingest.parse_packets(spark, data_dir), expected)
+    reasons = [row for row in only(parsed_packets(data_dir), "seq", "reason") if row["reason"]]
+    assert_same_rows(ingest.rejected_packets(spark, data_dir).select("seq", "reason"), reasons)
+    decoded = without(plain.measurements(data_dir), "arrived_at")
+    assert_same_rows(ingest.decode_measurements(spark, data_dir), decoded)
+
+
 def test_every_packet_is_accounted_for(spark, data_dir):
     packets = parsed_packets(data_dir)
     first_seq = {payload: rows[0]["seq"] for payload, rows in grouped(packets, "payload").items()}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rillwatch.functions import slopes
 from rillwatch.operators import ordering
 from rillwatch.operators.components import connected_components
+from rillwatch.operators.joins import join_summary
 from rillwatch.operators.moving_average import with_moving_averages
 from rillwatch.operators.ordering import LATEST, MAX, SLICE, SLICE_ROWS_SETTING, SUM, in_order
 from tests.support.data import assert_same_rows, rows_of, setting
@@ -89,6 +90,20 @@ def test_moving_average_equals_the_recurrence_to_the_last_bit(spark, slice_rows)
             assert row[name] == state[row["key"], name]
 
 
+def test_a_join_to_a_large_summary_splits_the_large_key(spark):
+    rows = skewed(spark, 200_000).fillna(0)
+    summary = rows.groupBy("key").agg(F.avg("value").alias("mean"))
+    joined = join_summary(rows, summary, ["key"])
+    spreads = joined.groupBy("key").agg(F.max(F.col("value") - F.col("mean")), F.max("seq"))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
+    ):
+        spreads.collect()
+    assert "skew=true" in spreads._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_long_chains_and_stars(spark):
     nodes = random.Random(0).sample(range(10_000), 900)
     chain, star, pair = nodes[:600], nodes[600:898], nodes[898:]

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rillwatch.jobs import modeling
 from rillwatch.models import arima, escalation
 from rillwatch.plans import live, models, neighborhood_sql, series_sql
-from rillwatch.sources.datasets import load
+from rillwatch.sources.datasets import load, table_path
+from rillwatch.sources.tables import Table
 from rillwatch.streaming.replay import INSTALMENTS_SETTING
 from tests.support import plain_json as plain
 from tests.support.data import assert_same_rows, at, rows_of, setting, sql_rows, write_dataset
@@ -109,6 +111,18 @@ def test_profiles_are_clustered_well_and_repeatably(spark, fleet):
     assert_same_rows(models.daily_profile_clusters(spark, fleet), rows)
 
 
+def test_new_sensors_are_assigned_to_the_stored_clusters(spark, tmp_path):
+    def clusters(name, reuse_model, **days):
+        log = table_path(series_dataset(tmp_path / name, 3600, **days), "measurements")
+        paths = {"model": f"{tmp_path}/model", "output": f"{tmp_path}/output"}
+        modeling.cluster_profiles(spark, measurements=log, **paths, reuse_model=reuse_model)
+        return dict(Table(spark, paths["output"]).read().select("sensor_id", "cluster").collect())
+
+    known = clusters("known", False, rising=range(24), falling=range(24, 0, -1))
+    new = clusters("new", True, curved=[-(hour**2) for hour in range(24)])
+    assert new == {"curved": known["falling"]} and known["falling"] != 0
+
+
 def test_fewer_shapes_than_clusters(spark, tmp_path):
     days = {"a": range(24), "twin": range(0, 48, 2), "flat": [1] * 24, "gappy": range(23)}
     rows = models.daily_profile_clusters(spark, series_dataset(tmp_path, 3600, **days)).collect()

@@ -12,7 +12,7 @@ from rillwatch.jobs import archiving
 from rillwatch.plans import archive_sql
 from rillwatch.plans.workspace import copy_archive
 from rillwatch.sources import tables
-from rillwatch.sources.datasets import load, table_path
+from rillwatch.sources.datasets import load, read_parquet, table_path
 from rillwatch.sources.tables import KeyedTable, Table
 from tests.support.data import assert_same_rows, at, rows_of, sql_rows
 
@@ -80,6 +80,13 @@ def test_a_writer_clears_away_only_what_it_wrote_itself(spark, tmp_path, monkeyp
     assert [Path(folder).exists() for folder in written] == [True, False, True, True]
 
 
+def test_a_job_reads_only_the_current_version_of_another_jobs_output(spark, tmp_path):
+    for message in ("superseded", "current"):
+        Table(spark, str(tmp_path), DAY).replace(alarms(spark, ("a", 0, message)))
+    rows = read_parquet(spark, str(tmp_path), schemas.ARCHIVED_ALARMS)
+    assert rows.select("message").collect() == [("current",)]
+
+
 def test_reading_an_absent_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
