@@ -24,23 +24,30 @@ from rillwatch.schemas import TEXT, record
 _SCALAR = rf'"((?:[^"\\]++|\\.)*+)"|(?:({JSON_NUMBER})|(true|false|null))(?!\s*+:)'
 _NUMBERS_AS_TEXT = '"$3=$1$2"'
 _NUMBERS_APART = '"$2$3=$1"'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 # What a member's first character says about it when numbers are tagged apart from strings.
 _KINDS = {"=": "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
 
 
 def _parse_whole(payload: Column, tagging: str, object_type: str) -> Column:
-    """Parse ``[payload, end marker]``, which proves that nothing trails the object.
+    """Parse the array ``[payload, end marker]``, which proves that nothing trails the object.
 
-    A payload cannot forge the marker, since all of its own keys are tagged.
+    A payload cannot forge the marker, since all of its own keys are tagged. The corrupt-record
+    column reveals the syntax errors that the parser would otherwise step over.
     """
     tagged = F.regexp_replace(payload, _SCALAR, tagging)
-    document = F.concat(F.lit("["), tagged, F.lit(',{"end":""}]'))
-    parsed = F.from_json(document, f"array<{object_type}>", _STRICT)
+    document = F.concat(F.lit('{"values":['), tagged, F.lit(',{"end":""}]}'))
+    parsed = F.from_json(document, f"values array<{object_type}>, corrupt string", _STRICT)
 
-    def sole_object(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)["end"].isNotNull(), F.get(values, 0))
+    def sole_object(result: Column) -> Column:
+        values = result["values"]
+        is_whole = (F.size(values) == 2) & F.get(values, 1)["end"].isNotNull()
+        return F.when(result["corrupt"].isNull() & is_whole, F.get(values, 0))
 
     return evaluated_once(let(parsed, sole_object))
 
