@@ -140,8 +140,7 @@ def backfill_alerts(
     """
     log = read_parquet(spark, measurements, schemas.MEASUREMENTS)
     found = Table(spark, f"{alerts}/rows").replace(find_alerts(log, rule))
-    lines = found.select(ALERT.payload().alias("payload"))
-    Table(spark, f"{alerts}/json", file_format="text").replace(lines)
+    Table(spark, f"{alerts}/json", file_format="text").replace(found.select(ALERT.payload))
     return {"alerts": found.count(), "unusable": log.where(~is_usable()).count()}
 
 

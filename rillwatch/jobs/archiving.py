@@ -3,8 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rillwatch import schemas
@@ -16,8 +15,8 @@ from rillwatch.operators.messages import (
     MEASUREMENT,
     UPDATE,
     accepted,
-    is_rejected,
     rejected,
+    verdict_counters,
 )
 from rillwatch.operators.writes import has_key
 from rillwatch.sources.archive import LAYOUTS, Archive
@@ -51,7 +50,7 @@ def start_archiving(
 
     def store(table: str, batch: MicroBatch) -> None:
         inspected = batch.cache(FORMATS[table].inspect(batch.rows).drop("payload"))
-        batch.report(inspected, _verdicts())
+        batch.report(inspected, verdict_counters())
         records = with_severity(accepted(inspected)) if table == "alarms" else accepted(inspected)
         order = arrival_order(order_by_arrival_time)
         tables[table].insert_absent(archive_rows(records, table, order))
@@ -88,13 +87,13 @@ def start_passthrough(
 
     def pass_on(batch: MicroBatch) -> None:
         inspected = batch.cache(DEVICE_MEASUREMENT.inspect(batch.rows).drop("payload"))
-        batch.report(inspected, _verdicts())
+        batch.report(inspected, verdict_counters())
         stamped = enrich_constant(accepted(inspected))
         batch.publish(MEASUREMENT.encode(stamped), measurements)
         tables["measurements"].upsert(archive_rows(stamped, "measurements", last_wins=True))
 
     def count(batch: MicroBatch) -> None:
-        batch.report(UPDATE.inspect(batch.rows), _verdicts())
+        batch.report(UPDATE.inspect(batch.rows), verdict_counters())
 
     return [
         run.each_batch("measurements", run.subscribe("packets", packets), pass_on),
@@ -160,9 +159,5 @@ def compact_archive(spark: SparkSession, *, archive: str) -> dict[str, int]:
     return {f"merged_{table}_folders": tables[table].compact() for table in LAYOUTS}
 
 
-def _verdicts() -> dict[str, Column]:
-    return {"passed": F.count_if(F.col("reason").isNull()), "rejected": F.count_if(is_rejected())}
-
-
 def _without_key(log: DataFrame, table: str) -> DataFrame:
     return log.where(~has_key(LAYOUTS[table].key))

@@ -22,6 +22,7 @@ from rillwatch.operators.messages import (
     UPDATE,
     accepted,
     rejected,
+    verdict_counters,
     without_sound_payloads,
 )
 from rillwatch.operators.packets import inspect_packets, packet_readings
@@ -78,26 +79,21 @@ def start_enrichment(
     """
 
     def handle(batch: MicroBatch) -> None:
-        messages, is_packet = batch.cache(batch.rows), F.col("is_packet")
-        counters = {
-            "clock": arrival_clock(is_packet),
-            "packets": F.count_if(is_packet & ~is_heartbeat()),
-            "updates": F.count_if(~is_packet & ~is_heartbeat()),
-        }
-        clock = horizon_at(batch.report(messages, counters)["clock"], timedelta(0))
-        from_devices = messages.where(is_packet).drop("is_packet")
-        parsed = batch.cache(conventions.inspect(from_devices))
-        decoded = batch.cache(UPDATE.inspect(messages.where(~is_packet).drop("is_packet")))
+        is_packet = F.col("is_packet")
+        parsed = batch.cache(conventions.inspect(batch.rows.where(is_packet).drop("is_packet")))
+        decoded = batch.cache(UPDATE.inspect(batch.rows.where(~is_packet).drop("is_packet")))
+        counted = batch.report(parsed, {"clock": arrival_clock(), **verdict_counters()})
         batch.publish(_rejects(parsed, decoded), quarantine)
 
         arrived = accepted(decoded)
         if snapshot and batch.number == 0:
-            stored = snapshot_updates(Table(arrived.sparkSession, snapshot).read())
-            arrived = arrived.unionByName(stored)
-        compiled = conventions.compile(arrived)
-        enriched = apply_attributes(enrich_at_once(batch, packet_readings(parsed), compiled, clock))
-        heartbeats = from_devices.where(is_heartbeat())
-        batch.publish(MEASUREMENT.encode(enriched).unionByName(heartbeats), measurements)
+            stored = Table(arrived.sparkSession, snapshot).read()
+            arrived = arrived.unionByName(snapshot_updates(stored))
+        clock = horizon_at(counted["clock"], lateness=timedelta(0))
+        joined = enrich_at_once(batch, packet_readings(parsed), conventions.compile(arrived), clock)
+        encoded = MEASUREMENT.encode(apply_attributes(joined))
+        heartbeats = parsed.where(is_heartbeat()).select(encoded.columns)
+        batch.publish(encoded.unionByName(heartbeats), measurements)
 
     from_packets = run.subscribe("packets", packets).withColumn("is_packet", F.lit(True))
     from_updates = run.subscribe("updates", updates).withColumn("is_packet", F.lit(False))

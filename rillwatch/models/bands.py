@@ -31,8 +31,8 @@ def learn_bands(
         *NEIGHBORHOOD, *EVENT_ORDER, (F.col("raw_value") - F.col("average")).alias("residual")
     )
     numbered = in_order(residuals, NEIGHBORHOOD, EVENT_ORDER, like=typed).numbered().rows
-    history = numbered.where(F.col("size") >= min_points)
-    history = staged(history.select(*NEIGHBORHOOD, "residual", is_training().alias("training")))
+    history = numbered.where(F.col("size") >= min_points).withColumn("training", is_training())
+    history = staged(history.select(*NEIGHBORHOOD, "seq", "residual", "training"))
 
     percentiles = {
         "band_low": lambda size: floor_div(size + 99, 100),

@@ -5,6 +5,7 @@ The model is a table of one weight per feature, so scoring is a column expressio
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -74,8 +75,8 @@ def fit(labelled: DataFrame, regularization: float = 1e-3) -> DataFrame:
         )
         model = LogisticRegression(regParam=regularization, maxIter=50, tol=1e-5).fit(vectors)
         weights = {INTERCEPT: model.intercept, **dict(zip(names, model.coefficients))}
-    rows = [(name, round(float(weight), _DECIMALS)) for name, weight in weights.items()]
-    return labelled.sparkSession.createDataFrame(rows, "feature string, weight double").coalesce(1)
+    rows = [{"feature": name, "weight": round(value, _DECIMALS)} for name, value in weights.items()]
+    return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
 
 
 def score(outliers: DataFrame, model: DataFrame) -> DataFrame:

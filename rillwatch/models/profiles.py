@@ -1,5 +1,6 @@
 """Clusters of sensors whose days have the same shape, wherever they are and whatever their unit."""
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from rillwatch.operators.ordering import slice_rows
 from rillwatch.operators.peers import varies
 
 HOURS = 24
-CENTRES_SCHEMA = "cluster long, centre array<double>"
+
+_CENTRES = pa.schema({"cluster": pa.int64(), "centre": pa.list_(pa.float64())})
 
 
 def daily_profiles(measurements: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def fit(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
         )
         model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-9).fit(vectors)
         centres = [centre.tolist() for centre in model.clusterCenters()]
-    return spark.createDataFrame(list(enumerate(sorted(centres))), CENTRES_SCHEMA).coalesce(1)
+    numbered = pa.table([list(range(len(centres))), sorted(centres)], schema=_CENTRES)
+    return spark.createDataFrame(numbered).coalesce(1)
 
 
 def assign(profiles: DataFrame, centres: DataFrame) -> DataFrame:

@@ -36,9 +36,14 @@ def normalize_ids(updates: DataFrame) -> DataFrame:
     return updates.withColumn("sensor_id", F.concat(F.lower(device), field))
 
 
+def only_for(parameter: str, value: Column) -> Column:
+    """``value`` in the updates of ``parameter``, and null in all others."""
+    return F.when(F.col("parameter") == parameter, value)
+
+
 def per_attribute(value: Column) -> dict[str, Column]:
     """One column per attribute, holding ``value`` in the updates of that attribute."""
-    return {name: F.when(F.col("parameter") == name, value) for name in ATTRIBUTES}
+    return {name: only_for(name, value) for name in ATTRIBUTES}
 
 
 def newest_updates(updates: DataFrame, count: int, order: Sequence[str] = ("seq",)) -> DataFrame:

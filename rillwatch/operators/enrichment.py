@@ -10,7 +10,7 @@ Each adds one column per attribute that holds the chosen update's ``value``. Pas
 through :func:`compile_updates` first makes those values ready for :func:`apply_attributes`.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ from rillwatch.operators.asof import asof_join
 from rillwatch.operators.attributes import (
     ATTRIBUTE_KEY,
     newest_updates,
+    only_for,
     per_attribute,
     snapshot_updates,
     updates_of,
@@ -101,19 +102,7 @@ def compile_updates(
 
     Updates are rare next to readings, so this is where locations and curves are parsed.
     """
-
-    def only_for(parameter: str, value: Column) -> Column:
-        return F.when(F.col("parameter") == parameter, value)
-
-    text = F.col("value")
-    position = parse_location(text, longitude_first)
-    located_cell = only_for("geolocation", cell_index(position, resolution))
-    compiled = F.struct(
-        text.alias("text"),
-        F.coalesce(located_cell, only_for("cell", parse_integer(text))).alias("cell"),
-        only_for("conversion", parse_curve(text)).alias("curve"),
-    )
-    return updates_of(updates).withColumn("value", compiled)
+    return updates_of(updates).withColumn("value", _compiled_value(resolution, longitude_first))
 
 
 def apply_attributes(enriched: DataFrame) -> DataFrame:
@@ -160,8 +149,8 @@ def enrich_with_defaults(
     A setting that is present but invalid is not replaced.
     """
     settings = {
-        "geolocation": per_attribute(F.col("value"))["geolocation"],
-        "curve": per_attribute(parse_curve(F.col("value")))["conversion"],
+        "geolocation": only_for("geolocation", F.col("value")),
+        "curve": only_for("conversion", parse_curve(F.col("value"))),
     }
     joined = asof_join(readings, updates_of(updates, ["geolocation", "conversion"]), settings)
     curve_used = F.coalesce("curve", parse_curve(F.lit(curve)))
@@ -183,5 +172,15 @@ def enrich_constant(
     )
 
 
+@cache
+def _compiled_value(resolution: int, longitude_first: bool) -> Column:
+    """A large expression, built once and not for every micro-batch."""
+    text = F.col("value")
+    located_cell = cell_index(parse_location(text, longitude_first), resolution)
+    cell = F.coalesce(only_for("geolocation", located_cell), only_for("cell", parse_integer(text)))
+    curve = only_for("conversion", parse_curve(text))
+    return F.struct(text.alias("text"), cell.alias("cell"), curve.alias("curve"))
+
+
 def _choose_versions(joined: DataFrame) -> DataFrame:
     return joined.withColumns({n: choose_version(F.col(n), F.col("ts")) for n in ATTRIBUTES})

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_, or_
 from typing import NamedTuple
 
@@ -62,31 +62,15 @@ class MessageFormat:
 
         The reason is ``bad_json``, ``missing_field`` or ``bad_field``. Unfit values are null.
         """
-        parsed = json.members(F.col("payload"), [field.key for field in self.fields])
-        values, lacking = [], [F.lit(False)]
-        for field in self.fields:
-            member = json.member(F.col("_json"), field.key)
-            value = field.type.read(member)
-            if field.default is None:
-                lacking.append(json.is_missing(member))
-            else:
-                value = F.when(json.is_missing(member), field.default).otherwise(value)
-            values.append(value.alias(field.column))
-        reason = (
-            F.when(F.col("_json").isNull(), "bad_json")
-            .when(reduce(or_, lacking), "missing_field")
-            .when(reduce(or_, [F.col("_values")[c].isNull() for c in self.columns]), "bad_field")
-        )
-        return (
-            messages.withColumn("_json", parsed)
-            .withColumn("_values", evaluated_once(F.struct(*values)))
-            .select(*messages.columns, "_values.*", reason.alias("reason"))
-        )
+        parsed, values, reason = self._decoding
+        decoded = messages.withColumn("_json", parsed).withColumn("_values", values)
+        return decoded.select(*messages.columns, "_values.*", reason)
 
     def decode(self, messages: DataFrame) -> DataFrame:
         """The sound messages as typed rows, with their arrival columns."""
         return accepted(self.inspect(messages))
 
+    @cached_property
     def payload(self) -> Column:
         """A row as one line of JSON that :meth:`decode` reads back unchanged.
 
@@ -99,11 +83,32 @@ class MessageFormat:
             if isinstance(field.default, str):
                 values[field.key] = F.coalesce(values[field.key], F.lit(field.default))
         complete = reduce(and_, [value.isNotNull() for value in values.values()])
-        return F.when(complete, F.to_json(F.struct(*[v.alias(key) for key, v in values.items()])))
+        line = F.to_json(F.struct(*[value.alias(key) for key, value in values.items()]))
+        return F.when(complete, line).alias("payload")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Rows as topic records, which keep their ``seq`` and ``arrived_at``."""
-        return rows.select("seq", "arrived_at", self.payload().alias("payload"))
+        return rows.select("seq", "arrived_at", self.payload)
+
+    @cached_property
+    def _decoding(self) -> tuple[Column, Column, Column]:
+        """The expressions of :meth:`inspect`, built once and not for every micro-batch."""
+        parsed = json.members(F.col("payload"), [field.key for field in self.fields])
+        values, lacking = [], [F.lit(False)]
+        for field in self.fields:
+            member = json.member(F.col("_json"), field.key)
+            value = field.type.read(member)
+            if field.default is None:
+                lacking.append(json.is_missing(member))
+            else:
+                value = F.when(json.is_missing(member), field.default).otherwise(value)
+            values.append(value.alias(field.column))
+        reason = (
+            F.when(F.col("_json").isNull(), "bad_json")
+            .when(reduce(or_, lacking), "missing_field")
+            .when(reduce(or_, [F.col("_values")[c].isNull() for c in self.columns]), "bad_field")
+        )
+        return parsed, evaluated_once(F.struct(*values)), reason.alias("reason")
 
 
 def measurement_format(time_unit: timedelta) -> MessageFormat:
@@ -163,6 +168,11 @@ def is_rejected() -> Column:
     return F.col("reason").isNotNull() & ~is_heartbeat()
 
 
+def verdict_counters() -> dict[str, Column]:
+    """Aggregates that count the inspected messages which ``passed`` and which were ``rejected``."""
+    return {"passed": F.count_if(F.col("reason").isNull()), "rejected": F.count_if(is_rejected())}
+
+
 def without_sound_payloads(inspected: DataFrame) -> DataFrame:
     """Blank the payloads that no quarantine needs, which makes the rows far cheaper to cache."""
     return inspected.withColumn("payload", F.when(is_rejected(), F.col("payload")))

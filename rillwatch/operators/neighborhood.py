@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,10 +204,11 @@ def threshold_sweep(
             F.count_if(in_time & escalates).alias("alerts"),
         )
 
-    settings = measurements.sparkSession.createDataFrame(
-        list(product(map(float, weights), thresholds, minutes)),
-        "weight double, threshold long, within_minutes long",
-    )
+    combinations = [
+        {"weight": float(weight), "threshold": threshold, "within_minutes": limit}
+        for weight, threshold, limit in product(weights, thresholds, minutes)
+    ]
+    settings = measurements.sparkSession.createDataFrame(pa.Table.from_pylist(combinations))
     totals = (
         paired.groupBy(series)
         .agg(F.array(*map(counts, minutes)).alias("counts"))

@@ -9,6 +9,7 @@ Parsing needs no shuffle and serves tables and streams alike.
 """
 
 from collections.abc import Callable
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from rillwatch.functions import json_values as json
 from rillwatch.functions.binding import evaluated_once
 from rillwatch.functions.times import HOUR, SECOND, floor_time, from_epoch, from_iso
 from rillwatch.operators.messages import is_rejected
+from rillwatch.operators.writes import has_key
 
 # The key that holds the device id in each format. The first one present decides the format.
 ID_KEYS = {"senml": "n", "atlas": "externalDeviceId", "ttn": "hardware_serial"}
@@ -34,58 +36,9 @@ def inspect_packets(packets: DataFrame, on_bad_field: str = "stop") -> DataFrame
     """
     if on_bad_field not in ("stop", "skip"):
         raise ValueError(f"on_bad_field must be 'stop' or 'skip', not {on_bad_field!r}")
-
-    def member(key: str) -> Column:
-        return json.member(F.col("_json"), key)
-
-    def by_format(keys: dict[str, str]) -> Column:
-        return F.coalesce(*[F.when(F.col("format") == f, member(key)) for f, key in keys.items()])
-
-    def reading(sensor_id: Column, value: Column) -> Column:
-        number = json.as_number(value).alias("raw_value")
-        return F.struct(sensor_id.alias("sensor_id"), F.col("_ts").alias("ts"), number)
-
-    keys = [*ID_KEYS.values(), *FIELDS_KEYS.values(), "t", "v", "timestamp"]
-    is_senml = F.col("format") == "senml"
-    senml_time = from_epoch(json.as_number(member("t")).try_cast("long"), SECOND)
-    header = {
-        "_device": F.lower(json.as_text(by_format(ID_KEYS))),
-        "_ts": F.when(is_senml, senml_time).otherwise(from_iso(json.as_text(member("timestamp")))),
-        "_fields": json.as_object(by_format(FIELDS_KEYS)),
-    }
-
-    fields = F.filter(
-        json.entries(F.col("_fields")),
-        lambda field: (F.col("format") != "atlas") | (field["key"] != ATLAS_STATUS_FIELD),
-    )
-    per_field = F.transform(
-        fields, lambda field: reading(F.concat("_device", F.lit("-"), field["key"]), field["value"])
-    )
-    offered = F.when(
-        F.col("_device").isNotNull() & F.col("_ts").isNotNull(),
-        F.when(is_senml, F.array(reading(F.col("_device"), member("v")))).otherwise(per_field),
-    )
-
-    faults = F.transform("_offered", lambda offer: offer["raw_value"].isNull())
-    first_fault = F.col("_first_fault")
-    if on_bad_field == "stop":
-        salvaged = F.slice("_offered", 1, first_fault.cast("int") - 1)
-    else:
-        salvaged = F.filter("_offered", lambda offer: offer["raw_value"].isNotNull())
-    readings = F.when(first_fault > 0, salvaged).otherwise(F.coalesce("_offered", F.array()))
-    reason = (
-        F.when(F.col("format") == "none", "bad_json")
-        .when(F.col("format") == "unknown", "unknown_format")
-        .when(first_fault.isNull() | (first_fault > 0), "bad_field")
-    )
-    return (
-        packets.withColumn("_json", json.members(F.col("payload"), keys))
-        .withColumn("format", _format(F.col("_json"), lambda key: member(key).isNotNull()))
-        .withColumns(header)
-        .withColumn("_offered", evaluated_once(offered))
-        .withColumn("_first_fault", F.array_position(faults, True))
-        .select(*packets.columns, "format", readings.alias("readings"), reason.alias("reason"))
-    )
+    steps = (*_header_steps(), _offered_readings(), *_verdict_steps(on_bad_field))
+    inspected = reduce(lambda rows, columns: rows.withColumns(columns), steps, packets)
+    return inspected.select(*packets.columns, "format", "readings", "reason")
 
 
 def packet_readings(inspected: DataFrame) -> DataFrame:
@@ -154,6 +107,73 @@ def key_census(packets: DataFrame) -> DataFrame:
     )
 
 
+# The expressions below take many calls into the JVM to build, and every micro-batch needs them.
+
+
+@cache
+def _header_steps() -> tuple[dict[str, Column], ...]:
+    """Parse the payload, decide its format, and then find its device, time and fields."""
+
+    def by_format(keys: dict[str, str]) -> Column:
+        return F.coalesce(*[F.when(F.col("format") == f, _member(key)) for f, key in keys.items()])
+
+    keys = [*ID_KEYS.values(), *FIELDS_KEYS.values(), "t", "v", "timestamp"]
+    senml_time = from_epoch(json.as_number(_member("t")).try_cast("long"), SECOND)
+    iso_time = from_iso(json.as_text(_member("timestamp")))
+    return (
+        {"_json": json.members(F.col("payload"), keys)},
+        {"format": _format(F.col("_json"), lambda key: _member(key).isNotNull())},
+        {
+            "_device": F.lower(json.as_text(by_format(ID_KEYS))),
+            "_ts": F.when(F.col("format") == "senml", senml_time).otherwise(iso_time),
+            "_fields": json.as_object(by_format(FIELDS_KEYS)),
+        },
+    )
+
+
+@cache
+def _offered_readings() -> dict[str, Column]:
+    """A packet's readings, with null values for the unfit; null if its header is unusable."""
+
+    def reading(sensor_id: Column, value: Column) -> Column:
+        number = json.as_number(value).alias("raw_value")
+        return F.struct(sensor_id.alias("sensor_id"), F.col("_ts").alias("ts"), number)
+
+    fields = F.filter(
+        json.entries(F.col("_fields")),
+        lambda field: (F.col("format") != "atlas") | (field["key"] != ATLAS_STATUS_FIELD),
+    )
+    per_field = F.transform(
+        fields, lambda field: reading(F.concat("_device", F.lit("-"), field["key"]), field["value"])
+    )
+    single = F.array(reading(F.col("_device"), _member("v")))
+    offered = F.when(F.col("format") == "senml", single).otherwise(per_field)
+    return {"_offered": evaluated_once(F.when(has_key(["_device", "_ts"]), offered))}
+
+
+@cache
+def _verdict_steps(on_bad_field: str) -> tuple[dict[str, Column], ...]:
+    """Find the first unfit reading, and from it the readings to keep and the reason."""
+    faults = F.transform("_offered", lambda offer: offer["raw_value"].isNull())
+    first_fault = F.col("_first_fault")
+    if on_bad_field == "stop":
+        salvaged = F.slice("_offered", 1, first_fault.cast("int") - 1)
+    else:
+        salvaged = F.filter("_offered", lambda offer: offer["raw_value"].isNotNull())
+    readings = F.when(first_fault > 0, salvaged).otherwise(F.coalesce("_offered", F.array()))
+    reason = (
+        F.when(F.col("format") == "none", "bad_json")
+        .when(F.col("format") == "unknown", "unknown_format")
+        .when(first_fault.isNull() | (first_fault > 0), "bad_field")
+    )
+    verdict = {"readings": readings, "reason": reason}
+    return {"_first_fault": F.array_position(faults, True)}, verdict
+
+
+def _member(key: str) -> Column:
+    return json.member(F.col("_json"), key)
+
+
 def _format(parsed: Column, has_key: Callable[[str], Column]) -> Column:
     choice = F.when(parsed.isNull(), "none")
     for name, key in ID_KEYS.items():

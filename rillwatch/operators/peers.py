@@ -100,7 +100,7 @@ def clogged_inlets(
     rise = (F.col("level") - F.col("baseline")).alias("rise")
     rises = staged(hourly.join(baselines, inlet).select(*cell_hour, "sensor_id", rise))
 
-    wet = lower_median(rises, cell_hour, "rise", "cell_rise").where(
+    wet = lower_median(rises, cell_hour, "rise", "cell_rise", row_id="sensor_id").where(
         (F.col("size") >= min_sensors) & (F.col("cell_rise") > min_rise)
     )
     return (

@@ -14,12 +14,14 @@ def values_at(
     keys: Sequence[str],
     value: str,
     positions: dict[str, Callable[[Column], Column]],
+    row_id: str = "seq",
 ) -> DataFrame:
     """Per key, its ``size`` and the values at some positions in ascending order, counted from 1.
 
     Each entry of ``positions`` names a result and computes its position from the size.
+    ``row_id`` tells a key's rows apart, so that even a long run of one value can be split.
     """
-    ranked = in_order(rows.select(*keys, value), keys, [value]).numbered().rows
+    ranked = in_order(rows.select(*keys, value, row_id), keys, [value, row_id]).numbered().rows
     picks = [
         F.max(F.when(F.col("position") == position(F.col("size")), F.col(value))).alias(name)
         for name, position in positions.items()
@@ -27,6 +29,8 @@ def values_at(
     return ranked.groupBy(*keys).agg(F.count("*").alias("size"), *picks)
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def lower_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, row_id: str = "seq"
+) -> DataFrame:
     """Per key, its ``size`` and its median; of an even number of values, the lower middle one."""
-    return values_at(rows, keys, value, {name: lambda size: floor_div(size + 1, 2)})
+    return values_at(rows, keys, value, {name: lambda size: floor_div(size + 1, 2)}, row_id)

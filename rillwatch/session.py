@@ -16,6 +16,10 @@ def build_session(name: str = "rillwatch", local_cores: int | None = None) -> Sp
         .config("spark.ui.showConsoleProgress", "false")
         # The default INT96 encoding carries no statistics, so time filters could not skip data.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # A micro-batch runs several plans. These keep their generated code from batch to batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        # Lets adaptive execution merge and split the partitions of cached results too.
         .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

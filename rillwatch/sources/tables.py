@@ -7,7 +7,9 @@ that it is replacing. Each table has one writer at a time.
 """
 
 import json
+import time
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -19,8 +21,10 @@ from rillwatch.functions.times import floor_time, utc_date
 from rillwatch.sources.caching import cached
 from rillwatch.sources.files import Folder
 
-# A writer clears away its own superseded data once no reader of this many versions can need it.
-RETAINED_VERSIONS = 20
+# How long a running writer leaves the data that it wrote and then superseded, for slow readers.
+RETENTION = timedelta(hours=1)
+# A running writer merges the folders of its own inserts whenever it has added this many.
+MERGE_AFTER_FOLDERS = 64
 
 _DATE = "ts_date"
 
@@ -42,7 +46,7 @@ class Table:
         self._versions = Folder(spark, f"{path}/_versions")
         self._newest = 0
         self._own_parts: set[str] = set()
-        self._superseded: list[set[str]] = []
+        self._expiries: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -109,11 +113,15 @@ class Table:
         version = {"number": number, "schema": schema.jsonValue(), "parts": parts}
         if not self._versions.write_text_once(_version_file(number), json.dumps(version)):
             raise RuntimeError(f"another writer changed {self._root.path}; run the job again")
-        self._superseded.append(self._own_parts.intersection(previous["parts"]).difference(parts))
-        if len(self._superseded) > RETAINED_VERSIONS:
-            for part in self._superseded.pop(0):
-                self._own_parts.remove(part)
+        self._expire(self._own_parts.difference(parts))
+
+    def _expire(self, superseded: set[str]) -> None:
+        now = time.monotonic()
+        for part in superseded:
+            if self._expiries.setdefault(part, now + RETENTION.total_seconds()) < now:
                 self._root.discard(part)
+                self._own_parts.remove(part)
+                del self._expiries[part]
 
 
 class KeyedTable(Table):
@@ -128,6 +136,7 @@ class KeyedTable(Table):
     ):
         super().__init__(spark, path, period)
         self.key = list(key)
+        self._unmerged: set[str] = set()
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks. Stored rows never change."""
@@ -138,6 +147,10 @@ class KeyedTable(Table):
             taken = stored.select(self.key).join(rows, self.key, "left_semi")
             added = self._write(rows.join(taken, self.key, "left_anti").select(rows.columns))
         self._commit(version, rows.schema, version["parts"] + added)
+        self._unmerged.update(added)
+        if len(self._unmerged) >= MERGE_AFTER_FOLDERS:
+            self.compact(self._unmerged)
+            self._unmerged.clear()
 
     def upsert(self, rows: DataFrame) -> int:
         """Add or replace rows by key, and return their number.
@@ -157,17 +170,16 @@ class KeyedTable(Table):
         self._commit(version, rows.schema, kept + written)
         return count
 
-    def compact(self) -> int:
-        """Merge the folders of each date that many small writes split, and return their number."""
+    def compact(self, among: set[str] | None = None) -> int:
+        """Merge the folders (all, or those ``among`` some) that share a date; return how many."""
         version = self._current()
-        by_date: dict[str, list[str]] = {}
-        for part in version["parts"]:
-            by_date.setdefault(_date_of(part), []).append(part)
-        split = [part for parts in by_date.values() if len(parts) > 1 for part in parts]
+        candidates = [part for part in version["parts"] if among is None or part in among]
+        per_date = Counter(map(_date_of, candidates))
+        split = [part for part in candidates if per_date[_date_of(part)] > 1]
         if split:
             schema = StructType.fromJson(version["schema"])
-            whole = [parts[0] for parts in by_date.values() if len(parts) == 1]
-            self._commit(version, schema, whole + self._write(self._read_parts(split, schema)))
+            kept = sorted(set(version["parts"]).difference(split))
+            self._commit(version, schema, kept + self._write(self._read_parts(split, schema)))
         return len(split)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:

@@ -43,13 +43,14 @@ class Replay:
     ) -> "Replay":
         """Run ``job`` to the end of its ``inputs``; these and ``outputs`` name its arguments.
 
-        By ``arrived_at`` the logs are merged in time, and closed after the last instalment. By
-        another column, for jobs that never wait, each log is cut on its own.
+        By ``arrived_at`` the logs are merged in time, and the first, which is the job's clock, is
+        closed with the last instalment. By another column, for jobs that never wait, each log is
+        cut on its own.
         """
         instalments = int(self.spark.conf.get(INSTALMENTS_SETTING, str(DEFAULT_INSTALMENTS)))
-        in_time = by == "arrived_at"
+        in_time, clock = by == "arrived_at", next(iter(inputs))
         if in_time:
-            shared = _instalment(next(iter(inputs.values())), F.unix_micros(by), instalments)
+            shared = _instalment(inputs[clock], F.unix_micros(by), instalments)
             numbers = dict.fromkeys(inputs, shared)
         else:
             position = F.col(by).cast("long")
@@ -58,10 +59,10 @@ class Replay:
         folders = {name: self.path(name) for name in (*inputs, *outputs)}
         for number in range(instalments):
             for name, rows in inputs.items():
-                topic = FolderTopic(folders[name])
-                topic.publish(rows.where(numbers[name] == number), f"instalment-{number}")
-                if in_time and number == instalments - 1:
-                    topic.close(self.spark)
+                due = rows.where(numbers[name] == number)
+                FolderTopic(folders[name]).publish(due, f"instalment-{number}")
+            if in_time and number == instalments - 1:
+                FolderTopic(folders[clock]).close(self.spark)
             await_all(job(self.run, **folders, **options))
         return self
 

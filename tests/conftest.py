@@ -14,6 +14,9 @@ from tests.support.data import setting, write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with an odd offset, so that any use of local time shows."""
+    # Thousands of tiny queries gain nothing from the JVM's optimising compiler.
+    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_jvm)
     session = build_session("rillwatch-tests", local_cores=4)
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")

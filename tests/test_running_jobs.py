@@ -201,6 +201,20 @@ def test_passthrough_needs_an_archive_and_starts_from_new_messages(site):
     assert site.total("updates", "passed") == 1
 
 
+def test_archiving_drops_only_at_a_first_start_and_a_replay_adds_nothing(site):
+    def archived(checkpoint, start, fresh, value):
+        site.send("measurements", measurement(value, value))
+        site.run = StreamRun(site.spark, f"{site.folder}/{checkpoint}", start)
+        folders = ("measurements", "updates", "alerts", "archive")
+        site.process(archiving.start_archiving, *folders, fresh=fresh)
+        return sorted(row.raw_value for row in site.table("archive/measurements").collect())
+
+    assert archived("first", "earliest", True, 1) == [1]
+    assert archived("first", "earliest", True, 2) == [1, 2]
+    assert archived("second", "earliest", False, 3) == [1, 2, 3]
+    assert archived("third", "latest", True, 4) == []
+
+
 def test_a_restart_resumes_whatever_start_position_it_is_given(site):
     for start, seconds in (("latest", 0), ("earliest", 1), ("latest", 2)):
         site.send("source", packet(seconds, 0))

@@ -56,6 +56,15 @@ def test_compaction_leaves_one_folder_per_date_by_sensor_and_newest_first(spark,
     assert stored == ["newest", "newer", "old", "kept"]
 
 
+def test_a_running_writer_merges_its_own_small_inserts(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AFTER_FOLDERS", 3)
+    before = set(table.folders())
+    for second in (1, 2, 3):
+        table.insert_absent(alarms(spark, ("a", second, "added")))
+    assert len(set(table.folders()) - before) == 1 and before < set(table.folders())
+    assert messages(table).count("added") == 3
+
+
 def test_a_failed_write_leaves_the_old_version(spark, table):
     failing = table.read().withColumn("message", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
@@ -71,7 +80,7 @@ def test_create_drops_rows_only_on_a_fresh_start(table):
 
 
 def test_a_writer_clears_away_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "RETAINED_VERSIONS", 1)
+    monkeypatch.setattr(tables, "RETENTION", 0 * DAY)
     earlier_run, this_run = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     written = []
     for writer in (earlier_run, this_run, this_run, this_run):
