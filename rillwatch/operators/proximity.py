@@ -79,20 +79,7 @@ def outlier_regions(
     key = ["sensor_id", "hour_start"]
     events = first_write_wins(found.select(*key, "seq", "position"), key)
     events = staged(events.withColumn("tile", _tile(["hour_start"], metres)))
-
-    # The events of a tile are all within reach of each other, so tiles are the graph's nodes.
-    tiles = events.groupBy("hour_start", "tile").agg(*_bounding_box(), F.min("seq").alias("node"))
-    hours = F.explode(F.array("hour_start", shifted("hour_start", HOUR)))
-    probes = tiles.withColumn("hour_start", hours).withColumnRenamed("node", "a")
-    near = _tiles_in_reach(probes, tiles.withColumnRenamed("node", "b"), ["hour_start"], metres)
-    near = staged(near.where(F.col("a") != F.col("b")))
-    sites = events.select("tile", "position").distinct()
-    touching = _sites_in_reach(near, sites, metres, keep=["a", "b"]).select("a", "b").distinct()
-    components = connected_components(near.where("wholly").select("a", "b").union(touching))
-
-    labels = tiles.join(components, "node", "left").select(
-        "tile", F.coalesce("component", "node").alias("component")
-    )
+    labels = _linked_tiles(events, metres)
     members = staged(join_summary(events, labels, ["tile"]).select(*key, "seq", "component"))
     regions = members.groupBy("component").agg(
         F.min("seq").alias("region"), F.count("*").alias("region_size")
@@ -100,6 +87,33 @@ def outlier_regions(
     return join_summary(members, regions, ["component"]).drop("component")
 
 
+def _linked_tiles(events: DataFrame, metres: float) -> DataFrame:
+    """Each ``tile`` with its ``component``. A tile's own events are all within reach.
+
+    Tiles wholly in reach are merged first. That already connects any crowd, so single sites are
+    compared only between tiles that are still apart.
+    """
+    lowest_seq = F.min("seq").alias("component")
+    tiles = staged(events.groupBy("hour_start", "tile").agg(*_bounding_box(), lowest_seq))
+    boxes, labels = tiles.drop("component"), tiles.select("tile", "component")
+    hours = F.explode(F.array("hour_start", shifted("hour_start", HOUR)))
+    probes = boxes.withColumn("hour_start", hours)
+    near = staged(_tiles_in_reach(probes, boxes, ["hour_start"], metres))
+
+    def still_apart(labels: DataFrame) -> DataFrame:
+        pairs = near.join(labels.toDF("tile", "a"), "tile").join(labels.toDF("other", "b"), "other")
+        return pairs.where(F.col("a") != F.col("b"))
+
+    def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+        found = connected_components(links.select("a", "b").distinct())
+        joined = join_summary(labels.toDF("tile", "node"), found, ["node"], "left")
+        return joined.select("tile", F.coalesce("component", "node").alias("component"))
+
+    labels = staged(merged(labels, still_apart(labels).where("wholly")))
+    sites = events.select("tile", "position").distinct()
+    return merged(labels, _sites_in_reach(still_apart(labels), sites, metres, keep=["a", "b"]))
+
+
 def _located(measurements: DataFrame) -> DataFrame:
     placed = measurements.withColumn("position", evaluated_once(parse_location(F.col("location"))))
     valid = placed.where(F.col("position").isNotNull())
@@ -151,9 +165,12 @@ def _sites_in_reach(
 ) -> DataFrame:
     """For tiles partly in reach: each ``position`` with the other tile's sites that it reaches."""
     others = sites.withColumnsRenamed({"tile": "other", "position": "other_position"})
+    # The pairs are few bytes but much work, so their partitions must not be merged by size.
+    partitions = int(near.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         near.where(~F.col("wholly"))
         .select("tile", "other", *keep)
+        .repartition(partitions, "tile")
         .join(sites.select("tile", "position"), "tile")
         .join(others, "other")
         .where(distance_metres(F.col("position"), F.col("other_position")) <= metres)

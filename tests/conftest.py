@@ -10,13 +10,22 @@ from rillwatch.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.data import setting, write_dataset
 
+# Thousands of tiny queries spend their time on fresh memory and on checksum files.
+TINY_QUERY_OPTIONS = (
+    "--conf spark.buffer.pageSize=256k"
+    " --conf spark.hadoop.fs.file.impl=org.apache.hadoop.fs.RawLocalFileSystem"
+    " --conf spark.sql.streaming.checkpoint.fileChecksum.enabled=false"
+    " --conf spark.sql.ui.explainMode=simple"
+    " pyspark-shell"
+)
+STEADY_HEAP = "-Xms1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with an odd offset, so that any use of local time shows."""
-    # Thousands of tiny queries gain nothing from the JVM's optimising compiler.
-    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_jvm)
+    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", TINY_QUERY_OPTIONS)
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", STEADY_HEAP)
     session = build_session("rillwatch-tests", local_cores=4)
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -1,10 +1,12 @@
 """Every named query that has a statement in SQL returns that statement's rows."""
 
+import random
 from importlib import import_module
 
 import pytest
 
-from tests.support.data import assert_same_rows, sql_rows
+from rillwatch.plans import neighborhood, neighborhood_sql
+from tests.support.data import assert_same_rows, at, sql_rows, write_dataset
 
 AREAS = ("enrichment", "archive", "neighborhood", "series", "models", "metrics", "live")
 
@@ -20,3 +22,25 @@ def stated_queries():
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 def test_query_returns_the_rows_of_its_sql(spark, data_dir, query, statement):
     assert_same_rows(query(spark, data_dir), sql_rows(data_dir, statement))
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (neighborhood.surrounding_comparison, neighborhood_sql.SURROUNDING_COMPARISON),
+        (neighborhood.outlier_regions, neighborhood_sql.OUTLIER_REGIONS),
+    ],
+    ids=["surroundings", "regions"],
+)
+def test_distances_in_a_crowd_at_the_pole_and_the_date_line(spark, tmp_path, query, statement):
+    chance = random.Random(0)
+    areas = [(48, 0.01, 11, 0.01), (-20, 0.12, 179.94, 0.12), (89.93, 0.07, -180, 360)]
+    rows = []
+    for seq in range(1800):
+        south, height, west, width = chance.choice(areas)
+        lat, lon = south + chance.random() * height, west + chance.random() * width
+        place = {"location": f"{lat},{(lon + 180) % 360 - 180}", "type": "level", "grid_cell": 1}
+        reading = {"ts": at(chance.randrange(3 * 3600)), "raw_value": chance.uniform(0, 200)}
+        rows.append({"seq": seq, "sensor_id": str(seq), **place, **reading})
+    data_dir = write_dataset(tmp_path, measurements=rows)
+    assert_same_rows(query(spark, data_dir), sql_rows(data_dir, statement))
