@@ -69,6 +69,7 @@ BATCH_JOBS = {
     "backfill-measurements": enrichment.backfill_measurements,
     "backfill-alerts": alerting.backfill_alerts,
     "refresh-snapshot": enrichment.refresh_snapshot,
+    "import-archive": archiving.import_archive,
     "rebuild-archive": archiving.rebuild_archive,
     "upsert-measurements": archiving.upsert_measurements,
     "recalibrate-archive": archiving.recalibrate_archive,

@@ -19,7 +19,7 @@ from rillwatch.operators.messages import (
     verdict_counters,
 )
 from rillwatch.operators.writes import has_key
-from rillwatch.sources.archive import LAYOUTS, Archive
+from rillwatch.sources.archive import LAYOUTS, Archive, copy_archive
 from rillwatch.sources.datasets import read_messages, read_parquet
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import LATEST, arrival_order
@@ -101,6 +101,14 @@ def start_passthrough(
     ]
 
 
+def import_archive(spark: SparkSession, *, data_dir: str, archive: str) -> dict[str, int]:
+    """Start a new archive from the three archived tables of a dataset folder."""
+    if any(Archive(spark, archive)[table].exists() for table in LAYOUTS):
+        raise FileExistsError(f"there already is an archive in {archive}")
+    tables = copy_archive(spark, data_dir, archive)
+    return {table: tables[table].read().count() for table in LAYOUTS}
+
+
 def rebuild_archive(
     spark: SparkSession,
     *,

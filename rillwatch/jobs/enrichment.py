@@ -75,7 +75,7 @@ def start_enrichment(
 
     A reading gets its location, cell, type, unit and calibrated value from the updates that
     arrived before it, and is never revised. Faulty messages go to the quarantine with a reason.
-    With a ``snapshot`` table the first start is warm: its entries count as having arrived first.
+    With a ``snapshot`` the first start is warm: its entries count as having arrived first.
     """
 
     def handle(batch: MicroBatch) -> None:
@@ -87,7 +87,7 @@ def start_enrichment(
 
         arrived = accepted(decoded)
         if snapshot and batch.number == 0:
-            stored = Table(arrived.sparkSession, snapshot).read()
+            stored = read_parquet(arrived.sparkSession, snapshot, schemas.ATTRIBUTE_SNAPSHOT)
             arrived = arrived.unionByName(snapshot_updates(stored))
         clock = horizon_at(counted["clock"], lateness=timedelta(0))
         joined = enrich_at_once(batch, packet_readings(parsed), conventions.compile(arrived), clock)
@@ -157,9 +157,16 @@ def backfill_measurements(
     return {"measurements": written.count(), "rejected": rejects.count()}
 
 
-def refresh_snapshot(spark: SparkSession, *, updates: str, snapshot: str) -> dict[str, int]:
-    """Merge a stored update log into the attribute snapshot, so that the next start is warm."""
+def refresh_snapshot(
+    spark: SparkSession, *, updates: str, snapshot: str, initial: str | None = None
+) -> dict[str, int]:
+    """Merge a stored update log into the attribute snapshot, so that the next start is warm.
+
+    A snapshot that does not exist yet starts empty, or as a copy of the Parquet data ``initial``.
+    """
     table = KeyedTable(spark, snapshot, ATTRIBUTE_KEY)
+    if initial and not table.exists():
+        table.replace(read_parquet(spark, initial, schemas.ATTRIBUTE_SNAPSHOT))
     table.upsert(snapshot_entries(read_parquet(spark, updates, schemas.UPDATES)))
     return {"entries": table.read().count()}
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rillwatch.functions.alerts import parse_alarm_message
 from rillwatch.jobs import archiving
 from rillwatch.operators import archive
-from rillwatch.plans.workspace import MEASUREMENT_LOG, Workspace, copy_archive
+from rillwatch.plans.workspace import MEASUREMENT_LOG, Workspace
+from rillwatch.sources.archive import copy_archive
 from rillwatch.sources.datasets import load
 
 

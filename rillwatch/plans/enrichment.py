@@ -10,7 +10,6 @@ from rillwatch.jobs.enrichment import backfill_measurements, refresh_snapshot
 from rillwatch.operators import attributes, audits, enrichment
 from rillwatch.plans.workspace import Workspace
 from rillwatch.sources.datasets import load
-from rillwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -70,10 +69,8 @@ def attribute_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_attribute_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the attribute snapshot after the update log was merged into it."""
-    work = Workspace(spark, data_dir)
-    Table(spark, work.path("snapshot")).replace(load(spark, data_dir, "attribute_snapshot"))
-    work.run(refresh_snapshot, {"updates": "attribute_updates"}, ["snapshot"])
-    return work.read("snapshot")
+    inputs = {"updates": "attribute_updates", "initial": "attribute_snapshot"}
+    return Workspace(spark, data_dir).run(refresh_snapshot, inputs, ["snapshot"]).read("snapshot")
 
 
 def parse_curves(spark: SparkSession, data_dir: str) -> DataFrame:

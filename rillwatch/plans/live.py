@@ -12,9 +12,8 @@ from rillwatch.jobs import alerting, archiving, enrichment, monitoring, transpor
 from rillwatch.jobs.platform import start_platform
 from rillwatch.operators.messages import ALERT, MEASUREMENT
 from rillwatch.operators.neighborhood import CORE_COLUMNS
-from rillwatch.plans.workspace import copy_archive
-from rillwatch.sources.archive import Archive
-from rillwatch.sources.datasets import load, read_messages
+from rillwatch.sources.archive import Archive, copy_archive
+from rillwatch.sources.datasets import load, read_messages, table_path
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import EARLIEST, LATEST, FolderTopic
 from rillwatch.streaming.replay import Replay
@@ -33,9 +32,8 @@ def enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that live enrichment publishes when it starts from the snapshot."""
     inputs = _logs(spark, data_dir, packets="raw_packets", updates="update_messages")
-    replay = Replay(spark)
-    Table(spark, replay.path("snapshot")).replace(load(spark, data_dir, "attribute_snapshot"))
-    replay.play(enrichment.start_enrichment, inputs, ["measurements", "quarantine", "snapshot"])
+    outputs, snapshot = ["measurements", "quarantine"], table_path(data_dir, "attribute_snapshot")
+    replay = Replay(spark).play(enrichment.start_enrichment, inputs, outputs, snapshot=snapshot)
     return MEASUREMENT.decode(read_messages(spark, replay.path("measurements"))).drop("arrived_at")
 
 

@@ -5,8 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillwatch.sources.archive import LAYOUTS, Archive
-from rillwatch.sources.datasets import load, table_path
+from rillwatch.sources.datasets import table_path
 from rillwatch.sources.files import scratch_folder
 from rillwatch.sources.tables import Table
 
@@ -40,13 +39,3 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         """The table that the job wrote to its output ``name``."""
         return Table(self.spark, self.path(name)).read()
-
-
-def copy_archive(
-    spark: SparkSession, data_dir: str, path: str, tables: Sequence[str] = tuple(LAYOUTS)
-) -> Archive:
-    """An archive in ``path`` that starts as a copy of the dataset's archived tables."""
-    archive = Archive(spark, path)
-    for name in tables:
-        archive[name].replace(load(spark, data_dir, f"archived_{name}"))
-    return archive

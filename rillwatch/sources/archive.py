@@ -1,5 +1,6 @@
 """The archive: the three tables that keep measurements, attribute updates and alarms for good."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from typing import NamedTuple
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rillwatch import schemas
 from rillwatch.functions.times import DAY
+from rillwatch.sources.datasets import load
 from rillwatch.sources.tables import KeyedTable
 
 
@@ -64,3 +66,13 @@ class Archive:
             "con_value",
             "message",
         )
+
+
+def copy_archive(
+    spark: SparkSession, data_dir: str, path: str, tables: Sequence[str] = tuple(LAYOUTS)
+) -> Archive:
+    """An archive in ``path`` that starts as a copy of the dataset's archived tables."""
+    archive = Archive(spark, path)
+    for name in tables:
+        archive[name].replace(load(spark, data_dir, f"archived_{name}"))
+    return archive

@@ -55,6 +55,7 @@ class Table:
     def create(self, schema: StructType, fresh: bool = False) -> None:
         """Create an empty table if there is none. With ``fresh``, drop an existing one first."""
         if fresh or not self.exists():
+            self._check_folder()
             self._commit(self._current(), schema, [])
 
     def folders(self) -> list[str]:
@@ -83,6 +84,10 @@ class Table:
             return {"number": 0, "schema": None, "parts": []}
         return json.loads(self._versions.read_text(_version_file(number)))
 
+    def _check_folder(self) -> None:
+        if not self.exists() and not all(name.startswith("data-") for name in self._root.names()):
+            raise FileExistsError(f"a new table would hide the other files in {self._root.path}")
+
     def _read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         if not parts:
             return no_rows(self.spark, schema)
@@ -96,6 +101,7 @@ class Table:
         return rows.hint("rebalance", _DATE) if self.period else rows
 
     def _write(self, rows: DataFrame) -> list[str]:
+        self._check_folder()
         name = f"data-{uuid.uuid4().hex}"
         path = f"{self._root.path}/{name}"
         if self.period:
@@ -189,12 +195,14 @@ class KeyedTable(Table):
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def _parts_near(self, rows: DataFrame, parts: list[str]) -> list[str]:
+        """The folders of the dates in ``rows``; the calendar bounds what is collected."""
         if not (self.period and parts):
             return parts
         dates = {row[0] for row in rows.select(self._date()).distinct().collect()}
         return [part for part in parts if _date_of(part) in dates]
 
     def _parts_holding(self, rows: DataFrame, parts: list[str]) -> list[str]:
+        """Those of ``parts`` that hold one of the keys in ``rows``."""
         if not parts:
             return []
         part = F.regexp_extract("_metadata.file_path", r".*/(data-[0-9a-f]{32}.*)/[^/]+$", 1)

@@ -4,6 +4,7 @@ Every record has ``seq`` and ``arrived_at``. A record without a ``seq`` is a *he
 no data and only says that everything which arrived before its ``arrived_at`` has been published.
 """
 
+import json
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
@@ -48,10 +49,10 @@ class FolderTopic:
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         progress = Folder(spark, progress_dir)
         if not progress.has("start"):
-            progress.write_text_once("start", str(self._newest(spark) if start == LATEST else 0))
-        skipped_until = F.timestamp_micros(F.lit(int(progress.read_text("start"))))
-        written_at = F.col("_metadata.file_modification_time")
-        return reader.parquet(self.path).where(written_at > skipped_until)
+            skipped = self._newest_files(spark) if start == LATEST else None
+            progress.write_text_once("start", json.dumps(skipped))
+        stream, skipped = reader.parquet(self.path), json.loads(progress.read_text("start"))
+        return stream.where(_written_after(*skipped)) if skipped else stream
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records published so far, without heartbeats."""
@@ -66,13 +67,19 @@ class FolderTopic:
         return records.writeStream.format("parquet").option("path", self.path)
 
     def close(self, spark: SparkSession) -> None:
-        """End the topic for good, so that its consumers release all that they hold back."""
+        """End the topic for good, so that its consumers release all that they hold back.
+
+        A topic that a :meth:`writer` produces cannot be closed, as only that writer can add to it.
+        """
         end = F.timestamp_micros(F.lit(END_OF_TIME_MICROS)).alias("arrived_at")
         self.publish(spark.range(1, numPartitions=1).select(end), "end")
 
-    def _newest(self, spark: SparkSession) -> int:
+    def _newest_files(self, spark: SparkSession) -> tuple[int, list[str]] | None:
+        """When the topic was last written to, and the files written then."""
         files = spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
-        return files.agg(F.max(F.unix_micros("modificationTime"))).first()[0] or 0
+        times = files.groupBy(F.unix_micros("modificationTime").alias("time"))
+        names = F.collect_list(F.substring_index("path", "/", -1))
+        return times.agg(names).orderBy(F.desc("time")).first()
 
 
 @dataclass(frozen=True)
@@ -128,3 +135,9 @@ def open_topic(address: str) -> Topic:
     if parts.scheme == "kafka":
         return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
     return FolderTopic(address)
+
+
+def _written_after(time_micros: int, names: list[str]) -> Column:
+    """Whether a record's file is newer than those named. File times may be coarse, so they tie."""
+    written_at = F.unix_micros("_metadata.file_modification_time")
+    return (written_at >= time_micros) & ~F.col("_metadata.file_name").isin(names)

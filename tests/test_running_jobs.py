@@ -1,6 +1,7 @@
 """Streaming jobs start where they should, report as they go, and recover from a crash."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import timedelta
 
@@ -223,6 +224,16 @@ def test_a_restart_resumes_whatever_start_position_it_is_given(site):
     assert sorted(row.seq for row in site.read("copy").collect()) == [1, 2]
 
 
+def test_starting_from_the_latest_loses_nothing_when_file_times_tie(site):
+    site.run = replace(site.run, start="latest")
+    for seconds in (0, 1):
+        site.send("source", packet(seconds, 0))
+        for file in (site.folder / "source").rglob("*.parquet"):
+            os.utime(file, (1_700_000_000, 1_700_000_000))
+        site.process(transport.start_copy, "source", "copy")
+    assert site.read("copy").select("seq").collect() == [(1,)]
+
+
 def test_a_callers_sql_runs_over_the_update_stream(site):
     site.send("updates", update(0, "cm"), update(1, "mm"))
     statement = "SELECT upper(v) AS unit FROM update_stream WHERE v <> 'mm'"

@@ -10,8 +10,8 @@ from rillwatch import schemas
 from rillwatch.functions.times import DAY
 from rillwatch.jobs import archiving
 from rillwatch.plans import archive_sql
-from rillwatch.plans.workspace import copy_archive
 from rillwatch.sources import tables
+from rillwatch.sources.archive import copy_archive
 from rillwatch.sources.datasets import load, read_parquet, table_path
 from rillwatch.sources.tables import KeyedTable, Table
 from tests.support.data import assert_same_rows, at, rows_of, sql_rows
@@ -96,6 +96,20 @@ def test_a_job_reads_only_the_current_version_of_another_jobs_output(spark, tmp_
     assert rows.select("message").collect() == [("current",)]
 
 
+def test_a_table_is_not_started_on_top_of_other_files(spark, tmp_path):
+    (tmp_path / "part-0.parquet").touch()
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
+    assert [path.name for path in tmp_path.iterdir()] == ["part-0.parquet"]
+
+
+def test_an_import_never_replaces_an_archive(spark, awkward, tmp_path):
+    report = archiving.import_archive(spark, data_dir=awkward, archive=str(tmp_path))
+    assert report["alarms"] == load(spark, awkward, "archived_alarms").count()
+    with pytest.raises(FileExistsError):
+        archiving.import_archive(spark, data_dir=awkward, archive=str(tmp_path))
+
+
 def test_reading_an_absent_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
