@@ -13,6 +13,7 @@ from rillwatch.operators.ordering import slice_rows
 from rillwatch.operators.peers import varies
 
 HOURS = 24
+MAX_ITERATIONS = 50
 
 _CENTRES = pa.schema({"cluster": pa.int64(), "centre": pa.list_(pa.float64())})
 
@@ -38,7 +39,36 @@ def daily_profiles(measurements: DataFrame) -> DataFrame:
 
 
 def fit(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """The ``centre`` of each of at most ``clusters`` k-means clusters, run until none moves."""
+    """At most ``clusters`` rows, each with a k-means ``centre`` and the ``mean`` of its members.
+
+    The two differ only if k-means was cut off before it had fully settled.
+    """
+    centres = _centres(profiles, clusters, seed)
+    members = assign(profiles, centres.withColumn("mean", F.col("centre")))
+    mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS)])
+    return centres.join(members.groupBy("cluster").agg(mean.alias("mean")), "cluster")
+
+
+def assign(profiles: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``cluster`` with the nearest centre, and the ``squared_distance`` from its mean."""
+
+    def distance_to(point: Column) -> Column:
+        squares = F.zip_with("profile", point, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    def candidate(cluster: Column) -> Column:
+        return F.struct(distance_to(cluster["centre"]), cluster.alias("row"))
+
+    all_clusters = model.agg(F.collect_list(F.struct("cluster", "centre", "mean"))).scalar()
+    return (
+        profiles.withColumn("clusters", all_clusters)
+        .withColumn("nearest", F.array_min(F.transform("clusters", candidate))["row"])
+        .withColumn("squared_distance", distance_to(F.col("nearest.mean")))
+        .select(*profiles.columns, "nearest.cluster", "squared_distance")
+    )
+
+
+def _centres(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     spark = profiles.sparkSession
     # With no more shapes than clusters, each shape is a cluster of its own.
     shapes = profiles.select("profile").distinct().limit(clusters + 1)
@@ -49,23 +79,7 @@ def fit(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
         vectors = arranged.sortWithinPartitions("sensor_id").select(
             array_to_vector("profile").alias("features")
         )
-        model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-9).fit(vectors)
+        model = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors)
         centres = [centre.tolist() for centre in model.clusterCenters()]
     numbered = pa.table([list(range(len(centres))), sorted(centres)], schema=_CENTRES)
-    return spark.createDataFrame(numbered).coalesce(1)
-
-
-def assign(profiles: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add each profile's nearest ``cluster`` and its ``squared_distance`` from that centre."""
-
-    def candidate(cluster: Column) -> Column:
-        squares = F.zip_with("profile", cluster["centre"], lambda a, b: (a - b) * (a - b))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("squared_distance"), cluster["cluster"].alias("cluster"))
-
-    all_centres = centres.agg(F.collect_list(F.struct("cluster", "centre"))).scalar()
-    return (
-        profiles.withColumn("centres", all_centres)
-        .withColumn("nearest", F.array_min(F.transform("centres", candidate)))
-        .select(*profiles.columns, "nearest.cluster", "nearest.squared_distance")
-    )
+    return spark.createDataFrame(numbered)

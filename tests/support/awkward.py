@@ -124,14 +124,17 @@ def _value(chance: random.Random) -> float:
 
 
 def _logged(chance: random.Random, events: list[dict]) -> list[dict]:
-    """Resend some events, give all an arrival, and let a few clocks go wild."""
+    """Resend some events, give all an arrival, and let a few clocks go wild.
+
+    The order of ``seq`` follows that of ``arrived_at`` only roughly.
+    """
     rows = []
     for event in [*events, *chance.sample(events, len(events) // 15)]:
         delay = chance.choice([-20, 0, 0, 0, 5, 30, 60, 60, 60.001, 90, 900, 3600, 3600.001])
         rows.append({**event, "arrived_at": event["ts"] + timedelta(seconds=delay)})
     for row, ts in zip(chance.sample(rows, 3), [EPOCH, FAR_FUTURE, at(9 * 3600)]):
         row["ts"] = ts
-    rows.sort(key=lambda row: row["arrived_at"])
+    rows.sort(key=lambda row: row["arrived_at"] + timedelta(seconds=chance.choice([0, 0, 0, 45])))
     numbered = [{**row, "seq": 3 * place} for place, row in enumerate(rows)]
     return chance.sample(numbered, len(numbered))
 

@@ -60,7 +60,9 @@ def test_live_alerts_follow_arrival_order(spark, data_dir):
 
 
 def test_packets_reach_the_archive_with_their_alarms(spark, data_dir):
-    measurements = enriched(spark, data_dir, jobs.on_arrival)
+    published = enriched(spark, data_dir, jobs.on_arrival)
+    published.sort(key=lambda row: (row["arrived_at"], row["seq"], row["sensor_id"]))
+    measurements = [{**row, "seq": place} for place, row in enumerate(published)]
     alerts = [plain.scored(alert) for alert in jobs.live_alerts(measurements)]
     alarms = {key: rows[0]["message"] for key, rows in grouped(alerts, "sensor_id", "ts").items()}
     stored = jobs.archived("measurements", [], measurements)
