@@ -4,6 +4,7 @@ Spark shuffles and sorts; a short Python loop then folds each partition one Arro
 so no group is ever held in memory. A large key is folded in slices, in two passes.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -16,6 +17,11 @@ from pyspark.sql import functions as F
 from rillwatch.operators.ordering import SLICE, OrderedRows, in_order
 from rillwatch.schemas import DOUBLE, LONG, record
 
+# After this many times 1 / weight rows, an average's start has faded below double precision. Slices
+# are at least that long, so they end on the same digits as one unbroken fold. That matters because
+# alarm texts spell out every digit.
+FORGETTING_TIME_CONSTANTS = 80
+
 
 def with_moving_averages(
     rows: DataFrame,
@@ -31,7 +37,8 @@ def with_moving_averages(
     """
     if not all(0 < weight <= 1 for weight in weights.values()):
         raise ValueError(f"weights must lie in (0, 1], not {list(weights.values())}")
-    ordered = in_order(rows, keys, order)
+    memory = math.ceil(FORGETTING_TIME_CONSTANTS / min(weights.values()))
+    ordered = in_order(rows, keys, order, min_slice_rows=memory)
     if ordered.has_slices:
         starts = F.broadcast(_slice_starts(ordered, value, weights))
         seeds = {name: F.coalesce(name, value) for name in weights}

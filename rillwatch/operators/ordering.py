@@ -165,7 +165,11 @@ class OrderedRows:
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    like: DataFrame | None = None,
+    min_slice_rows: int = 1,
 ) -> OrderedRows:
     """Prepare ``rows`` for ordered work per key. Null keys form groups like any other.
 
@@ -179,7 +183,7 @@ def in_order(
     if not keys:
         rows, like = (side.withColumn(_WHOLE, evaluated_once(F.lit(0))) for side in (rows, like))
     keys, order = tuple(keys) or (_WHOLE,), tuple(order)
-    cuts = _sample_cuts(like, keys, order)
+    cuts = _sample_cuts(like, keys, order, max(slice_rows(rows.sparkSession), min_slice_rows))
     if cuts is None:
         return OrderedRows(rows.withColumn(SLICE, F.lit(None).cast("long")), keys, order, False)
     return OrderedRows(_assign_slices(rows, keys, order, cuts), keys, order, True)
@@ -197,25 +201,26 @@ def _carry_in(
     return rows.join(carry, SLICE, "left").withColumns(merged).drop("_carried")
 
 
-def _limits(spark: SparkSession, total_rows: float) -> tuple[float, float]:
+def _limits(spark: SparkSession, total_rows: float, smallest: int) -> tuple[float, float]:
     """The number of rows from which a key is cut, and the number that a slice should get."""
     if spark.conf.get(SLICE_ROWS_SETTING, None):
         fair_share = 0.0
     else:
         fair_share = total_rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = max(slice_rows(spark), fair_share / SLICES_PER_PARTITION, total_rows / MAX_CUTS)
+    size = max(smallest, fair_share / SLICES_PER_PARTITION, total_rows / MAX_CUTS)
     return max(size, fair_share), size
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+def _sample_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], smallest: int
+) -> pa.Table | None:
     """One row per large key with the sorted points at which its slices begin, if there are any."""
-    smallest = slice_rows(rows.sparkSession)
     spacing = min(SAMPLES_PER_SLICE, smallest)
     fraction = spacing / smallest
     with cached(rows.select(*keys, *order).sample(fraction, seed=0)) as sample:
         sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
         total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
-        large, size = _limits(rows.sparkSession, total)
+        large, size = _limits(rows.sparkSession, total, smallest)
         if largest < large:
             return None
 

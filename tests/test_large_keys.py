@@ -76,7 +76,7 @@ def test_sliced_windows_equal_plain_windows(spark, slice_rows):
         assert_same_rows(sliced.rows, rows_of(rows.withColumns(plain)))
 
 
-@pytest.mark.parametrize("slice_rows", [5_000, 1_000_000])
+@pytest.mark.parametrize("slice_rows", [10, 5_000, 1_000_000])
 def test_moving_average_equals_the_recurrence_to_the_last_bit(spark, slice_rows):
     rows = skewed(spark, 120_000).dropna(subset="value")
     weights = {"slow": 0.1, "fast": 0.5}
