@@ -181,6 +181,7 @@ def in_order(
     """
     like = rows if like is None else like
     if not keys:
+        # A plain constant would be folded away, and leave the joins below without a key.
         rows, like = (side.withColumn(_WHOLE, evaluated_once(F.lit(0))) for side in (rows, like))
     keys, order = tuple(keys) or (_WHOLE,), tuple(order)
     cuts = _sample_cuts(like, keys, order, max(slice_rows(rows.sparkSession), min_slice_rows))
@@ -224,6 +225,7 @@ def _sample_cuts(
         if largest < large:
             return None
 
+        # Each large key has at least one slice's rows, so there are at most MAX_CUTS of them.
         large_keys = sizes.where(F.col("_rows") >= large).select(F.struct(*keys).alias("_key"))
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         cuts = (
@@ -251,6 +253,7 @@ def _assign_slices(
     searched = rows.join(F.broadcast(lookup), same_key, "left")
 
     # A binary search, one projection per step, stays in generated code and never copies the cuts.
+    # A filter pushed through the steps would double in size at each, hence evaluated_once.
     searched = searched.withColumn("_passed", F.lit(0))
     for power in reversed(range(longest.bit_length())):
         passed, step = F.col("_passed"), 1 << power

@@ -4,6 +4,9 @@ The rule holds at every whole second, but is evaluated on *spans* of seconds, so
 the number of samples and not the length of time. A span has ``namespace, worker, first, last``
 and says that the worker was present throughout. The span without a worker is the time in which
 its deployment was observed at all.
+
+Samples become spans before any shuffle. The windows then see at most one row per five minutes of a
+worker, or per second in which a deployment's number of workers changed.
 """
 
 from datetime import timedelta

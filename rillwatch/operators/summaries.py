@@ -96,6 +96,7 @@ def heavy_senders(measurements: DataFrame, count: int = 20) -> DataFrame:
     order = [F.desc("estimate"), F.asc("sensor_id")]
     senders = measurements.where(has_key(["sensor_id"])).groupBy("sensor_id")
     top = senders.agg(F.count("*").alias("estimate")).orderBy(*order).limit(count)
+    # Only the rows that passed the limit are numbered in one place.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("place"), "*")
 
 
