@@ -60,11 +60,11 @@ def ingest_health(packets: DataFrame) -> DataFrame:
     One pass groups both by sensor, to count sensors, and by a digest of the payload, to find the
     hour in which each payload was new. The payloads themselves are never shuffled.
     """
-    per_reading = inspect_packets(packets).select(
-        "*",
-        floor_time("arrived_at", HOUR).alias("hour"),
-        F.unhex(F.sha2("payload", 256)).alias("digest"),
-        F.posexplode_outer("readings.sensor_id").alias("place", "sensor_id"),
+    per_reading = (
+        inspect_packets(packets)
+        .withColumn("hour", floor_time("arrived_at", HOUR))
+        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
+        .select("*", F.posexplode_outer("readings.sensor_id").alias("place", "sensor_id"))
     )
     is_packet = F.coalesce("place", F.lit(0)) == 0
     by_sensor, by_payload = ["format", "hour", "sensor_id"], ["format", "digest"]
@@ -72,7 +72,7 @@ def ingest_health(packets: DataFrame) -> DataFrame:
         F.min_by("hour", "seq").alias("hour_start"),
         F.count_if(is_packet).alias("packets"),
         F.count_if(is_packet & is_rejected()).alias("rejected"),
-        F.count_if(is_packet & F.col("payload").isNotNull()).alias("with_payload"),
+        F.count_if(is_packet & F.col("digest").isNotNull()).alias("with_payload"),
         F.count("place").alias("readings"),
     )
 
