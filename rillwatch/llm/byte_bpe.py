@@ -89,7 +89,7 @@ class Codec:
         self._transducer = Transducer(Merges(ranks))
         # This engine classes characters by the same version of Unicode as tiktoken's does.
         self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
-        self._encoder = PieceEncoder(lambda pieces: [self._encode_piece(text) for text in pieces])
+        self._encoder = PieceEncoder(lambda pieces: [*map(self._encode_piece, pieces.to_pylist())])
         by_rank = {rank: token for token, rank in ranks.items()}
         self._unknown = max(by_rank) + 1
         tokens = [by_rank.get(rank, UNKNOWN_BYTES) for rank in range(self._unknown + 1)]

@@ -1,14 +1,17 @@
 """Vocabularies of the ``tokenizers`` library, loaded once per worker."""
 
 import json
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rillwatch.llm.batches import PerWorker
-from rillwatch.llm.pieces import PieceEncoder
+from rillwatch.llm.batches import PerWorker, list_array, offsets_of
+from rillwatch.llm.pieces import TOKEN_IDS, PieceEncoder
 
 # The split pattern of word-level BPE, which drops white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -18,6 +21,8 @@ LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+PLAIN_WORD = r"^[ \n]\pL+$"
+WORDS_PER_CALL = 64
 
 
 class TokenizerFile:
@@ -31,8 +36,9 @@ class TokenizerFile:
         self.special_strings = [token["content"] for token in added]
         ids = [*self._settings["model"]["vocab"].values(), *(token["id"] for token in added)]
         self.highest_id = max(ids)
-        flagged = any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        flagged = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         cuttable = not flagged and not set(" .,") & set("".join(self.special_strings))
+        cuttable &= self._settings["model"]["type"] == "BPE"
         if not cuttable or not (self.is_byte_level() or self.is_word_level()):
             raise ValueError(f"{path} is not known to encode a text's parts as it does the whole")
 
@@ -61,6 +67,12 @@ class LibraryTokenizer:
     def __init__(self, settings: str):
         self._tokenizer = Tokenizer.from_str(settings)
         self.encode = PieceEncoder(self._encode_pieces)
+        # How far each token takes us: in words if word ends are marked, and else in bytes.
+        self._word_end = self._tokenizer.model.end_of_word_suffix
+        vocabulary = self._tokenizer.get_vocab()
+        self._extents = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._extents[number] = token.endswith(self._word_end) if self._word_end else len(token)
 
     def boundaries(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
         """Where the pre-tokens start in ``text``, the tokens before each, and all its tokens."""
@@ -69,6 +81,25 @@ class LibraryTokenizer:
         offsets = encoding.offsets
         return np.array([offsets[token][0] for token in before.tolist()]), before, len(encoding)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = pa.array(self._ids(pieces.filter(~is_word).to_pylist()), TOKEN_IDS)
+        encoded = pa.concat_arrays([others, self._encode_words(pieces.filter(is_word))])
+        return encoded.take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so words go in together and are told apart after."""
+        texts = words.to_pylist()
+        joined = self._ids(["".join(group) for group in batched(texts, WORDS_PER_CALL)])
+        ids = np.fromiter(chain.from_iterable(joined), np.int32)
+        reached = offsets_of(self._extents[ids])
+        sizes = pc.binary_length(words).to_numpy()
+        word_ends = offsets_of(np.sign(sizes) if self._word_end else sizes)
+        if reached[-1] != word_ends[-1]:
+            # Normalising has split a word, as lower case does with a dotted capital I.
+            return pa.array(self._ids(texts), TOKEN_IDS)
+        return list_array(np.searchsorted(reached, word_ends), ids)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]

@@ -31,7 +31,8 @@ class PieceCache:
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(coded.dictionary)), known)
         values.append(self._learn(coded.dictionary.take(new)))
-        rows = np.argsort(np.concatenate([known, new]))
+        rows = np.empty(len(coded.dictionary), np.int32)
+        rows[np.concatenate([known, new])] = np.arange(len(rows))
         return pa.concat_arrays(values).take(rows[coded.indices.to_numpy()])
 
     def _learn(self, pieces: pa.Array) -> pa.Array:
@@ -48,15 +49,15 @@ class PieceCache:
 
 
 class PieceEncoder:
-    """Token ids of whole texts, from a function that encodes a list of short strings.
+    """Token ids of whole texts, from a function that encodes each of some short strings.
 
     Texts are cut before a space that follows anything but white space, and before a full stop or
     comma that follows an ASCII letter. The split patterns of byte-level and word-level BPE end a
     match at these places and never look across them, so the ids are those of the uncut text.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._ids_of = PieceCache(lambda pieces: encode(pieces.to_pylist()), TOKEN_IDS)
+    def __init__(self, encode: Callable[[pa.Array], Sequence]):
+        self._ids_of = PieceCache(encode, TOKEN_IDS)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         text_offsets, data = bytes_of(texts)
