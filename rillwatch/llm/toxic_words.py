@@ -2,7 +2,7 @@
 
 A label says that a text is toxic, not where. Every sentence of a clean text is clean. In a toxic
 text, a sentence is labelled toxic if it holds a *cue*: a word whose stem is far more common in
-toxic texts than chance allows, and that no other insult explains. Its other sentences get no label.
+toxic texts than chance allows. Its other sentences get no label.
 """
 
 import math
@@ -10,22 +10,23 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwatch.llm.batches import Columns, list_array, map_texts, offsets_of, ranges
+from rillwatch.llm.corpus import broadcast_if_few
+from rillwatch.llm.minhash import MinHash
 from rillwatch.llm.words import Words, alphanumeric, not_space
 from rillwatch.sources.files import staged
 
 SENTENCE_BREAK = r"[.!?]\s|\n"
 STEM_LENGTHS = range(4, 9)
 # A cue is this many times likelier in a toxic text than in a clean one.
-MIN_RATIO = 25
+MIN_RATIO = 15
 # The cues that are expected to be false.
 FALSE_CUES = 0.1
 # Words come in bursts, so a single text is worth at most this many sentences of evidence.
 SENTENCES_PER_TEXT = 3
-MIN_UNEXPLAINED_TEXTS = 2
 
 
 def spoken_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -65,6 +66,21 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     return sentences.where("label = 0").unionByName(toxic)
 
 
+def without_copies(examples: DataFrame) -> DataFrame:
+    """Only the first of near copies, or else all words of a much-copied text would pass as cues."""
+    minhash = MinHash(width=2)
+    firsts = (
+        map_texts(examples, minhash.fingerprints, "bands array<long>")
+        .select("doc_id", "label", F.explode("bands").alias("band"))
+        .groupBy("label", "band")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") == minhash.banding[0])
+    )
+    return examples.join(broadcast_if_few(firsts), "doc_id", "left_semi")
+
+
 def _word_lists(texts: pa.Array) -> Columns:
     strings, owners = spoken_words(texts)
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
@@ -106,29 +122,15 @@ def _cues(words: DataFrame) -> DataFrame:
         .where(concentrated(toxic) & (evidence(toxic) > 0))
         .drop("toxic")
     )
-    uses = staged(
+    stems = (
         words.where("label = 1")
-        .select("doc_id", "word", _stems().alias("stem"))
+        .select("doc_id", _stems().alias("stem"))
         .join(staged(suspects), "stem")
         .groupBy("stem", "clean", "doc_id")
         .agg(F.least(F.count("*"), F.lit(SENTENCES_PER_TEXT)).alias("seen"))
-    )
-    strong = (
-        uses.groupBy("stem", "clean")
-        .agg(evidence(F.sum("seen")).alias("evidence"))
-        .where(F.col("evidence") > 0)
-    )
-    # The words of a much-copied toxic text look like cues, but one insult explains all its copies.
-    strongest = F.max(F.struct("evidence", "stem")).over(Window.partitionBy("doc_id"))["stem"]
-    explained = F.max(F.when(F.col("rival") != F.col("stem"), F.col("count")).otherwise(0))
-    stems = (
-        uses.join(strong, ["stem", "clean"])
-        .withColumn("rival", strongest)
-        .groupBy("stem", "clean", "rival")
-        .count()
         .groupBy("stem", "clean")
-        .agg((F.sum("count") - explained).alias("unexplained"))
-        .where(F.col("unexplained") >= F.greatest(F.lit(MIN_UNEXPLAINED_TEXTS), clean))
+        .agg(F.sum("seen").alias("seen"))
+        .where(evidence(F.col("seen")) > 0)
     )
     candidates = counts.where((toxic > 0) & concentrated(toxic))
     return candidates.select("word", _stems().alias("stem")).join(stems, "stem").select("word")

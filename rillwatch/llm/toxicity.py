@@ -5,13 +5,14 @@ reach the positive margin, and every word of a clean sentence must stay below th
 clean words are too many to train on at once, so Spark scores them all and sends back the worst
 offenders, which join the training set and the landmarks.
 
-A text is as toxic as its worst word, however long it is. A logistic curve turns that margin into a
-probability (Platt, 1999).
+A text is as toxic as its two worst words, however long it is. A logistic curve turns their margins
+into a probability (Platt, 1999).
 """
 
 import random
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwatch.llm.additive_model import sigmoid
-from rillwatch.llm.batches import PerWorker, text_score
+from rillwatch.llm.batches import Columns, PerWorker, map_texts, text_score
 from rillwatch.llm.corpus import labelled_sample, whole_text
 from rillwatch.llm.pieces import PieceCache
 from rillwatch.llm.subsequence_svm import NystromBasis, StringMachine, SubsequenceKernel
-from rillwatch.llm.toxic_words import label_sentences, spoken_words
+from rillwatch.llm.toxic_words import label_sentences, spoken_words, without_copies
 from rillwatch.sources.files import staged
 
 MAX_TRAINING_CHARS = 40
@@ -32,15 +33,15 @@ COST = 10.0
 DISGUISES = 6
 CLEAN_MARGIN = -1.0
 CALIBRATION_STEPS = 50
+DAMPING = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A ``machine`` for words, and the ``slope`` and ``offset`` of the log-odds in its margin."""
+    """A ``machine`` for words, and a ``curve``: the weights of two margins, and an offset."""
 
     machine: StringMachine | None
-    slope: float = 1.0
-    offset: float = 0.0
+    curve: tuple[float, ...] = ()
 
     @classmethod
     def fit(
@@ -57,33 +58,27 @@ class ToxicityClassifier:
         Each step of the training collects at most ``max_words`` words. If the labels point to no
         word, as when there are none or only of one class, every text scores 0.
         """
-        sample = labelled_sample(docs, labels, "toxic", max_rows)
+        sample = without_copies(labelled_sample(docs, labels, "toxic", max_rows))
         machine = train_on_sentences(label_sentences(sample), kernel, max_words, landmarks)
-        classifier = cls(machine)
         if machine is None:
-            return classifier
-        margins = sample.select("label", classifier.margin(F.col("text")).alias("margin"))
-        table = margins.toArrow().sort_by([("margin", "ascending"), ("label", "ascending")])
-        slope, offset = _platt(table["margin"].to_numpy(), table["label"].to_numpy())
-        return replace(classifier, slope=slope, offset=offset)
-
-    def margin(self, text: Column) -> Column:
-        """The highest margin of any word in the text, and at least that of a clean word."""
-        margins_of = _shared_margins(SparkSession.active(), self.machine)
-
-        def worst_word(texts: pa.Array) -> np.ndarray:
-            words, owners = spoken_words(texts)
-            worst = np.full(len(texts), CLEAN_MARGIN)
-            np.maximum.at(worst, owners, margins_of.get()(words).to_numpy())
-            return worst
-
-        return text_score(worst_word, whole_text(text))
+            return cls(None)
+        worst = partial(_worst_margins, _shared_margins(docs.sparkSession, machine))
+        table = map_texts(sample, worst, "first double, second double").toArrow().sort_by("doc_id")
+        margins = np.column_stack([table["first"], table["second"]])
+        return cls(machine, _platt(margins, table["label"].to_numpy()))
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is toxic. Null and empty texts get the lowest there is."""
+        """The probability that a text is toxic. Null and empty texts score as clean words do."""
         if self.machine is None:
             return F.lit(0.0)
-        return 1 / (1 + F.exp(-self.slope * self.margin(text) - self.offset))
+        shared = _shared_margins(SparkSession.active(), self.machine)
+        first, second, offset = self.curve
+
+        def probabilities(texts: pa.Array) -> np.ndarray:
+            worst = _worst_margins(shared, texts)
+            return sigmoid(first * worst["first"] + second * worst["second"] + offset)
+
+        return text_score(probabilities, whole_text(text))
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """The rows of ``docs``, with all their columns, that score below ``threshold``."""
@@ -111,8 +106,8 @@ def train_on_sentences(
         return None
     machine, offenders = _train(kernel, insults, common, landmarks), []
     for _ in range(MINING_PASSES):
-        margins_of = _shared_margins(sentences.sparkSession, machine)
-        margin = text_score(_word_scorer(margins_of), F.col("word"))
+        shared = _shared_margins(sentences.sparkSession, machine)
+        margin = text_score(partial(_word_margins, shared), F.col("word"))
         inside = clean_words.withColumn("margin", margin).where(F.col("margin") > CLEAN_MARGIN)
         offenders = top(inside, "margin") + offenders
         machine = _train(kernel, insults, list(dict.fromkeys(offenders + common)), landmarks)
@@ -145,17 +140,30 @@ def _shared_margins(spark: SparkSession, machine: StringMachine) -> PerWorker[Pi
     return PerWorker(spark, lambda _: PieceCache(margins, pa.float64()), None)
 
 
-def _word_scorer(margins_of: PerWorker[PieceCache]):
-    return lambda words: margins_of.get()(words.cast(pa.large_string())).to_numpy()
+def _word_margins(shared: PerWorker[PieceCache], words: pa.Array) -> np.ndarray:
+    return shared.get()(words.cast(pa.large_string())).to_numpy()
+
+
+def _worst_margins(shared: PerWorker[PieceCache], texts: pa.Array) -> Columns:
+    """The two highest margins of different words in each text; at least that of a clean word."""
+    words, owners = spoken_words(texts)
+    margins = _word_margins(shared, words)
+    suspect = margins > CLEAN_MARGIN
+    margins, owners = margins[suspect], owners[suspect]
+    first, second = np.full((2, len(texts)), CLEAN_MARGIN)
+    np.maximum.at(first, owners, margins)
+    np.maximum.at(second, owners, np.where(margins < first[owners], margins, CLEAN_MARGIN))
+    return {"first": first, "second": second}
 
 
-def _platt(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _platt(margins: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     """A logistic fit to targets that are drawn towards one half, so that it stays finite."""
     ones = labels.sum()
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
-    design, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    design = np.column_stack([margins, np.ones(len(margins))])
+    curve = np.zeros(design.shape[1])
     for _ in range(CALIBRATION_STEPS):
-        likely = sigmoid(design @ line)
-        curvature = design.T * (likely * (1 - likely)) @ design + np.eye(2) * 1e-3
-        line += np.linalg.solve(curvature, design.T @ (targets - likely))
-    return float(line[0]), float(line[1])
+        likely = sigmoid(design @ curve)
+        curvature = design.T * (likely * (1 - likely)) @ design + DAMPING * np.eye(len(curve))
+        curve += np.linalg.solve(curvature, design.T @ (targets - likely))
+    return tuple(curve.tolist())

@@ -46,7 +46,8 @@ def classifier(spark):
             words[n % 10] = INSULTS[n % len(INSULTS)]
         rows.append((n, " ".join(words)))
     # Near copies of one toxic sentence, whose other words are harmless.
-    rows += [(n, f"nitwit harmless bystander {n}") for n in range(700, 730)]
+    copied = " ".join(prose.words(20))
+    rows += [(n, f"{copied} nitwit harmless bystander {n}") for n in range(700, 730)]
     labels = [(n, int(n < 60 or n >= 700)) for n, _ in rows]
     return ToxicityClassifier.fit(documents(spark, rows + odd_rows()), frame(spark, labels, LABELS))
 
