@@ -1,6 +1,6 @@
 """A positional inverted index of a corpus, for exact phrase and proximity search.
 
-The index is partitioned by document. A *segment* is one Parquet row that holds a few megabytes of
+The index is partitioned by document. A *segment* is one Parquet row that holds about a megabyte of
 whole documents as the sorted positions of each of their terms. However frequent a term is, its
 postings are thus spread over all segments, and neither building nor searching shuffles them.
 
@@ -36,15 +36,16 @@ from rillwatch.llm.corpus import keyed_texts, whole_text
 from rillwatch.llm.words import Words, alphanumeric
 from rillwatch.sources.files import staged
 
+# Terms are separated by spaces. Frequencies and positions are little-endian 32-bit integers.
 SEGMENTS = (
     "doc_id array<long>, text_key array<long>, n_words array<long>,"
-    " terms array<string>, frequencies array<int>, positions binary"
+    " terms string, frequencies binary, positions binary"
 )
 MATCHES = "doc_id long, text_key long, phrase_id long, start long, end long"
-SEGMENT_BYTES = 4 << 20
-# Rows are megabytes wide, so the writer must look at its buffers after every one.
+SEGMENT_BYTES = 1 << 20
+# Rows are very wide, so the writer must look at its buffers after every one.
 WIDE_ROWS = {
-    "parquet.block.size": 16 << 20,
+    "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
 }
@@ -102,15 +103,18 @@ def _invert(batches: Batches, segment_bytes: int) -> Iterator[Columns]:
         coded = words.strings().dictionary_encode()
         terms = coded.indices.to_numpy().astype(np.int64)
         postings = np.sort(terms << POSITION_BITS | np.arange(len(terms)))
-        lists = {
-            "doc_id": batch["doc_id"],
-            "text_key": batch["text_key"],
-            "n_words": words.counts,
-            "terms": coded.dictionary,
-            "frequencies": np.bincount(terms),
+        yield {
+            "doc_id": _one_list(batch["doc_id"]),
+            "text_key": _one_list(batch["text_key"]),
+            "n_words": _one_list(words.counts),
+            "terms": pc.binary_join(_one_list(coded.dictionary.cast(pa.string())), " "),
+            "frequencies": [np.bincount(terms).astype("<u4").tobytes()],
+            "positions": [postings.astype("<u4").tobytes()],
         }
-        segment = {name: list_array([0, len(values)], values) for name, values in lists.items()}
-        yield segment | {"positions": [postings.astype("<u4").tobytes()]}
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return list_array([0, len(values)], values)
 
 
 def _search(batches: Batches, shared: PerWorker, slop: int) -> Iterator[Columns]:
@@ -142,7 +146,7 @@ class _Segment:
         self._row = row
         self._doc_offsets = offsets_of(row["n_words"].values.to_numpy())
         # One more term without postings stands for all that the segment lacks.
-        self._frequencies = np.append(row["frequencies"].values.to_numpy(), 0)
+        self._frequencies = np.append(np.frombuffer(row["frequencies"].as_py(), "<u4"), 0)
         terms = np.repeat(np.arange(len(self._frequencies)), self._frequencies)
         postings = terms << POSITION_BITS | np.frombuffer(row["positions"].as_py(), "<u4")
         # Sentinels at both ends let any search step to a neighbour.
@@ -151,7 +155,7 @@ class _Segment:
 
     def search(self, phrases: _Phrases, slop: int) -> Iterator[Columns]:
         """The matches of all phrases, a bounded number of candidates at a time."""
-        own_terms = self._row["terms"].values.cast(pa.large_string())
+        own_terms = pc.split_pattern(self._row["terms"], " ").values.cast(pa.large_string())
         own = pc.index_in(phrases.terms, value_set=own_terms).fill_null(len(own_terms)).to_numpy()
         for ids, matrix in phrases.by_length:
             possible = np.flatnonzero((own < len(own_terms))[matrix].all(axis=1))
