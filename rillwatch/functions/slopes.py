@@ -1,12 +1,21 @@
-"""The Theil-Sen slope of a series: the median of the slopes between any two of its points."""
+"""The Theil-Sen slope of a series: the median of the slopes between any two of its points.
+
+A pair's slope is below ``s`` if ``y - s * x`` falls from the earlier point to the later. Counting
+such inversions narrows the median down to an interval. Only the pairs inside that interval are
+listed, and the median is picked among their true slopes, so it is exact at every length.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this many points the slopes are listed. Beyond it they are only counted.
-MAX_LISTED_POINTS = 2_000
+# Up to this many points, listing all slopes is quicker than narrowing them down first.
+MAX_LISTED_POINTS = 500
+SAMPLED_SLOPES_PER_POINT = 16
+PAIRS_AT_ONCE = 1 << 20
 
 
 def median_slope(xs: Column, ys: Column) -> Column:
@@ -14,36 +23,92 @@ def median_slope(xs: Column, ys: Column) -> Column:
 
     @F.pandas_udf("double")
     def slopes(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series(map(_median_slope, x, y), dtype=float)
+        return pd.Series(map(theil_sen, x, y), dtype=float)
 
     return slopes(xs, ys)
 
 
-def _median_slope(x: np.ndarray, y: np.ndarray) -> float:
+def theil_sen(x: np.ndarray, y: np.ndarray) -> float:
+    """The median slope of one series; NaN if a value is not finite."""
     x = (x - x[0]).astype(float)
+    if not np.isfinite(y).all():
+        return np.nan
     if len(x) <= MAX_LISTED_POINTS:
-        early, late = np.triu_indices(len(x), 1)
-        return float(np.median((y[late] - y[early]) / (x[late] - x[early])))
+        return float(np.median(_slopes(x, y, *np.triu_indices(len(x), 1))))
+
     count = len(x) * (len(x) - 1) // 2
-    return float(np.mean([_slope_at(x, y, rank) for rank in {(count - 1) // 2, count // 2}]))
+    ranks = np.array([(count - 1) // 2, count // 2])
+    for low, high in _brackets(x, y):
+        below, values, counts = _slopes_between(x, y, low, high)
+        if below <= ranks[0] and ranks[1] < below + counts.sum():
+            middle = values[np.searchsorted(below + np.cumsum(counts), ranks, "right")]
+            if low <= middle[0] and middle[1] <= high:
+                break
+    return float(middle.mean())
+
+
+def _slopes(x: np.ndarray, y: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (y[other] - y[one]) / (x[other] - x[one])
+
 
+def _brackets(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[float, float]]:
+    """Ever wider intervals around the median of some random slopes, and at last all numbers."""
+    pairs = np.random.default_rng(0).integers(len(x), size=(2, SAMPLED_SLOPES_PER_POINT * len(x)))
+    sample = np.sort(_slopes(x, y, *pairs[:, pairs[0] != pairs[1]]))
+    middle, reach = len(sample) // 2, int(1.5 * len(sample) ** 0.5)
+    while reach < middle:
+        yield sample[middle - reach], sample[middle + reach]
+        reach *= 4
+    yield -np.inf, np.inf
 
-def _slope_at(x: np.ndarray, y: np.ndarray, rank: int) -> float:
-    """Bisect for a slope: as many slopes lie below ``s`` as ``y - s * x`` has inversions."""
-    neighbors = np.diff(y) / np.diff(x)
-    low, high = neighbors.min(), neighbors.max()
-    while high - low > 1e-14 * max(1.0, abs(low), abs(high)):
-        middle = low / 2 + high / 2
-        low, high = (low, middle) if _inversions(y - middle * x) > rank else (middle, high)
-    return low
 
+def _slopes_between(
+    x: np.ndarray, y: np.ndarray, low: float, high: float
+) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many slopes lie clearly below ``low``; and those from there to just beyond ``high``."""
+    at_low, at_high = _order_at(x, y, low, side=-1), _order_at(x, y, high, side=1)
+    below = sum(int(counts.sum()) for *_, counts in _inversions(at_low))
+    values, totals = np.empty(0), np.empty(0)
+    for one, other in _inverted_pairs(np.argsort(at_low)[at_high]):
+        slopes = _slopes(x, y, at_low[one], at_low[other])
+        # Rounding may have counted a pair as below the interval, and yet invert it again.
+        below -= np.count_nonzero(at_low[one] > at_low[other])
+        values, places = np.unique(np.append(values, slopes), return_inverse=True)
+        totals = np.bincount(places, np.append(totals, np.ones(len(slopes))))
+    return below, values, totals
 
-def _inversions(values: np.ndarray) -> int:
-    """Count as a merge sort would: per doubling block, left-half values above right-half ones."""
-    places = np.argsort(values, kind="stable")
-    total = 0
-    for level in range(len(values).bit_length()):
+
+def _order_at(x: np.ndarray, y: np.ndarray, slope: float, side: int) -> np.ndarray:
+    """The points by ``y - slope * x``, with the slope moved aside by more than rounding can err."""
+    if np.isinf(slope):
+        return np.argsort(-np.sign(slope) * x)
+    error = 8 * np.spacing(np.abs(y).max() + abs(slope) * x[-1]) / np.diff(x).min()
+    return np.argsort(y - (slope + side * error) * x, kind="stable")
+
+
+def _inversions(places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """As in a merge sort, per doubling block: the left-half places after each right-half one.
+
+    Yields the left and the right places, and for each right one the first such left and how many.
+    """
+    for level in range(len(places).bit_length()):
         merged = places[np.argsort(places >> (level + 1), kind="stable")]
         from_right = (merged >> level) & 1 == 1
-        total += int((merged[from_right] - np.flatnonzero(from_right)).sum())
-    return total
+        rights = merged[from_right]
+        lefts_before = np.flatnonzero(from_right) - np.arange(len(rights))
+        lefts_to_block_end = ((rights >> (level + 1)) + 1) << level
+        yield merged[~from_right], rights, lefts_before, lefts_to_block_end - lefts_before
+
+
+def _inverted_pairs(places: np.ndarray) -> Iterator[np.ndarray]:
+    """All inversions as (lower place, higher place), about ``PAIRS_AT_ONCE`` at a time."""
+    waiting = np.empty((2, 0), np.int64)
+    for lefts, rights, firsts, counts in _inversions(places):
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_AT_ONCE)) + 1
+        for right, first, count in zip(*(np.split(a, cuts) for a in (rights, firsts, counts))):
+            along = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
+            waiting = np.append(waiting, [lefts[along], np.repeat(right, count)], axis=1)
+            if waiting.shape[1] >= PAIRS_AT_ONCE:
+                yield waiting
+                waiting = waiting[:, :0]
+    yield waiting

@@ -1,19 +1,16 @@
 """Clusters of sensors whose days have the same shape, wherever they are and whatever their unit."""
 
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwatch.functions.numbers import is_finite
 from rillwatch.functions.times import HOUR, to_epoch
+from rillwatch.models.kmeans import kmeans
 from rillwatch.operators.neighborhood import is_usable
-from rillwatch.operators.ordering import slice_rows
 from rillwatch.operators.peers import varies
 
 HOURS = 24
-MAX_ITERATIONS = 50
 
 _CENTRES = pa.schema({"cluster": pa.int64(), "centre": pa.list_(pa.float64())})
 
@@ -43,7 +40,9 @@ def fit(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
 
     The two differ only if k-means was cut off before it had fully settled.
     """
-    centres = _centres(profiles, clusters, seed)
+    found = sorted(kmeans(profiles, "profile", "sensor_id", clusters, seed).tolist())
+    numbered = pa.table([list(range(len(found))), found], schema=_CENTRES)
+    centres = profiles.sparkSession.createDataFrame(numbered)
     members = assign(profiles, centres.withColumn("mean", F.col("centre")))
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS)])
     return centres.join(members.groupBy("cluster").agg(mean.alias("mean")), "cluster")
@@ -66,20 +65,3 @@ def assign(profiles: DataFrame, model: DataFrame) -> DataFrame:
         .withColumn("squared_distance", distance_to(F.col("nearest.mean")))
         .select(*profiles.columns, "nearest.cluster", "squared_distance")
     )
-
-
-def _centres(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    spark = profiles.sparkSession
-    # With no more shapes than clusters, each shape is a cluster of its own.
-    shapes = profiles.select("profile").distinct().limit(clusters + 1)
-    centres = [row.profile for row in shapes.collect()]
-    if len(centres) > clusters:
-        # The seeding depends on how rows lie in partitions, so the layout is fixed first.
-        arranged = profiles.repartition(1 + profiles.count() // slice_rows(spark), "sensor_id")
-        vectors = arranged.sortWithinPartitions("sensor_id").select(
-            array_to_vector("profile").alias("features")
-        )
-        model = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-    numbered = pa.table([list(range(len(centres))), sorted(centres)], schema=_CENTRES)
-    return spark.createDataFrame(numbered)

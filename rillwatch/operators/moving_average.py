@@ -1,26 +1,52 @@
 """The exponential moving average, a recurrence that no window frame can state.
 
 Spark shuffles and sorts; a short Python loop then folds each partition one Arrow batch at a time,
-so no group is ever held in memory. A large key is folded in slices, in two passes.
+so no group is ever held in memory.
+
+A large key is folded in slices, and still gives the bits of one unbroken fold, which matters
+because alarm texts spell out every digit. All slices are first folded at once from guessed starts.
+A slice's true start is the true end of the slice before it, so the trials are chained from the
+first slice on. Slices whose true start was not among the guesses are tried again from better ones.
+Every pass settles at least one more slice, and the second usually settles all.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rillwatch.operators.ordering import SLICE, OrderedRows, in_order
-from rillwatch.schemas import DOUBLE, LONG, record
 
 # After this many times 1 / weight rows, an average's start has faded below double precision. Slices
-# are at least that long, so they end on the same digits as one unbroken fold. That matters because
-# alarm texts spell out every digit.
+# are at least that long, so a first trial ends within a few bits of the truth.
 FORGETTING_TIME_CONSTANTS = 80
+# On a frozen or periodic signal, rounding stalls an average up to 1 / (2 * weight) doubles away
+# from where another start leads. So the doubles around a guess are tried with it, up to this many.
+MAX_NEIGHBORS = 64
+# Trials that have met are folded as one from the next multiple of this many rows on.
+ROWS_BETWEEN_MERGES = 128
+
+_TRIALS = pa.schema(
+    {
+        "slice": pa.int64(),
+        "key": pa.string(),
+        "name": pa.string(),
+        "rows": pa.int64(),
+        "starts": pa.list_(pa.float64()),
+        "ends": pa.list_(pa.float64()),
+    }
+)
+
+# The likeliest start, by slice and name of the average.
+Guesses = dict[tuple[int, str], float]
 
 
 def with_moving_averages(
@@ -45,20 +71,17 @@ def with_moving_averages(
         seeded = ordered.sliced.join(starts, SLICE, "left").withColumns(seeds)
     else:
         seeded = ordered.sliced.withColumns({name: F.col(value) for name in weights})
-    return _fold(seeded, ordered, value, weights).select(*rows.columns, *weights)
-
 
-def _fold(rows: DataFrame, ordered: OrderedRows, value: str, weights: dict) -> DataFrame:
-    """Replace each weight's column, which holds the starting value, by the moving average."""
     group = [*ordered.keys, SLICE]
-    arranged = rows.repartition(*group).sortWithinPartitions(*group, *ordered.order)
+    arranged = seeded.repartition(*group).sortWithinPartitions(*group, *ordered.order)
     fold = partial(_fold_batches, group=group, value=value, weights=weights)
-    return arranged.mapInArrow(fold, arranged.schema)
+    return arranged.mapInArrow(fold, arranged.schema).select(*rows.columns, *weights)
 
 
 def _fold_batches(
     batches: Iterator[pa.RecordBatch], group: list[str], value: str, weights: dict
 ) -> Iterator[pa.RecordBatch]:
+    """Replace each weight's column, which holds the starting value, by the moving average."""
     last_group, averages = None, dict.fromkeys(weights)
     for batch in filter(len, batches):
         groups = batch.select(group)
@@ -84,29 +107,95 @@ def _fold_batches(
         yield batch
 
 
+@dataclass
+class _Slice:
+    """What the trials have shown of one average over one slice."""
+
+    key: str
+    rows: int
+    first_value: float
+    latest_trial: tuple[float, float] = (0.0, 0.0)
+    # Where each start, by its exact digits, has led.
+    ends: dict[str, float] = field(default_factory=dict)
+
+    def estimate_end(self, start: float, weight: float) -> float:
+        """But for rounding the recurrence is linear, so a start's error fades by a known factor."""
+        tried, reached = self.latest_trial
+        return reached + (start - tried) * (1 - weight) ** self.rows
+
+
 def _slice_starts(ordered: OrderedRows, value: str, weights: dict) -> DataFrame:
-    """The average that each slice takes over from the slices before it."""
-    narrow = ordered.rows_in_slices.select(*ordered.keys, SLICE, *ordered.order, value)
-    alone = _fold(narrow.withColumns({n: F.col(value) for n in weights}), ordered, value, weights)
-    order = F.struct(*ordered.order)
-    summaries = alone.groupBy(*ordered.keys, SLICE).agg(
-        F.count("*").alias("_rows"),
-        F.min_by(value, order).alias("_assumed"),
-        *[F.max_by(name, order).alias(name) for name in weights],
-    )
-
-    def chain(slices: pa.Table) -> pa.Table:
-        # A slice folded alone assumed its own first value as the start. The recurrence is linear,
-        # so the error of that guess shrinks by (1 - weight) per row and can be added afterwards.
-        slices = slices.sort_by(SLICE)
-        lengths, assumed = slices["_rows"].to_pylist(), slices["_assumed"].to_pylist()
-        chained = {SLICE: slices[SLICE]}
-        for name, weight in weights.items():
-            starts = assumed[:1]
-            for end, guess, length in zip(slices[name].to_pylist(), assumed, lengths):
-                starts.append(end + (starts[-1] - guess) * (1 - weight) ** length)
-            chained[name] = starts[:-1]
-        return pa.table(chained)
-
-    schema = record(**{SLICE: LONG}, **dict.fromkeys(weights, DOUBLE))
-    return summaries.groupBy(*ordered.keys).applyInArrow(chain, schema)
+    """The exact average that each slice takes over. What is collected is bounded by the cuts."""
+    key = F.to_json(F.struct(*ordered.keys)).alias("_key")
+    narrow = ordered.rows_in_slices.select(SLICE, *ordered.keys, *ordered.order, value)
+    slices: dict[tuple[int, str], _Slice] = {}
+    unsettled, guesses = narrow, {}
+    while True:
+        arranged = unsettled.repartition(SLICE).sortWithinPartitions(SLICE, *ordered.order)
+        attempt = partial(_try_starts, guesses=guesses, weights=weights)
+        trials = arranged.select(SLICE, key, value).mapInArrow(attempt, from_arrow_schema(_TRIALS))
+        for trial in trials.toArrow().to_pylist():
+            starts, ends = trial["starts"], trial["ends"]
+            new = _Slice(trial["key"], trial["rows"], starts[0])
+            known = slices.setdefault((trial["slice"], trial["name"]), new)
+            known.latest_trial = (starts[0], ends[0])
+            known.ends.update(zip(map(float.hex, starts), ends))
+        guesses, open_slices = _chain(slices, weights)
+        if not open_slices:
+            break
+        unsettled = narrow.where(f"{SLICE} IN ({', '.join(map(str, open_slices))})")
+
+    numbers = sorted({number for number, _ in slices})
+    starts = {name: pa.array([guesses[n, name] for n in numbers], pa.float64()) for name in weights}
+    table = pa.table({SLICE: pa.array(numbers, pa.int64()), **starts})
+    return narrow.sparkSession.createDataFrame(table)
+
+
+def _chain(slices: dict[tuple[int, str], _Slice], weights: dict) -> tuple[Guesses, set[int]]:
+    """Each slice's start as far as it is known, and the slices that no trial has covered yet."""
+    starts, open_slices, reached = {}, set(), {}
+    for (number, name), known in sorted(slices.items()):
+        start = starts[number, name] = reached.get((known.key, name), known.first_value)
+        if (end := known.ends.get(start.hex())) is None:
+            open_slices.add(number)
+            end = known.estimate_end(start, weights[name])
+        reached[known.key, name] = end
+    return starts, open_slices
+
+
+def _try_starts(
+    batches: Iterator[pa.RecordBatch], guesses: Guesses, weights: dict
+) -> Iterator[pa.RecordBatch]:
+    """Fold each slice from its guess and the doubles around it, or else from its first value."""
+    trials: dict[tuple[int, str], dict] = {}
+    for batch in filter(len, batches):
+        numbers, keys, values = batch.columns
+        changes = np.flatnonzero(np.diff(numbers.to_numpy())) + 1
+        for first, stop in pairwise([0, *changes.tolist(), len(batch)]):
+            number, part = numbers[first].as_py(), values[first:stop].to_numpy().tolist()
+            for name, weight in weights.items():
+                if (trial := trials.get((number, name))) is None:
+                    starts = _around(guesses[number, name], weight) if guesses else part[:1]
+                    trial = {"slice": number, "key": keys[first].as_py(), "name": name, "rows": 0}
+                    trial = trials[number, name] = trial | {"starts": starts, "ends": starts}
+                trial["ends"] = _fold_all(trial["ends"], part, weight)
+                trial["rows"] += len(part)
+    yield pa.RecordBatch.from_pylist(list(trials.values()), _TRIALS)
+
+
+def _around(guess: float, weight: float) -> list[float]:
+    steps = range(1, min(math.ceil(1 / weight), MAX_NEIGHBORS) + 1)
+    sides = (-math.inf, math.inf)
+    return [guess, *(math.nextafter(guess, side, steps=n) for side in sides for n in steps)]
+
+
+def _fold_all(averages: list[float], values: list[float], weight: float) -> list[float]:
+    for part in batched(values, ROWS_BETWEEN_MERGES):
+        folded = {}
+        for digits in set(map(float.hex, averages)):
+            average = float.fromhex(digits)
+            for current in part:
+                average += (current - average) * weight
+            folded[digits] = average
+        averages = [folded[average.hex()] for average in averages]
+    return averages

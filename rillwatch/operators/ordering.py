@@ -6,13 +6,16 @@ run per key and slice, and each slice learns what came before it from a table wi
 slice. If the sample shows no large key, the plan is the plain window and nothing more.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType, TimestampType
 
 from rillwatch.functions.binding import evaluated_once
 from rillwatch.sources.caching import cached
@@ -31,6 +34,8 @@ SLICE = "_slice"
 # The key that all rows share when none is given.
 _WHOLE = "_whole"
 
+_known_key_bound: ContextVar[int | None] = ContextVar("known_key_bound", default=None)
+
 
 class Accumulator(NamedTuple):
     """How a running value is found over a window, over a whole slice, and from two parts."""
@@ -77,13 +82,19 @@ class OrderedRows:
         return replace(self, sliced=step(self.sliced))
 
     def running(
-        self, accumulator: Accumulator, values: dict[str, Column], inclusive: bool = True
+        self,
+        accumulator: Accumulator,
+        values: dict[str, Column],
+        inclusive: bool = True,
+        direction: Callable = F.asc,
     ) -> "OrderedRows":
         """Add each value accumulated over the key's rows so far; nulls are skipped.
 
-        With ``inclusive=False`` a row sees only the rows before it.
+        With ``inclusive=False`` a row sees only the rows before it. Sums and maxima can also run
+        from the key's end, with ``direction=F.desc``.
         """
-        frame = self._window().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        last = 0 if inclusive else -1
+        frame = self._window(direction).rowsBetween(Window.unboundedPreceding, last)
         found = {name: accumulator.over_window(value).over(frame) for name, value in values.items()}
         rows = self.sliced.withColumns(found)
         if self.has_slices:
@@ -91,12 +102,28 @@ class OrderedRows:
             totals = self.rows_in_slices.groupBy(*self.keys, SLICE).agg(
                 *[accumulator.over_slice(value, order).alias(n) for n, value in values.items()]
             )
-            earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+            earlier = self._across_slices(direction).rowsBetween(Window.unboundedPreceding, -1)
             carried = [accumulator.over_window(F.col(n)).over(earlier).alias(n) for n in values]
             merged = {n: accumulator.merge(F.col("_carried")[n], F.col(n)) for n in values}
             rows = _carry_in(rows, totals, F.struct(*carried), merged)
         return replace(self, sliced=rows)
 
+    def others(self, value: Column, count: str, total: str) -> "OrderedRows":
+        """Add the number of the key's other rows, and the sum of their values; null if alone.
+
+        The sum before a row is added to the sum after it. Taking its own value off a total instead
+        would let one huge value wipe out the digits of all others.
+        """
+        one, zero = F.lit(1), F.lit(0)
+        sides = ("_sum_before", "_rows_before", "_sum_after", "_rows_after")
+        before = self.running(SUM, {"_sum_before": value, "_rows_before": one}, False)
+        both = before.running(SUM, {"_sum_after": value, "_rows_after": one}, False, F.desc)
+        merged = {
+            count: F.coalesce("_rows_before", zero) + F.coalesce("_rows_after", zero),
+            total: SUM.merge(F.col("_sum_before"), F.col("_sum_after")),
+        }
+        return both.transform(lambda rows: rows.withColumns(merged).drop(*sides))
+
     def numbered(self, position: str = "position", size: str = "size") -> "OrderedRows":
         """Add each row's position in its key, counted from 1, and the key's number of rows."""
         everything = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -160,8 +187,8 @@ class OrderedRows:
         partition = (*self.keys, SLICE) if self.has_slices else self.keys
         return Window.partitionBy(*partition).orderBy(*map(direction, self.order))
 
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(SLICE)
+    def _across_slices(self, direction: Callable = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(direction(SLICE))
 
 
 def in_order(
@@ -184,12 +211,27 @@ def in_order(
         # A plain constant would be folded away, and leave the joins below without a key.
         rows, like = (side.withColumn(_WHOLE, evaluated_once(F.lit(0))) for side in (rows, like))
     keys, order = tuple(keys) or (_WHOLE,), tuple(order)
-    cuts = _sample_cuts(like, keys, order, max(slice_rows(rows.sparkSession), min_slice_rows))
+    smallest, bound = max(slice_rows(rows.sparkSession), min_slice_rows), _known_key_bound.get()
+    may_be_large = bound is None or bound > smallest
+    cuts = _sample_cuts(like, keys, order, smallest) if may_be_large else None
     if cuts is None:
         return OrderedRows(rows.withColumn(SLICE, F.lit(None).cast("long")), keys, order, False)
     return OrderedRows(_assign_slices(rows, keys, order, cuts), keys, order, True)
 
 
+@contextmanager
+def keys_of_at_most(rows: int) -> Iterator[None]:
+    """Tell :func:`in_order` how large keys can be, so that it need not sample small inputs.
+
+    A wrong bound costs parallelism, and changes no result.
+    """
+    token = _known_key_bound.set(rows)
+    try:
+        yield
+    finally:
+        _known_key_bound.reset(token)
+
+
 def slice_rows(spark: SparkSession) -> int:
     """A number of rows that one task can always take on, and so the least size of a slice."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
@@ -198,10 +240,19 @@ def slice_rows(spark: SparkSession) -> int:
 def _carry_in(
     rows: DataFrame, slices: DataFrame, carried: Column, merged: dict[str, Column]
 ) -> DataFrame:
-    carry = F.broadcast(slices.select(SLICE, carried.alias("_carried")))
+    carry = slices.select(SLICE, carried.alias("_carried"))
+    # The cuts bound the rows. With texts or arrays in them, Spark must go by the bytes it finds.
+    if _has_fixed_width(carry.schema):
+        carry = F.broadcast(carry)
     return rows.join(carry, SLICE, "left").withColumns(merged).drop("_carried")
 
 
+def _has_fixed_width(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_fixed_width(field.dataType) for field in kind)
+    return isinstance(kind, NumericType | BooleanType | TimestampType)
+
+
 def _limits(spark: SparkSession, total_rows: float, smallest: int) -> tuple[float, float]:
     """The number of rows from which a key is cut, and the number that a slice should get."""
     if spark.conf.get(SLICE_ROWS_SETTING, None):

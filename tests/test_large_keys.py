@@ -1,6 +1,8 @@
 """The building blocks give the same answers however a large key is split, and do split it."""
 
 import random
+from contextlib import nullcontext
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -90,6 +92,29 @@ def test_moving_average_equals_the_recurrence_to_the_last_bit(spark, slice_rows)
             assert row[name] == state[row["key"], name]
 
 
+@pytest.mark.parametrize(
+    ("signal", "count", "slice_rows"),
+    [("100", 300_000, None), ("100 + id % 2", 30_000, 900), ("0", 12_000, 900)],
+)
+def test_a_frozen_or_periodic_signal_is_split_and_still_exact(spark, signal, count, slice_rows):
+    ends = f"WHEN id = 0 THEN 95 WHEN id = {count - 2} THEN 150 WHEN id = {count - 1} THEN 170"
+    rows = spark.range(count).selectExpr("id", "1 key", f"double(CASE {ends} ELSE {signal} END) x")
+    with setting(spark, SLICE_ROWS_SETTING, slice_rows) if slice_rows else nullcontext():
+        averaged = with_moving_averages(rows, ["key"], ["id"], "x", {"average": 0.1})
+        assert in_order(rows, ["key"], ["id"]).has_slices
+    table = averaged.toArrow().sort_by("id")
+    expected = accumulate(table["x"].to_pylist(), lambda mean, x: mean + (x - mean) * 0.1)
+    assert table["average"].to_pylist() == list(expected)
+
+
+def test_only_carries_of_fixed_width_are_forced_into_a_broadcast(spark, small_slices):
+    ordered = in_order(skewed(spark, 1_500), ["key"], ["time", "seq"])
+    for kind, is_hinted in {"double": True, "string": False}.items():
+        rows = ordered.running(LATEST, {"latest": F.col("value").cast(kind)}).rows
+        hints = rows._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast")
+        assert hints == 2 + is_hinted
+
+
 def test_a_join_to_a_large_summary_splits_the_large_key(spark):
     rows = skewed(spark, 200_000).fillna(0)
     summary = rows.groupBy("key").agg(F.avg("value").alias("mean"))
@@ -122,4 +147,19 @@ def test_median_slope_of_short_and_long_series(spark, length):
     early, late = np.triu_indices(length, 1)
     series = spark.createDataFrame([(x.tolist(), y.tolist())], "x array<long>, y array<double>")
     slope = series.select(slopes.median_slope(F.col("x"), F.col("y"))).first()[0]
-    assert slope == pytest.approx(np.median((y[late] - y[early]) / (x[late] - x[early])), abs=1e-12)
+    assert slope == np.median((y[late] - y[early]) / (x[late] - x[early]))
+
+
+@pytest.mark.parametrize("kind", ["noise", "frozen", "line", "steps", "spike"])
+def test_the_median_slope_of_a_long_series_is_exact(kind):
+    chance, x = np.random.default_rng(0), np.arange(2_501.0) * 3
+    noise = chance.normal(size=len(x)) + x / 1000
+    y = {
+        "noise": noise,
+        "frozen": np.full(len(x), 0.1),
+        "line": 0.1 * x + 7,
+        "steps": np.round(noise),
+        "spike": np.where(x == 300, 3.4e38, noise),
+    }[kind]
+    early, late = np.triu_indices(len(x), 1)
+    assert slopes.theil_sen(x, y) == np.median((y[late] - y[early]) / (x[late] - x[early]))

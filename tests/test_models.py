@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillwatch.jobs import modeling
-from rillwatch.models import arima, escalation
+from rillwatch.models import arima, escalation, kmeans
+from rillwatch.operators.ordering import SLICE_ROWS_SETTING
 from rillwatch.plans import live, models, neighborhood_sql, series_sql
 from rillwatch.sources.datasets import load, table_path
 from rillwatch.sources.tables import Table
@@ -108,7 +109,29 @@ def test_profiles_are_clustered_well_and_repeatably(spark, fleet):
     assert [row["spread"] for row in rows] == pytest.approx(means.std(1))
     assert [row["squared_distance"] for row in rows] == pytest.approx(distances.min(1))
     assert distances.min(1).sum() <= 0.6 * ((shapes - shapes.mean(0)) ** 2).sum()
-    assert_same_rows(models.daily_profile_clusters(spark, fleet), rows)
+    with (
+        setting(spark, SLICE_ROWS_SETTING, 25),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        assert_same_rows(models.daily_profile_clusters(spark, fleet), rows)
+
+
+def test_centres_are_the_same_to_the_bit_in_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 30)
+    point = F.array(F.col("id") % 3 + F.sin("id") / 9, F.cos("id") / 9).alias("point")
+    points = spark.range(3000).select("id", point)
+    one, many = (kmeans.kmeans(points.repartition(n), "point", "id", 3) for n in (1, 7))
+    assert one.tolist() == many.tolist()
+    assert sorted(one[:, 0]) == pytest.approx([0, 1, 2], abs=1e-3)
+
+
+@pytest.mark.parametrize("job", [modeling.backtest_forecasts, modeling.predict_escalation])
+def test_a_reused_model_is_not_fitted_again(spark, awkward, tmp_path, job):
+    paths = {"model": f"{tmp_path}/model", "output": f"{tmp_path}/output"}
+    log, model = table_path(awkward, "measurements"), Table(spark, paths["model"])
+    fitted, folders = job(spark, measurements=log, **paths), model.folders()
+    assert job(spark, measurements=log, **paths, reuse_model=True) == pytest.approx(fitted)
+    assert model.folders() == folders
 
 
 def test_new_sensors_are_assigned_to_the_stored_clusters(spark, tmp_path):
