@@ -1,11 +1,14 @@
 """Estimating the quarter hours that a sensor missed, from how it usually follows its peers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillwatch.operators.joins import join_summary
 from rillwatch.operators.neighborhood import NEIGHBORHOOD
 from rillwatch.operators.peers import MEMBER, WINDOW, varies, with_peer_mean
 
+SENSORS_PER_TEAM = 64
+
 
 def fit(means: DataFrame, min_windows: int = 12) -> DataFrame:
     """Per sensor, the least-squares line of its window means on the mean of its peers."""
@@ -25,11 +28,29 @@ def fit(means: DataFrame, min_windows: int = 12) -> DataFrame:
 
 
 def impute(means: DataFrame, lines: DataFrame) -> DataFrame:
-    """An ``estimate`` for each window that a modelled sensor missed and its peers did not."""
-    windows = means.groupBy(*WINDOW).agg(F.avg("own_mean").alias("peer_mean"))
+    """An ``estimate`` for each window that a modelled sensor missed and its peers did not.
+
+    A neighbourhood's sensors are dealt into small teams, and each team gets its own copy of the
+    windows, with the members that reported in them. So a large cell is spread over many tasks,
+    and the pairs of a sensor and a window are never shuffled.
+    """
+    teams = F.ceil(F.count_distinct("sensor_id") / SENSORS_PER_TEAM).alias("teams")
+    sizes = means.groupBy(*NEIGHBORHOOD).agg(teams)
+
+    def in_teams(rows: DataFrame, team: Column) -> DataFrame:
+        return join_summary(rows, sizes, NEIGHBORHOOD).withColumn("team", team).drop("teams")
+
+    own_team = F.pmod(F.xxhash64("sensor_id"), "teams")
+    every_team = F.explode(F.sequence(F.lit(0), F.col("teams") - 1))
+    reported = in_teams(means, own_team).groupBy(*WINDOW, "team")
+    windows = in_teams(means.groupBy(*WINDOW).agg(F.avg("own_mean").alias("peer_mean")), every_team)
+    windows = windows.join(
+        reported.agg(F.collect_list("sensor_id").alias("reported")), [*WINDOW, "team"], "left"
+    )
     estimate = F.col("intercept") + F.col("slope") * F.col("peer_mean")
     return (
-        lines.join(windows, list(NEIGHBORHOOD))
-        .join(means, [*MEMBER, "window_start"], "left_anti")
+        in_teams(lines, own_team)
+        .join(windows, [*NEIGHBORHOOD, "team"])
+        .where(~F.array_contains("reported", F.col("sensor_id")).eqNullSafe(True))
         .select(*MEMBER, "window_start", "peer_mean", estimate.alias("estimate"), "train_windows")
     )

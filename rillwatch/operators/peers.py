@@ -14,7 +14,7 @@ from rillwatch.functions.slopes import median_slope
 from rillwatch.functions.times import DAY, HOUR, QUARTER_HOUR, floor_time, to_epoch
 from rillwatch.operators.joins import join_summary
 from rillwatch.operators.neighborhood import NEIGHBORHOOD, in_real_neighborhoods
-from rillwatch.operators.ordering import slice_rows
+from rillwatch.operators.ordering import in_order, slice_rows
 from rillwatch.operators.ranks import lower_median
 from rillwatch.sources.files import staged
 
@@ -41,11 +41,14 @@ def window_means(measurements: DataFrame) -> DataFrame:
 
 def with_peer_mean(means: DataFrame) -> DataFrame:
     """Add to window means the number of ``peers`` and their mean, null if there are none."""
-    totals = means.groupBy(*WINDOW).agg(
-        (F.count("*") - 1).alias("peers"), F.sum("own_mean").alias("total")
-    )
-    peer_mean = F.try_divide(F.col("total") - F.col("own_mean"), "peers").alias("peer_mean")
-    return join_summary(means, totals, WINDOW).select(*means.columns, "peers", peer_mean)
+    ordered = in_order(means, WINDOW, ["sensor_id"])
+    summed = ordered.others(F.col("own_mean"), "peers", "total").rows
+    return summed.select(*means.columns, "peers", F.try_divide("total", "peers").alias("peer_mean"))
+
+
+def compare_with_peers(measurements: DataFrame) -> DataFrame:
+    """Each sensor's :func:`window_means` beside the mean of its peers."""
+    return with_peer_mean(staged(window_means(measurements)))
 
 
 def peer_correlation(measurements: DataFrame, min_windows: int = 12) -> DataFrame:
@@ -53,7 +56,7 @@ def peer_correlation(measurements: DataFrame, min_windows: int = 12) -> DataFram
 
     It is null if either side is constant. Where it is low, neighbourhood alerts mean little.
     """
-    compared = with_peer_mean(window_means(measurements)).where(F.col("peers") > 0)
+    compared = compare_with_peers(measurements).where(F.col("peers") > 0)
     spreads = F.stddev_pop("own_mean") * F.stddev_pop("peer_mean")
     correlation = F.try_divide(F.covar_pop("own_mean", "peer_mean"), spreads)
     per_sensor = compared.groupBy(*MEMBER).agg(
@@ -68,7 +71,7 @@ def drift_trend(measurements: DataFrame, min_windows: int = 24) -> DataFrame:
 
     A sensor's series is gathered in one row, which the calendar bounds at 96 values per day.
     """
-    gaps = with_peer_mean(window_means(measurements)).where(F.col("peers") > 0)
+    gaps = compare_with_peers(measurements).where(F.col("peers") > 0)
     point = F.struct(
         to_epoch("window_start", QUARTER_HOUR).alias("quarter"),
         (F.col("own_mean") - F.col("peer_mean")).alias("gap"),
@@ -116,7 +119,7 @@ def sensor_offsets(measurements: DataFrame, iterations: int = 10) -> DataFrame:
     Window levels and sensor offsets are fitted to each other in turn, starting from zero offsets.
     A neighbourhood no larger than a slice is fitted inside one task; larger ones by joins.
     """
-    shared = with_peer_mean(window_means(measurements)).where(F.col("peers") > 0)
+    shared = compare_with_peers(measurements).where(F.col("peers") > 0)
     means = staged(shared.select(*WINDOW, "sensor_id", "own_mean"))
     sizes = means.groupBy(*NEIGHBORHOOD).count()
     large = sizes.where(F.col("count") > slice_rows(means.sparkSession))

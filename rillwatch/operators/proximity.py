@@ -3,10 +3,11 @@
 Sites are gathered into small cubic *tiles* of the unit sphere, and tiles are matched through a
 coarser grid, so geometry alone bounds a tile's number of partners. Two tiles that are wholly in
 reach of each other are settled from their totals. Single sites are compared only where the limit
-runs between two tiles, so a crowd of sensors in one place is never compared with itself.
+runs between two tiles, so a crowd of sensors in one place is never compared with itself. If two
+such tiles are crowded, they are halved until what is left to compare is small.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
 
@@ -19,10 +20,15 @@ from rillwatch.functions.times import HOUR, floor_time, shifted
 from rillwatch.operators.components import connected_components
 from rillwatch.operators.joins import join_summary
 from rillwatch.operators.neighborhood import STANDARD_RULE, AlertRule, deviations, is_usable
+from rillwatch.operators.ordering import SUM, in_order
 from rillwatch.operators.writes import first_write_wins
 from rillwatch.sources.files import staged
 
 TILES_PER_RADIUS = 4
+# Tiles at the limit are halved while they make more pairs of sites than this.
+MAX_SITE_PAIRS = 4_096
+# After so many halvings a tile is about as small as the margin below.
+MAX_HALVINGS = 18
 
 _AXES = range(3)
 # Boxes this close to the limit are left to the exact distance, so rounding never decides.
@@ -42,31 +48,67 @@ def surrounding_means(measurements: DataFrame, metres: float = 500.0) -> DataFra
             F.avg("raw_value").alias("own_mean"),
             F.max_by("position", F.struct("ts", "seq")).alias("position"),
         )
+        .withColumn("tile", _tile(layer, metres))
     )
-    sums = [F.sum("sensors").alias("sensors"), F.sum("total").alias("total")]
     sites = staged(
         sensors.withColumns({"sensors": F.lit(1), "total": F.col("own_mean")})
-        .groupBy(*layer, "position")
-        .agg(*sums)
-        .withColumn("tile", _tile(layer, metres))
+        .groupBy(*layer, "tile", "position")
+        .agg(*_sums())
     )
-    tiles = sites.groupBy(*layer, "tile").agg(*_bounding_box(), *sums)
-    near = staged(_tiles_in_reach(tiles.drop("sensors", "total"), tiles, layer, metres))
-
-    from_tiles = near.where("wholly").groupBy("tile").agg(*sums)
-    parts = join_summary(sites.select("tile", "position"), from_tiles, ["tile"])
-    parts = parts.unionByName(_sites_in_reach(near, sites, metres).select(parts.columns))
-    in_reach = parts.groupBy(*[F.col("tile")[name].alias(name) for name in layer], "position")
-    neighbors = F.col("sensors") - 1
-    return join_summary(sensors, in_reach.agg(*sums), [*layer, "position"]).select(
+    parts = reduce(DataFrame.unionByName, _sums_of_other_tiles(sites, layer, metres))
+    beyond = parts.groupBy(*[F.col("tile")[name].alias(name) for name in layer], "position")
+    # A tile's own sensors are all within reach of each other.
+    own = in_order(sensors, ["tile"], ["sensor_id"]).others(F.col("own_mean"), "mates", "own_tile")
+    neighbors = F.col("mates") + F.coalesce("sensors", F.lit(0))
+    total = SUM.merge(F.col("own_tile"), F.col("total"))
+    return join_summary(own.rows, beyond.agg(*_sums()), [*layer, "position"], "left").select(
         *layer,
         "sensor_id",
         "own_mean",
         neighbors.alias("neighbors"),
-        F.try_divide(F.col("total") - F.col("own_mean"), neighbors).alias("surrounding_mean"),
+        F.try_divide(total, neighbors).alias("surrounding_mean"),
     )
 
 
+def _sums() -> list[Column]:
+    return [F.sum("sensors").alias("sensors"), F.sum("total").alias("total")]
+
+
+def _sums_of_other_tiles(
+    sites: DataFrame, layer: Sequence[str], metres: float
+) -> Iterator[DataFrame]:
+    """For each site, partial sums over what it reaches outside its own tile."""
+    columns = ["tile", "position", "sensors", "total"]
+    for near, members in border_levels(sites, layer, metres):
+        from_tiles = near.where("wholly").groupBy("tile").agg(*_sums())
+        yield join_summary(members.select("tile", "position"), from_tiles, ["tile"])
+        yield _sites_in_reach(near, members.select(columns), metres).select(columns)
+
+
+def border_levels(
+    sites: DataFrame, layer: Sequence[str], metres: float
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each size of tile: the pairs in reach that need no more halving, and their sites."""
+    summary = [*_bounding_box(), F.count("*").alias("sites"), *_sums()]
+    tiles = sites.groupBy(*layer, "tile").agg(*summary)
+    near = _tiles_in_reach(tiles.drop("sensors", "total"), tiles, layer, metres)
+    near = staged(near.where(F.col("tile") != F.col("other")))
+    crowded = ~F.col("wholly") & (F.col("sites") * F.col("other_sites") > MAX_SITE_PAIRS)
+    for halvings in range(1, MAX_HALVINGS + 1):
+        parents = near.where(crowded).select("tile", "other").toDF("parent", "other_parent")
+        if parents.isEmpty():
+            break
+        yield near.where(~crowded), sites
+        # Being crowded is mutual, so one side of the pairs names all their tiles.
+        sites = sites.withColumn("parent", F.col("tile"))
+        sites = join_summary(sites, parents.select("parent").distinct(), ["parent"])
+        sites = staged(sites.withColumn("tile", _tile(layer, metres, halvings)))
+        halves = sites.groupBy("parent", "tile").agg(*summary)
+        pairs = parents.join(halves.drop("sensors", "total"), "parent")
+        near = staged(_in_reach(pairs.join(_as_other(halves), "other_parent"), metres))
+    yield near, sites
+
+
 def outlier_regions(
     measurements: DataFrame, metres: float = 500.0, rule: AlertRule = STANDARD_RULE
 ) -> DataFrame:
@@ -120,8 +162,8 @@ def _located(measurements: DataFrame) -> DataFrame:
     return valid.withColumn("hour_start", floor_time("ts", HOUR))
 
 
-def _tile(layer: Sequence[str], metres: float) -> Column:
-    side = chord(metres) / TILES_PER_RADIUS
+def _tile(layer: Sequence[str], metres: float, halvings: int = 0) -> Column:
+    side = chord(metres) / TILES_PER_RADIUS / 2**halvings
     indexes = [F.floor(axis / side) for axis in unit_vector(F.col("position"))]
     return F.struct(*layer, *[index.alias(name) for index, name in zip(indexes, "xyz")])
 
@@ -136,8 +178,8 @@ def _tiles_in_reach(
 ) -> DataFrame:
     """Each ``tile`` with every ``other`` tile of its layer in reach, and whether ``wholly`` so."""
     reach = chord(metres) * (1 + _MARGIN)
-    low, high, other_low, other_high = map(F.col, ("low", "high", "other_low", "other_high"))
-    others = others.withColumnsRenamed({"tile": "other", "low": "other_low", "high": "other_high"})
+    low, high, other_low = map(F.col, ("low", "high", "other_low"))
+    others = _as_other(others)
 
     def block(coordinate: Column) -> Column:
         tile_index = F.floor(coordinate / (chord(metres) / TILES_PER_RADIUS))
@@ -149,14 +191,24 @@ def _tiles_in_reach(
         tiles = tiles.withColumn(name, F.explode(span))
         others = others.withColumn(name, block(other_low[axis]))
 
+    return _in_reach(tiles.join(others, [*layer, *blocks]), metres).drop(*layer, *blocks)
+
+
+def _as_other(tiles: DataFrame) -> DataFrame:
+    names = {name: f"other_{name}" for name in ("low", "high", "sites", "parent")}
+    return tiles.withColumnsRenamed({"tile": "other", **names})
+
+
+def _in_reach(pairs: DataFrame, metres: float) -> DataFrame:
+    """The pairs of tiles whose boxes come within ``metres``, and whether they do so ``wholly``."""
+    low, high, other_low, other_high = map(F.col, ("low", "high", "other_low", "other_high"))
     gaps = [F.greatest(low[a] - other_high[a], other_low[a] - high[a], F.lit(0.0)) for a in _AXES]
     spans = [F.greatest(high[a] - other_low[a], other_high[a] - low[a]) for a in _AXES]
     nearest, farthest = (F.sqrt(reduce(add, [d * d for d in sides])) for sides in (gaps, spans))
     return (
-        tiles.join(others, [*layer, *blocks])
-        .where(nearest <= reach)
+        pairs.where(nearest <= chord(metres) * (1 + _MARGIN))
         .withColumn("wholly", farthest <= chord(metres) * (1 - _MARGIN))
-        .drop(*layer, *blocks, "low", "high", "other_low", "other_high")
+        .drop("low", "high", "other_low", "other_high")
     )
 
 

@@ -48,7 +48,7 @@ def area_wide_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's quarter-hour means beside the mean of its peers."""
-    return peers.with_peer_mean(peers.window_means(load(spark, data_dir, "measurements")))
+    return peers.compare_with_peers(load(spark, data_dir, "measurements"))
 
 
 def peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
