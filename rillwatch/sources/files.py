@@ -17,6 +17,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The path with its file system, spelled the same however it was given."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._at(""))
@@ -32,6 +36,11 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._at(inside)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders directly inside."""
+        entries = self._files.listStatus(self._at(""))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._at(name))

@@ -1,19 +1,22 @@
 """Parquet tables that change atomically.
 
 Overwriting a Parquet folder deletes the old rows before the new ones are safe. Here every write
-goes to a new subfolder, and a small numbered file then lists the subfolders that make up the
-table. A job that stops midway leaves the previous version whole, and a job may read the table
-that it is replacing. Each table has one writer at a time.
+goes to a new subfolder, and a small numbered file then lists the *parts* that make up the table:
+subfolders, or single files of them. A job that stops midway leaves the previous version whole, and
+a job may read the table that it is replacing. Each table has one writer at a time.
 """
 
 import json
 import time
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,9 +28,15 @@ from rillwatch.sources.files import Folder
 RETENTION = timedelta(hours=1)
 # A running writer merges the folders of its own inserts whenever it has added this many.
 MERGE_AFTER_FOLDERS = 64
+# The times of a batch are found per step, and reach the stored files as at most so many ranges.
+RANGE_STEP = timedelta(minutes=5)
+MAX_RANGES = 16
 
 _DATE = "ts_date"
 
+# The least and the greatest time, in epoch microseconds.
+Bounds = tuple[int, int]
+
 
 class Table:
     """A table in ``path``, split into date folders of one ``period`` of ``ts`` each if given."""
@@ -59,9 +68,15 @@ class Table:
             self._commit(self._current(), schema, [])
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files directly."""
+        """The folders and files that hold the current rows, for tools that read them directly."""
         return [f"{self._root.path}/{part}" for part in self._current()["parts"]]
 
+    def superseded(self) -> list[str]:
+        """The ``data-*`` folders without a current row. One may still be being written."""
+        current = {part.partition("/")[0] for part in self._current()["parts"]}
+        names = [name for name in self._root.names() if name.startswith("data-")]
+        return [f"{self._root.path}/{name}" for name in names if name not in current]
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows, by default with the columns that they were written with."""
         version = self._current()
@@ -81,8 +96,8 @@ class Table:
             number += 1
         self._newest = number
         if not number:
-            return {"number": 0, "schema": None, "parts": []}
-        return json.loads(self._versions.read_text(_version_file(number)))
+            return {"number": 0, "schema": None, "parts": [], "bounds": {}}
+        return {"bounds": {}} | json.loads(self._versions.read_text(_version_file(number)))
 
     def _check_folder(self) -> None:
         if not self.exists() and not all(name.startswith("data-") for name in self._root.names()):
@@ -114,12 +129,16 @@ class Table:
         self._own_parts.update(parts)
         return parts
 
-    def _commit(self, previous: dict, schema: StructType, parts: list[str]) -> None:
-        number = previous["number"] + 1
+    def _commit(
+        self, previous: dict, schema: StructType, parts: list[str], bounds: dict | None = None
+    ) -> None:
+        number, folders = previous["number"] + 1, set(map(_folder_of, parts))
+        known = previous["bounds"] | (bounds or {})
         version = {"number": number, "schema": schema.jsonValue(), "parts": parts}
+        version["bounds"] = {folder: known[folder] for folder in folders if folder in known}
         if not self._versions.write_text_once(_version_file(number), json.dumps(version)):
             raise RuntimeError(f"another writer changed {self._root.path}; run the job again")
-        self._expire(self._own_parts.difference(parts))
+        self._expire(self._own_parts - folders)
 
     def _expire(self, superseded: set[str]) -> None:
         now = time.monotonic()
@@ -134,58 +153,82 @@ class KeyedTable(Table):
     """A table with one row per ``key``, stored in key order with the newest ``ts`` first.
 
     Rows given to :meth:`insert_absent` and :meth:`upsert` have the table's columns and distinct,
-    non-null keys. Both read only the date folders that those rows fall in.
+    non-null keys. If the key has a ``time`` column, each folder's least and greatest time is kept,
+    and both read only the folders and rows at the times that the given rows occupy.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], period: timedelta | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        period: timedelta | None = None,
+        time: str = "ts",
     ):
         super().__init__(spark, path, period)
         self.key = list(key)
+        self._time = time if time in key else None
         self._unmerged: set[str] = set()
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return them as stored."""
+        version, written = self._current() | {"parts": []}, self._write(rows)
+        stored = self._read_parts(written, rows.schema)
+        occupied = self._occupied(stored)
+        self._exchange(version, rows.schema, [], written if occupied else [], occupied)
+        return stored
+
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks. Stored rows never change."""
         version = self._current()
+        if not version["parts"]:
+            self.replace(rows)
+            return
         with cached(rows):
-            stored = self._read_parts(self._parts_near(rows, version["parts"]), rows.schema)
+            occupied = self._occupied(rows)
+            if not occupied:
+                return
+            stored = self._read_near(version, occupied, rows.schema)
             # Asked this way, a small batch can be broadcast and the stored keys stay in place.
             taken = stored.select(self.key).join(rows, self.key, "left_semi")
             added = self._write(rows.join(taken, self.key, "left_anti").select(rows.columns))
-        self._commit(version, rows.schema, version["parts"] + added)
-        self._unmerged.update(added)
-        if len(self._unmerged) >= MERGE_AFTER_FOLDERS:
-            self.compact(self._unmerged)
-            self._unmerged.clear()
+        self._exchange(version, rows.schema, [], added, occupied)
+        self._merge_when_many(added)
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> int:
         """Add or replace rows by key, and return their number.
 
-        Only the folders that hold a replaced row are rewritten.
+        Rows with a key of ``removed`` go in the same step, unless they are given anew. Only the
+        files that hold a replaced or removed row are rewritten.
         """
-        version = self._current()
-        with cached(rows):
-            count = rows.count()
-            if not count:
+        version, changes = self._current(), rows.withColumn("_stays", F.lit(True))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(self.key), allowMissingColumns=True)
+        with cached(changes):
+            occupied = self._occupied(changes, F.count("_stays").alias("given"))
+            if not occupied:
                 self.create(rows.schema)
                 return 0
-            outdated = self._parts_holding(rows, self._parts_near(rows, version["parts"]))
-            survivors = self._read_parts(outdated, rows.schema).join(rows, self.key, "left_anti")
-            written = self._write(rows.unionByName(survivors))
-        kept = sorted(set(version["parts"]).difference(outdated))
-        self._commit(version, rows.schema, kept + written)
-        return count
+            outdated = self._files_holding(changes, version, occupied, rows.schema)
+            survivors = self._read_parts(outdated, rows.schema).join(changes, self.key, "left_anti")
+            written = self._write(changes.where("_stays").drop("_stays").unionByName(survivors))
+        self._exchange(version, rows.schema, outdated, written, occupied)
+        self._merge_when_many(written)
+        return sum(step.given for step in occupied)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that are looked at to find the keys of ``rows``."""
+        return self._read_near(self._current(), self._occupied(rows), rows.schema)
 
     def compact(self, among: set[str] | None = None) -> int:
         """Merge the folders (all, or those ``among`` some) that share a date; return how many."""
         version = self._current()
-        candidates = [part for part in version["parts"] if among is None or part in among]
-        per_date = Counter(map(_date_of, candidates))
-        split = [part for part in candidates if per_date[_date_of(part)] > 1]
-        if split:
+        folders = {f for f in map(_folder_of, version["parts"]) if among is None or f in among}
+        per_date = Counter(map(_date_of, folders))
+        split = {folder for folder in folders if per_date[_date_of(folder)] > 1}
+        if parts := [part for part in version["parts"] if _folder_of(part) in split]:
             schema = StructType.fromJson(version["schema"])
-            kept = sorted(set(version["parts"]).difference(split))
-            self._commit(version, schema, kept + self._write(self._read_parts(split, schema)))
+            self._exchange(version, schema, parts, self._write(self._read_parts(parts, schema)), [])
         return len(split)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -194,21 +237,65 @@ class KeyedTable(Table):
             order.insert(0, F.asc(_DATE))
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    def _parts_near(self, rows: DataFrame, parts: list[str]) -> list[str]:
-        """The folders of the dates in ``rows``; the calendar bounds what is collected."""
-        if not (self.period and parts):
-            return parts
-        dates = {row[0] for row in rows.select(self._date()).distinct().collect()}
-        return [part for part in parts if _date_of(part) in dates]
+    def _merge_when_many(self, written: list[str]) -> None:
+        self._unmerged.update(written)
+        if len(self._unmerged) >= MERGE_AFTER_FOLDERS:
+            self.compact(self._unmerged)
+            self._unmerged.clear()
 
-    def _parts_holding(self, rows: DataFrame, parts: list[str]) -> list[str]:
-        """Those of ``parts`` that hold one of the keys in ``rows``."""
-        if not parts:
+    def _occupied(self, rows: DataFrame, *more: Column) -> list[Row]:
+        """The ``date`` and the ``low`` and ``high`` time of each step; the calendar bounds them."""
+        time = F.col(self._time) if self._time else F.timestamp_seconds(F.lit(0))
+        date = (self._date() if self.period else F.lit("")).alias("date")
+        ends = [F.min(F.unix_micros(time)).alias("low"), F.max(F.unix_micros(time)).alias("high")]
+        return rows.groupBy(date, floor_time(time, RANGE_STEP)).agg(*ends, *more).collect()
+
+    def _parts_near(self, version: dict, occupied: list[Row]) -> tuple[list[str], list[Bounds]]:
+        dates = {step.date for step in occupied}
+        ranges = _bridged(sorted((step.low, step.high) for step in occupied))
+
+        def is_near(part: str) -> bool:
+            least, greatest = version["bounds"].get(_folder_of(part), ranges[0])
+            return any(low <= greatest and least <= high for low, high in ranges)
+
+        return [p for p in version["parts"] if _date_of(p) in dates and is_near(p)], ranges
+
+    def _read_near(self, version: dict, occupied: list[Row], schema: StructType) -> DataFrame:
+        parts, ranges = self._parts_near(version, occupied)
+        stored = self._read_parts(parts, schema)
+        if not (self._time and parts):
+            return stored
+        ends = ([F.timestamp_micros(F.lit(end)) for end in bounds] for bounds in ranges)
+        return stored.where(reduce(or_, [F.col(self._time).between(*pair) for pair in ends]))
+
+    def _files_holding(
+        self, keys: DataFrame, version: dict, occupied: list[Row], schema: StructType
+    ) -> list[str]:
+        if not self._parts_near(version, occupied)[0]:
             return []
-        part = F.regexp_extract("_metadata.file_path", r".*/(data-[0-9a-f]{32}.*)/[^/]+$", 1)
-        stored = self._read_parts(parts, rows.schema).select(*self.key, part.alias("part"))
-        found = stored.join(rows, self.key, "left_semi").select("part").distinct()
-        return [row.part for row in found.collect()]
+        file = F.regexp_extract("_metadata.file_path", r".*/(data-[0-9a-f]{32}/.+)$", 1)
+        stored = self._read_near(version, occupied, schema).select(*self.key, file.alias("_file"))
+        found = stored.join(keys, self.key, "left_semi").select("_file").distinct()
+        return [name for (name,) in found.collect()]
+
+    def _exchange(
+        self, version: dict, schema: StructType, old: list[str], new: list[str], occupied: list[Row]
+    ) -> None:
+        """Commit ``new`` folders, made of the ``old`` parts and of rows at the occupied times."""
+        gone, kept = set(old), []
+        broken_up = set(map(_folder_of, old)) - gone
+        for part in version["parts"]:
+            files = [f"{part}/{n}" for n in self._root.names(part)] if part in broken_up else [part]
+            kept += [file for file in files if file not in gone]
+
+        sources = defaultdict(list)
+        for step in occupied:
+            sources[step.date].append((step.low, step.high))
+        for part in old:
+            sources[_date_of(part)].append(version["bounds"].get(_folder_of(part)))
+        known = [folder for folder in new if all(sources[_date_of(folder)] or [None])]
+        bounds = {folder: _hull(sources[_date_of(folder)]) for folder in known}
+        self._commit(version, schema, kept + new, bounds)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -222,4 +309,19 @@ def _version_file(number: int) -> str:
 
 
 def _date_of(part: str) -> str:
-    return part.partition("=")[2]
+    return _folder_of(part).partition("=")[2]
+
+
+def _folder_of(part: str) -> str:
+    return part.partition("/part-")[0]
+
+
+def _hull(ranges: Sequence[Bounds]) -> Bounds:
+    return min(low for low, _ in ranges), max(high for _, high in ranges)
+
+
+def _bridged(ranges: list[Bounds]) -> list[Bounds]:
+    """Sorted ranges, joined across all but their widest gaps."""
+    by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
+    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(ranges)]
+    return [_hull(ranges[start:end]) for start, end in pairwise(cuts)]

@@ -14,7 +14,7 @@ from rillwatch.sources import tables
 from rillwatch.sources.archive import copy_archive
 from rillwatch.sources.datasets import load, read_parquet, table_path
 from rillwatch.sources.tables import KeyedTable, Table
-from tests.support.data import assert_same_rows, at, rows_of, sql_rows
+from tests.support.data import assert_same_rows, at, rows_of, setting, sql_rows
 
 NEXT_DAY = 86_400
 
@@ -48,6 +48,29 @@ def test_upsert_rewrites_only_the_folders_with_a_replaced_row(spark, table):
     assert second_day in table.folders() and first_day not in table.folders()
 
 
+def test_a_one_row_upsert_rewrites_one_file(spark, table):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        table.replace(alarms(spark, *[(f"s{n:03}", 0, "old") for n in range(400)]))
+    before = set(table.read().inputFiles())
+    for sensor in ("s000", "s399"):
+        table.upsert(alarms(spark, (sensor, 0, "new")))
+    assert len(before) == 4 and len(before - set(table.read().inputFiles())) == 2
+    assert messages(table) == ["new"] * 2 + ["old"] * 398
+    assert table.compact() == 3 and messages(table) == ["new"] * 2 + ["old"] * 398
+
+
+def test_a_batch_reads_only_the_times_that_it_occupies(spark, table):
+    for start in (3 * 3600, 6 * 3600, 9 * 3600):
+        table.insert_absent(alarms(spark, ("a", start, "first"), ("a", start + 9, "last")))
+    batch = alarms(spark, ("a", 3 * 3600, "a very late repeat"), ("a", 9 * 3600 + 5, "new"))
+    near = table.near(batch)
+    assert len(near.inputFiles()) == 2 and near.count() == 1
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(ts," in plan
+    table.insert_absent(batch)
+    assert "new" in messages(table) and "a very late repeat" not in messages(table)
+
+
 def test_compaction_leaves_one_folder_per_date_by_sensor_and_newest_first(spark, table):
     table.insert_absent(alarms(spark, ("a", 5, "newest"), ("a", 1, "newer")))
     assert table.compact() == 2 and len(table.folders()) == 2
