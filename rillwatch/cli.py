@@ -1,6 +1,7 @@
 """Run a job, or a named query over a dataset folder.
 
-A topic is a folder or kafka://host:port/name. Durations are given in seconds.
+A topic is a folder or kafka://host:port/name. A job that wants typed rows decodes a Kafka topic
+itself, and also a folder that is given as messages:<folder>. Durations are given in seconds.
 """
 
 import argparse
@@ -8,6 +9,7 @@ import dataclasses
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -24,9 +26,12 @@ from rillwatch.jobs import (
 )
 from rillwatch.plans.catalog import find_query
 from rillwatch.session import build_session
+from rillwatch.sources.files import Folder
 from rillwatch.sources.tables import Table
-from rillwatch.sources.topics import EARLIEST, LATEST, FolderTopic
-from rillwatch.streaming.runs import StreamRun, await_all
+from rillwatch.sources.topics import EARLIEST, LATEST, FolderTopic, heartbeats, open_topic
+from rillwatch.streaming.runs import MAX_LAG, StreamRun, await_all, superseded_state
+
+MAX_BATCH_BYTES = 4 << 30
 
 
 def run_query(spark: SparkSession, *, name: str, data_dir: str, output: str) -> dict:
@@ -42,6 +47,27 @@ def close_topic(spark: SparkSession, *, folder: str) -> dict:
     return {"closed": folder}
 
 
+def send_heartbeat(spark: SparkSession, *, topic: str, partitions: int = 1) -> dict:
+    """Tell a quiet topic's consumers that its partitions have delivered everything up to now."""
+    now = time.time_ns() // 1000
+    open_topic(topic).publish(heartbeats(spark, now, partitions), f"heartbeat-{now}")
+    return {"sent": partitions}
+
+
+def list_superseded(spark: SparkSession, *, folder: str) -> dict:
+    """List the old table versions and merged state below a folder, which no job reads any more.
+
+    Jobs never remove what an earlier run wrote. Stop a table's writer before removing its folders.
+    """
+    here = Folder(spark, folder)
+    if here.has("_versions"):
+        return {"folders": Table(spark, folder).superseded()}
+    if here.has("producer"):
+        return {"folders": superseded_state(spark, folder)}
+    below = (list_superseded(spark, folder=f"{here.path}/{name}") for name in here.subfolders())
+    return {"folders": [path for found in below for path in found["folders"]]}
+
+
 # A command's options are its function's keyword arguments, and its help is the docstring.
 STREAMING_JOBS = {
     "platform": platform.start_platform,
@@ -61,6 +87,9 @@ STREAMING_JOBS = {
     "arrival-delays": monitoring.start_arrival_delays,
     "copy": transport.start_copy,
     "decode": transport.start_decoding,
+    "intake": transport.start_partitioned_intake,
+    "relay": transport.start_relay,
+    "log-once": transport.start_logging_once,
     "update-sql": transport.start_update_sql,
     "deduplicate": transport.start_deduplication,
     "tap": transport.start_tap,
@@ -75,6 +104,7 @@ BATCH_JOBS = {
     "recalibrate-archive": archiving.recalibrate_archive,
     "compact-archive": archiving.compact_archive,
     "dashboard": monitoring.build_dashboard,
+    "fault-report": monitoring.report_fault_tests,
     "rollup": monitoring.build_rollup,
     "sketch-sensors": monitoring.sketch_sensors,
     "backtest-forecasts": modeling.backtest_forecasts,
@@ -87,6 +117,8 @@ BATCH_JOBS = {
     "export": transport.export_messages,
     "recover-alerts": transport.republish_legacy_alerts,
     "close-topic": close_topic,
+    "heartbeat": send_heartbeat,
+    "list-superseded": list_superseded,
     "query": run_query,
 }
 
@@ -103,7 +135,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         job = STREAMING_JOBS[options.command]
         trigger = None if options.once else options.trigger
-        run = StreamRun(spark, options.checkpoint, options.start, trigger)
+        limits = {"max_batch_bytes": options.max_batch_bytes, "max_lag": options.max_lag}
+        run = StreamRun(spark, options.checkpoint, options.start, trigger, **limits)
         await_all(job(run, **_values_for(job, options)))
 
 
@@ -122,6 +155,8 @@ def build_parser() -> argparse.ArgumentParser:
             stream.add_argument("--start", choices=(EARLIEST, LATEST), help="for the first start")
             stream.add_argument("--trigger", type=seconds, default="30", help="between batches")
             stream.add_argument("--once", action="store_true", help="process what is there and end")
+            stream.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
+            stream.add_argument("--max-lag", type=seconds, default=MAX_LAG, help="of a partition")
     return parser
 
 

@@ -1,14 +1,13 @@
 """Jobs that raise alerts, and that follow them up."""
 
-from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillwatch import schemas
-from rillwatch.functions.times import ALLOWED_LATENESS, QUARTER_HOUR, is_late
+from rillwatch.functions.times import ALLOWED_LATENESS, HOUR, QUARTER_HOUR, micros
 from rillwatch.operators.messages import ALERT, MEASUREMENT, accepted, is_rejected
 from rillwatch.operators.neighborhood import (
     CORE_COLUMNS,
@@ -18,16 +17,20 @@ from rillwatch.operators.neighborhood import (
     find_alerts,
     is_usable,
 )
+from rillwatch.operators.ordering import keys_of_at_most
 from rillwatch.operators.writes import first_write_wins
 from rillwatch.sources.datasets import read_parquet
 from rillwatch.sources.tables import Table
-from rillwatch.sources.topics import arrival_order
+from rillwatch.sources.topics import arrival_order, heartbeats
 from rillwatch.streaming import aggregates
-from rillwatch.streaming.clocks import arrival_clock, horizon_at
+from rillwatch.streaming.batches import MicroBatch
+from rillwatch.streaming.clocks import Clock, Horizon
 from rillwatch.streaming.forecasts import continue_forecasts
+from rillwatch.streaming.inputs import Input, records_of
 from rillwatch.streaming.neighborhood import continue_alerts, continue_averages
-from rillwatch.streaming.ordering import release
-from rillwatch.streaming.runs import MicroBatch, StreamRun
+from rillwatch.streaming.runs import StreamRun
+from rillwatch.streaming.settling import alert_followups
+from rillwatch.streaming.state import release
 
 
 def start_neighborhood_alerts(
@@ -42,18 +45,23 @@ def start_neighborhood_alerts(
     """Publish an alert when a live sensor twice deviates, increasingly, from its neighbourhood.
 
     Averages follow the order of arrival. A late measurement moves its average but is never an
-    outlier, because the pairs around its time have been decided.
+    outlier, because the pairs around its time have been decided. A heartbeat after each batch tells
+    consumers that a quiet alert topic is not a lagging one.
     """
 
     def handle(batch: MicroBatch) -> None:
-        decoded, horizon = _decode_batch(batch, lateness)
+        clock = Clock(batch, ["measurements"], lateness, run.max_lag)
+        decoded, horizon = _decode_batch(batch, clock)
         rows = decoded.select(*CORE_COLUMNS, "arrived_at")
-        averaged = continue_averages(batch, rows, rule, ["arrived_at", "seq", "sensor_id"])
-        outliers = averaged.where(F.col("is_outlier") & ~is_late(lateness)).drop("is_outlier")
         order = ["ts", *arrival_order(order_by_arrival_time)]
-        batch.publish(ALERT.encode(continue_alerts(batch, outliers, horizon, rule, order)), alerts)
+        with keys_of_at_most(clock.received):
+            averaged = continue_averages(batch, rows, rule, ["arrived_at", "seq", "sensor_id"])
+            outliers = averaged.where(F.col("is_outlier") & ~clock.is_late()).drop("is_outlier")
+            raised = ALERT.encode(continue_alerts(batch, outliers, horizon, rule, order))
+        beat = heartbeats(raised.sparkSession, max(horizon.after - micros(rule.within), 0))
+        batch.publish(raised.unionByName(beat.select(raised.columns)), alerts)
 
-    return [run.each_batch("alerts", run.subscribe("measurements", measurements), handle)]
+    return [run.consume("alerts", {"measurements": Input(measurements)}, handle)]
 
 
 def start_moving_averages(
@@ -67,14 +75,14 @@ def start_moving_averages(
     """Give each on-time row of a live log its neighbourhood's average, in event order."""
 
     def handle(batch: MicroBatch) -> None:
-        rows = batch.cache(batch.rows)
-        counters = {"clock": arrival_clock(), "late": F.count_if(is_late(lateness))}
-        horizon = horizon_at(batch.report(rows, counters)["clock"], lateness)
-        due = release(batch, rows.where(is_usable() & ~is_late(lateness)), horizon)
+        rows, clock = batch.cache(batch.rows), Clock(batch, ["measurements"], lateness, run.max_lag)
+        horizon = clock.advance(rows, {"late": clock.is_late()})
+        on_time = rows.where(is_usable() & ~clock.is_late()).select(*CORE_COLUMNS, "arrived_at")
+        due = release(batch, on_time, horizon)
         batch.publish(continue_averages(batch, due, rule, EVENT_ORDER), averages)
 
-    log = run.subscribe("measurements", measurements, schemas.MEASUREMENTS)
-    return [run.each_batch("averages", log.select(*CORE_COLUMNS, "arrived_at"), handle)]
+    log = Input(measurements, schemas.MEASUREMENTS)
+    return [run.consume("averages", {"measurements": log}, handle)]
 
 
 def start_forecast_alerts(
@@ -91,13 +99,14 @@ def start_forecast_alerts(
     """
 
     def handle(batch: MicroBatch) -> None:
-        decoded, horizon = _decode_batch(batch, lateness)
-        on_time = decoded.where(~is_late(lateness)).select(schemas.READINGS.names)
+        clock = Clock(batch, ["measurements"], lateness, run.max_lag)
+        decoded, horizon = _decode_batch(batch, clock)
+        on_time = decoded.where(~clock.is_late()).select(schemas.READINGS.names)
         points = first_write_wins(release(batch, on_time, horizon), ["sensor_id", "ts"])
         anomalies = continue_forecasts(batch, points, warm_up).where("is_anomaly")
         batch.publish(ALERT.encode(anomalies.withColumnRenamed("raw_value", "value")), alerts)
 
-    return [run.each_batch("alerts", run.subscribe("measurements", measurements), handle)]
+    return [run.consume("alerts", {"measurements": Input(measurements)}, handle)]
 
 
 def start_alert_episodes(
@@ -119,37 +128,55 @@ def start_alert_followups(
     alerts: str,
     measurements: str,
     followups: str,
+    late: str | None = None,
     within: timedelta = QUARTER_HOUR,
     lateness: timedelta = aggregates.ALERT_LATENESS,
+    patience: timedelta = 3 * HOUR,
 ) -> list[StreamingQuery]:
-    """Tell for each live alert whether, and when, the sensor returned to its band."""
-    log = run.subscribe("measurements", measurements, schemas.MEASUREMENTS)
-    followed = aggregates.alert_followups(run.subscribe("alerts", alerts), log, within, lateness)
-    # Both inputs show the same arrival clock, so a quiet alert topic need not stop time.
-    settings = {**run.settings, "spark.sql.streaming.multipleWatermarkPolicy": "max"}
-    return [replace(run, settings=settings).publish("followups", followed, followups)]
+    """Tell for each live alert whether, and when, the sensor returned to its band.
+
+    Time follows the slower input, unless that has been silent for longer than ``patience``. Late
+    rows of either input are counted and go to ``late``, by default a folder in the checkpoint.
+    """
+    inputs = {"measurements": Input(measurements, schemas.MEASUREMENTS), "alerts": Input(alerts)}
+
+    def handle(batch: MicroBatch) -> None:
+        clock = Clock(batch, list(inputs), lateness, max(patience, run.max_lag))
+        is_alert = F.col("input") == "alerts"
+        messages = batch.rows.where(is_alert).drop(*MEASUREMENT.columns)
+        measured = batch.rows.where(~is_alert)
+        rows = batch.cache(measured.unionByName(ALERT.inspect(messages), allowMissingColumns=True))
+        is_sound = F.col("reason").isNull()
+        counted = {"undecodable": is_rejected(), "late": is_sound & clock.is_late()}
+        horizon = clock.advance(rows, counted)
+        batch.publish(rows.where(counted["late"]), late or f"{run.checkpoint}/late")
+
+        on_time = rows.where(is_sound & ~clock.is_late())
+        raised = on_time.where(is_alert).select("seq", *ALERT.columns)
+        later = records_of(on_time, "measurements", schemas.MEASUREMENTS)
+        batch.publish(alert_followups(batch, raised, later, horizon, within), followups)
+
+    return [run.consume("followups", inputs, handle)]
 
 
 def backfill_alerts(
     spark: SparkSession, *, measurements: str, alerts: str, rule: AlertRule = STANDARD_RULE
-) -> dict[str, int]:
+) -> dict:
     """Apply the neighbourhood rule to stored measurements, in event order.
 
     The alerts go to the tables ``rows`` and ``json`` (one message per line) in the alerts folder.
-    A rerun replaces both.
+    A rerun replaces both. Other tools should read the ``json_folders`` that the report names.
     """
     log = read_parquet(spark, measurements, schemas.MEASUREMENTS)
     found = Table(spark, f"{alerts}/rows").replace(find_alerts(log, rule))
-    Table(spark, f"{alerts}/json", file_format="text").replace(found.select(ALERT.payload))
-    return {"alerts": found.count(), "unusable": log.where(~is_usable()).count()}
+    lines = Table(spark, f"{alerts}/json", file_format="text")
+    lines.replace(found.select(ALERT.payload))
+    unusable = log.where(~is_usable()).count()
+    return {"alerts": found.count(), "unusable": unusable, "json_folders": lines.folders()}
 
 
-def _decode_batch(batch: MicroBatch, lateness: timedelta) -> tuple[DataFrame, Column]:
+def _decode_batch(batch: MicroBatch, clock: Clock) -> tuple[DataFrame, Horizon]:
     """A batch's measurements and its horizon, having counted the undecodable and the late."""
     inspected = batch.cache(MEASUREMENT.inspect(batch.rows).drop("payload"))
-    counters = {
-        "clock": arrival_clock(),
-        "undecodable": F.count_if(is_rejected()),
-        "late": F.count_if(F.col("reason").isNull() & is_late(lateness)),
-    }
-    return accepted(inspected), horizon_at(batch.report(inspected, counters)["clock"], lateness)
+    counted = {"undecodable": is_rejected(), "late": F.col("reason").isNull() & clock.is_late()}
+    return accepted(inspected), clock.advance(inspected, counted)

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillwatch import schemas
 from rillwatch.functions.grid import DEFAULT_RESOLUTION
-from rillwatch.functions.times import ALLOWED_LATENESS, DAY, is_late
+from rillwatch.functions.times import ALLOWED_LATENESS, DAY
 from rillwatch.operators.attributes import (
     ATTRIBUTE_KEY,
+    is_readable_entry,
     normalize_ids,
     snapshot_entries,
     snapshot_updates,
@@ -21,18 +22,21 @@ from rillwatch.operators.messages import (
     MEASUREMENT,
     UPDATE,
     accepted,
+    is_rejected,
     rejected,
-    verdict_counters,
     without_sound_payloads,
 )
+from rillwatch.operators.ordering import keys_of_at_most
 from rillwatch.operators.packets import inspect_packets, packet_readings
 from rillwatch.sources.caching import cached
 from rillwatch.sources.datasets import read_messages, read_parquet
 from rillwatch.sources.tables import KeyedTable, Table
 from rillwatch.sources.topics import is_heartbeat
-from rillwatch.streaming.clocks import arrival_clock, horizon_at
+from rillwatch.streaming.batches import MicroBatch
+from rillwatch.streaming.clocks import Clock
 from rillwatch.streaming.enrichment import enrich_at_once, enrich_when_settled
-from rillwatch.streaming.runs import MicroBatch, StreamRun
+from rillwatch.streaming.inputs import Input, records_of
+from rillwatch.streaming.runs import StreamRun
 
 
 @dataclass(frozen=True)
@@ -79,25 +83,28 @@ def start_enrichment(
     """
 
     def handle(batch: MicroBatch) -> None:
-        is_packet = F.col("is_packet")
-        parsed = batch.cache(conventions.inspect(batch.rows.where(is_packet).drop("is_packet")))
-        decoded = batch.cache(UPDATE.inspect(batch.rows.where(~is_packet).drop("is_packet")))
-        counted = batch.report(parsed, {"clock": arrival_clock(), **verdict_counters()})
+        parsed = batch.cache(conventions.inspect(batch.rows.where(F.col("input") == "packets")))
+        decoded = batch.cache(UPDATE.inspect(records_of(batch.rows, "updates")))
+        clock = Clock(batch, ["packets"], timedelta(0), run.max_lag)
+        verdicts = {"passed": F.col("reason").isNull(), "rejected": is_rejected()}
+        arrivals = clock.advance(parsed, verdicts)
         batch.publish(_rejects(parsed, decoded), quarantine)
 
         arrived = accepted(decoded)
         if snapshot and batch.number == 0:
             stored = read_parquet(arrived.sparkSession, snapshot, schemas.ATTRIBUTE_SNAPSHOT)
+            batch.report(stored, {"unreadable_entries": F.count_if(~is_readable_entry())})
             arrived = arrived.unionByName(snapshot_updates(stored))
-        clock = horizon_at(counted["clock"], lateness=timedelta(0))
-        joined = enrich_at_once(batch, packet_readings(parsed), conventions.compile(arrived), clock)
-        encoded = MEASUREMENT.encode(apply_attributes(joined))
+        with keys_of_at_most(clock.received):
+            compiled = conventions.compile(arrived)
+            joined = enrich_at_once(batch, packet_readings(parsed), compiled, arrivals)
+        envelope = ("seq", "arrived_at", "source_partition")
+        encoded = apply_attributes(joined).select(*envelope, MEASUREMENT.payload)
         heartbeats = parsed.where(is_heartbeat()).select(encoded.columns)
         batch.publish(encoded.unionByName(heartbeats), measurements)
 
-    from_packets = run.subscribe("packets", packets).withColumn("is_packet", F.lit(True))
-    from_updates = run.subscribe("updates", updates).withColumn("is_packet", F.lit(False))
-    return [run.each_batch("enrichment", from_packets.unionByName(from_updates), handle)]
+    inputs = {"packets": Input(packets), "updates": Input(updates)}
+    return [run.consume("enrichment", inputs, handle)]
 
 
 def start_settled_enrichment(
@@ -116,21 +123,19 @@ def start_settled_enrichment(
     """
 
     def handle(batch: MicroBatch) -> None:
-        rows, is_reading = batch.cache(batch.rows), F.col("is_reading")
-        counters = {"clock": arrival_clock(is_reading), "late": F.count_if(is_late(lateness))}
-        horizon = horizon_at(batch.report(rows, counters)["clock"], lateness)
-        batch.publish(rows.where(is_late(lateness)), late)
-        on_time = rows.where(~is_late(lateness))
-        new_readings = on_time.where(is_reading).select(schemas.READINGS.names)
-        new_updates = on_time.where(~is_reading).select(schemas.UPDATES.names)
+        rows, clock = batch.cache(batch.rows), Clock(batch, ["readings"], lateness, run.max_lag)
+        horizon = clock.advance(rows, {"late": clock.is_late()})
+        batch.publish(rows.where(clock.is_late()), late)
+        on_time = rows.where(~clock.is_late())
+        new_readings = records_of(on_time, "readings", schemas.READINGS)
+        new_updates = records_of(on_time, "updates", schemas.UPDATES)
         batch.publish(enrich_when_settled(batch, new_readings, new_updates, horizon), enriched)
 
-    from_readings = run.subscribe("readings", readings, schemas.READINGS)
-    from_updates = run.subscribe("updates", updates, schemas.UPDATES)
-    merged = from_readings.withColumn("is_reading", F.lit(True)).unionByName(
-        from_updates.withColumn("is_reading", F.lit(False)), allowMissingColumns=True
-    )
-    return [run.each_batch("enrichment", merged, handle)]
+    inputs = {
+        "readings": Input(readings, schemas.READINGS),
+        "updates": Input(updates, schemas.UPDATES),
+    }
+    return [run.consume("enrichment", inputs, handle)]
 
 
 def backfill_measurements(

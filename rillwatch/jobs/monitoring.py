@@ -10,11 +10,16 @@ from rillwatch.functions.numbers import is_finite
 from rillwatch.functions.times import ALLOWED_LATENESS, MINUTE, QUARTER_HOUR
 from rillwatch.operators import metrics, summaries
 from rillwatch.operators.messages import MEASUREMENT
-from rillwatch.operators.outages import find_outages, merge_spans, presence_spans
+from rillwatch.operators.outages import merge_spans, presence_spans, revised_outages
+from rillwatch.operators.phases import phase_report
 from rillwatch.sources.datasets import read_parquet
 from rillwatch.sources.tables import KeyedTable, Table
 from rillwatch.streaming import aggregates
-from rillwatch.streaming.runs import MicroBatch, StreamRun
+from rillwatch.streaming.batches import MicroBatch
+from rillwatch.streaming.clocks import Clock
+from rillwatch.streaming.inputs import Input
+from rillwatch.streaming.runs import StreamRun
+from rillwatch.streaming.settling import cell_windows
 from rillwatch.streaming.silences import MAX_SILENCE, confirmed, silence_reports
 
 
@@ -32,6 +37,15 @@ def build_dashboard(
     return {"points": stored.count(), "ignored_samples": scraped.where(~is_finite("value")).count()}
 
 
+def report_fault_tests(spark: SparkSession, *, samples: str, report: str) -> dict[str, int]:
+    """Report load, throughput, latency, CPU and backpressure per phase of each deployment's run.
+
+    A new phase begins wherever the number of workers changes. A rerun replaces the report.
+    """
+    phases = phase_report(read_parquet(spark, samples, schemas.METRIC_SAMPLES))
+    return {"phases": Table(spark, report).replace(phases).count()}
+
+
 def build_rollup(spark: SparkSession, *, measurements: str, summary: str) -> dict[str, int]:
     """Write the summary of a stored measurement log by type, cell and hour. A rerun replaces it."""
     rollup = summaries.rollup(read_parquet(spark, measurements, schemas.MEASUREMENTS))
@@ -53,13 +67,14 @@ def start_worker_watch(
     An outage appears as soon as it has lasted ``hold``, and its row grows with it. No sample is
     too late: the state is each worker's spans of presence, and a late one corrects the table.
     """
-    table = Table(run.spark, outages)
+    table = KeyedTable(run.spark, outages, ["namespace", "pending_at"])
+    table.create(schemas.OUTAGES)
 
     def handle(batch: MicroBatch) -> None:
-        new = presence_spans(batch.rows)
-        spans = batch.cache(merge_spans(batch.carried("spans", new.schema).unionByName(new)))
-        batch.carry("spans", spans)
-        table.replace(find_outages(spans, minimum, hold))
+        new = batch.cache(presence_spans(batch.rows))
+        batch.carry("spans", new, merge_spans)
+        earlier = batch.carried("spans", new.schema)
+        table.upsert(*revised_outages(table.read(), earlier, new, minimum, hold))
 
     stream = run.subscribe("samples", samples, schemas.METRIC_SAMPLES)
     return [run.each_batch("outages", stream, handle)]
@@ -74,7 +89,7 @@ def start_silence_watch(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
     """Keep a table of sensors' silences, with a null ``resumed_at`` while one lasts."""
-    table = KeyedTable(run.spark, silences, ["sensor_id", "last_seen"])
+    table = KeyedTable(run.spark, silences, ["sensor_id", "last_seen"], time="last_seen")
 
     def handle(batch: MicroBatch) -> None:
         table.upsert(confirmed(batch.cache(batch.rows), limit))
@@ -88,13 +103,25 @@ def start_cell_windows(
     *,
     measurements: str,
     windows: str,
+    late: str | None = None,
     length: timedelta = QUARTER_HOUR,
     slide: timedelta = timedelta(minutes=5),
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
-    """Append sliding statistics per neighbourhood, for a map of current conditions."""
-    log = run.subscribe("measurements", measurements, schemas.MEASUREMENTS)
-    return [run.publish("windows", aggregates.cell_windows(log, length, slide, lateness), windows)]
+    """Append sliding statistics per neighbourhood, for a map of current conditions.
+
+    Late rows are counted and go to ``late``, by default a folder in the checkpoint.
+    """
+
+    def handle(batch: MicroBatch) -> None:
+        rows, clock = batch.cache(batch.rows), Clock(batch, ["measurements"], lateness, run.max_lag)
+        horizon = clock.advance(rows, {"late": clock.is_late()})
+        batch.publish(rows.where(clock.is_late()), late or f"{run.checkpoint}/late")
+        finished = cell_windows(batch, rows.where(~clock.is_late()), horizon, length, slide)
+        batch.publish(finished, windows)
+
+    log = Input(measurements, schemas.MEASUREMENTS)
+    return [run.consume("windows", {"measurements": log}, handle)]
 
 
 def start_current_values(run: StreamRun, *, measurements: str, values: str) -> list[StreamingQuery]:

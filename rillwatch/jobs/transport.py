@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillwatch import schemas
-from rillwatch.functions.times import ALLOWED_LATENESS, is_late
+from rillwatch.functions.times import ALLOWED_LATENESS
 from rillwatch.operators import messages as formats
 from rillwatch.operators.packets import inspect_packets, packet_readings, packet_rejects
 from rillwatch.operators.summaries import quality_counters
@@ -16,8 +16,13 @@ from rillwatch.sources.caching import cached
 from rillwatch.sources.datasets import read_messages, read_parquet
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import is_heartbeat, open_topic
-from rillwatch.streaming.aggregates import deduplicate
-from rillwatch.streaming.runs import MicroBatch, StreamRun
+from rillwatch.streaming.batches import MicroBatch
+from rillwatch.streaming.clocks import Clock
+from rillwatch.streaming.inputs import Input
+from rillwatch.streaming.runs import StreamRun
+from rillwatch.streaming.settling import deduplicate
+from rillwatch.streaming.state import release
+from rillwatch.streaming.watermarks import with_partition_watermark
 
 KINDS = {
     "packet": formats.PACKET,
@@ -29,7 +34,7 @@ KINDS = {
 
 def start_copy(run: StreamRun, *, source: str, copy: str) -> list[StreamingQuery]:
     """Copy a topic's messages unparsed, from its beginning or from now on."""
-    return [run.publish("copy", run.subscribe("source", source), copy)]
+    return [run.publish("copy", run.subscribe("source", source, with_partition=True), copy)]
 
 
 def start_decoding(
@@ -42,12 +47,73 @@ def start_decoding(
     inspect, records = _decoder(kind)
 
     def handle(batch: MicroBatch) -> None:
-        inspected = batch.cache(inspect(batch.rows))
-        heartbeats = inspected.where(is_heartbeat()).select("arrived_at")
+        inspected = batch.cache(inspect(batch.rows.drop("input")))
+        heartbeats = inspected.where(is_heartbeat()).select("arrived_at", "source_partition")
         batch.publish(formats.rejected(inspected), quarantine)
         batch.publish(records(inspected).unionByName(heartbeats, allowMissingColumns=True), log)
 
-    return [run.each_batch("decoding", run.subscribe("messages", messages), handle)]
+    return [run.consume("decoding", {"messages": Input(messages)}, handle)]
+
+
+def start_partitioned_intake(
+    run: StreamRun,
+    *,
+    messages: str,
+    released: str,
+    late: str,
+    quarantine: str,
+    partitions: int = 8,
+    lateness: timedelta = ALLOWED_LATENESS,
+) -> list[StreamingQuery]:
+    """Take in a measurement topic whose partitions lag unevenly, by the slowest one's event time.
+
+    A measurement is released once that watermark has passed its time, and is late if it had passed
+    already. Undecodable messages go to the quarantine. So every message reaches exactly one output,
+    with the watermark that it met.
+    """
+
+    def handle(batch: MicroBatch) -> None:
+        inspected = formats.MEASUREMENT.inspect(batch.rows.drop("input"))
+        inspected = batch.cache(formats.without_sound_payloads(inspected))
+        marked, horizon = with_partition_watermark(batch, inspected, partitions, lateness)
+        marked, is_sound = batch.cache(marked), F.col("reason").isNull()
+        is_late = is_sound & (F.col("ts") < F.col("watermark")).eqNullSafe(True)
+        batch.report(marked, {"late": F.count_if(is_late), **formats.verdict_counters()})
+        batch.publish(marked.where(~is_sound).drop(*formats.MEASUREMENT.columns), quarantine)
+        batch.publish(formats.accepted(marked.where(is_late)), late)
+        batch.publish(release(batch, formats.accepted(marked.where(~is_late)), horizon), released)
+
+    return [run.consume("intake", {"messages": Input(messages)}, handle)]
+
+
+def start_relay(
+    run: StreamRun, *, source: str, target: str, quarantine: str
+) -> list[StreamingQuery]:
+    """Publish a topic's sound measurements to another in standard form, under their own ``seq``."""
+
+    def handle(batch: MicroBatch) -> None:
+        inspected = batch.cache(formats.MEASUREMENT.inspect(batch.rows))
+        envelope = ("seq", "arrived_at", "source_partition")
+        passed = inspected.where(~formats.is_rejected())
+        batch.publish(formats.rejected(inspected), quarantine)
+        batch.publish(passed.select(*envelope, formats.MEASUREMENT.payload), target)
+
+    return [run.consume("relay", {"source": Input(source)}, handle)]
+
+
+def start_logging_once(
+    run: StreamRun, *, measurements: str, log: str, repeats: str
+) -> list[StreamingQuery]:
+    """Keep a typed log with each record of a topic once, however late the topic repeats it.
+
+    ``repeats`` gets the ``seq`` of each repeated record, and how often a batch saw it again.
+    """
+    source = Input(measurements, schemas.MEASUREMENTS, memory=None, repeats=repeats)
+
+    def handle(batch: MicroBatch) -> None:
+        batch.publish(batch.rows.drop("input"), log)
+
+    return [run.consume("logging", {"measurements": source}, handle)]
 
 
 def decode_dump(
@@ -98,24 +164,28 @@ def start_deduplication(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
     """Remove resends from a live measurement log. Late rows go to a side output."""
-    log = run.subscribe("measurements", measurements, schemas.MEASUREMENTS)
-    return [
-        run.publish("unique", deduplicate(log, lateness), unique),
-        run.publish("late", log.where(is_late(lateness)), late),
-    ]
+
+    def handle(batch: MicroBatch) -> None:
+        rows, clock = batch.cache(batch.rows), Clock(batch, ["measurements"], lateness, run.max_lag)
+        horizon = clock.advance(rows, {"late": clock.is_late()})
+        records = rows.select(schemas.MEASUREMENTS.names)
+        batch.publish(records.where(clock.is_late()), late)
+        batch.publish(deduplicate(batch, records.where(~clock.is_late()), horizon), unique)
+
+    log = Input(measurements, schemas.MEASUREMENTS)
+    return [run.consume("unique", {"measurements": log}, handle)]
 
 
 def start_tap(run: StreamRun, *, measurements: str, copy: str) -> list[StreamingQuery]:
     """Pass a live measurement log on unchanged, and report the quality of every batch."""
 
     def handle(batch: MicroBatch) -> None:
-        rows, ts = batch.cache(batch.rows), F.unix_micros("ts")
+        rows, ts = batch.cache(batch.rows.select(schemas.MEASUREMENTS.names)), F.unix_micros("ts")
         counters = {**quality_counters(), "min_ts": F.min(ts), "max_ts": F.max(ts)}
         batch.report(rows.where(~is_heartbeat()), counters)
         batch.publish(rows, copy)
 
-    log = run.subscribe("measurements", measurements, schemas.MEASUREMENTS)
-    return [run.each_batch("tap", log, handle)]
+    return [run.consume("tap", {"measurements": Input(measurements, schemas.MEASUREMENTS)}, handle)]
 
 
 def tap_totals(run: StreamRun) -> DataFrame:
@@ -131,12 +201,12 @@ def tap_totals(run: StreamRun) -> DataFrame:
 
 def export_messages(
     spark: SparkSession, *, measurements: str, updates: str, readings: str, alerts: str, output: str
-) -> dict[str, int]:
+) -> dict:
     """Export stored logs and alert messages as JSON that the platform's own readers accept.
 
     For each kind, the output folder gets the table ``json/<kind>`` with one message per line, and
     ``messages/<kind>`` that keeps their order of arrival for a replay. Records that JSON cannot
-    carry are left out and counted.
+    carry are left out and counted. Other tools should read the folders that the report names.
     """
     records = {
         "measurement": read_parquet(spark, measurements, schemas.MEASUREMENTS),
@@ -149,7 +219,9 @@ def export_messages(
         skipped, is_unfit = Observation(), F.col("payload").isNull()
         encoded = KINDS[kind].encode(rows).observe(skipped, F.count_if(is_unfit).alias("rows"))
         stored = Table(spark, f"{output}/messages/{kind}").replace(encoded.where(~is_unfit))
-        Table(spark, f"{output}/json/{kind}", file_format="text").replace(stored.select("payload"))
+        lines = Table(spark, f"{output}/json/{kind}", file_format="text")
+        lines.replace(stored.select("payload"))
+        report[f"{kind}_json_folders"] = lines.folders()
         report[f"{kind}s_not_exported"] = skipped.get["rows"]
     return report
 

@@ -52,6 +52,30 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def revised_outages(
+    known: DataFrame, earlier: DataFrame, new: DataFrame, minimum: int = 2, hold: timedelta = MINUTE
+) -> tuple[DataFrame, DataFrame]:
+    """The outages that ``new`` spans can have changed, and the ``known`` ones that they replace.
+
+    Only the deployments with new spans are looked at, and only from the first second that those
+    affect, or from the start of an outage under way by then.
+    """
+    is_observation = F.col("worker").isNull()
+    seen_until = earlier.where(is_observation).groupBy("namespace").agg(F.max("last").alias("end"))
+    affected = F.least(F.min("first"), F.min("end")) - hold // SECOND - 1
+    touched = new.join(seen_until, "namespace", "left").groupBy("namespace")
+    touched = touched.agg(affected.alias("since"))
+    outdated = known.join(touched, "namespace").where(to_epoch("last_at", SECOND) >= F.col("since"))
+    starts = touched.union(outdated.select("namespace", to_epoch("pending_at", SECOND)))
+    recent = (
+        earlier.unionByName(new)
+        .join(starts.groupBy("namespace").agg(F.min("since").alias("since")), "namespace")
+        .where(is_observation | (F.col("last") >= F.col("since")))
+        .withColumn("first", F.greatest("first", "since"))
+    )
+    return find_outages(merge_spans(recent), minimum, hold), outdated.drop("since")
+
+
 def find_outages(merged: DataFrame, minimum: int = 2, hold: timedelta = MINUTE) -> DataFrame:
     """The runs of at least ``hold`` with fewer than ``minimum`` workers, from merged spans."""
 

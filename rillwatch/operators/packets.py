@@ -43,9 +43,9 @@ def inspect_packets(packets: DataFrame, on_bad_field: str = "stop") -> DataFrame
 
 def packet_readings(inspected: DataFrame) -> DataFrame:
     """One row per reading of the inspected packets, with the packet's arrival and format."""
-    return inspected.select("seq", "arrived_at", "format", F.inline_outer("readings")).where(
-        F.col("sensor_id").isNotNull()
-    )
+    arrival = [n for n in ("seq", "arrived_at", "source_partition") if n in inspected.columns]
+    readings = inspected.select(*arrival, "format", F.inline_outer("readings"))
+    return readings.where(F.col("sensor_id").isNotNull())
 
 
 def packet_rejects(inspected: DataFrame) -> DataFrame:

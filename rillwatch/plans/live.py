@@ -42,7 +42,7 @@ def stream_parse_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _logs(spark, data_dir, messages="raw_packets")
     outputs = ["log", "quarantine"]
     replay = Replay(spark).play(transport.start_decoding, inputs, outputs, by="seq", kind="packet")
-    return replay.read("log").drop("arrived_at")
+    return replay.read("log").drop("arrived_at", "source_partition")
 
 
 def neighborhood_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ SELECT panel, coalesce(label, '') AS series, step, avg(value) AS value FROM (
 ) GROUP BY ALL
 """
 
-COUNTER_RATES = f"""
+_RANGES = f"""
 WITH counters(metric, grouped_by) AS (
     VALUES ('broker_messages_in', 'topic'), ('broker_bytes_in', 'topic'),
            ('task_records_in', 'job_name'), ('operator_records_out', 'operator_name')
@@ -63,6 +63,7 @@ WITH counters(metric, grouped_by) AS (
     FROM ({_at_steps(2)}) JOIN counters USING (metric)
 ), ranges AS (
     SELECT metric, series, step, coalesce(any_value(labels[grouped_by]), '') AS label,
+           any_value(labels) AS labels,
            sum(if(value < earlier, value, value - earlier)) AS increase,
            first(value ORDER BY ts) AS opening,
            (max(instant) - min(instant)) / 1e6 AS span, span / (count(*) - 1) AS gap,
@@ -74,6 +75,10 @@ WITH counters(metric, grouped_by) AS (
                  if(increase > 0 AND opening >= 0, span * opening / increase, NULL)) AS lead
     FROM ranges
 )
+"""
+
+COUNTER_RATES = f"""
+{_RANGES}
 SELECT metric AS panel, label AS series, step,
        sum(increase * (span + lead + tail) / span / 120) AS value
 FROM edges GROUP BY metric, label, step
@@ -108,3 +113,31 @@ SELECT namespace, to_timestamp(min(tick)) AS pending_at, to_timestamp(min(tick)
        to_timestamp(max(tick)) AS last_at, min(workers) AS fewest
 FROM short GROUP BY namespace, run HAVING max(tick) >= min(tick) + 60
 """
+
+FAULT_TEST_REPORT_JOB = f"""
+{_RANGES}, figures AS (
+    SELECT metric, labels, step, increase * (span + lead + tail) / span / 120 AS value FROM edges
+    UNION ALL SELECT metric, labels, step, value FROM ({_INSTANT})
+), minutes AS (
+    SELECT coalesce(labels['namespace'], '') AS namespace, step,
+        max(value) FILTER (metric = 'coordinator_workers') AS workers,
+        sum(value) FILTER (metric = 'broker_messages_in' AND labels['topic'] = 'raw') AS taken,
+        sum(value) FILTER (metric = 'broker_messages_in' AND labels['topic'] = 'rich') AS given,
+        avg(value) FILTER (metric = 'operator_latency' AND labels['quantile'] = '0.95'
+                           AND labels['operator_id'] = 'sink') AS latency,
+        avg(value) FILTER (metric = 'worker_cpu_load') AS cpu,
+        avg(value) FILTER (metric = 'task_backpressured') AS pressure
+    FROM figures GROUP BY ALL HAVING workers IS NOT NULL
+), changes AS (
+    SELECT *, lag((step, workers)) OVER (PARTITION BY namespace ORDER BY step)
+              IS DISTINCT FROM (step - INTERVAL 1 MINUTE, workers) AS begins
+    FROM minutes
+)
+SELECT namespace, phase_start, count(*) AS minutes, workers, avg(taken) AS input_rate,
+       avg(given) AS output_rate, avg(latency) AS latency_p95, avg(cpu) AS cpu_load,
+       avg(pressure) AS backpressure
+FROM (
+    SELECT *, max(step) FILTER (begins) OVER (PARTITION BY namespace ORDER BY step) AS phase_start
+    FROM changes
+) GROUP BY ALL
+"""

@@ -52,6 +52,7 @@ MEASUREMENTS = logged(
 
 ATTRIBUTE_SNAPSHOT = record(sensor_id=TEXT, parameter=TEXT, entry=TEXT)
 METRIC_SAMPLES = record(metric=TEXT, labels=MapType(TEXT, TEXT), ts=TIME, value=DOUBLE)
+OUTAGES = record(namespace=TEXT, pending_at=TIME, fired_at=TIME, last_at=TIME, fewest=LONG)
 
 ARCHIVED_MEASUREMENTS = record(
     sensor_id=TEXT, ts=TIME, type=TEXT, unit=TEXT, location=TEXT, raw_value=DOUBLE, con_value=DOUBLE

@@ -1,7 +1,12 @@
 """Topics, the durable channels between jobs: a Kafka topic or a folder of Parquet segments.
 
-Every record has ``seq`` and ``arrived_at``. A record without a ``seq`` is a *heartbeat*: it holds
-no data and only says that everything which arrived before its ``arrived_at`` has been published.
+Every record has ``seq`` and ``arrived_at``, which stay with it from job to job. A record without a
+``seq`` is a *heartbeat*: it holds no data and only says that everything which arrived before its
+``arrived_at`` has been published to its partition.
+
+Around a record is an *envelope*. ``source_partition`` is the partition or producer that delivered
+it; records need to be in order of arrival only within one of these. ``record_key`` is set where a
+topic may deliver a record twice, and is then the same both times.
 """
 
 import json
@@ -22,6 +27,16 @@ EARLIEST, LATEST = "earliest", "latest"
 # The arrival time of the heartbeat that ends a topic: after every event time and every wait.
 END_OF_TIME_MICROS = micros(CALENDAR + 366 * DAY)
 
+ENVELOPE = schemas.record(source_partition=schemas.LONG, record_key=schemas.LONG)
+# The column in which a folder's stream names the file of each record.
+FILE = "_file"
+KAFKA_RECORDS = (
+    "value binary, headers array<struct<key: string, value: binary>>,"
+    " partition int, offset long, timestamp timestamp"
+)
+# Kafka limits a batch by its records, so a limit in bytes is divided by this.
+TYPICAL_RECORD_BYTES = 200
+
 
 def is_heartbeat() -> Column:
     """Whether a topic's record is a heartbeat."""
@@ -36,6 +51,16 @@ def arrival_order(by_time: bool) -> list[str]:
     return ["arrived_at", "seq"] if by_time else ["seq"]
 
 
+def heartbeats(spark: SparkSession, time_micros: int, partitions: int = 1) -> DataFrame:
+    """A heartbeat for each of a topic's first ``partitions``, ready to be published."""
+    return spark.range(partitions, numPartitions=1).select(
+        F.lit(None).cast("long").alias("seq"),
+        F.timestamp_micros(F.lit(time_micros)).alias("arrived_at"),
+        F.lit(None).cast("string").alias("payload"),
+        F.col("id").alias("source_partition"),
+    )
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder that grows by whole segments. Publishing is exactly once per segment name."""
@@ -43,21 +68,31 @@ class FolderTopic:
     path: str
     schema: StructType = schemas.MESSAGES
 
-    def subscribe(self, spark: SparkSession, start: str, progress_dir: str) -> DataFrame:
-        """The topic as a stream. With ``latest``, what it held at the first start is left out."""
+    def subscribe(
+        self, spark: SparkSession, start: str, progress_dir: str, max_bytes: int | None = None
+    ) -> DataFrame:
+        """The topic as a stream. ``latest`` leaves out the files seen at the first start."""
         Folder(spark, self.path).create()
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         progress = Folder(spark, progress_dir)
         if not progress.has("start"):
-            skipped = self._newest_files(spark) if start == LATEST else None
+            skipped = self._file_keys(spark) if start == LATEST else []
             progress.write_text_once("start", json.dumps(skipped))
-        stream, skipped = reader.parquet(self.path), json.loads(progress.read_text("start"))
-        return stream.where(_written_after(*skipped)) if skipped else stream
+        reader = spark.readStream.schema(self._stored).option("recursiveFileLookup", "true")
+        if max_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
+        stream = reader.parquet(self.path)
+        if skipped := ", ".join(f"{key}L" for key in json.loads(progress.read_text("start"))):
+            stream = stream.where(f"xxhash64(_metadata.file_path) NOT IN ({skipped})")
+        return stream.withColumn(FILE, F.col("_metadata.file_path"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records published so far, without heartbeats."""
         return read_parquet(spark, self.path, self.schema).where(~is_heartbeat())
 
+    def read_files(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        """The records in some of the topic's files, with their envelopes."""
+        return spark.read.schema(self._stored).parquet(*files)
+
     def publish(self, records: DataFrame, segment: str) -> None:
         """Add records as one segment, unless a segment of that name is already there."""
         Folder(records.sparkSession, self.path).write_rows_once(segment, records)
@@ -71,73 +106,123 @@ class FolderTopic:
 
         A topic that a :meth:`writer` produces cannot be closed, as only that writer can add to it.
         """
-        end = F.timestamp_micros(F.lit(END_OF_TIME_MICROS)).alias("arrived_at")
-        self.publish(spark.range(1, numPartitions=1).select(end), "end")
+        self.publish(heartbeats(spark, END_OF_TIME_MICROS).select("arrived_at"), "end")
 
-    def _newest_files(self, spark: SparkSession) -> tuple[int, list[str]] | None:
-        """When the topic was last written to, and the files written then."""
+    @property
+    def _stored(self) -> StructType:
+        return StructType([*self.schema, *ENVELOPE])
+
+    def _file_keys(self, spark: SparkSession) -> list[int]:
+        """A hash of each file's path. No file is opened."""
         files = spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
-        times = files.groupBy(F.unix_micros("modificationTime").alias("time"))
-        names = F.collect_list(F.substring_index("path", "/", -1))
-        return times.agg(names).orderBy(F.desc("time")).first()
+        return [key for (key,) in files.select(F.xxhash64("_metadata.file_path")).collect()]
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic of JSON messages, through Spark's Kafka connector.
 
-    Publishing is at least once; the archive's keys absorb the repeats.
+    Publishing is at least once. A record's headers let its consumers recognise a repeat.
     """
 
     servers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def subscribe(self, spark: SparkSession, start: str, progress_dir: str) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, start: str, progress_dir: str, max_bytes: int | None = None
+    ) -> DataFrame:
         """The topic as a stream. The connector keeps the start position in the checkpoint."""
-        reader = spark.readStream.format("kafka").options(**self._connection())
-        return kafka_messages(reader.options(subscribe=self.name, startingOffsets=start).load())
+        Folder(spark, progress_dir).create()
+        options = {"subscribe": self.name, "startingOffsets": start, "includeHeaders": True}
+        if max_bytes:
+            options["maxOffsetsPerTrigger"] = max(1, max_bytes // TYPICAL_RECORD_BYTES)
+        reader = spark.readStream.format("kafka").options(**options | self._connection())
+        return kafka_messages(reader.load())
 
     def publish(self, records: DataFrame, segment: str) -> None:
-        """Send the payloads of ``records``."""
-        writer = kafka_values(records).write.format("kafka")
+        """Send ``records``."""
+        writer = kafka_records(records).write.format("kafka")
         writer.options(topic=self.name, **self._connection()).save()
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that sends the payloads of a stream."""
-        writer = kafka_values(records).writeStream.format("kafka")
+        """A writer that sends a stream."""
+        writer = kafka_records(records).writeStream.format("kafka")
         return writer.options(topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-Topic = FolderTopic | KafkaTopic
+@dataclass(frozen=True)
+class KafkaExport:
+    """A folder that mirrors a Kafka topic as Parquet, with the connector's columns. Read-only."""
+
+    path: str
+
+    def subscribe(
+        self, spark: SparkSession, start: str, progress_dir: str, max_bytes: int | None = None
+    ) -> DataFrame:
+        """The mirrored topic as a stream."""
+        records = FolderTopic(self.path, StructType.fromDDL(KAFKA_RECORDS))
+        return kafka_messages(records.subscribe(spark, start, progress_dir, max_bytes))
+
+
+Topic = FolderTopic | KafkaTopic | KafkaExport
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. ``seq`` is unique and rises within each partition."""
+    """Kafka records as messages in their envelopes.
+
+    A record that one of our jobs sent gets its ``seq`` and ``arrived_at`` back from its headers.
+    Any other gets a ``seq`` that is unique and rises within its partition, and the broker's time.
+    """
+
+    def header(name: str) -> Column:
+        found = F.filter("headers", lambda entry: entry["key"] == name)
+        return F.try_element_at(found, F.lit(-1))["value"].cast("string").try_cast("long")
+
+    seq, arrival = header("seq"), header("arrived_at")
+    numbered = F.shiftleft("offset", 16) + F.col("partition")
     return records.select(
-        (F.shiftleft("offset", 16) + F.col("partition")).alias("seq"),
-        F.col("timestamp").alias("arrived_at"),
+        F.when(arrival.isNull(), numbered).otherwise(seq).alias("seq"),
+        F.coalesce(F.timestamp_micros(arrival), "timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
+        F.coalesce(header("source"), "partition").alias("source_partition"),
+        # The readings of one packet share its seq, so the payload is part of the identity.
+        F.when(seq.isNotNull(), F.xxhash64(seq, "value")).alias("record_key"),
     )
 
 
-def kafka_values(messages: DataFrame) -> DataFrame:
-    """Messages as unkeyed Kafka records."""
-    return messages.where(~is_heartbeat()).select(F.col("payload").alias("value"))
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka records. A ``source_partition`` is the key, so that it stays in order."""
 
+    def encoded(value: Column) -> Column:
+        return value.cast("string").cast("binary")
+
+    source = F.col("source_partition") if "source_partition" in messages.columns else F.lit(None)
+    carried = {"seq": F.col("seq"), "arrived_at": F.unix_micros("arrived_at"), "source": source}
+    headers = [
+        F.struct(F.lit(name).alias("key"), encoded(value).alias("value"))
+        for name, value in carried.items()
+    ]
+    return messages.select(
+        encoded(source).alias("key"),
+        encoded(F.col("payload")).alias("value"),
+        F.array(*headers).alias("headers"),
+    )
 
-def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port/name?option=value``, or else in the folder ``address``."""
-    parts = urlsplit(address)
-    if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(address)
 
+def open_topic(address: str, schema: StructType = schemas.MESSAGES) -> Topic:
+    """The topic at an address.
 
-def _written_after(time_micros: int, names: list[str]) -> Column:
-    """Whether a record's file is newer than those named. File times may be coarse, so they tie."""
-    written_at = F.unix_micros("_metadata.file_modification_time")
-    return (written_at >= time_micros) & ~F.col("_metadata.file_name").isin(names)
+    That is ``kafka://host:port/name?option=value``, ``kafka-export:<folder>``, a folder of messages
+    as ``messages:<folder>``, or else a folder of records with the given ``schema``.
+    """
+    kind, _, folder = address.partition(":")
+    if kind == "kafka":
+        parts = urlsplit(address)
+        return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
+    if kind == "kafka-export":
+        return KafkaExport(folder)
+    return FolderTopic(folder) if kind == "messages" else FolderTopic(address, schema)

@@ -1,4 +1,4 @@
-"""Stream-to-stream operators built from Spark's own stateful aggregates, windows and joins.
+"""Stream-to-stream operators built from Spark's own stateful aggregates and windows.
 
 Aggregates combine rows before the shuffle, so a busy sensor or cell needs no special care.
 """
@@ -17,60 +17,15 @@ from rillwatch.functions.times import (
     elapsed,
     floor_div,
     interval,
-    to_epoch,
 )
 from rillwatch.operators.messages import ALERT
-from rillwatch.operators.neighborhood import NEIGHBORHOOD, is_usable
-from rillwatch.operators.writes import first_write_wins, has_key
+from rillwatch.operators.writes import has_key
 from rillwatch.streaming.clocks import on_time, with_arrival_watermark
 
 # An alert is raised well after the measurement that it is about, so it may be much later.
 ALERT_LATENESS = HOUR
 
 
-def deduplicate(measurements: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """The first on-time row to arrive for each sensor and time.
-
-    ``dropDuplicates`` would keep an arbitrary one of the copies in a micro-batch. Here a key is
-    emitted, and forgotten, once it can only come again late.
-    """
-    key = ["sensor_id", "ts"]
-    kept = on_time(measurements, "measurements", has_key(key), lateness)
-    return first_write_wins(kept, key, ["arrived_at", "seq"])
-
-
-def cell_windows(
-    measurements: DataFrame,
-    length: timedelta = QUARTER_HOUR,
-    slide: timedelta = timedelta(minutes=5),
-    lateness: timedelta = ALLOWED_LATENESS,
-) -> DataFrame:
-    """Statistics per neighbourhood in sliding windows, each emitted once it is complete.
-
-    Aggregating per sensor first gives the exact number of sensors without keeping a set of them.
-    """
-    return (
-        on_time(measurements, "measurements", is_usable() & F.col("type").isNotNull(), lateness)
-        .groupBy(*NEIGHBORHOOD, F.window("ts", interval(length), interval(slide)), "sensor_id")
-        .agg(
-            F.count("*").alias("points"),
-            F.min("raw_value").alias("min_raw"),
-            F.max("raw_value").alias("max_raw"),
-            F.sum("raw_value").alias("total"),
-        )
-        .groupBy(*NEIGHBORHOOD, "window")
-        .agg(
-            F.col("window.start").alias("window_start"),
-            F.sum("points").alias("points"),
-            F.count("*").alias("sensors"),
-            F.min("min_raw").alias("min_raw"),
-            F.max("max_raw").alias("max_raw"),
-            (F.sum("total") / F.sum("points")).alias("mean_raw"),
-        )
-        .drop("window")
-    )
-
-
 def current_values(measurements: DataFrame) -> DataFrame:
     """Each sensor's newest measurement by event time, and how many it sent; for update mode."""
     value = F.struct("seq", "ts", "raw_value", "con_value", "unit", "grid_cell")
@@ -109,7 +64,7 @@ def alert_episodes(
     # Sessions that merely touch are merged, so the window ends just short of the gap.
     episode = F.session_window("ts", interval(gap - timedelta.resolution))
     return (
-        _alerts_on_time(alert_messages, lateness)
+        on_time(ALERT.inspect(alert_messages), "alerts", F.col("reason").isNull(), lateness)
         .groupBy("sensor_id", "ts")
         .agg(F.min_by(score, "seq").alias("severity"))
         .groupBy("sensor_id", episode)
@@ -121,44 +76,3 @@ def alert_episodes(
         )
         .drop("session_window")
     )
-
-
-def alert_followups(
-    alert_messages: DataFrame,
-    measurements: DataFrame,
-    within: timedelta = QUARTER_HOUR,
-    lateness: timedelta = ALERT_LATENESS,
-) -> DataFrame:
-    """Each alert with the number of measurements soon after it, and the first back in its band.
-
-    The join is on sensor and time block, which spreads a busy sensor over many tasks and lets a
-    row meet only those near it in time.
-    """
-    block = to_epoch("ts", within)
-    alerts = _alerts_on_time(alert_messages, lateness).select(
-        "seq", "sensor_id", "ts", "lower", "upper", F.explode(F.array(block, block + 1)).alias("at")
-    )
-    later = on_time(measurements, "measurements", is_usable(), lateness).select(
-        F.col("sensor_id").alias("later_sensor_id"),
-        F.col("ts").alias("later_ts"),
-        block.alias("later_at"),
-        "raw_value",
-    )
-    follows = [
-        F.col("later_sensor_id") == F.col("sensor_id"),
-        F.col("later_at") == F.col("at"),
-        F.col("later_ts") > F.col("ts"),
-        F.col("later_ts") <= F.col("ts") + F.expr(f"INTERVAL {interval(within)}"),
-    ]
-    in_band = F.col("raw_value").between(F.col("lower"), F.col("upper"))
-    recovered = F.when(in_band, F.col("later_ts")).alias("recovered")
-    return (
-        alerts.join(later, follows, "left")
-        .select("seq", "sensor_id", "ts", "raw_value", recovered)
-        .groupBy("seq", "sensor_id", "ts")
-        .agg(F.count("raw_value").alias("followups"), F.min("recovered").alias("recovered_at"))
-    )
-
-
-def _alerts_on_time(alert_messages: DataFrame, lateness: timedelta) -> DataFrame:
-    return on_time(ALERT.inspect(alert_messages), "alerts", F.col("reason").isNull(), lateness)

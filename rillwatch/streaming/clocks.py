@@ -5,14 +5,77 @@ watermark past everybody else's rows. The broker's clock can. A row is late if i
 than the allowed lateness after its event time, so once the arrival clock shows ``A``, no on-time
 row before ``A - lateness`` can follow. Results then depend on the rows alone, and not on where
 micro-batches happen to end.
+
+Partitions are read at their own pace, so the clock is that of the slowest. One that falls more than
+``max_lag`` behind the fastest counts as quiet, and holds nobody back. If it then does deliver rows
+whose time has been settled, they are late like any other: counted and set aside, but never lost.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwatch.functions.times import ALLOWED_LATENESS, SECOND, interval, is_late, micros
+from rillwatch.sources.topics import END_OF_TIME_MICROS
+from rillwatch.streaming.batches import MicroBatch
+
+BEGINNING_MICROS = -END_OF_TIME_MICROS
+
+
+@dataclass(frozen=True)
+class Horizon:
+    """How far event time is settled before and after a batch, in epoch microseconds."""
+
+    before: int
+    after: int
+
+    def has_passed(self, time: Column | str) -> Column:
+        """Whether ``time`` is settled once the batch is done."""
+        return F.unix_micros(time) < self.after
+
+    def had_passed(self, time: Column | str) -> Column:
+        """Whether ``time`` was settled before the batch."""
+        return F.unix_micros(time) < self.before
+
+
+class Clock:
+    """The arrival clock of a job in one batch, as the partitions of its ``inputs`` drive it."""
+
+    def __init__(
+        self, batch: MicroBatch, inputs: Sequence[str], lateness: timedelta, max_lag: timedelta
+    ):
+        self._batch, self._lateness, self._max_lag = batch, lateness, max_lag
+        unheard = {name: {} for name in inputs}
+        self._time, self._reached = batch.recall("clock", (BEGINNING_MICROS, unheard))
+        self.received = 0
+
+    def is_late(self) -> Column:
+        """Whether a row arrived too long after its event time, or was read after that settled."""
+        return is_late(self._lateness) | self._horizon(self._time).had_passed("ts")
+
+    def advance(self, rows: DataFrame, conditions: dict[str, Column]) -> Horizon:
+        """Move on by the batch's ``rows``, and count those that meet the ``conditions``."""
+        counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        latest = F.max(F.unix_micros("arrived_at")).alias("latest")
+        partitions = rows.groupBy("input", "source_partition")
+        found = partitions.agg(latest, F.count("*").alias("received"), *counts).collect()
+        for row in found:
+            if row.input in self._reached and row.latest is not None:
+                reached, partition = self._reached[row.input], str(row.source_partition or 0)
+                reached[partition] = max(row.latest, reached.get(partition, row.latest))
+        times = [t for seen in self._reached.values() for t in seen.values() or [BEGINNING_MICROS]]
+        time = max(self._time, min(times), max(times) - micros(self._max_lag))
+
+        self.received = sum(row.received for row in found)
+        self._batch.count(**{name: sum(row[name] for row in found) for name in conditions})
+        self._batch.remember("clock", (time, self._reached))
+        return self._horizon(time)
+
+    def _horizon(self, time: int) -> Horizon:
+        return Horizon(self._time - micros(self._lateness), time - micros(self._lateness))
 
 
 def with_arrival_watermark(
@@ -39,14 +102,3 @@ def on_time(
     kept = with_arrival_watermark(stream, name, keep & ~is_late(lateness), lateness)
     marked = kept.withMetadata("ts", kept.schema["arrived_at"].metadata)
     return marked.withColumn("arrived_at", F.timestamp_micros(F.unix_micros("arrived_at")))
-
-
-def arrival_clock(counted: Column | None = None) -> Column:
-    """An aggregate: the latest arrival, in epoch microseconds, among the ``counted`` rows."""
-    arrival = F.unix_micros("arrived_at")
-    return F.max(arrival if counted is None else F.when(counted, arrival))
-
-
-def horizon_at(clock: int | None, lateness: timedelta = ALLOWED_LATENESS) -> Column:
-    """The time before which no on-time row can still come, given a batch's arrival clock."""
-    return F.timestamp_micros(F.lit((clock or 0) - micros(lateness)))

@@ -1,35 +1,57 @@
 """Enrichment of a live stream. The state is the updates that a later reading could still need."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwatch.operators.attributes import newest_updates, updates_of
 from rillwatch.operators.enrichment import enrich_asof, enrich_on_arrival
-from rillwatch.streaming.ordering import release
-from rillwatch.streaming.runs import MicroBatch
+from rillwatch.streaming.batches import MicroBatch
+from rillwatch.streaming.clocks import Horizon
+from rillwatch.streaming.state import KeyedState, release
 
 
 def enrich_at_once(
-    batch: MicroBatch, readings: DataFrame, updates: DataFrame, clock: Column
+    batch: MicroBatch, readings: DataFrame, updates: DataFrame, arrivals: Horizon
 ) -> DataFrame:
     """Enrich a batch's readings without waiting, from the last two updates that had arrived.
 
-    ``clock`` is how far the readings have been read. Updates beyond it are all kept, so it does no
-    harm if the update topic is read further than the readings.
+    ``arrivals`` is how far the readings have been read. Updates beyond it are all kept, so it does
+    no harm if the update topic is read further than the readings.
     """
-    known = batch.cache(batch.carried("updates", updates.schema).unionByName(updates))
-    passed = F.col("arrived_at") <= clock
-    last_two = newest_updates(known.where(passed), 2, ["arrived_at", "seq"]).drop("recency")
-    batch.carry("updates", last_two.unionByName(known.where(~passed)))
+    passed = F.unix_micros("arrived_at") <= arrivals.after
+    known = _known_updates(batch, readings, updates, passed, 2, ["arrived_at", "seq"])
     return enrich_on_arrival(readings, known)
 
 
 def enrich_when_settled(
-    batch: MicroBatch, readings: DataFrame, updates: DataFrame, horizon: Column
+    batch: MicroBatch, readings: DataFrame, updates: DataFrame, horizon: Horizon
 ) -> DataFrame:
     """Hold readings until no on-time update can still precede them, then enrich by event time."""
-    known = batch.carried("updates", updates.schema).unionByName(updates_of(updates))
-    settled = F.col("ts") < horizon
-    in_force = newest_updates(known.where(settled), 1, ["ts", "seq"]).drop("recency")
-    batch.carry("updates", in_force.unionByName(known.where(~settled)))
-    return enrich_asof(release(batch, readings, horizon), known)
+    due, settled = release(batch, readings, horizon), horizon.has_passed("ts")
+    known = _known_updates(batch, due, updates_of(updates), settled, 1, ["ts", "seq"])
+    return enrich_asof(due, known)
+
+
+def _known_updates(
+    batch: MicroBatch,
+    readings: DataFrame,
+    updates: DataFrame,
+    is_past: Column,
+    keep: int,
+    order: Sequence[str],
+) -> DataFrame:
+    """The stored and new updates of the batch's sensors.
+
+    A sensor with a new update is stored anew, with the last ``keep`` past updates of each attribute
+    and all that still lie ahead.
+    """
+    state = KeyedState(batch, "updates", ["sensor_id"])
+    updated = updates.select("sensor_id")
+    stored = state.read(updates.schema, readings.select("sensor_id").union(updated))
+    known = batch.cache(stored.unionByName(updates))
+    changed = known.join(updated, "sensor_id", "left_semi") if batch.number else known
+    latest = newest_updates(changed.where(is_past), keep, order).drop("recency")
+    state.write(latest.unionByName(changed.where(~is_past)))
+    return known

@@ -7,7 +7,8 @@ from rillwatch.models import arima
 from rillwatch.operators.archive import latest_per_sensor
 from rillwatch.operators.ordering import SUM, in_order
 from rillwatch.schemas import DOUBLE, TEXT, TIME, record
-from rillwatch.streaming.runs import MicroBatch
+from rillwatch.streaming.batches import MicroBatch
+from rillwatch.streaming.state import KeyedState
 
 
 def continue_forecasts(batch: MicroBatch, points: DataFrame, warm_up: int) -> DataFrame:
@@ -17,8 +18,9 @@ def continue_forecasts(batch: MicroBatch, points: DataFrame, warm_up: int) -> Da
     each sensor's last three points, the last of which holds the model's moments so far.
     """
     terms = arima.moment_terms()
-    state = record(sensor_id=TEXT, ts=TIME, raw_value=DOUBLE, **dict.fromkeys(terms, DOUBLE))
-    rows = batch.cache(points.unionByName(batch.carried("models", state), allowMissingColumns=True))
+    stored = record(sensor_id=TEXT, ts=TIME, raw_value=DOUBLE, **dict.fromkeys(terms, DOUBLE))
+    state, points = KeyedState(batch, "models", ["sensor_id"]), batch.cache(points)
+    rows = batch.cache(points.unionByName(state.read(stored, points), allowMissingColumns=True))
 
     is_new = F.col("seq").isNotNull()
     own = {f"own_{n}": F.when(is_new, term).otherwise(F.col(n)) for n, term in terms.items()}
@@ -31,7 +33,7 @@ def continue_forecasts(batch: MicroBatch, points: DataFrame, warm_up: int) -> Da
     is_last = F.col("recency") == 1
     totals = {n: F.when(is_last, SUM.merge(F.col(n), F.col(f"own_{n}"))) for n in terms}
     tails = latest_per_sensor(learned, len(arima.HISTORY))
-    batch.carry("models", tails.withColumns(totals).select(state.names))
+    state.write(tails.withColumns(totals).select(stored.names))
 
     scored = arima.with_forecast(arima.with_model(learned.where(is_new)))
     warm = scored.where(F.col("steps") >= warm_up)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwatch.functions.times import shifted
@@ -13,9 +13,9 @@ from rillwatch.operators.neighborhood import (
     outlier_pairs,
     with_deviation,
 )
-from rillwatch.operators.writes import last_write_wins
-from rillwatch.streaming.ordering import release
-from rillwatch.streaming.runs import MicroBatch
+from rillwatch.streaming.batches import MicroBatch
+from rillwatch.streaming.clocks import Horizon
+from rillwatch.streaming.state import KeyedState, hold
 
 
 def continue_averages(
@@ -25,27 +25,26 @@ def continue_averages(
 
     An average starts at its first value, so the stored average simply goes first, as a value.
     """
-    seeds = batch.carried("averages", measurements.select(*NEIGHBORHOOD, "raw_value").schema)
+    state = KeyedState(batch, "averages", NEIGHBORHOOD)
+    seeds = state.read(measurements.select(*NEIGHBORHOOD, "raw_value").schema, measurements)
     rows = measurements.withColumn("is_new", F.lit(True)).unionByName(
         seeds.withColumn("is_new", F.lit(False)), allowMissingColumns=True
     )
     order = ["is_new", *order]
     averaged = batch.cache(with_deviation(rows, rule, order))
     last_average = F.max_by("average", F.struct(*order)).alias("raw_value")
-    batch.carry("averages", averaged.groupBy(*NEIGHBORHOOD).agg(last_average))
+    state.write(averaged.groupBy(*NEIGHBORHOOD).agg(last_average))
     return averaged.where("is_new").drop("is_new")
 
 
 def continue_alerts(
-    batch: MicroBatch, outliers: DataFrame, horizon: Column, rule: AlertRule, order: Sequence[str]
+    batch: MicroBatch, outliers: DataFrame, horizon: Horizon, rule: AlertRule, order: Sequence[str]
 ) -> DataFrame:
     """The alerts that a batch's on-time outliers complete.
 
-    The state is the outliers still waiting for ``horizon``, and each sensor's last one before it
-    for as long as that could still begin a pair.
+    An outlier is held for as long as it could begin a pair, and a pair is complete once the horizon
+    has passed its second outlier.
     """
-    openers = batch.carried("openers", outliers.schema)
-    settled = batch.cache(openers.unionByName(release(batch, outliers, horizon)))
-    recent = settled.where(F.col("ts") > shifted(horizon, -rule.within))
-    batch.carry("openers", last_write_wins(recent, ["sensor_id"], order))
-    return escalation_alerts(outlier_pairs(settled, rule, order), rule)
+    held = hold(batch, "outliers", outliers, shifted("ts", rule.within), horizon)
+    pairs = outlier_pairs(held.where(horizon.has_passed("ts")), rule, order)
+    return escalation_alerts(pairs.where(~horizon.had_passed("second.ts")), rule)

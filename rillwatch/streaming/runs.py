@@ -1,24 +1,25 @@
 """Starting, resuming and awaiting the streaming queries of a job."""
 
-import json
-import logging
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from rillwatch import schemas
 from rillwatch.functions.times import interval
-from rillwatch.sources.caching import cached
 from rillwatch.sources.files import Folder
-from rillwatch.sources.tables import no_rows
-from rillwatch.sources.topics import EARLIEST, LATEST, FolderTopic, open_topic
+from rillwatch.sources.topics import EARLIEST, LATEST, open_topic
+from rillwatch.streaming.batches import MicroBatch, merged_parts
+from rillwatch.streaming.inputs import Input
 
-log = logging.getLogger(__name__)
+MAX_LAG = timedelta(minutes=10)
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,9 @@ class StreamRun:
     ``start`` (``earliest`` or ``latest``) matters only the first time. With a ``trigger`` the job
     runs until it is stopped; without one it processes what is there and ends. ``settings`` are
     Spark settings for the job's queries alone.
+
+    ``max_batch_bytes`` cuts a backlog into batches of about that size, each of which saves its
+    progress. A partition that is more than ``max_lag`` behind the others is not waited for.
     """
 
     spark: SparkSession
@@ -36,6 +40,8 @@ class StreamRun:
     start: str | None = None
     trigger: timedelta | None = None
     settings: dict[str, str] = field(default_factory=dict)
+    max_batch_bytes: int | None = None
+    max_lag: timedelta = MAX_LAG
 
     def __post_init__(self):
         if self.start not in (None, EARLIEST, LATEST):
@@ -49,11 +55,39 @@ class StreamRun:
         """The same options for a job with a checkpoint of its own inside this one."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def subscribe(self, name: str, address: str, schema: StructType | None = None) -> DataFrame:
-        """The job's input ``name``: a topic of messages, or with a ``schema`` a typed log."""
-        topic = open_topic(address) if schema is None else FolderTopic(address, schema)
-        progress = f"{self.checkpoint}/inputs/{name}"
-        return topic.subscribe(self.spark, self.start or EARLIEST, progress)
+    def subscribe(
+        self,
+        name: str,
+        address: str,
+        schema: StructType = schemas.MESSAGES,
+        with_partition: bool = False,
+    ) -> DataFrame:
+        """The job's input ``name`` as a stream: of messages, or with a ``schema`` of typed rows."""
+        source = Input(address, schema)
+        stream = source.as_stream(self._deliveries(name, source, self.max_batch_bytes), name)
+        return stream if with_partition else stream.drop("source_partition")
+
+    def consume(
+        self, name: str, inputs: dict[str, Input], handle: Callable[[MicroBatch], None]
+    ) -> StreamingQuery:
+        """Start the query ``name``, which gives ``handle`` each batch of all ``inputs`` together.
+
+        Its rows tell their ``input`` and ``source_partition``. Only the first input is limited in
+        bytes: the others describe or accompany it, and must not fall behind it.
+        """
+        union = partial(reduce, lambda a, b: a.unionByName(b, allowMissingColumns=True))
+        limits = {next(iter(inputs)): self.max_batch_bytes}
+        stream = union(
+            self._deliveries(key, source, limits.get(key)).withColumn("input", F.lit(key))
+            for key, source in inputs.items()
+        )
+
+        def prepare(batch: MicroBatch) -> None:
+            parts = [source.in_batch(batch, k, bool(limits.get(k))) for k, source in inputs.items()]
+            batch.rows = union(parts)
+            handle(batch)
+
+        return self.each_batch(name, stream, prepare)
 
     def publish(self, name: str, stream: DataFrame, address: str) -> StreamingQuery:
         """Start the query ``name``, which appends a stream to a topic or folder."""
@@ -63,23 +97,24 @@ class StreamRun:
         self,
         name: str,
         stream: DataFrame,
-        handle: Callable[["MicroBatch"], None],
+        handle: Callable[[MicroBatch], None],
         mode: str = "append",
     ) -> StreamingQuery:
         """Start the query ``name``, which gives every micro-batch to ``handle``."""
         folder = Folder(self.spark, f"{self.checkpoint}/{name}")
         folder.write_text_once("producer", uuid.uuid4().hex)
         producer = folder.read_text("producer")
-        own_carries: dict[int, list[str]] = {}
+        own_parts: list[str] = []
 
         def process(rows: DataFrame, number: int) -> None:
             with ExitStack() as caches:
                 batch = MicroBatch(rows, number, folder, producer, caches)
                 handle(batch)
-            # Only this batch can still be repeated, and it needs only its predecessor's rows.
-            own_carries[number] = batch.written_carries
-            for carry in own_carries.pop(number - 2, []):
-                folder.discard(carry)
+                batch.finish()
+            own_parts.extend(batch.written_parts)
+            for part in merged_parts(own_parts, number):
+                folder.discard(f"state/{part}")
+                own_parts.remove(part)
 
         return self._launch(name, stream.writeStream.outputMode(mode).foreachBatch(process))
 
@@ -89,6 +124,10 @@ class StreamRun:
         folder.create()
         return self.spark.read.schema(schema).json(folder.path)
 
+    def _deliveries(self, name: str, source: Input, max_bytes: int | None) -> DataFrame:
+        progress = f"{self.checkpoint}/inputs/{name}"
+        return source.topic.subscribe(self.spark, self.start or EARLIEST, progress, max_bytes)
+
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger is None:
             writer = writer.trigger(availableNow=True)
@@ -106,55 +145,14 @@ class StreamRun:
             return writer.option("checkpointLocation", f"{self.checkpoint}/{name}/spark").start()
 
 
-class MicroBatch:
-    """One micro-batch, with effects that are safe to repeat.
+def superseded_state(spark: SparkSession, query_folder: str) -> list[str]:
+    """The folders of state that a query has merged and will never read again.
 
-    Spark repeats the last batch, under the same number, if a job stops before committing it. Every
-    effect here is filed under that number and happens once.
+    A run removes those that it wrote itself. What an earlier run wrote is left to the operator.
     """
-
-    def __init__(
-        self, rows: DataFrame, number: int, folder: Folder, producer: str, caches: ExitStack
-    ):
-        self.rows = rows
-        self.number = number
-        self.written_carries: list[str] = []
-        self._folder = folder
-        self._producer = producer
-        self._caches = caches
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` until the batch is done."""
-        return self._caches.enter_context(cached(rows))
-
-    def publish(self, records: DataFrame, address: str) -> None:
-        """Send this batch's records to a topic or folder."""
-        open_topic(address).publish(records, f"{self._producer}-{self.number:012d}")
-
-    def report(self, rows: DataFrame, counters: dict[str, Column]) -> dict[str, int | None]:
-        """Evaluate integer aggregates over ``rows``; log them and keep them in the checkpoint."""
-        values = rows.agg(*[value.alias(name) for name, value in counters.items()]).first().asDict()
-        self._folder.write_text_once(f"counters/{self.number:012d}.json", json.dumps(values))
-        log.info("%s, batch %d: %s", self._folder.path, self.number, values)
-        return values
-
-    def carried(self, name: str, schema: StructType) -> DataFrame:
-        """The rows that the previous batch left under ``name``."""
-        spark = self.rows.sparkSession
-        if self.number == 0:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(f"{self._folder.path}/{name}-{self.number - 1}")
-
-    def carry(self, name: str, rows: DataFrame) -> None:
-        """Leave ``rows`` for the next batch.
-
-        Grouped state would send all of a busy key's rows to one task. State that is just rows can
-        instead join the next batch, and be processed by the operators that split such keys.
-        """
-        carry = f"{name}-{self.number}"
-        if not self._folder.has(carry):
-            self._folder.write_rows_once(carry, rows.hint("rebalance"))
-            self.written_carries.append(carry)
+    folder = Folder(spark, query_folder)
+    committed = max(map(int, filter(str.isdigit, folder.names("spark/commits"))), default=0)
+    return [f"{folder.path}/state/{p}" for p in merged_parts(folder.names("state"), committed)]
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -9,6 +9,7 @@ from rillwatch.operators.ordering import SLICE_ROWS_SETTING
 from rillwatch.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.data import setting, write_dataset
+from tests.support.deployments import Deployment
 
 # Thousands of tiny queries spend their time on fresh memory and on checksum files.
 TINY_QUERY_OPTIONS = (
@@ -46,6 +47,12 @@ def awkward(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture
+def site(spark, tmp_path):
+    """Folders for one streaming job."""
+    return Deployment(spark, tmp_path)
+
+
 @pytest.fixture
 def small_slices(spark):
     """Treat every key with a few dozen rows as too large for one task."""

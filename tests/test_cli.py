@@ -8,7 +8,6 @@ from rillwatch import cli
 from rillwatch.functions.times import MINUTE
 from rillwatch.operators.neighborhood import AlertRule, find_alerts
 from rillwatch.sources.datasets import load, table_path
-from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import FolderTopic
 from tests.support.data import assert_same_rows, millis, rows_of
 
@@ -30,11 +29,15 @@ def test_a_backfill_takes_its_rule_from_options_and_can_be_rerun(spark, awkward,
     report = json.loads(capsys.readouterr().out.splitlines()[-1])
     assert report["alerts"] == len(expected) > 0 and report["unusable"] > 0
 
-    lines = spark.read.text(Table(spark, f"{tmp_path}/json").folders()).collect()
+    lines = spark.read.text(report["json_folders"]).collect()
     keys = {"n": "sensor_id", "v": "value", "min": "lower", "max": "upper"}
     wanted = [{"t": millis(row["ts"]), **{k: row[n] for k, n in keys.items()}} for row in expected]
     assert_same_rows([json.loads(line.value) for line in lines], wanted)
 
+    cli.main(["list-superseded", f"--folder={tmp_path}"])
+    superseded = json.loads(capsys.readouterr().out)["folders"]
+    assert len(superseded) == 2 and not set(superseded) & set(report["json_folders"])
+
 
 def test_a_streaming_job_can_run_once(spark, awkward, tmp_path):
     alerts = load(spark, awkward, "alert_messages")

@@ -1,86 +1,30 @@
 """Streaming jobs start where they should, report as they go, and recover from a crash."""
 
-import json
 import os
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from rillwatch import schemas
 from rillwatch.jobs import alerting, archiving, enrichment, monitoring, transport
 from rillwatch.jobs.platform import start_platform
 from rillwatch.operators.messages import ALERT, MEASUREMENT
 from rillwatch.sources.archive import Archive
-from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import (
+    KAFKA_RECORDS,
     FolderTopic,
     KafkaTopic,
     kafka_messages,
-    kafka_values,
+    kafka_records,
     open_topic,
 )
-from rillwatch.streaming.runs import MicroBatch, StreamRun, await_all
+from rillwatch.streaming import batches
+from rillwatch.streaming.batches import MicroBatch
+from rillwatch.streaming.runs import StreamRun
 from tests.support.data import at
-
-
-class Deployment:
-    """Folders for one job, with short ways to feed it, run it and read what it wrote."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.sent = spark, folder, 0
-        self.run = StreamRun(spark, f"{folder}/checkpoint")
-
-    def paths(self, *names):
-        return {name: f"{self.folder}/{name}" for name in names}
-
-    def log(self, name, schema, *records):
-        """Publish records that each start with their time of arrival."""
-        rows = [(self.sent + n, at(t), *rest) for n, (t, *rest) in enumerate(records)]
-        self.sent += len(rows)
-        frame = self.spark.createDataFrame(rows, schema).coalesce(1)
-        FolderTopic(f"{self.folder}/{name}").publish(frame, f"segment-{self.sent}")
-
-    def send(self, name, *messages):
-        self.log(name, schemas.MESSAGES, *[(t, json.dumps(body)) for t, body in messages])
-
-    def measure(self, *points):
-        values = (1.0, "1,2", "level", "cm", 1.0, 1)
-        rows = [(t, name, at(taken), *values) for t, name, taken in points]
-        self.log("measurements", schemas.MEASUREMENTS, *rows)
-
-    def process(self, job, *names, **options):
-        queries = job(self.run, **self.paths(*names), **options)
-        await_all(queries)
-        return queries
-
-    def read(self, name):
-        return self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.folder}/{name}")
-
-    def table(self, name):
-        return Table(self.spark, f"{self.folder}/{name}").read()
-
-    def total(self, query, counter):
-        return self.run.counters(query, f"{counter} long").agg(F.sum(counter)).first()[0]
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Deployment(spark, tmp_path)
-
-
-def packet(seconds, value):
-    return seconds, {"n": "a", "t": int(at(seconds).timestamp()), "v": value}
-
-
-def update(seconds, unit):
-    return seconds, {"n": "a", "t": int(at(seconds).timestamp()), "p": "unit", "v": unit}
-
-
-def measurement(seconds, value, late_by=0):
-    return seconds + late_by, {"n": "a", "t": int(at(seconds).timestamp() * 1000), "v": value}
+from tests.support.deployments import measurement, packet, update
 
 
 def crash_after(monkeypatch, effect):
@@ -158,20 +102,19 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_afterwards(site):
 
 def test_deduplication_forgets_old_keys_and_keeps_late_rows_aside(site):
     site.measure((0, "a", 0), (1, "a", 0), (500, "a", 0), (500, "b", 500))
-    query, _ = site.process(transport.start_deduplication, "measurements", "unique", "late")
+    site.process(transport.start_deduplication, "measurements", "unique", "late")
     assert site.read("unique").select("seq").collect() == [(0,)]
     assert site.read("unique").columns == schemas.MEASUREMENTS.names
     assert site.read("late").select("seq").collect() == [(2,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert site.read("checkpoint/unique/state").count() == 1
 
 
-def test_followups_finish_and_forget_while_the_alert_topic_is_quiet(spark, site):
+def test_followups_finish_and_forget_while_the_alert_topic_is_quiet(site):
     site.send("alerts", (0, {**measurement(0, 9)[1], "min": 0, "max": 2}))
     site.measure((60, "a", 60), (120, "a", 120), (20_000, "a", 20_000))
-    (query,) = site.process(alerting.start_alert_followups, "alerts", "measurements", "followups")
+    site.process(alerting.start_alert_followups, "alerts", "measurements", "followups")
     assert site.read("followups").select("followups").collect() == [(2,)]
-    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
-    assert spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") == "min"
+    assert site.read("checkpoint/followups/state").count() == 1
 
 
 def test_a_late_sample_corrects_an_outage(spark, site):
@@ -250,7 +193,8 @@ def test_decoding_makes_a_typed_log_and_passes_the_end_on(spark, site, kind, mes
     assert site.read("quarantine").select("seq", "reason").collect() == [(1, "bad_json")]
 
 
-def test_the_platform_runs_continuously_and_keeps_only_recent_state(spark, site):
+def test_the_platform_runs_continuously_and_keeps_only_recent_state(spark, site, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_FACTOR", 2)
     paths = site.paths("packets", "updates", "measurements", "alerts", "archive", "quarantine")
     queries = start_platform(replace(site.run, trigger=timedelta(seconds=0.2)), **paths)
     try:
@@ -266,17 +210,16 @@ def test_the_platform_runs_continuously_and_keeps_only_recent_state(spark, site)
     assert archive["measurements"].read().count() == 4
     (alarm,) = archive["alarms"].read().collect()
     assert alarm.message == "Value 150.0 outside of confidence interval by 1.75"
-    kept = (site.folder / "checkpoint/alerting/alerts").glob("averages-*")
-    assert sorted(path.name for path in kept) == ["averages-1", "averages-2"]
+    kept = (site.folder / "checkpoint/alerting/alerts/state").glob("averages-*")
+    assert sorted(path.name for path in kept) == ["averages-0-1", "averages-2-2"]
 
 
 def test_kafka_addresses_and_records(spark):
     topic = open_topic("kafka://one:9092,two:9092/raw?maxOffsetsPerTrigger=9")
     assert topic == KafkaTopic("one:9092,two:9092", "raw", {"maxOffsetsPerTrigger": "9"})
     fetched = [(b"first", 1, 0, at(0)), (b"second", 0, 1, at(1)), (b"third", 1, 1, at(2))]
-    records = spark.createDataFrame(
-        fetched, "value binary, partition int, offset long, timestamp timestamp"
-    )
+    records = spark.createDataFrame([(body, None, *rest) for body, *rest in fetched], KAFKA_RECORDS)
     messages = kafka_messages(records)
-    assert messages.dtypes == spark.createDataFrame([], schemas.MESSAGES).dtypes
-    assert kafka_values(messages.sort("seq")).collect() == [("first",), ("second",), ("third",)]
+    assert messages.dtypes[:3] == spark.createDataFrame([], schemas.MESSAGES).dtypes
+    sent = kafka_records(messages.sort("seq"))
+    assert [row.value for row in sent.collect()] == [b"first", b"second", b"third"]

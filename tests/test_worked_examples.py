@@ -1,12 +1,20 @@
 """The rules on examples small enough to work out by hand."""
 
+import math
+
 import pytest
 
 from rillwatch import schemas
+from rillwatch.jobs import alerting, monitoring
 from rillwatch.jobs.enrichment import Conventions
+from rillwatch.models import escalation
 from rillwatch.operators import enrichment, metrics, neighborhood
 from rillwatch.operators.archive import with_severity
-from tests.support.data import at
+from rillwatch.operators.messages import ALERT
+from rillwatch.operators.phases import phase_report
+from rillwatch.plans import archive
+from rillwatch.sources.topics import FolderTopic
+from tests.support.data import at, millis, rows_of, write_dataset
 
 CURVE = "[(0, 0), (10, 100), (20, 150)]"
 
@@ -113,3 +121,100 @@ def test_a_counter_reset_does_not_lower_the_rate(spark):
     rows = [("broker_messages_in", {"topic": "raw"}, at(t), count) for t, count in counts.items()]
     rates = metrics.counter_rates(spark.createDataFrame(rows, schemas.METRIC_SAMPLES))
     assert rates.where(rates.step == at(120)).select("series", "value").collect() == [("raw", 2.0)]
+
+
+def samples(spark, *points):
+    rows = [(metric, labels, at(t), float(value)) for metric, labels, t, value in points]
+    return spark.createDataFrame(rows, schemas.METRIC_SAMPLES)
+
+
+def test_a_heap_ratio_lasts_while_both_gauges_are_under_five_minutes_old(spark):
+    one, empty, alone = ({"pod": name} for name in ("one", "empty", "alone"))
+    used = [(one, 0, 20), (one, 0, 30), (one, 60, math.nan), (empty, 0, 1), (alone, 0, 1)]
+    committed = [({**one, "zone": ""}, 121, 60), (empty, 240, 0)]
+    points = [("worker_heap_used", *point) for point in used]
+    points += [("worker_heap_committed", *point) for point in committed]
+    ratios = metrics.gauge_ratios(samples(spark, *points)).sort("series", "step").drop("panel")
+    assert [tuple(row.values()) for row in rows_of(ratios)] == [
+        ("pod=empty", at(240), None),
+        ("pod=one", at(180), 0.5),
+        ("pod=one", at(240), 0.5),
+    ]
+
+
+def test_the_dashboard_counts_the_samples_that_it_ignores(spark, tmp_path):
+    points = [("coordinator_jobs", {}, 0, value) for value in (1, math.nan, math.inf)]
+    paths = {name: f"{tmp_path}/{name}" for name in ("samples", "points", "views")}
+    samples(spark, *points).write.parquet(paths["samples"])
+    assert monitoring.build_dashboard(spark, **paths) == {"points": 5, "ignored_samples": 2}
+
+
+def test_a_phase_ends_when_the_workers_change_or_go_unreported(spark):
+    points = [("coordinator_workers", {}, t, n) for t, n in [(0, 3), (120, 2), (600, 2)]]
+    points += [("worker_cpu_load", {"pod": "1"}, 0, 0.25), ("worker_cpu_load", {}, 60, 0.75)]
+    phases = phase_report(samples(spark, *points)).sort("phase_start")
+    found = phases.select("minutes", "workers", "cpu_load", "input_rate").collect()
+    assert found == [(2, 3, 0.375, None), (5, 2, (3 * 0.5 + 0.75) / 4, None), (5, 2, None, None)]
+
+
+def test_the_archive_reads_at_their_boundaries(spark, tmp_path):
+    def of_a(seconds, **values):
+        return {"sensor_id": "a", "ts": at(seconds), **values}
+
+    raw = {-900.001: 1.0, -900: 10.0, 0: math.nan, 900: 20.0, 900.001: None}
+    settings = [(-1, "geolocation", "1,2"), (0, "geolocation", "91,0"), (0, "conversion", CURVE)]
+    data_dir = write_dataset(
+        tmp_path,
+        archived_measurements=[of_a(t, raw_value=v, con_value=v and -99.0) for t, v in raw.items()],
+        archived_parameters=[of_a(t, parameter=name, value=value) for t, name, value in settings],
+        archived_alarms=[of_a(0), of_a(5, sensor_id="A")],
+    )
+    context = archive.alarm_context(spark, data_dir).sort("ts").drop("ts")
+    assert context.collect() == [("a", "1,2", 2, 10, 20, 15), ("A", "UNKNOWN", 0, None, None, None)]
+    columns = ("measurements", "unconverted", "last_raw_value", "alarms", "located", "calibrated")
+    status = archive.fleet_status(spark, data_dir).sort("sensor_id").select(*columns)
+    assert status.collect() == [(0, 0, None, 1, False, False), (5, 5, None, 1, False, True)]
+
+
+def test_the_classifiers_quality_report(spark):
+    scores = [(0.9, True), (0.6, False), (0.4, True), (0.1, False)]
+    scored = spark.createDataFrame(scores, ["score", "escalated"])
+    expected = {"escalated": 2, "not_escalated": 2, "area_under_roc": 0.75}
+    assert escalation.quality(scored) == expected
+    assert escalation.quality(scored.where("escalated"))["area_under_roc"] is None
+
+
+def test_spikes_in_one_sensor_in_a_whole_cell_and_in_part_of_one(spark, site):
+    # By cell: its sensors, their usual value, and for some steps how many of them rise how far.
+    cells = {
+        1: (range(0, 10), 20, {}),
+        2: (range(10, 13), 345, {}),
+        3: (range(13, 23), 472, {3: (1, 50), 4: (1, 60), 5: (1, 70)}),
+        4: (range(23, 29), 900, {8: (6, 80), 9: (6, 90), 10: (6, 100)}),
+        5: (range(29, 79), 436, {14: (4, 90), 15: (4, 80), 16: (5, 100)}),
+        6: (range(79, 80), 354, {}),
+    }
+    messages = []
+    for step in range(20):
+        for cell, (sensors, usual, spikes) in cells.items():
+            count, rise = spikes.get(step, (0, 0))
+            for place, sensor in enumerate(sensors):
+                body = {"n": sensor, "t": millis(at(30 * step)), "r": cell}
+                messages.append((30 * step, {**body, "v": usual + rise * (place < count)}))
+    site.send("measurements", *messages)
+    FolderTopic(f"{site.folder}/measurements").close(spark)
+    site.process(alerting.start_neighborhood_alerts, "measurements", "alerts")
+
+    averages, last_outliers, expected = {}, {}, set()
+    for seconds, body in messages:
+        average = averages.get(body["r"], body["v"])
+        averages[body["r"]] = average = average + (body["v"] - average) * 0.1
+        if (deviation := abs(body["v"] - average)) > 10:
+            first_time, first_deviation = last_outliers.get(body["n"], (None, math.inf))
+            if deviation > first_deviation:
+                expected.add((str(body["n"]), first_time))
+            last_outliers[body["n"]] = at(seconds), deviation
+    alerts = {(row["sensor_id"], row["ts"]) for row in rows_of(ALERT.decode(site.read("alerts")))}
+    assert alerts == expected
+    assert {("13", at(90)), ("13", at(120)), ("29", at(450))} <= alerts
+    assert not {int(sensor) for sensor, _ in alerts} & {*range(13), 79}
