@@ -2,7 +2,7 @@
 
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 JSON_INTEGER = r"-?+(?:0|[1-9]\d*+)"
@@ -34,8 +34,10 @@ def parse_integer(text: Column, spelling: str = DECIMAL_INTEGER) -> Column:
 def shortest_text(value: Column) -> Column:
     """The shortest digits that read back as ``value``, such as ``150.0`` or ``2.5E-4``.
 
-    A cast to string depends on the Java version: before Java 19 it writes 2.0E23 as
-    1.9999999999999998E23. The writer of the JSON library that ships with Spark is always exact.
+    From Java 19 on, a cast gives them. Earlier versions write 2.0E23 as 1.9999999999999998E23, so
+    there the writer of the JSON library that ships with Spark is called instead.
     """
+    if SparkSession.active()._jvm.Runtime.version().feature() >= 19:
+        return value.cast("string")
     writer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
     return F.when(value.isNotNull(), F.java_method(writer, F.lit("toString"), value, F.lit(True)))
