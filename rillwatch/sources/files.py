@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# While ``staged_alone`` is at work, the scratch folders that have been made for it.
+_scaffolding: ContextVar[list["Folder"]] = ContextVar("scaffolding")
+
 
 class Folder:
     """A folder on a file system with atomic renames, as streaming checkpoints need too."""
@@ -98,6 +103,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = Folder(spark, f"{shared.rstrip('/')}/rillwatch-{purpose}-{uuid.uuid4().hex}")
     folder.create()
     folder.discard_on_exit()
+    _scaffolding.get([]).append(folder)
     return folder.path
 
 
@@ -107,3 +113,16 @@ def staged(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def staged_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``build`` returns, and free the scratch space that it took on the way."""
+    token = _scaffolding.set(made := [])
+    try:
+        rows = build()
+    finally:
+        _scaffolding.reset(token)
+    result = staged(rows)
+    for folder in made:
+        folder.discard("")
+    return result

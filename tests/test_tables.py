@@ -1,6 +1,7 @@
 """Tables change atomically, rewrite no more than they must, and never remove others' files."""
 
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from rillwatch.plans import archive_sql
 from rillwatch.sources import tables
 from rillwatch.sources.archive import copy_archive
 from rillwatch.sources.datasets import load, read_parquet, table_path
+from rillwatch.sources.files import staged, staged_alone
 from rillwatch.sources.tables import KeyedTable, Table
 from tests.support.data import assert_same_rows, at, rows_of, setting, sql_rows
 
@@ -174,3 +176,14 @@ def test_a_rebuild_without_a_fresh_start_drops_nothing(spark, awkward, tmp_path)
     assert all(report.values())
     assert rows_of(before.exceptAll(archive.read_all())) == []
     assert archive.read_all().count() > before.count()
+
+
+def test_staging_alone_frees_only_the_scratch_space_that_it_took(spark):
+    earlier, steps = staged(spark.range(3)), []
+
+    def build():
+        steps.append(staged(earlier))
+        return steps[0]
+
+    assert staged_alone(build).count() == earlier.count() == 3
+    assert not any(Path(urlsplit(file).path).exists() for file in steps[0].inputFiles())
