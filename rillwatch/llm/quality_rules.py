@@ -89,8 +89,8 @@ def calibrate(
     The risk is about the documents that pass the base rule. The bound takes the labelled ones to
     be independent draws from their stratum.
     """
-    labelled = measured.where(~F.col("base_failed")).distinct()
-    labelled = staged(labelled.join(binary_labels(labels, "quality"), "doc_id"))
+    passed = measured.where(~F.col("base_failed"))
+    labelled = staged(passed.join(binary_labels(labels, "quality"), "doc_id").distinct())
     proposes = F.pmod(F.xxhash64("doc_id"), 3) == 0
     proposed = _propose(labelled.where(proposes))
 

@@ -1,4 +1,4 @@
-"""Counts over a whole text, from which the quality rules and the quality classifier judge it."""
+"""Counts over a whole text, on which the quality rules and the quality classifier build."""
 
 import string
 

@@ -75,7 +75,8 @@ def _candidates(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[np.ndarray]
     bounds, rows = _tile_bounds(batch), np.arange(len(batch))
     later = np.repeat(bounds[1:], np.diff(bounds)) - rows - 1
     for part in runs(later, PAIRS_AT_ONCE):
-        a, b = pairs = np.stack([rows[part].repeat(later[part]), ranges(rows[part] + 1, later[part])])
+        firsts, counts = rows[part], later[part]
+        a, b = pairs = np.stack([firsts.repeat(counts), ranges(firsts + 1, counts)])
         large_enough = np.minimum(size[a], size[b]) >= minhash.least_overlaps(size[a], size[b])
         a, b = pairs = pairs[:, large_enough & (group[a] != group[b]) & (side[a] != side[b])]
         a, b = pairs = pairs[:, (bands[a] == bands[b]).argmax(axis=1) == band[a]]

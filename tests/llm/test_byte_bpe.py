@@ -12,10 +12,11 @@ from rillwatch.llm import byte_bpe
 from rillwatch.llm.bpe_transducer import Merges, Transducer
 from rillwatch.llm.corpus import tokenizer_file
 from rillwatch.llm.utf8_stream import Utf8Stream
-from tests.llm.support import documents, frame, in_order, odd_rows, tuples
+from tests.llm.support import documents, in_order, odd_rows, tuples
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-TRICKY = st.text(st.one_of(st.sampled_from(" \n  '.,sltAé1"), st.characters(codec="utf-8")))
+TRICKY = st.text(st.one_of(st.sampled_from(" \n  '.,#×sltAé1"), st.characters(codec="utf-8")))
+EDGE_BYTES = st.sampled_from(b"a\x80\x8f\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4")
 QUICKLY = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
 
@@ -43,7 +44,8 @@ def test_dense_random_merges_also_when_the_table_starts_anew(seed):
     choose, ranks, tokens = random.Random(seed), dict(BYTES), [b"a", b"b", b"c"][: 2 + seed % 2]
     while len(tokens) < 30:
         left, right = choose.choices(tokens, k=2)
-        if library(ranks, ".+").encode_ordinary((left + right).decode()) == [ranks[left], ranks[right]]:
+        encoded = library(ranks, ".+").encode_ordinary((left + right).decode())
+        if encoded == [ranks[left], ranks[right]]:
             ranks[left + right] = len(ranks)
             tokens.append(left + right)
     transducer, expected = Transducer(Merges(ranks), max_transitions=50), library(ranks, ".+")
@@ -60,7 +62,7 @@ def test_lookahead_does_not_grow_with_the_input():
 
 
 @QUICKLY
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4")).map(bytes)))
+@given(st.lists(st.lists(EDGE_BYTES).map(bytes)))
 def test_a_stream_decodes_as_its_joined_bytes_do(pieces):
     stream = Utf8Stream()
     text = "".join(map(stream.feed, pieces)) + stream.finish()

@@ -12,6 +12,7 @@ from tests.support.data import setting
 
 PAGES = "page_id long, url string, html string"
 LINKS = "".join(f'<li><a href="/{n}">link {n}</a>' for n in range(5))
+UNFINISHED = ["<div>", "<b>x", "</p>", "<a ", '<a b="', "<!--", "<", "<script "]
 NOISE = "Words that do not belong to it. " * 20
 
 
@@ -35,7 +36,7 @@ def own_text(html):
         ("<article>a<p hidden>b</p><p style='display: none'>c<p role=alert>d</article>", "a"),
         (f"<form><div class=has-sidebar><main>a</main><div id=sidebar>{NOISE}</div></div>", "a"),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1><p>By</header>text", "T text"),
-        ("<div class=x><h1>Title</h1><div class=y><p>the long body</div></div>", "Title the long body"),
+        ("<div class=x><h1>Title</h1><div class=y><p>the body</div></div>", "Title the body"),
         ("<article><section>one long part</section><section>two</section>", "one long part two"),
         ("<nav>only a menu</nav>", ""),
     ],
@@ -44,7 +45,7 @@ def test_single_pages(html, text):
     assert own_text(html) == text
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>x", "</p>", "<a ", '<a b="', "<!--", "<", "<script "])
+@pytest.mark.parametrize("unit", UNFINISHED)
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     own_text(unit * 50_000)
@@ -58,7 +59,7 @@ def test_the_host_outvotes_a_misleading_page(spark, broadcast_rows):
         # The hosts use the same two class names the other way about.
         host, main, other = [("A.example", "k", "m"), ("b.example", "m", "k")][n % 2]
         article, chatter = prose.text(4), prose.text(30 if n < 4 else 1)
-        html = f'<div class="{main} id-{n}"><p>{article}</div><div class="{other}"><p>{chatter}</div>'
+        html = f'<div class="{main} id-{n}"><p>{article}</div><div class="{other}"><p>{chatter}'
         rows.append((n, f"https://user@{host.lower() if n > 9 else host}:80/{n}", html))
         expected.append((n, article, f"body>div.{main}", True))
     assert own_text(rows[0][2]) != expected[0][1]
@@ -75,7 +76,8 @@ def test_the_host_outvotes_a_misleading_page(spark, broadcast_rows):
 def test_odd_pages(spark):
     url, long = "http://a.example/", Prose(10).text(5000)
     rows = [(1, url, "<article>same</article>")] * 2 + [(2, url, None), (3, url, "<main>other")]
-    rows += [(None, None, "<p>no id"), (4, "not a url", f"<p>{long}"), (5, url, "<article></article>x")]
+    rows += [(None, None, "<p>no id"), (4, "not a url", f"<p>{long}")]
+    rows += [(5, url, "<article></article>x")]
 
     result = extract_main_text(with_clashes(frame(spark, rows, PAGES)))
 

@@ -84,7 +84,10 @@ def test_scores_equal_the_plain_model(spark, tmp_path, order):
     scored = LanguageModel.load(spark, str(tmp_path)).score(documents(spark, rows))
 
     plain = PlainModel([text for _, text in training], order)
-    expected = [{"doc_id": n, "n_tokens": len(tokens_of(t)), "score": plain.score(t)} for n, t in rows]
+    expected = [
+        {"doc_id": doc_id, "n_tokens": len(tokens_of(text)), "score": plain.score(text)}
+        for doc_id, text in rows
+    ]
     assert_same_rows(scored.select("doc_id", "n_tokens", "score"), expected)
 
 

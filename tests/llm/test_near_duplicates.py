@@ -25,7 +25,8 @@ def shingles(text, width):
 
 
 def plain_groups(rows, minhash):
-    sets, threshold = [shingles(t, minhash.width) for _, t in rows], Fraction(str(minhash.threshold))
+    sets = [shingles(text, minhash.width) for _, text in rows]
+    threshold = Fraction(str(minhash.threshold))
     groups = [{at} for at in range(len(rows))]
     linkable = [at for at, (doc_id, _) in enumerate(rows) if sets[at] and doc_id is not None]
     for a, b in combinations(linkable, 2):
@@ -34,7 +35,7 @@ def plain_groups(rows, minhash):
             for member in (merged := groups[a] | groups[b]):
                 groups[member] = merged
     smallest = [min(rows[member][0] for member in group) for group in groups]
-    return in_order((n, len(s), first, n == first) for (n, _), s, first in zip(rows, sets, smallest))
+    return in_order((n, len(s), low, n == low) for (n, _), s, low in zip(rows, sets, smallest))
 
 
 def edited(prose, words, edits):
@@ -47,11 +48,12 @@ def edited(prose, words, edits):
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 def test_estimates_are_corrected_for_chance_agreement(bits):
     minhash = MinHash(width=1, bits=bits)
-    texts = [" ".join(f"{n}-{w + shift}" for w in range(90)) for n in range(200) for shift in (0, 30)]
+    texts = [" ".join(f"{n}-{w + at}" for w in range(90)) for n in range(200) for at in (0, 30)]
     packed = bytes_of(minhash.fingerprints(pa.array(texts))["signature"])[1]
     signatures = packed.view(np.uint64).reshape(len(texts), -1)
     assert signatures.shape[1] == -(-np.prod(minhash.banding) * bits // 64)
-    assert minhash.estimates(signatures[::2], signatures[1::2]).mean() == pytest.approx(0.5, abs=0.015)
+    half_alike = minhash.estimates(signatures[::2], signatures[1::2])
+    assert half_alike.mean() == pytest.approx(0.5, abs=0.015)
     assert minhash.estimates(signatures[:-2], signatures[2:]).mean() == pytest.approx(0, abs=0.015)
 
 

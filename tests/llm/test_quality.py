@@ -38,7 +38,7 @@ def with_symbols(prose, share):
 
 def test_without_labels_only_the_base_rule_applies(spark):
     distinct = [f"w{n}" for n in range(100)]
-    edges = [distinct[:19], distinct[:20], distinct[:85] + distinct[:15], distinct[:84] + distinct[:15]]
+    edges = [distinct[:19], distinct[:20], *(distinct[:n] + distinct[:15] for n in (85, 84))]
     rows = [(n, " ".join(words)) for n, words in enumerate(edges)] + odd_rows()
     docs = documents(spark, rows).withColumn("lang", F.lit(None))
 
@@ -52,7 +52,8 @@ def test_without_labels_only_the_base_rule_applies(spark):
 @pytest.mark.parametrize("failures, trials", [(0, 1), (0, 59), (3, 40), (20, 1000)])
 def test_the_bound_is_where_the_exact_tail_meets_the_error(failures, trials):
     rate = upper_bound(failures, trials, 0.05)
-    terms = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(failures + 1))
+    counts = range(failures + 1)
+    terms = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in counts)
     assert sum(terms) == pytest.approx(0.05)
     assert upper_bound(trials, trials, 0.05) == 1
 
@@ -62,7 +63,7 @@ def test_each_stratum_keeps_its_risk_on_documents_without_labels(spark):
     # The good documents of the stratum without a name have nearly as many symbols as bad ones.
     kinds = [("plain", 1, 0.1)] * 4 + [("plain", 0, 0.5)] * 4 + [(None, 1, 0.4)] * 2
     kinds = kinds * 400 + [("rare", 1, 0.1), ("rare", 0, 0.9)] * 10
-    rows = [(n, with_symbols(prose, share), lang, good) for n, (lang, good, share) in enumerate(kinds)]
+    rows = [(n, with_symbols(prose, share), *kind) for n, (*kind, share) in enumerate(kinds)]
     docs = frame(spark, rows, "doc_id long, text string, lang string, quality int")
     measured = quality_rules.measure(docs).cache()
 
@@ -85,7 +86,8 @@ def test_the_rule_query_counts_as_sql_does_and_spares_good_documents(spark, flee
     result = queries.quality_rule_verdicts(spark, fleet).cache()
     expected = corpus_sql(fleet, queries_sql.BASE_QUALITY_COUNTS)
     assert_same_rows(result.select("doc_id", *BASE), expected)
-    rejected = result.where("NOT kept AND NOT base_failed").join(load(spark, fleet, "labels"), "doc_id")
+    labelled = result.join(load(spark, fleet, "labels"), "doc_id")
+    rejected = labelled.where("NOT kept AND NOT base_failed")
     assert rejected.count() > 10
     assert rejected.where("quality = 1").count() <= 3
 
