@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillwatch.llm.corpus import broadcast_if_few, join_documents, whole_text, without
 from rillwatch.llm.phrase_index import PhraseIndex
-from rillwatch.sources.files import scratch_folder
+from rillwatch.sources.files import scratch_folder, staged_alone
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DOCUMENT = ("doc_id", "text_key")
@@ -23,7 +23,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``find_contamination`` lets pass."""
-    return without(docs, find_contamination(docs, benchmark, **rule).where("contaminated"))
+    found = staged_alone(lambda: find_contamination(docs, benchmark, **rule).where("contaminated"))
+    return without(docs, found)
 
 
 def contamination(

@@ -23,7 +23,7 @@ from rillwatch.llm.corpus import among, broadcast_if_few, join_documents, keyed_
 from rillwatch.llm.minhash import FINGERPRINT, MinHash
 from rillwatch.llm.tiles import LINKS, SCREENED, confirm, screen
 from rillwatch.operators.components import connected_components
-from rillwatch.sources.files import staged
+from rillwatch.sources.files import staged, staged_alone
 
 BLOCK_NODES = 256
 # A node takes one place in a block for each so many shingles, which bounds a block's text.
@@ -71,8 +71,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     If that row is repeated with the same id and text, one of its copies stays.
     """
-    verdicts = staged(
-        near_duplicate_groups(docs, minhash)
+    verdicts = staged_alone(
+        lambda: near_duplicate_groups(docs, minhash)
         .groupBy("doc_id", "text_key", "kept")
         .count()
         .where(~F.col("kept") | (F.col("count") > 1))
