@@ -25,6 +25,8 @@ STEM_LENGTHS = range(4, 9)
 MIN_RATIO = 15
 # The cues that are expected to be false.
 FALSE_CUES = 0.1
+# Every toxic text does hold an insult, so its best stem needs this much less evidence.
+BENEFIT_OF_DOUBT = math.log(10)
 # Words come in bursts, so a single text is worth at most this many sentences of evidence.
 SENTENCES_PER_TEXT = 3
 
@@ -119,18 +121,22 @@ def _cues(words: DataFrame) -> DataFrame:
         counts.select(_stems().alias("stem"), toxic, clean)
         .groupBy("stem")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(concentrated(toxic) & (evidence(toxic) > 0))
+        .where(concentrated(toxic) & (evidence(toxic) > -BENEFIT_OF_DOUBT))
         .drop("toxic")
     )
-    stems = (
+    uses = staged(
         words.where("label = 1")
         .select("doc_id", _stems().alias("stem"))
         .join(staged(suspects), "stem")
         .groupBy("stem", "clean", "doc_id")
         .agg(F.least(F.count("*"), F.lit(SENTENCES_PER_TEXT)).alias("seen"))
-        .groupBy("stem", "clean")
-        .agg(F.sum("seen").alias("seen"))
-        .where(evidence(F.col("seen")) > 0)
     )
+    weighed = uses.groupBy("stem", "clean").agg(evidence(F.sum("seen")).alias("evidence"))
+    best_of_texts = (
+        uses.join(weighed.where(F.col("evidence") > -BENEFIT_OF_DOUBT), "stem")
+        .groupBy("doc_id")
+        .agg(F.max(F.struct("evidence", "stem")).alias("best"))
+    )
+    stems = weighed.where("evidence > 0").select("stem").union(best_of_texts.select("best.stem"))
     candidates = counts.where((toxic > 0) & concentrated(toxic))
     return candidates.select("word", _stems().alias("stem")).join(stems, "stem").select("word")
