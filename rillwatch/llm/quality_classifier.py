@@ -1,6 +1,7 @@
 """Scoring texts for quality with an additive model over their statistics."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +50,15 @@ class QualityClassifier:
 
     def score(self, text: Column) -> Column:
         """The probability that a text is good, from the text alone. Null scores as empty does."""
-        return text_score(self._probabilities, whole_text(text))
+        return text_score(partial(_probabilities, self.model), whole_text(text))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs``, with all their columns, that score at least ``threshold``."""
         return docs.where(self.score(docs["text"]) >= threshold)
 
-    def _probabilities(self, texts: pa.Array) -> np.ndarray:
-        return self.model.probabilities(np.column_stack(list(quality_features(texts).values())))
+
+def _probabilities(model: AdditiveModel, texts: pa.Array) -> np.ndarray:
+    return model.probabilities(np.column_stack(list(quality_features(texts).values())))
 
 
 def quality_features(texts: pa.Array) -> dict[str, np.ndarray]:
