@@ -93,24 +93,26 @@ class NystromBasis:
         rows, features, values = kernel.features(landmarks)
         self._kernel = kernel
         self._subsequences, columns = np.unique(features, return_inverse=True)
-        vectors = np.zeros((len(landmarks), len(self._subsequences)), np.float32)
-        vectors[rows, columns] = values
-        eigenvalues, eigenvectors = np.linalg.eigh(vectors @ vectors.T)
+        self._landmarks = np.zeros((len(self._subsequences), len(landmarks)), np.float32)
+        self._landmarks[columns, rows] = values
+        eigenvalues, eigenvectors = np.linalg.eigh(self._landmarks.T @ self._landmarks)
         sound = eigenvalues > MIN_EIGENVALUE
-        self._basis = vectors.T @ (eigenvectors[:, sound] / np.sqrt(eigenvalues[sound]))
+        self._whitening = eigenvectors[:, sound] / np.sqrt(eigenvalues[sound])
 
     def embed(self, strings: Sequence[str]) -> np.ndarray:
         """One row of coordinates for each string."""
         rows, columns, values = _project(self._kernel, strings, self._subsequences)
         cuts = np.searchsorted(rows, np.arange(1, len(strings)))
         parts = zip(np.split(values.astype(np.float32), cuts), np.split(columns, cuts))
-        return np.array([weights @ self._basis[features] for weights, features in parts], float)
+        with_landmarks = [weights @ self._landmarks[features] for weights, features in parts]
+        return np.array(with_landmarks) @ self._whitening
 
     def train(self, strings: Sequence[str], signs: np.ndarray, costs: np.ndarray) -> StringMachine:
         """The machine with the least squared hinge loss, weighted by ``costs``, plus norm."""
         points = np.column_stack([self.embed(strings), np.ones(len(strings))])
-        *normal, bias = _minimise_squared_hinge(points * signs[:, None], costs)
-        weights = self._basis @ np.array(normal, np.float32)
+        points *= signs[:, None]
+        *normal, bias = _minimise_squared_hinge(points, costs)
+        weights = self._landmarks @ (self._whitening @ np.array(normal, np.float32))
         return StringMachine(self._kernel, self._subsequences, weights, float(bias))
 
 
