@@ -44,6 +44,8 @@ def map_batches(
     fields = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        # With one allocator, Arrow and NumPy reuse each other's freed memory.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in function(batches):
             arrays = [_as_array(columns[field.name], field.type) for field in fields]
             yield pa.record_batch(arrays, schema=fields)

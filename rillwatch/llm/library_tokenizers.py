@@ -1,6 +1,7 @@
 """Vocabularies of the ``tokenizers`` library, loaded once per worker."""
 
 import json
+import os
 from itertools import batched, chain
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rillwatch.llm.batches import PerWorker, list_array, offsets_of
-from rillwatch.llm.pieces import TOKEN_IDS, PieceEncoder
+from rillwatch.llm.pieces import MARKS, TOKEN_IDS, PieceEncoder
 
 # The split pattern of word-level BPE, which drops white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -21,7 +22,6 @@ LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-PLAIN_WORD = r"^[ \n]\pL+$"
 WORDS_PER_CALL = 64
 
 
@@ -37,7 +37,7 @@ class TokenizerFile:
         ids = [*self._settings["model"]["vocab"].values(), *(token["id"] for token in added)]
         self.highest_id = max(ids)
         flagged = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        cuttable = not flagged and not set(" .,") & set("".join(self.special_strings))
+        cuttable = not flagged and set(f" \n{MARKS}").isdisjoint("".join(self.special_strings))
         cuttable &= self._settings["model"]["type"] == "BPE"
         if not cuttable or not (self.is_byte_level() or self.is_word_level()):
             raise ValueError(f"{path} is not known to encode a text's parts as it does the whole")
@@ -65,6 +65,8 @@ class LibraryTokenizer:
     """One worker's tokenizer. ``encode`` gives the ids of whole texts."""
 
     def __init__(self, settings: str):
+        # A task has one core, so the library's own threads would only spin and hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(settings)
         self.encode = PieceEncoder(self._encode_pieces)
         # How far each token takes us: in words if word ends are marked, and else in bytes.
@@ -82,7 +84,9 @@ class LibraryTokenizer:
         return np.array([offsets[token][0] for token in before.tolist()]), before, len(encoding)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        is_word = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        after_space = pc.or_(pc.starts_with(pieces, " "), pc.starts_with(pieces, "\n"))
+        letters = pc.utf8_is_alpha(pc.utf8_slice_codeunits(pieces, 1))
+        is_word = pc.and_(after_space, letters).to_numpy(zero_copy_only=False)
         others = pa.array(self._ids(pieces.filter(~is_word).to_pylist()), TOKEN_IDS)
         encoded = pa.concat_arrays([others, self._encode_words(pieces.filter(is_word))])
         return encoded.take(np.argsort(np.argsort(is_word, kind="stable")))

@@ -1,6 +1,7 @@
 """Doing per-word work once per distinct word, since a corpus repeats most of its words."""
 
 from collections.abc import Callable, Sequence
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ CACHE_BYTES = 64 << 20
 COMPUTE_BYTES = 32 << 10
 # The last byte but one of the white-space characters beyond ASCII.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+MARKS = '!"#$%&()*+,-./:;?'
 
 
 class PieceCache:
@@ -51,9 +53,9 @@ class PieceCache:
 class PieceEncoder:
     """Token ids of whole texts, from a function that encodes each of some short strings.
 
-    Texts are cut before a space that follows anything but white space, and before a full stop or
-    comma that follows an ASCII letter. The split patterns of byte-level and word-level BPE end a
-    match at these places and never look across them, so the ids are those of the uncut text.
+    Texts are cut before a space or newline that follows anything but white space, and before one of
+    the ``MARKS`` that follows a Latin letter. The split patterns of byte-level and word-level BPE
+    end a match at these places and never look across them, so the ids are those of the uncut text.
     """
 
     def __init__(self, encode: Callable[[pa.Array], Sequence]):
@@ -75,11 +77,17 @@ def pack_ids(ids: pa.Array) -> pa.Array:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(data[1:] <= ord(max(MARKS))) + 1
+    here, before, earlier = data[places], data[places - 1], data[places - 2]
+    after_space = (before <= ord(" ")) | ((before >= 0x80) & _one_of(WIDE_SPACE_BYTES)[earlier])
+    # From U+00C0 to U+00FF all are letters but the signs for multiplication and division.
+    after_accent = (earlier == 0xC3) & (before != 0x97) & (before != 0xB7)
+    after_letter = _one_of(ascii_letters.encode())[before] | after_accent
     is_cut = np.zeros(len(data) + 1, bool)
-    before, here = data[:-1], data[1:]
-    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    is_stop = (here == ord(".")) | (here == ord(","))
-    is_cut[1:-1] = ((here == ord(" ")) & (before > ord(" "))) | (is_stop & after_letter)
-    after_wide = np.flatnonzero(is_cut[1:-1] & (before >= 0x80)) + 1
-    is_cut[after_wide[np.isin(data[after_wide - 2], WIDE_SPACE_BYTES)]] = False
+    is_gap, is_mark = _one_of(b" \n")[here], _one_of(MARKS.encode())[here]
+    is_cut[places] = (is_gap & ~after_space) | (is_mark & after_letter)
     return is_cut
+
+
+def _one_of(members: Sequence[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))

@@ -1,7 +1,7 @@
 """Named queries ``(spark, data_dir)`` that apply each operator to a whole corpus.
 
 They reduce bulky outputs to counts and digests, so that two runs are easy to compare. The
-classifiers and the language model hold out a fold of the documents, to be judged on.
+classifiers and the language model hold out a fold of the documents, to be tested on.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,6 @@ from rillwatch.llm.html_extraction import extract_main_text
 from rillwatch.llm.language_model import LanguageModel
 from rillwatch.llm.minhash import MinHash
 from rillwatch.llm.near_duplicates import near_duplicate_groups
-from rillwatch.llm.pieces import pack_ids
 from rillwatch.llm.quality_classifier import QualityClassifier
 from rillwatch.llm.quality_rules import apply_quality_rules
 from rillwatch.llm.token_counts import count_tokens
@@ -67,11 +66,11 @@ def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as records of word-level BPE ids, and describe what reads back."""
     docs, folder = load(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     records = TokenRecords.write(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return records.read().select(
+    return records.read(packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(F.arrow_udf(pack_ids, "binary")("token_ids")).alias("ids_crc32"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -33,7 +33,7 @@ from rillwatch.llm.batches import (
 )
 from rillwatch.llm.corpus import broadcast_if_few, keyed_texts
 from rillwatch.llm.library_tokenizers import LibraryTokenizer, TokenizerFile
-from rillwatch.llm.pieces import PIECE_SLICE_BYTES
+from rillwatch.llm.pieces import PIECE_SLICE_BYTES, pack_ids
 from rillwatch.llm.record_format import decode_record, encode_record
 from rillwatch.llm.task_files import attempt_name, create, folder_uri, open_file
 
@@ -42,7 +42,6 @@ INDEX = (
     " start_in_shard long, n_tokens long"
 )
 SHARDS = "shard int, file string, n_records long, n_tokens long, shard_start long"
-SEQUENCES = "doc_id long, start long, token_ids array<int>"
 READ_TASK_BYTES = 32 << 20
 
 
@@ -104,19 +103,22 @@ class TokenRecords:
             .drop("shard_start", "start_in_shard")
         )
 
-    def read(self, shuffle_seed: int | None = None) -> DataFrame:
+    def read(self, shuffle_seed: int | None = None, packed: bool = False) -> DataFrame:
         """All records, in stored order or in the pseudo-random order that a seed fixes."""
         order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
         size = self._entries().agg(F.sum("length")).first()[0] or 0
         tasks = max(size // READ_TASK_BYTES, self.spark.sparkContext.defaultParallelism)
-        return self.fetch(self.index().repartitionByRange(tasks, order).sortWithinPartitions(order))
+        entries = self.index().repartitionByRange(tasks, order).sortWithinPartitions(order)
+        return self.fetch(entries, packed)
 
-    def fetch(self, entries: DataFrame) -> DataFrame:
+    def fetch(self, entries: DataFrame, packed: bool = False) -> DataFrame:
         """``doc_id``, ``start`` and ``token_ids`` for some rows of the index, in their order.
 
+        The ids are a list, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
         A damaged record fails the job.
         """
-        return map_batches(entries, partial(_fetch, self._files()), SEQUENCES)
+        schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
+        return map_batches(entries, partial(_fetch, self._files(), packed), schema)
 
     def _entries(self) -> DataFrame:
         return self.spark.read.schema(INDEX).parquet(f"{self.folder}/index")
@@ -153,13 +155,14 @@ def _write_shard(
             bytes_done, tokens_done = bytes_done + offsets[-1], tokens_done + bounds[-1]
 
 
-def _fetch(folder: str, batches: Batches) -> Iterator[Columns]:
+def _fetch(folder: str, packed: bool, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for part in runs(batch["length"].to_numpy(), SLICE_BYTES):
             entries = batch[part]
             places = zip(*(entries[name].to_pylist() for name in ("file", "offset", "length")))
             doc_ids, ids = zip(*map(decode_record, _frames(folder, list(places))))
-            token_ids = list_array(offsets_of(list(map(len, ids))), np.concatenate(ids))
+            lists = list_array(offsets_of(list(map(len, ids))), np.concatenate(ids))
+            token_ids = pack_ids(lists) if packed else lists
             yield {"doc_id": doc_ids, "start": entries["start"], "token_ids": token_ids}
 
 

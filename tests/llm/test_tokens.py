@@ -21,7 +21,7 @@ from tests.llm.support import ODD_TEXTS, Prose, documents, in_order, odd_rows, t
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [
-    *" \n\t  ́\x01.,'s7éΣİ😀",
+    *" \n\t  ́\x01.,!-×'s7éΣİ😀",
     *["  ", "'ll", "word", "The", "<|endoftext|>", "<|startoftext|>", "<|end"],
 ]
 
@@ -55,7 +55,7 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused(tmp_path):
 def test_spliced_counts_equal_those_of_whole_texts(spark):
     rows, encode = [*enumerate(jumbles(150, 300)), *odd_rows()], library(BYTE_LEVEL)
 
-    counts = count_tokens(documents(spark, rows), tokenizer_file(BYTE_LEVEL), 50, overlap=24).cache()
+    counts = count_tokens(documents(spark, rows), tokenizer_file(BYTE_LEVEL), 50, overlap=24)
 
     expected = [(n, len((text or "").encode()), len(encode(text))) for n, text in rows]
     assert tuples(counts, "doc_id", "n_bytes", "n_tokens") == in_order(expected)
@@ -100,6 +100,9 @@ def test_records_read_back_in_stored_and_in_shuffled_order(spark, tmp_path):
     assert len(files) > 1
     assert [ids.tolist() for _, ids in scanned] == [row.token_ids for row in stored]
 
+    packed = [np.frombuffer(row.token_ids, "<u4") for row in records.read(packed=True).collect()]
+    assert [ids.tolist() for ids in packed] == [row.token_ids for row in stored]
+
     # A made-up leftover of a lost task attempt.
     (tmp_path / "records" / "000000-lost.rec").write_bytes(b"half")
     shuffled = records.read(shuffle_seed=1).collect()
