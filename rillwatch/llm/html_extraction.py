@@ -101,7 +101,8 @@ def _extract(batches: Batches) -> Iterator[Columns]:
             at_paths = ([c for c in containers if c.path_key == path] for path in paths or ())
             agreed = next(filter(None, at_paths), None)
             best = _best(agreed or containers)
-            found["text"].append(page.text(best))
+            parts = (page.text(part) for part in containers if part.continues(best))
+            found["text"].append(" ".join(filter(None, parts)))
             found["path"].append(best.path)
             found["by_consensus"].append(agreed is not None)
         yield columns_of(batch) | found

@@ -65,7 +65,7 @@ class Element:
     parent: "Element | None"
     first: int
     last: int = 0
-    step: str = "body"
+    classes: tuple[str, ...] = ()
     path_key: int = 0
     marked: bool = False
     dropped: bool = False
@@ -81,9 +81,19 @@ class Element:
     @property
     def score(self) -> float:
         """How much this looks like the article: prose close by, a headline, and the right tag."""
-        boost = ARTICLE_BOOST if self.tag == "article" else 1.0
+        boost = ARTICLE_BOOST if self.tag in ("article", "main") else 1.0
         return self.mass * boost * (HEADLINE_BOOST if self.has_headline else 1.0)
 
+    @property
+    def step(self) -> str:
+        """The tag and its classes, without those that hold a number and so vary by page."""
+        return ".".join([self.tag, *(name for name in self.classes if not HAS_DIGIT.search(name))])
+
+    def continues(self, other: "Element") -> bool:
+        """Whether both are parts of one text: the same element, or siblings of equal classes."""
+        alike = self.parent is other.parent and self.classes == other.classes
+        return self is other or (alike and bool(self.classes))
+
     @property
     def path(self) -> str:
         """The tags and stable classes from the body down, as in ``body>div.page>article``."""
@@ -144,8 +154,8 @@ class Page:
         while self._open[-1].tag in ENDED_BY.get(tag, ()):
             self._end(self._open[-1].tag)
         parent = self._open[-1]
-        classes, marked = _describe(rest) if rest else ([], False)
-        element = Element(tag, parent, len(self._pieces), step=".".join([tag, *classes]))
+        classes, marked = _describe(rest) if rest else ((), False)
+        element = Element(tag, parent, len(self._pieces), classes=classes)
         element.path_key = xxhash.xxh64_intdigest(element.step.encode(), parent.path_key) >> 1
         in_article = tag == "header" and self._open_tags.get("article")
         element.marked = marked or (tag in FURNITURE_TAGS and not in_article)
@@ -175,8 +185,8 @@ class Page:
             headline.has_headline, headline = True, headline.parent
 
 
-def _describe(rest: str) -> tuple[list[str], bool]:
-    """A tag's classes without those that hold a number, and whether it is marked as furniture."""
+def _describe(rest: str) -> tuple[tuple[str, ...], bool]:
+    """A tag's sorted classes, and whether its attributes mark it as furniture."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(rest)}
     classes = values.get("class", "").split()
     parts = NAME_PART.findall(" ".join([*classes, values.get("id", "")]))
@@ -187,7 +197,7 @@ def _describe(rest: str) -> tuple[list[str], bool]:
         or "hidden" in values
         or INVISIBLE.search(values.get("style", "")) is not None
     )
-    return sorted({name for name in classes if not HAS_DIGIT.search(name)}), marked
+    return tuple(sorted(set(classes))), marked
 
 
 def _settle(element: Element, page_chars: int) -> None:

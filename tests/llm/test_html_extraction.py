@@ -38,6 +38,7 @@ def own_text(html):
         ("<header><h1>Site</h1></header><article><header><h1>T</h1><p>By</header>text", "T text"),
         ("<div class=x><h1>Title</h1><div class=y><p>the body</div></div>", "Title the body"),
         ("<article><section>one long part</section><section>two</section>", "one long part two"),
+        ("<main><h1>Title</h1><article>the text below it</article>", "Title the text below it"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
@@ -78,9 +79,10 @@ def test_odd_pages(spark):
     rows = [(1, url, "<article>same</article>")] * 2 + [(2, url, None), (3, url, "<main>other")]
     rows += [(None, None, "<p>no id"), (4, "not a url", f"<p>{long}")]
     rows += [(5, url, "<article></article>x")]
+    rows += [(6, None, "<div class=t>in two parts</div><div class=u>no</div><div class=t>here")]
 
     result = extract_main_text(with_clashes(frame(spark, rows, PAGES)))
 
-    texts = ["same", "same", "", "other", "no id", long, ""]
+    texts = ["same", "same", "", "other", "no id", long, "", "in two parts here"]
     expected = [(n, address, text) for (n, address, _), text in zip(rows, texts)]
     assert tuples(result, "page_id", "url", "text") == in_order(expected)
