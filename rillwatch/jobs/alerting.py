@@ -24,7 +24,7 @@ from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import arrival_order, heartbeats
 from rillwatch.streaming import aggregates
 from rillwatch.streaming.batches import MicroBatch
-from rillwatch.streaming.clocks import Clock, Horizon
+from rillwatch.streaming.clocks import PARTITION_LAG, Clock, Horizon
 from rillwatch.streaming.forecasts import continue_forecasts
 from rillwatch.streaming.inputs import Input, records_of
 from rillwatch.streaming.neighborhood import continue_alerts, continue_averages
@@ -116,9 +116,10 @@ def start_alert_episodes(
     episodes: str,
     gap: timedelta = QUARTER_HOUR,
     lateness: timedelta = aggregates.ALERT_LATENESS,
+    lag: timedelta = PARTITION_LAG,
 ) -> list[StreamingQuery]:
     """Fold live alerts into one incident per run of alerts, and append each when it is over."""
-    finished = aggregates.alert_episodes(run.subscribe("alerts", alerts), gap, lateness)
+    finished = aggregates.alert_episodes(run.subscribe("alerts", alerts), gap, lateness, lag)
     return [run.publish("episodes", finished, episodes)]
 
 

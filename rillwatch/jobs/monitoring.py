@@ -16,7 +16,7 @@ from rillwatch.sources.datasets import read_parquet
 from rillwatch.sources.tables import KeyedTable, Table
 from rillwatch.streaming import aggregates
 from rillwatch.streaming.batches import MicroBatch
-from rillwatch.streaming.clocks import Clock
+from rillwatch.streaming.clocks import PARTITION_LAG, Clock
 from rillwatch.streaming.inputs import Input
 from rillwatch.streaming.runs import StreamRun
 from rillwatch.streaming.settling import cell_windows
@@ -87,6 +87,7 @@ def start_silence_watch(
     silences: str,
     limit: timedelta = MAX_SILENCE,
     lateness: timedelta = ALLOWED_LATENESS,
+    lag: timedelta = PARTITION_LAG,
 ) -> list[StreamingQuery]:
     """Keep a table of sensors' silences, with a null ``resumed_at`` while one lasts."""
     table = KeyedTable(run.spark, silences, ["sensor_id", "last_seen"], time="last_seen")
@@ -95,7 +96,7 @@ def start_silence_watch(
         table.upsert(confirmed(batch.cache(batch.rows), limit))
 
     log = run.subscribe("measurements", measurements, schemas.MEASUREMENTS)
-    return [run.each_batch("silences", silence_reports(log, limit, lateness), handle)]
+    return [run.each_batch("silences", silence_reports(log, limit, lateness, lag), handle)]
 
 
 def start_cell_windows(
@@ -131,11 +132,16 @@ def start_current_values(run: StreamRun, *, measurements: str, values: str) -> l
 
 
 def start_arrival_delays(
-    run: StreamRun, *, measurements: str, delays: str, lateness: timedelta = ALLOWED_LATENESS
+    run: StreamRun,
+    *,
+    measurements: str,
+    delays: str,
+    lateness: timedelta = ALLOWED_LATENESS,
+    lag: timedelta = PARTITION_LAG,
 ) -> list[StreamingQuery]:
     """Keep a table of how long measurements take to arrive, to choose the allowed lateness by."""
     log = run.subscribe("measurements", measurements, schemas.MEASUREMENTS)
-    hours = aggregates.arrival_delays(log, lateness)
+    hours = aggregates.arrival_delays(log, lateness, lag)
     return [_keep_current(run, "delays", hours, delays, "hour_start")]
 
 

@@ -20,7 +20,7 @@ from rillwatch.functions.times import (
 )
 from rillwatch.operators.messages import ALERT
 from rillwatch.operators.writes import has_key
-from rillwatch.streaming.clocks import on_time, with_arrival_watermark
+from rillwatch.streaming.clocks import PARTITION_LAG, on_time, with_arrival_watermark
 
 # An alert is raised well after the measurement that it is about, so it may be much later.
 ALERT_LATENESS = HOUR
@@ -35,7 +35,10 @@ def current_values(measurements: DataFrame) -> DataFrame:
 
 
 def arrival_delays(
-    measurements: DataFrame, lateness: timedelta = ALLOWED_LATENESS, accuracy: int = 2000
+    measurements: DataFrame,
+    lateness: timedelta = ALLOWED_LATENESS,
+    lag: timedelta = PARTITION_LAG,
+    accuracy: int = 2000,
 ) -> DataFrame:
     """Quantiles of the time that rows take to arrive, per hour of arrival; for update mode.
 
@@ -45,7 +48,7 @@ def arrival_delays(
     levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     quantiles = F.percentile_approx(delay, list(levels.values()), accuracy)
     return (
-        with_arrival_watermark(measurements, "measurements", has_key(["ts"]), lateness)
+        with_arrival_watermark(measurements, "measurements", has_key(["ts"]), lateness + lag)
         .groupBy(F.window("arrived_at", interval(HOUR)))
         .agg(
             F.count("*").alias("points"),
@@ -57,14 +60,17 @@ def arrival_delays(
 
 
 def alert_episodes(
-    alert_messages: DataFrame, gap: timedelta = QUARTER_HOUR, lateness: timedelta = ALERT_LATENESS
+    alert_messages: DataFrame,
+    gap: timedelta = QUARTER_HOUR,
+    lateness: timedelta = ALERT_LATENESS,
+    lag: timedelta = PARTITION_LAG,
 ) -> DataFrame:
     """One row per run of a sensor's alerts that follow each other by less than ``gap``."""
     score = severity(F.col("value"), F.col("lower"), F.col("upper"))
     # Sessions that merely touch are merged, so the window ends just short of the gap.
     episode = F.session_window("ts", interval(gap - timedelta.resolution))
     return (
-        on_time(ALERT.inspect(alert_messages), "alerts", F.col("reason").isNull(), lateness)
+        on_time(ALERT.inspect(alert_messages), "alerts", F.col("reason").isNull(), lateness, lag)
         .groupBy("sensor_id", "ts")
         .agg(F.min_by(score, "seq").alias("severity"))
         .groupBy("sensor_id", episode)

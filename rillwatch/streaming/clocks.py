@@ -23,6 +23,8 @@ from rillwatch.sources.topics import END_OF_TIME_MICROS
 from rillwatch.streaming.batches import MicroBatch
 
 BEGINNING_MICROS = -END_OF_TIME_MICROS
+# Spark's own watermark follows the fastest partition, so it is held back by a fixed time instead.
+PARTITION_LAG = timedelta(seconds=30)
 
 
 @dataclass(frozen=True)
@@ -93,12 +95,12 @@ def with_arrival_watermark(
 
 
 def on_time(
-    stream: DataFrame, name: str, keep: Column, lateness: timedelta = ALLOWED_LATENESS
+    stream: DataFrame, name: str, keep: Column, lateness: timedelta, lag: timedelta
 ) -> DataFrame:
     """The rows that satisfy ``keep`` and are not late, with ``ts`` as the watermarked column.
 
-    Windows, joins and aggregates over ``ts`` then finish and forget by the arrival clock.
+    Aggregates over ``ts`` then finish and forget by the arrival clock, ``lag`` behind the fastest.
     """
-    kept = with_arrival_watermark(stream, name, keep & ~is_late(lateness), lateness)
+    kept = with_arrival_watermark(stream, name, keep & ~is_late(lateness), lateness + lag)
     marked = kept.withMetadata("ts", kept.schema["arrived_at"].metadata)
     return marked.withColumn("arrived_at", F.timestamp_micros(F.unix_micros("arrived_at")))

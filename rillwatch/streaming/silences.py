@@ -19,7 +19,7 @@ from rillwatch.functions.times import ALLOWED_LATENESS, CALENDAR, elapsed, is_la
 from rillwatch.operators.writes import has_key
 from rillwatch.schemas import LONG, TEXT, TIME, record
 from rillwatch.sources.topics import is_heartbeat
-from rillwatch.streaming.clocks import with_arrival_watermark
+from rillwatch.streaming.clocks import PARTITION_LAG, with_arrival_watermark
 
 MAX_SILENCE = timedelta(minutes=90)
 
@@ -29,7 +29,10 @@ _REPORT = record(sensor_id=TEXT, last_seen=LONG, resumed_at=LONG, at_close=Boole
 
 
 def silence_reports(
-    measurements: DataFrame, limit: timedelta = MAX_SILENCE, lateness: timedelta = ALLOWED_LATENESS
+    measurements: DataFrame,
+    limit: timedelta = MAX_SILENCE,
+    lateness: timedelta = ALLOWED_LATENESS,
+    lag: timedelta = PARTITION_LAG,
 ) -> DataFrame:
     """Report each silence longer than ``limit`` while it lasts, and again with its ``resumed_at``.
 
@@ -40,7 +43,7 @@ def silence_reports(
     signs = measurements.where(alive | is_heartbeat())
     spans = signs.select("sensor_id", block, instant, "arrived_at").mapInArrow(_spans, _SPAN)
     reports = (
-        with_arrival_watermark(spans, "spans", has_key(["sensor_id"]), lateness)
+        with_arrival_watermark(spans, "spans", has_key(["sensor_id"]), lateness + lag)
         .groupBy("sensor_id")
         .applyInPandasWithState(
             partial(_watch, limit=micros(limit)),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from rillwatch import cli, schemas
 from rillwatch.jobs import alerting, enrichment, monitoring, transport
+from rillwatch.operators import outages
 from rillwatch.operators.messages import MEASUREMENT
+from rillwatch.sources.files import staged
 from rillwatch.sources.topics import FolderTopic, heartbeats, kafka_messages, kafka_records
 from rillwatch.streaming import batches
 from rillwatch.streaming.state import KeyedState
@@ -56,6 +58,13 @@ def test_an_on_time_row_behind_the_clock_is_set_aside_and_counted(site, job):
     assert site.total(job[2], "late") == 1
 
 
+def test_sparks_own_watermark_allows_for_a_lagging_partition(site):
+    for row in [(3680, "fast", 3680), (3681, "fast", 3681), (3599, "slow", 3599)]:
+        site.measure(row)
+        site.process(monitoring.start_arrival_delays, "measurements", "delays")
+    assert site.table("delays").sort("hour_start").select("points").collect() == [(1,), (2,)]
+
+
 def test_an_alert_read_two_hours_behind_the_measurements_is_followed_up(spark, site):
     job = (alerting.start_alert_followups, "alerts", "measurements", "followups")
     site.measure((60, "a", 60), (120, "a", 120), (7300, "a", 7300))
@@ -135,6 +144,19 @@ def test_a_batch_touches_only_its_own_sensors_state(spark, site, monkeypatch):
     assert site.total("enrichment", "unreadable_entries") == 1
 
 
+def test_only_the_recent_outages_of_touched_deployments_are_worked_out_again(spark):
+    def spans(namespace, *seconds):
+        labels = [{"namespace": namespace, "pod": pod} for pod in "12"]
+        rows = [("worker_cpu_time", pod, at(t), 1.0) for t in seconds for pod in labels]
+        return outages.presence_spans(spark.createDataFrame(rows, schemas.METRIC_SAMPLES))
+
+    earlier = staged(spans("a", 0, 1000, 2000).union(spans("b", 0, 1000)))
+    known = staged(outages.find_outages(outages.merge_spans(earlier)))
+    revised, replaced = outages.revised_outages(known, earlier, staged(spans("a", 1800)))
+    ends = [rows_of(rows.select("pending_at", "last_at")) for rows in (revised, replaced)]
+    assert ends == [[{"pending_at": at(1300), "last_at": at(last)}] for last in (1799, 1999)]
+
+
 def test_parts_cover_every_batch_once_and_stay_few():
     for number in (0, 1, 8, 63, 64, 4095, 100_000):
         spans = [tuple(map(int, p.split("-")[1:])) for p in batches.parts_before("x", number)]
