@@ -45,7 +45,7 @@ WIDENING = 8
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str | Path, chunk_chars: int = 32_000, overlap: int = 256
+    docs: DataFrame, tokenizer_path: str | Path, chunk_chars: int = 16_000, overlap: int = 256
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``n_chunks`` of each text, for byte-level BPE.
 
