@@ -37,6 +37,8 @@ SCORES = ("base_score", "score")
 SUMS = ("n_tokens", "n_known", *SCORES, *(f"{name}_rest" for name in SCORES))
 # About 20 GB of files, which the workers of a machine share through its page cache.
 MAX_MAPPED_ENTRIES = 2_000_000_000
+# Linux allows a process 65,530 mappings unless told otherwise.
+MAX_MAPPED_FILES = 30_000
 # Logarithms are added as two digits in this base, so that the order of the terms cannot matter.
 FIXED_POINT = 2.0**24
 # For counts too few or too irregular to estimate the discounts from.
@@ -54,19 +56,26 @@ class LanguageModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, folder: str, order: int, max_mapped: int = MAX_MAPPED_ENTRIES
+        cls,
+        docs: DataFrame,
+        folder: str,
+        order: int,
+        max_mapped: int = MAX_MAPPED_ENTRIES,
+        shard_bytes: int = 8 << 20,
     ) -> "LanguageModel":
         """Count all rows of ``docs`` into a new ``folder``. A repeated row counts each time.
 
         Tokens are the words between ASCII white space, with A to Z in lower case, and then an end.
+        A task adds up the counts of ``shard_bytes`` of text at a time, in about 15 times that much
+        memory. Raise it for a large corpus, to keep the files few.
         """
         if order < 1:
             raise ValueError("order must be at least 1")
         target = Folder(docs.sparkSession, folder)
         if target.has(DESCRIPTION):
             raise FileExistsError(f"{folder} already holds a model")
-        counter = NgramCounter(texts_of(docs), folder_uri(docs.sparkSession, folder))
-        ranked = len(counter.count_words()) <= max_mapped
+        counter = NgramCounter(texts_of(docs), folder_uri(docs.sparkSession, folder), shard_bytes)
+        ranked = _can_be_mapped([counter.count_words()], max_mapped)
         counter.count_ngrams(order, ranked)
         names = ["words", *(f"grams{n}" for n in range(1, order + 1))]
         summaries = {name: counter.summary(name) for name in names}
@@ -110,7 +119,7 @@ class LanguageModel:
         Workers map the model into memory if it has at most ``max_mapped`` entries. The tokens are
         joined to a larger one, which then is mapped a shard per task; the result is the same.
         """
-        fits = sum(map(len, self.tables.values())) <= max_mapped
+        fits = _can_be_mapped(list(self.tables.values()), max_mapped)
         sums = self._sum_in_place(docs) if fits else self._sum_by_joins(docs)
         scores = [
             ((F.col(name) + F.col(f"{name}_rest") / FIXED_POINT) / FIXED_POINT).alias(name)
@@ -186,6 +195,11 @@ class LanguageModel:
         }
 
 
+def _can_be_mapped(tables: list[HashArray], max_entries: int) -> bool:
+    files = sum(len(table.files) for table in tables)
+    return files <= MAX_MAPPED_FILES and sum(map(len, tables)) <= max_entries
+
+
 def _keys(ngrams: list[np.ndarray]) -> dict[str, np.ndarray]:
     """Each token's key in every table of n-grams and contexts."""
     orders = range(1, len(ngrams) + 1)

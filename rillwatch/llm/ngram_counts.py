@@ -26,7 +26,6 @@ from rillwatch.llm.words import Words, hash_tuples
 # A row is either a block of counts on its way to a shard, or the receipt for a written shard.
 BLOCKS = "table string, shard int, block array<binary>, file string, summary array<long>"
 END = 0
-TEXT_BYTES_PER_SHARD = 8 << 20
 TOKENS_PER_FLUSH = 1_500_000
 
 
@@ -70,13 +69,13 @@ def ngram_reader(
 
 
 class NgramCounter:
-    """Counts ``texts`` into shards of bounded size in ``folder``."""
+    """Counts ``texts`` into ``folder``, with one shard per table for each ``shard_bytes``."""
 
-    def __init__(self, texts: DataFrame, folder: str):
+    def __init__(self, texts: DataFrame, folder: str, shard_bytes: int):
         self._texts, self._folder = texts.select("text"), folder
         size = self._texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        self._shards = max(cores, math.ceil(size / TEXT_BYTES_PER_SHARD))
+        self._shards = max(cores, math.ceil(size / shard_bytes))
         self._receipts: list[Row] = []
 
     def count_words(self) -> HashArray:
