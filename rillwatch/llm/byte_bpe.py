@@ -24,7 +24,7 @@ from rillwatch.llm.batches import (
 )
 from rillwatch.llm.bpe_transducer import Merges, Transducer
 from rillwatch.llm.corpus import texts_of
-from rillwatch.llm.pieces import PIECE_SLICE_BYTES, PieceEncoder, pack_ids
+from rillwatch.llm.pieces import PieceEncoder, pack_ids
 from rillwatch.llm.utf8_stream import Utf8Stream
 
 # The split pattern of GPT-2's vocabulary and of those derived from it.
@@ -40,7 +40,7 @@ def encode_documents(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
     def encode(texts: pa.Array) -> Columns:
         return {"token_ids": codec.get().encode(texts)}
 
-    return map_texts(texts_of(docs), encode, "token_ids array<int>", PIECE_SLICE_BYTES)
+    return map_texts(texts_of(docs), encode, "token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
@@ -72,7 +72,7 @@ def encode_and_decode(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
         return {"token_ids": ids, "packed_ids": pack_ids(ids), "decoded": codec.get().decode(ids)}
 
     added = "token_ids array<int>, packed_ids binary, decoded string"
-    return map_texts(texts_of(docs), both_ways, added, PIECE_SLICE_BYTES)
+    return map_texts(texts_of(docs), both_ways, added)
 
 
 def read_ranks(ranks_file: str | Path) -> dict[bytes, int]:
