@@ -38,7 +38,7 @@ def theil_sen(x: np.ndarray, y: np.ndarray) -> float:
 
     count = len(x) * (len(x) - 1) // 2
     ranks = np.array([(count - 1) // 2, count // 2])
-    for low, high in _brackets(x, y):
+    for low, high in _brackets(x, y, ranks):
         below, values, counts = _slopes_between(x, y, low, high)
         if below <= ranks[0] and ranks[1] < below + counts.sum():
             middle = values[np.searchsorted(below + np.cumsum(counts), ranks, "right")]
@@ -51,11 +51,18 @@ def _slopes(x: np.ndarray, y: np.ndarray, one: np.ndarray, other: np.ndarray) ->
     return (y[other] - y[one]) / (x[other] - x[one])
 
 
-def _brackets(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[float, float]]:
+def _brackets(x: np.ndarray, y: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[float, float]]:
     """Ever wider intervals around the median of some random slopes, and at last all numbers."""
     pairs = np.random.default_rng(0).integers(len(x), size=(2, SAMPLED_SLOPES_PER_POINT * len(x)))
     sample = np.sort(_slopes(x, y, *pairs[:, pairs[0] != pairs[1]]))
     middle, reach = len(sample) // 2, int(1.5 * len(sample) ** 0.5)
+    low, high = sample[middle - reach], sample[middle + reach]
+    pairs_inside = 2 * ranks[0] * reach / middle
+    while pairs_inside > PAIRS_AT_ONCE and low < high:
+        half, pairs_inside = low / 2 + high / 2, pairs_inside / 2
+        is_above = _count_below(_order_at(x, y, half, side=0)) > ranks[0]
+        low, high = (low, half) if is_above else (half, high)
+    yield low, high
     while reach < middle:
         yield sample[middle - reach], sample[middle + reach]
         reach *= 4
@@ -67,7 +74,10 @@ def _slopes_between(
 ) -> tuple[int, np.ndarray, np.ndarray]:
     """How many slopes lie clearly below ``low``; and those from there to just beyond ``high``."""
     at_low, at_high = _order_at(x, y, low, side=-1), _order_at(x, y, high, side=1)
-    below = sum(int(counts.sum()) for *_, counts in _inversions(at_low))
+    below = _count_below(at_low)
+    if low == high == 0:
+        # The pairs of a frozen series are many, and need not be listed to know their slope.
+        return below, np.zeros(1), np.array([_count_below(at_high) - below])
     values, totals = np.empty(0), np.empty(0)
     for one, other in _inverted_pairs(np.argsort(at_low)[at_high]):
         slopes = _slopes(x, y, at_low[one], at_low[other])
@@ -82,8 +92,15 @@ def _order_at(x: np.ndarray, y: np.ndarray, slope: float, side: int) -> np.ndarr
     """The points by ``y - slope * x``, with the slope moved aside by more than rounding can err."""
     if np.isinf(slope):
         return np.argsort(-np.sign(slope) * x)
-    error = 8 * np.spacing(np.abs(y).max() + abs(slope) * x[-1]) / np.diff(x).min()
-    return np.argsort(y - (slope + side * error) * x, kind="stable")
+    error = max(8 * np.spacing(abs(slope) * x[-1]) / np.diff(x).min(), np.finfo(float).tiny)
+    line = -(slope + side * error) * x
+    # What the sum rounds away breaks its ties, so that a huge value blurs no comparison.
+    total = y + line
+    return np.lexsort([(y - (total - (total - y))) + (line - (total - y)), total])
+
+
+def _count_below(order: np.ndarray) -> int:
+    return sum(int(counts.sum()) for *_, counts in _inversions(order))
 
 
 def _inversions(places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
