@@ -29,9 +29,13 @@ from rillwatch.session import build_session
 from rillwatch.sources.files import Folder
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import EARLIEST, LATEST, FolderTopic, heartbeats, open_topic
-from rillwatch.streaming.runs import MAX_LAG, StreamRun, await_all, superseded_state
-
-MAX_BATCH_BYTES = 4 << 30
+from rillwatch.streaming.runs import (
+    MAX_BATCH_BYTES,
+    MAX_LAG,
+    StreamRun,
+    await_all,
+    superseded_state,
+)
 
 
 def run_query(spark: SparkSession, *, name: str, data_dir: str, output: str) -> dict:

@@ -1,6 +1,7 @@
 """Jobs that move records between topics, logs and files without interpreting their values."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from rillwatch.sources.topics import is_heartbeat, open_topic
 from rillwatch.streaming.batches import MicroBatch
 from rillwatch.streaming.clocks import Clock
 from rillwatch.streaming.inputs import Input
-from rillwatch.streaming.runs import StreamRun
+from rillwatch.streaming.runs import MAX_BATCH_BYTES, StreamRun
 from rillwatch.streaming.settling import deduplicate
 from rillwatch.streaming.state import release
 from rillwatch.streaming.watermarks import with_partition_watermark
@@ -69,8 +70,9 @@ def start_partitioned_intake(
 
     A measurement is released once that watermark has passed its time, and is late if it had passed
     already. Undecodable messages go to the quarantine. So every message reaches exactly one output,
-    with the watermark that it met.
+    with the watermark that it met. A backlog is always worked off in bounded batches.
     """
+    run = replace(run, max_batch_bytes=run.max_batch_bytes or MAX_BATCH_BYTES)
 
     def handle(batch: MicroBatch) -> None:
         inspected = formats.MEASUREMENT.inspect(batch.rows.drop("input"))
@@ -108,10 +110,13 @@ def start_logging_once(
 
     ``repeats`` gets the ``seq`` of each repeated record, and how often a batch saw it again.
     """
-    source = Input(measurements, schemas.MEASUREMENTS, memory=None, repeats=repeats)
+    source = Input(measurements, memory=None, repeats=repeats)
 
     def handle(batch: MicroBatch) -> None:
-        batch.publish(batch.rows.drop("input"), log)
+        inspected = batch.cache(formats.MEASUREMENT.inspect(batch.rows).drop("input", "payload"))
+        batch.report(inspected, formats.verdict_counters())
+        beats = inspected.where(is_heartbeat()).select("arrived_at", "source_partition")
+        batch.publish(formats.accepted(inspected).unionByName(beats, allowMissingColumns=True), log)
 
     return [run.consume("logging", {"measurements": source}, handle)]
 

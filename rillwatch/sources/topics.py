@@ -51,6 +51,11 @@ def arrival_order(by_time: bool) -> list[str]:
     return ["arrived_at", "seq"] if by_time else ["seq"]
 
 
+def record_key(seq: Column, payload: Column) -> Column:
+    """A record's identity. The readings of one packet share its ``seq``, so the payload counts."""
+    return F.when(seq.isNotNull(), F.xxhash64(seq, payload))
+
+
 def heartbeats(spark: SparkSession, time_micros: int, partitions: int = 1) -> DataFrame:
     """A heartbeat for each of a topic's first ``partitions``, ready to be published."""
     return spark.range(partitions, numPartitions=1).select(
@@ -189,8 +194,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         F.coalesce(F.timestamp_micros(arrival), "timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
         F.coalesce(header("source"), "partition").alias("source_partition"),
-        # The readings of one packet share its seq, so the payload is part of the identity.
-        F.when(seq.isNotNull(), F.xxhash64(seq, "value")).alias("record_key"),
+        record_key(seq, F.col("value")).alias("record_key"),
     )
 
 

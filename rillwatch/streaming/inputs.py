@@ -14,7 +14,7 @@ from rillwatch.functions.times import DAY, micros
 from rillwatch.operators.messages import MEASUREMENT, UPDATE, accepted, is_rejected
 from rillwatch.operators.packets import inspect_packets, packet_readings
 from rillwatch.sources.files import Folder
-from rillwatch.sources.topics import FILE, FolderTopic, Topic, is_heartbeat, open_topic
+from rillwatch.sources.topics import FILE, FolderTopic, Topic, is_heartbeat, open_topic, record_key
 from rillwatch.streaming.batches import MicroBatch
 
 # For each kind of log, how messages are inspected, and how its records are taken from the result.
@@ -31,7 +31,8 @@ class Input:
     """The records at ``address`` with the given ``schema``; a message topic is decoded to fit.
 
     Where a topic repeats records, each is remembered for ``memory``, or for good without one. The
-    repeats are counted, and listed in the folder ``repeats`` if that is given.
+    repeats are counted, and listed in the folder ``repeats`` if that is given. A folder topic is
+    checked for repeats only then.
     """
 
     address: str
@@ -57,8 +58,11 @@ class Input:
         topic, records = self.topic, batch.rows.where(F.col("input") == name)
         if not isinstance(topic, FolderTopic):
             records = self._first_deliveries(batch, name, records)
-        elif is_bounded:
-            records = _whole_segments(batch, topic, records)
+        else:
+            records = _whole_segments(batch, topic, records) if is_bounded else records
+            if self.repeats:
+                keyed = records.withColumn("record_key", record_key(F.col("seq"), F.col("payload")))
+                records = self._first_deliveries(batch, name, keyed)
         if self._needs_decoding():
             messages = records.select(*schemas.MESSAGES.names, "source_partition")
             inspected = batch.cache(_DECODERS[self.schema][0](messages))

@@ -30,8 +30,9 @@ class Deployment:
             frame = frame.withColumn("source_partition", F.lit(partition).cast("long"))
         FolderTopic(f"{self.folder}/{name}").publish(frame, f"segment-{self.sent}")
 
-    def send(self, name, *messages):
-        self.log(name, schemas.MESSAGES, *[(t, json.dumps(body)) for t, body in messages])
+    def send(self, name, *messages, partition=None):
+        records = [(t, json.dumps(body)) for t, body in messages]
+        self.log(name, schemas.MESSAGES, *records, partition=partition)
 
     def measure(self, *points, partition=None):
         values = (1.0, "1,2", "level", "cm", 1.0, 1)

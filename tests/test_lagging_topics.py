@@ -109,6 +109,32 @@ def test_a_repeated_record_moves_the_average_once(site):
     assert [site.total("averages", name) for name in counters] == [4, 1, 0]
 
 
+def test_a_relayed_record_is_logged_once_however_late_it_is_repeated(site):
+    site.send("source", measurement(0, 1), measurement(0, 1), (1, "bad"), measurement(10**7, 2))
+    topic = FolderTopic(f"{site.folder}/measurements")
+    site.process(transport.start_relay, "source", "quarantine", target=topic.path)
+    consumer = (transport.start_logging_once, "measurements", "log", "repeats")
+    site.process(*consumer)
+    first = site.read("measurements").where("seq = 0")
+    topic.publish(first.union(first), "again")
+    site.process(*consumer)
+    assert sorted(row.seq for row in site.read("log").collect()) == [0, 1, 3]
+    assert site.read("repeats").collect() == [(0, 2)]
+
+
+def test_the_intake_takes_event_time_from_the_slowest_partition(site):
+    job = (transport.start_partitioned_intake, "messages", "released", "late", "quarantine")
+    site.send("messages", measurement(0, 1), measurement(500, 1), partition=0)
+    site.send("messages", measurement(200, 1, late_by=400), partition=1)
+    site.process(*job, partitions=2)
+    behind = [measurement(139, 1, late_by=500), measurement(140, 1, late_by=500)]
+    site.send("messages", *behind, (700, "bad"), measurement(201, 1, late_by=500), partition=1)
+    site.process(*job, partitions=2)
+    fates = [sorted(row.seq for row in site.read(name).collect()) for name in job[2:]]
+    assert fates == [[0, 4], [3], [5]]
+    assert rows_of(site.read("late").select("watermark")) == [{"watermark": at(140)}]
+
+
 def test_a_job_with_state_in_spark_takes_a_message_topic(site):
     site.send("topic", measurement(0, 1, late_by=2), (5, "broken"))
     address = f"messages:{site.folder}/topic"
