@@ -118,6 +118,7 @@ FAULT_TEST_REPORT_JOB = f"""
 {_RANGES}, figures AS (
     SELECT metric, labels, step, increase * (span + lead + tail) / span / 120 AS value FROM edges
     UNION ALL SELECT metric, labels, step, value FROM ({_INSTANT})
+    WHERE metric <> 'broker_messages_in'
 ), minutes AS (
     SELECT coalesce(labels['namespace'], '') AS namespace, step,
         max(value) FILTER (metric = 'coordinator_workers') AS workers,
