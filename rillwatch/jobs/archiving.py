@@ -20,6 +20,7 @@ from rillwatch.operators.messages import (
 )
 from rillwatch.operators.writes import has_key
 from rillwatch.sources.archive import LAYOUTS, Archive, copy_archive
+from rillwatch.sources.concurrency import for_each
 from rillwatch.sources.datasets import read_messages, read_parquet
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import LATEST, arrival_order
@@ -135,12 +136,13 @@ def rebuild_archive(
 
     tables = Archive(spark, archive)
     tables.create(fresh)
-    report = {}
-    for table, (records, unusable) in inputs.items():
+
+    def fill(table: str) -> int:
+        records, unusable = inputs[table]
         tables[table].insert_absent(archive_rows(records, table))
-        quarantined = Table(spark, f"{quarantine}/{table}").replace(unusable)
-        report[f"rejected_{table}"] = quarantined.count()
-    return report
+        return Table(spark, f"{quarantine}/{table}").replace(unusable).count()
+
+    return {f"rejected_{table}": count for table, count in for_each(spark, inputs, fill).items()}
 
 
 def upsert_measurements(

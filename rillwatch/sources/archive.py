@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rillwatch import schemas
 from rillwatch.functions.times import DAY
+from rillwatch.sources.concurrency import for_each
 from rillwatch.sources.datasets import load
 from rillwatch.sources.tables import KeyedTable
 
@@ -73,6 +74,5 @@ def copy_archive(
 ) -> Archive:
     """An archive in ``path`` that starts as a copy of the dataset's archived tables."""
     archive = Archive(spark, path)
-    for name in tables:
-        archive[name].replace(load(spark, data_dir, f"archived_{name}"))
+    for_each(spark, tables, lambda n: archive[n].replace(load(spark, data_dir, f"archived_{n}")))
     return archive

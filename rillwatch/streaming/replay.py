@@ -1,11 +1,13 @@
 """Replaying stored logs through a live job, to backtest it or to rehearse a deployment."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillwatch.sources.concurrency import for_each
 from rillwatch.sources.files import scratch_folder
 from rillwatch.sources.topics import EARLIEST, FolderTopic
 from rillwatch.streaming.runs import StreamRun, await_all
@@ -47,22 +49,26 @@ class Replay:
         closed with the last instalment. By another column, for jobs that never wait, each log is
         cut on its own.
         """
-        instalments = int(self.spark.conf.get(INSTALMENTS_SETTING, str(DEFAULT_INSTALMENTS)))
+        spark = self.spark
+        instalments = int(spark.conf.get(INSTALMENTS_SETTING, str(DEFAULT_INSTALMENTS)))
         in_time, clock = by == "arrived_at", next(iter(inputs))
         if in_time:
             shared = _instalment(inputs[clock], F.unix_micros(by), instalments)
             numbers = dict.fromkeys(inputs, shared)
         else:
-            position = F.col(by).cast("long")
-            numbers = {n: _instalment(rows, position, instalments) for n, rows in inputs.items()}
+            place = F.col(by).cast("long")
+            numbers = for_each(spark, inputs, lambda n: _instalment(inputs[n], place, instalments))
 
         folders = {name: self.path(name) for name in (*inputs, *outputs)}
+
+        def publish(number: int, name: str) -> None:
+            due = inputs[name].where(numbers[name] == number)
+            FolderTopic(folders[name]).publish(due, f"instalment-{number}")
+
         for number in range(instalments):
-            for name, rows in inputs.items():
-                due = rows.where(numbers[name] == number)
-                FolderTopic(folders[name]).publish(due, f"instalment-{number}")
+            for_each(spark, inputs, partial(publish, number))
             if in_time and number == instalments - 1:
-                FolderTopic(folders[clock]).close(self.spark)
+                FolderTopic(folders[clock]).close(spark)
             await_all(job(self.run, **folders, **options))
         return self
 
