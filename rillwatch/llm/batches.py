@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code inside tasks, on batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -31,6 +32,8 @@ class PerWorker[T]:
         """This worker's copy."""
         slot = self._slot.value
         if "built" not in slot:
+            # What this worker built for an earlier job may still wait in a reference cycle.
+            gc.collect()
             slot["built"] = self._build(slot["data"])
         return slot["built"]
 
@@ -44,8 +47,7 @@ def map_batches(
     fields = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        # With one allocator, Arrow and NumPy reuse each other's freed memory.
-        pa.set_memory_pool(pa.system_memory_pool())
+        _use_one_allocator()
         for columns in function(batches):
             arrays = [_as_array(columns[field.name], field.type) for field in fields]
             yield pa.record_batch(arrays, schema=fields)
@@ -74,6 +76,7 @@ def text_score(function: Callable[[pa.Array], np.ndarray], text: Column) -> Colu
     _bound_arrow_batches(SparkSession.active())
 
     def score(texts: pa.Array) -> pa.Array:
+        _use_one_allocator()
         parts = runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
         return pa.array(np.concatenate([np.empty(0), *(function(texts[part]) for part in parts)]))
 
@@ -172,6 +175,11 @@ def _as_array(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def _use_one_allocator() -> None:
+    """Lets Arrow and NumPy reuse each other's freed memory."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _bound_arrow_batches(spark: SparkSession) -> None:
     """Spark's default batch suits narrow rows. Choose a smaller one unless the user has chosen."""
     if spark.conf.get(ARROW_BYTES_SETTING, None) is None:

@@ -96,9 +96,10 @@ def train_on_sentences(
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("sentences"))
     )
 
-    def top(words: DataFrame, rank: str) -> list[str]:
+    def top(words: DataFrame, rank: str, above: float = 0) -> list[str]:
+        # A filter in Spark would score every word twice, in two Python workers per task.
         chosen = words.orderBy(F.desc(rank), "word").limit(max_words)
-        return [row.word for row in chosen.collect()]
+        return [row.word for row in chosen.collect() if row[rank] > above]
 
     clean_words = counts.where("toxic = 0")
     insults, common = top(counts.where("toxic > 0"), "toxic"), top(clean_words, "sentences")
@@ -108,8 +109,8 @@ def train_on_sentences(
     for _ in range(MINING_PASSES):
         shared = _shared_margins(sentences.sparkSession, machine)
         margin = text_score(partial(_word_margins, shared), F.col("word"))
-        inside = clean_words.withColumn("margin", margin).where(F.col("margin") > CLEAN_MARGIN)
-        offenders = top(inside, "margin") + offenders
+        scored = clean_words.withColumn("margin", margin)
+        offenders = top(scored, "margin", above=CLEAN_MARGIN) + offenders
         machine = _train(kernel, insults, list(dict.fromkeys(offenders + common)), landmarks)
     return machine
 
