@@ -107,11 +107,11 @@ class NystromBasis:
         with_landmarks = [weights @ self._landmarks[features] for weights, features in parts]
         return np.array(with_landmarks) @ self._whitening
 
-    def train(self, strings: Sequence[str], signs: np.ndarray, costs: np.ndarray) -> StringMachine:
-        """The machine with the least squared hinge loss, weighted by ``costs``, plus norm."""
+    def train(self, strings: Sequence[str], signs: np.ndarray, cost: float) -> StringMachine:
+        """The machine with the least squared norm plus ``cost`` times its squared hinge loss."""
         points = np.column_stack([self.embed(strings), np.ones(len(strings))])
         points *= signs[:, None]
-        *normal, bias = _minimise_squared_hinge(points, costs)
+        *normal, bias = _minimise_squared_hinge(points, cost)
         weights = self._landmarks @ (self._whitening @ np.array(normal, np.float32))
         return StringMachine(self._kernel, self._subsequences, weights, float(bias))
 
@@ -126,18 +126,17 @@ def _project(
     return rows[known], columns[known], values[known]
 
 
-def _minimise_squared_hinge(signed: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _minimise_squared_hinge(signed: np.ndarray, cost: float) -> np.ndarray:
     """Newton's method with step halving, on the primal problem (Keerthi and DeCoste, 2005)."""
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - signed @ weights, 0) ** 2
+        return weights @ weights + cost * (np.maximum(1 - signed @ weights, 0) ** 2).sum()
 
     weights = np.zeros(signed.shape[1])
     for _ in range(NEWTON_STEPS):
-        inside = signed @ weights < 1
-        roots = np.sqrt(costs[inside])
-        scaled = signed[inside] * roots[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), roots @ scaled) - weights
+        inside = signed[signed @ weights < 1]
+        curvature = inside.T @ inside + np.eye(len(weights)) / cost
+        step = np.linalg.solve(curvature, inside.sum(axis=0)) - weights
         before = objective(weights)
         weights = min((weights + step / 2**halvings for halvings in range(6)), key=objective)
         if objective(weights) > 0.999 * before:

@@ -31,9 +31,10 @@ MAX_TRAINING_CHARS = 40
 MINING_PASSES = 2
 COST = 10.0
 DISGUISES = 6
-CLEAN_MARGIN = -1.0
+CLEAN_MARGIN, TOXIC_MARGIN = -1.0, 1.0
 CALIBRATION_STEPS = 50
-DAMPING = 0.01
+# The penalties on the squares of the two weights and of the offset.
+RIDGE = (0.3, 0.3, 0.001)
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,11 @@ class ToxicityClassifier:
         worst = partial(_worst_margins, _shared_margins(docs.sparkSession, machine))
         table = map_texts(sample, worst, "first double, second double").toArrow().sort_by("doc_id")
         margins = np.column_stack([table["first"], table["second"]])
-        return cls(machine, _platt(margins, table["label"].to_numpy()))
+        curve = _platt(margins, table["label"].to_numpy())
+        if min(curve[:2]) < 0:
+            # A worse word must never make a text look cleaner.
+            curve = _platt(margins * [1, 0], table["label"].to_numpy())
+        return cls(machine, curve)
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic. Null and empty texts score as clean words do."""
@@ -120,9 +125,8 @@ def _train(
 ) -> StringMachine:
     disguised = sorted(set(_disguises(insults)) - {*insults, *clean})
     chosen = (insults[: landmarks // 2] + clean)[:landmarks]
-    sizes = [len(insults), len(disguised), len(clean)]
-    signs, costs = np.repeat([1, 1, -1], sizes), np.repeat([COST, COST / DISGUISES, COST], sizes)
-    return NystromBasis(kernel, chosen).train(insults + disguised + clean, signs, costs)
+    signs = np.repeat([1, -1], [len(insults) + len(disguised), len(clean)])
+    return NystromBasis(kernel, chosen).train(insults + disguised + clean, signs, COST)
 
 
 def _disguises(insults: list[str]) -> Iterator[str]:
@@ -146,7 +150,7 @@ def _word_margins(shared: PerWorker[PieceCache], words: pa.Array) -> np.ndarray:
 
 
 def _worst_margins(shared: PerWorker[PieceCache], texts: pa.Array) -> Columns:
-    """The two highest margins of different words in each text; at least that of a clean word."""
+    """The two highest margins of different words in each text, kept between -1 and 1."""
     words, owners = spoken_words(texts)
     margins = _word_margins(shared, words)
     suspect = margins > CLEAN_MARGIN
@@ -154,7 +158,7 @@ def _worst_margins(shared: PerWorker[PieceCache], texts: pa.Array) -> Columns:
     first, second = np.full((2, len(texts)), CLEAN_MARGIN)
     np.maximum.at(first, owners, margins)
     np.maximum.at(second, owners, np.where(margins < first[owners], margins, CLEAN_MARGIN))
-    return {"first": first, "second": second}
+    return {"first": np.minimum(first, TOXIC_MARGIN), "second": np.minimum(second, TOXIC_MARGIN)}
 
 
 def _platt(margins: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -165,6 +169,6 @@ def _platt(margins: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     curve = np.zeros(design.shape[1])
     for _ in range(CALIBRATION_STEPS):
         likely = sigmoid(design @ curve)
-        curvature = design.T * (likely * (1 - likely)) @ design + DAMPING * np.eye(len(curve))
-        curve += np.linalg.solve(curvature, design.T @ (targets - likely))
+        curvature = design.T * (likely * (1 - likely)) @ design + np.diag(RIDGE)
+        curve += np.linalg.solve(curvature, design.T @ (targets - likely) - curve * RIDGE)
     return tuple(curve.tolist())
