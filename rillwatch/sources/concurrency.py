@@ -1,16 +1,47 @@
 """Running independent Spark actions side by side, so that one's small stages leave no core idle."""
 
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_ACTIONS_AT_ONCE = 8
+
+
+class SideBySide:
+    """Actions that run while their caller goes on. None of them outlasts the ``with`` block.
+
+    They inherit the caller's job group, so whatever cancels the caller's jobs cancels theirs.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._threads = ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE)
+        self._started: list[Future] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._threads.shutdown()
+
+    def start(self, action: Callable[[], object]) -> None:
+        """Begin ``action`` and return at once."""
+        self._started.append(self._threads.submit(inheritable_thread_target(self._spark)(action)))
+
+    def results(self) -> list:
+        """Wait for the actions' results, in the order of their starts. Raises the first error."""
+        return [future.result() for future in self._started]
+
 
 def for_each[T](
     spark: SparkSession, names: Collection[str], action: Callable[[str], T]
 ) -> dict[str, T]:
     """The result of ``action`` for each of a few names. Errors wait until all have ended."""
-    with ThreadPoolExecutor(max(len(names), 1)) as threads:
-        running = {n: threads.submit(inheritable_thread_target(spark)(action), n) for n in names}
-    return {name: future.result() for name, future in running.items()}
+    with SideBySide(spark) as actions:
+        for name in names:
+            actions.start(partial(action, name))
+        return dict(zip(names, actions.results()))

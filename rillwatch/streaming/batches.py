@@ -11,12 +11,14 @@ import logging
 import re
 from collections.abc import Callable
 from contextlib import ExitStack
-from typing import Any
+from functools import partial
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from rillwatch.sources.caching import cached
+from rillwatch.sources.concurrency import SideBySide
 from rillwatch.sources.files import Folder
 from rillwatch.sources.tables import no_rows
 from rillwatch.sources.topics import open_topic
@@ -31,27 +33,35 @@ class MicroBatch:
     """One micro-batch, with effects that are safe to repeat.
 
     Spark repeats the last batch, under the same number, if a job stops before committing it. Every
-    effect here is filed under that number and happens once.
+    effect here is filed under that number and happens once. No effect depends on another, so the
+    writes run side by side, and :meth:`finish` waits for them. Caches end with the ``with`` block.
     """
 
-    def __init__(
-        self, rows: DataFrame, number: int, folder: Folder, producer: str, caches: ExitStack
-    ):
+    def __init__(self, rows: DataFrame, number: int, folder: Folder, producer: str):
         self.rows = rows
         self.number = number
         self.written_parts: list[str] = []
         self._folder = folder
         self._producer = producer
-        self._caches = caches
+        self._caches = ExitStack()
+        self._writes = SideBySide(rows.sparkSession)
         self._counters: dict[str, int | None] = {}
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        with self._caches:
+            self._writes.__exit__(*error)
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` until the batch is done."""
         return self._caches.enter_context(cached(rows))
 
     def publish(self, records: DataFrame, address: str) -> None:
         """Send this batch's records to a topic or folder."""
-        open_topic(address).publish(records, f"{self._producer}-{self.number:012d}")
+        segment = f"{self._producer}-{self.number:012d}"
+        self._writes.start(partial(open_topic(address).publish, records, segment))
 
     def report(self, rows: DataFrame, counters: dict[str, Column]) -> dict[str, int | None]:
         """Evaluate integer aggregates over ``rows``, and :meth:`count` them."""
@@ -64,7 +74,8 @@ class MicroBatch:
         self._counters.update(values)
 
     def finish(self) -> None:
-        """Record the batch's counters."""
+        """Wait for the batch's writes and record its counters. A failed write fails the batch."""
+        self._writes.results()
         if self._counters:
             self.remember("counters", self._counters)
             log.info("%s, batch %d: %s", self._folder.path, self.number, self._counters)
@@ -95,7 +106,8 @@ class MicroBatch:
             return
         if merged := parts_before(name, self.number)[len(kept) :]:
             rows = tidy(rows.unionByName(self._read(merged, rows.schema)))
-        self._folder.write_rows_once(f"state/{part}", rows.hint("rebalance"))
+        balanced = rows.hint("rebalance")
+        self._writes.start(partial(self._folder.write_rows_once, f"state/{part}", balanced))
         self.written_parts.append(part)
 
     def _read(self, parts: list[str], schema: StructType) -> DataFrame:

@@ -108,8 +108,7 @@ class StreamRun:
         own_parts: list[str] = []
 
         def process(rows: DataFrame, number: int) -> None:
-            with ExitStack() as caches:
-                batch = MicroBatch(rows, number, folder, producer, caches)
+            with MicroBatch(rows, number, folder, producer) as batch:
                 handle(batch)
                 batch.finish()
             own_parts.extend(batch.written_parts)

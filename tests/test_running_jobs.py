@@ -12,6 +12,7 @@ from rillwatch.jobs import alerting, archiving, enrichment, monitoring, transpor
 from rillwatch.jobs.platform import start_platform
 from rillwatch.operators.messages import ALERT, MEASUREMENT
 from rillwatch.sources.archive import Archive
+from rillwatch.sources.files import Folder
 from rillwatch.sources.topics import (
     KAFKA_RECORDS,
     FolderTopic,
@@ -55,6 +56,25 @@ def test_a_crash_neither_loses_nor_repeats_an_alert(site, monkeypatch, effect):
     assert (site.total("alerts", "late"), site.total("alerts", "undecodable")) == (1, 1)
 
 
+@pytest.mark.parametrize("failing", ["state/", "/alerts"])
+def test_a_failed_write_fails_its_batch_while_the_others_happen_once(site, monkeypatch, failing):
+    job, original = (alerting.start_neighborhood_alerts, "measurements"), Folder.write_rows_once
+
+    def write(folder, name, rows):
+        if name.startswith(failing) or folder.path == f"{site.folder}{failing}":
+            raise OSError("disk full")
+        original(folder, name, rows)
+
+    site.send("measurements", measurement(0, 100), measurement(30, 150), measurement(200, 105))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(Folder, "write_rows_once", write)
+        site.process(*job, "alerts")
+    site.send("measurements", measurement(230, 170), (400, "marker"))
+    site.process(*job, "alerts")
+    alerts = ALERT.decode(site.read("alerts")).select("value", "lower", "upper")
+    assert alerts.collect() == [(150, 95, 115)]
+
+
 def test_the_tap_counts_a_repeated_batch_once_and_changes_no_row(site, monkeypatch):
     job = (transport.start_tap, "measurements", "copy")
     site.measure((0, "a", 0), (100, None, 0))
