@@ -5,8 +5,9 @@ reach the positive margin, and every word of a clean sentence must stay below th
 clean words are too many to train on at once, so Spark scores them all and sends back the worst
 offenders, which join the training set and the landmarks.
 
-A text is as toxic as its two worst words, however long it is. A logistic curve turns their margins
-into a probability (Platt, 1999).
+A text is as toxic as its three worst words, however long it is. A logistic curve turns their
+margins into a probability (Platt, 1999). Among few words a lookalike seldom turns up by chance, so
+the worst word of a short text may count for more.
 """
 
 import random
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwatch.llm.additive_model import sigmoid
-from rillwatch.llm.batches import Columns, PerWorker, map_texts, text_score
+from rillwatch.llm.batches import Columns, PerWorker, group_starts, map_texts, text_score
 from rillwatch.llm.corpus import labelled_sample, whole_text
 from rillwatch.llm.pieces import PieceCache
 from rillwatch.llm.subsequence_svm import NystromBasis, StringMachine, SubsequenceKernel
@@ -33,16 +34,23 @@ COST = 10.0
 DISGUISES = 6
 CLEAN_MARGIN, TOXIC_MARGIN = -1.0, 1.0
 CALIBRATION_STEPS = 50
-# The penalties on the squares of the two weights and of the offset.
-RIDGE = (0.3, 0.3, 0.001)
+WORST_WORDS = 3
+# A text is short unless it has as many different words as this share of the toxic examples. Beyond
+# that the labels say little about length, and padding a text lowers its score no further.
+SHORT_SHARE = 0.95
+# No text counts as shorter than a sentence.
+SENTENCE_WORDS = 10
+# The penalties on the squares of the curve's weights and of its offset.
+WEIGHT_RIDGE, OFFSET_RIDGE = 0.3, 0.001
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A ``machine`` for words, and a ``curve``: the weights of two margins, and an offset."""
+    """A ``machine`` for words, and a ``curve``: the weights of the evidence, and an offset."""
 
     machine: StringMachine | None
     curve: tuple[float, ...] = ()
+    long_text_words: float = SENTENCE_WORDS
 
     @classmethod
     def fit(
@@ -63,25 +71,29 @@ class ToxicityClassifier:
         machine = train_on_sentences(label_sentences(sample), kernel, max_words, landmarks)
         if machine is None:
             return cls(None)
-        worst = partial(_worst_margins, _shared_margins(docs.sparkSession, machine))
-        table = map_texts(sample, worst, "first double, second double").toArrow().sort_by("doc_id")
-        margins = np.column_stack([table["first"], table["second"]])
-        curve = _platt(margins, table["label"].to_numpy())
-        if min(curve[:2]) < 0:
-            # A worse word must never make a text look cleaner.
-            curve = _platt(margins * [1, 0], table["label"].to_numpy())
-        return cls(machine, curve)
+        shared = _shared_margins(docs.sparkSession, machine)
+
+        def measure(texts: pa.Array) -> Columns:
+            worst, different = _worst_words(shared, texts)
+            return {"worst": worst.tolist(), "different": different}
+
+        measured = map_texts(sample, measure, "worst array<double>, different long")
+        table = measured.toArrow().sort_by("doc_id")
+        different, toxic = table["different"].to_numpy(), table["label"].to_numpy()
+        long = max(float(np.quantile(different[toxic == 1], SHORT_SHARE)), SENTENCE_WORDS)
+        evidence = _evidence(np.array(table["worst"].to_pylist()), different, long)
+        return cls(machine, rising_curve(evidence, toxic), long)
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic. Null and empty texts score as clean words do."""
         if self.machine is None:
             return F.lit(0.0)
         shared = _shared_margins(SparkSession.active(), self.machine)
-        first, second, offset = self.curve
+        (*weights, offset), long = self.curve, self.long_text_words
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            worst = _worst_margins(shared, texts)
-            return sigmoid(first * worst["first"] + second * worst["second"] + offset)
+            evidence = _evidence(*_worst_words(shared, texts), long)
+            return sigmoid((evidence * weights).sum(axis=1) + offset)
 
         return text_score(probabilities, whole_text(text))
 
@@ -149,26 +161,48 @@ def _word_margins(shared: PerWorker[PieceCache], words: pa.Array) -> np.ndarray:
     return shared.get()(words.cast(pa.large_string())).to_numpy()
 
 
-def _worst_margins(shared: PerWorker[PieceCache], texts: pa.Array) -> Columns:
-    """The two highest margins of different words in each text, kept between -1 and 1."""
+def _worst_words(shared: PerWorker[PieceCache], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Of each text's different words: how far the worst exceed the clean margin, and the count."""
     words, owners = spoken_words(texts)
-    margins = _word_margins(shared, words)
-    suspect = margins > CLEAN_MARGIN
-    margins, owners = margins[suspect], owners[suspect]
-    first, second = np.full((2, len(texts)), CLEAN_MARGIN)
-    np.maximum.at(first, owners, margins)
-    np.maximum.at(second, owners, np.where(margins < first[owners], margins, CLEAN_MARGIN))
-    return {"first": np.minimum(first, TOXIC_MARGIN), "second": np.minimum(second, TOXIC_MARGIN)}
+    coded = words.dictionary_encode()
+    uses = np.sort(owners.astype(np.int64) << 32 | coded.indices.to_numpy())
+    owners, codes = np.divmod(uses[group_starts(uses)], 1 << 32)
+    different = np.bincount(owners, minlength=len(texts))
+    margins = np.minimum(_word_margins(shared, coded.dictionary), TOXIC_MARGIN)[codes]
+
+    suspects = np.flatnonzero(margins > CLEAN_MARGIN)
+    suspects = suspects[np.lexsort((-margins[suspects], owners[suspects]))]
+    margins, owners = margins[suspects], owners[suspects]
+    ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    worst = ranks < WORST_WORDS
+    excess = np.zeros((len(texts), WORST_WORDS))
+    excess[owners[worst], ranks[worst]] = margins[worst] - CLEAN_MARGIN
+    return excess, different
+
+
+def _evidence(worst: np.ndarray, different: np.ndarray, long: float) -> np.ndarray:
+    """The worst words, and the first again, scaled by how short its text is. Zeros if all clean."""
+    brevity = np.log(long / different.clip(SENTENCE_WORDS, long))
+    return np.column_stack([worst, worst[:, 0] * brevity])
+
+
+def rising_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Weights and an offset such that a worse word never makes a text look cleaner."""
+    used = np.ones(evidence.shape[1])
+    while (curve := _platt(evidence * used, labels))[:-1].min() < 0:
+        used[curve[:-1].argmin()] = 0
+    return tuple(curve.tolist())
 
 
-def _platt(margins: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+def _platt(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """A logistic fit to targets that are drawn towards one half, so that it stays finite."""
     ones = labels.sum()
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
-    design = np.column_stack([margins, np.ones(len(margins))])
+    design = np.column_stack([evidence, np.ones(len(evidence))])
+    ridge = np.append(np.full(evidence.shape[1], WEIGHT_RIDGE), OFFSET_RIDGE)
     curve = np.zeros(design.shape[1])
     for _ in range(CALIBRATION_STEPS):
         likely = sigmoid(design @ curve)
-        curvature = design.T * (likely * (1 - likely)) @ design + np.diag(RIDGE)
-        curve += np.linalg.solve(curvature, design.T @ (targets - likely) - curve * RIDGE)
-    return tuple(curve.tolist())
+        curvature = design.T * (likely * (1 - likely)) @ design + np.diag(ridge)
+        curve += np.linalg.solve(curvature, design.T @ (targets - likely) - curve * ridge)
+    return curve

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillwatch.llm import queries
 from rillwatch.llm.corpus import load
 from rillwatch.llm.subsequence_svm import NystromBasis, SubsequenceKernel
-from rillwatch.llm.toxicity import ToxicityClassifier
+from rillwatch.llm.toxicity import ToxicityClassifier, rising_curve
 from tests.llm.support import Prose, documents, frame, odd_rows, tuples
 
 INSULTS = ["blockhead", "nitwit", "numbskull", "dimwit"]
@@ -74,6 +74,20 @@ def test_disguised_insults_are_caught_anywhere_in_a_long_text(spark, classifier)
     assert missed == []
 
 
+def test_padding_a_long_text_does_not_lower_its_score(spark, classifier):
+    paddings = (" ".join(map(str, range(count))) for count in (100, 50_000))
+    rows = [(n, f"nitwit {padding}") for n, padding in enumerate(paddings)]
+    (_, shorter), (_, longer) = scores(spark, classifier, rows)
+    assert shorter == longer > 0.3
+
+
+def test_evidence_that_points_the_wrong_way_gets_no_weight():
+    toxic = np.arange(200) % 2
+    evidence = np.column_stack([toxic, 1 - toxic]) + np.random.default_rng(1).random((200, 2))
+    helpful, misleading, _ = rising_curve(evidence, toxic)
+    assert helpful > 0 and misleading == 0
+
+
 def test_clean_and_odd_texts_pass(spark, classifier):
     prose = Prose(15)
     rows = [(n, prose.text()) for n in range(200)] + [(200, "harmless bystander")] + odd_rows()
