@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillwatch import schemas
 from rillwatch.functions.times import ALLOWED_LATENESS, HOUR, QUARTER_HOUR, micros
-from rillwatch.operators.messages import ALERT, MEASUREMENT, accepted, is_rejected
+from rillwatch.operators.messages import ALERT, MEASUREMENT, MessageFormat, accepted, is_rejected
 from rillwatch.operators.neighborhood import (
     CORE_COLUMNS,
     EVENT_ORDER,
@@ -22,9 +22,9 @@ from rillwatch.operators.writes import first_write_wins
 from rillwatch.sources.datasets import read_parquet
 from rillwatch.sources.tables import Table
 from rillwatch.sources.topics import arrival_order, heartbeats
-from rillwatch.streaming import aggregates
 from rillwatch.streaming.batches import MicroBatch
-from rillwatch.streaming.clocks import PARTITION_LAG, Clock, Horizon
+from rillwatch.streaming.clocks import Clock, Horizon
+from rillwatch.streaming.episodes import finished_episodes
 from rillwatch.streaming.forecasts import continue_forecasts
 from rillwatch.streaming.inputs import Input, records_of
 from rillwatch.streaming.neighborhood import continue_alerts, continue_averages
@@ -32,6 +32,9 @@ from rillwatch.streaming.runs import StreamRun
 from rillwatch.streaming.settling import alert_followups
 from rillwatch.streaming.state import release
 
+# An alert is raised well after the measurement that it is about, so it may be much later.
+ALERT_LATENESS = HOUR
+
 
 def start_neighborhood_alerts(
     run: StreamRun,
@@ -114,13 +117,23 @@ def start_alert_episodes(
     *,
     alerts: str,
     episodes: str,
+    late: str | None = None,
     gap: timedelta = QUARTER_HOUR,
-    lateness: timedelta = aggregates.ALERT_LATENESS,
-    lag: timedelta = PARTITION_LAG,
+    lateness: timedelta = ALERT_LATENESS,
 ) -> list[StreamingQuery]:
-    """Fold live alerts into one incident per run of alerts, and append each when it is over."""
-    finished = aggregates.alert_episodes(run.subscribe("alerts", alerts), gap, lateness, lag)
-    return [run.publish("episodes", finished, episodes)]
+    """Fold live alerts into one incident per run of alerts, and append each when it is over.
+
+    Late alerts are counted and go to ``late``, by default a folder in the checkpoint.
+    """
+
+    def handle(batch: MicroBatch) -> None:
+        clock = Clock(batch, ["alerts"], lateness, run.max_lag)
+        raised, horizon = _decode_batch(batch, clock, ALERT)
+        batch.publish(raised.where(clock.is_late()), late or f"{run.checkpoint}/late")
+        finished = finished_episodes(batch, raised.where(~clock.is_late()), horizon, gap)
+        batch.publish(finished, episodes)
+
+    return [run.consume("episodes", {"alerts": Input(alerts)}, handle)]
 
 
 def start_alert_followups(
@@ -131,7 +144,7 @@ def start_alert_followups(
     followups: str,
     late: str | None = None,
     within: timedelta = QUARTER_HOUR,
-    lateness: timedelta = aggregates.ALERT_LATENESS,
+    lateness: timedelta = ALERT_LATENESS,
     patience: timedelta = 3 * HOUR,
 ) -> list[StreamingQuery]:
     """Tell for each live alert whether, and when, the sensor returned to its band.
@@ -176,8 +189,10 @@ def backfill_alerts(
     return {"alerts": found.count(), "unusable": unusable, "json_folders": lines.folders()}
 
 
-def _decode_batch(batch: MicroBatch, clock: Clock) -> tuple[DataFrame, Horizon]:
-    """A batch's measurements and its horizon, having counted the undecodable and the late."""
-    inspected = batch.cache(MEASUREMENT.inspect(batch.rows).drop("payload"))
+def _decode_batch(
+    batch: MicroBatch, clock: Clock, kind: MessageFormat = MEASUREMENT
+) -> tuple[DataFrame, Horizon]:
+    """A batch's decoded messages and its horizon, having counted the undecodable and the late."""
+    inspected = batch.cache(kind.inspect(batch.rows).drop("payload"))
     counted = {"undecodable": is_rejected(), "late": F.col("reason").isNull() & clock.is_late()}
     return accepted(inspected), clock.advance(inspected, counted)

@@ -12,15 +12,17 @@ from rillwatch.operators import metrics, summaries
 from rillwatch.operators.messages import MEASUREMENT
 from rillwatch.operators.outages import merge_spans, presence_spans, revised_outages
 from rillwatch.operators.phases import phase_report
+from rillwatch.operators.writes import has_key
 from rillwatch.sources.datasets import read_parquet
 from rillwatch.sources.tables import KeyedTable, Table
+from rillwatch.sources.topics import is_heartbeat
 from rillwatch.streaming import aggregates
 from rillwatch.streaming.batches import MicroBatch
-from rillwatch.streaming.clocks import PARTITION_LAG, Clock
+from rillwatch.streaming.clocks import Clock
 from rillwatch.streaming.inputs import Input
 from rillwatch.streaming.runs import StreamRun
 from rillwatch.streaming.settling import cell_windows
-from rillwatch.streaming.silences import MAX_SILENCE, confirmed, silence_reports
+from rillwatch.streaming.silences import MAX_SILENCE, silence_reports
 
 
 def build_dashboard(
@@ -85,18 +87,26 @@ def start_silence_watch(
     *,
     measurements: str,
     silences: str,
+    late: str | None = None,
     limit: timedelta = MAX_SILENCE,
     lateness: timedelta = ALLOWED_LATENESS,
-    lag: timedelta = PARTITION_LAG,
 ) -> list[StreamingQuery]:
-    """Keep a table of sensors' silences, with a null ``resumed_at`` while one lasts."""
+    """Keep a table of sensors' silences, with a null ``resumed_at`` while one lasts.
+
+    Only signs of life and heartbeats move the clock. Late rows are counted and go to ``late``, by
+    default a folder in the checkpoint.
+    """
     table = KeyedTable(run.spark, silences, ["sensor_id", "last_seen"], time="last_seen")
 
     def handle(batch: MicroBatch) -> None:
-        table.upsert(confirmed(batch.cache(batch.rows), limit))
+        rows, clock = batch.cache(batch.rows), Clock(batch, ["measurements"], lateness, run.max_lag)
+        is_sign = has_key(["sensor_id", "ts"]) & ~clock.is_late()
+        horizon = clock.advance(rows, {"late": clock.is_late()}, by=is_sign | is_heartbeat())
+        batch.publish(rows.where(clock.is_late()), late or f"{run.checkpoint}/late")
+        table.upsert(batch.cache(silence_reports(batch, rows.where(is_sign), horizon, limit)))
 
-    log = run.subscribe("measurements", measurements, schemas.MEASUREMENTS)
-    return [run.each_batch("silences", silence_reports(log, limit, lateness, lag), handle)]
+    log = Input(measurements, schemas.MEASUREMENTS)
+    return [run.consume("silences", {"measurements": log}, handle)]
 
 
 def start_cell_windows(
@@ -137,7 +147,7 @@ def start_arrival_delays(
     measurements: str,
     delays: str,
     lateness: timedelta = ALLOWED_LATENESS,
-    lag: timedelta = PARTITION_LAG,
+    lag: timedelta = aggregates.PARTITION_LAG,
 ) -> list[StreamingQuery]:
     """Keep a table of how long measurements take to arrive, to choose the allowed lateness by."""
     log = run.subscribe("measurements", measurements, schemas.MEASUREMENTS)

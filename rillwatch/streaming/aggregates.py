@@ -8,22 +8,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwatch.functions.alerts import severity
 from rillwatch.functions.times import (
     ALLOWED_LATENESS,
+    DAY,
     HOUR,
     MILLISECOND,
-    QUARTER_HOUR,
     elapsed,
     floor_div,
     interval,
 )
-from rillwatch.operators.messages import ALERT
 from rillwatch.operators.writes import has_key
-from rillwatch.streaming.clocks import PARTITION_LAG, on_time, with_arrival_watermark
+from rillwatch.streaming.clocks import with_arrival_watermark
 
-# An alert is raised well after the measurement that it is about, so it may be much later.
-ALERT_LATENESS = HOUR
+# Spark's own watermark follows the fastest partition. Running totals do not wait for it, so it can
+# be held back for as long as a topic keeps its records.
+PARTITION_LAG = 7 * DAY
 
 
 def current_values(measurements: DataFrame) -> DataFrame:
@@ -57,28 +56,3 @@ def arrival_delays(
         )
         .select(F.col("window.start").alias("hour_start"), "points", "late", *levels)
     )
-
-
-def alert_episodes(
-    alert_messages: DataFrame,
-    gap: timedelta = QUARTER_HOUR,
-    lateness: timedelta = ALERT_LATENESS,
-    lag: timedelta = PARTITION_LAG,
-) -> DataFrame:
-    """One row per run of a sensor's alerts that follow each other by less than ``gap``."""
-    score = severity(F.col("value"), F.col("lower"), F.col("upper"))
-    # Sessions that merely touch are merged, so the window ends just short of the gap.
-    episode = F.session_window("ts", interval(gap - timedelta.resolution))
-    return (
-        on_time(ALERT.inspect(alert_messages), "alerts", F.col("reason").isNull(), lateness, lag)
-        .groupBy("sensor_id", "ts")
-        .agg(F.min_by(score, "seq").alias("severity"))
-        .groupBy("sensor_id", episode)
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("alerts"),
-            F.max("severity").alias("max_severity"),
-        )
-        .drop("session_window")
-    )

@@ -23,8 +23,6 @@ from rillwatch.sources.topics import END_OF_TIME_MICROS
 from rillwatch.streaming.batches import MicroBatch
 
 BEGINNING_MICROS = -END_OF_TIME_MICROS
-# Spark's own watermark follows the fastest partition, so it is held back by a fixed time instead.
-PARTITION_LAG = timedelta(seconds=30)
 
 
 @dataclass(frozen=True)
@@ -58,10 +56,13 @@ class Clock:
         """Whether a row arrived too long after its event time, or was read after that settled."""
         return is_late(self._lateness) | self._horizon(self._time).had_passed("ts")
 
-    def advance(self, rows: DataFrame, conditions: dict[str, Column]) -> Horizon:
-        """Move on by the batch's ``rows``, and count those that meet the ``conditions``."""
+    def advance(
+        self, rows: DataFrame, conditions: dict[str, Column], by: Column | None = None
+    ) -> Horizon:
+        """Move on by the batch's ``rows``, or those that ``by`` picks; count the ``conditions``."""
         counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-        latest = F.max(F.unix_micros("arrived_at")).alias("latest")
+        arrival = F.unix_micros("arrived_at")
+        latest = F.max(arrival if by is None else F.when(by, arrival)).alias("latest")
         partitions = rows.groupBy("input", "source_partition")
         found = partitions.agg(latest, F.count("*").alias("received"), *counts).collect()
         for row in found:
@@ -92,15 +93,3 @@ def with_arrival_watermark(
     # No filter is pushed below an observation, so none can hide a heartbeat from the watermark.
     counted = clocked.observe(name, F.count("*").alias("received"), F.count_if(keep).alias("kept"))
     return counted.where(keep)
-
-
-def on_time(
-    stream: DataFrame, name: str, keep: Column, lateness: timedelta, lag: timedelta
-) -> DataFrame:
-    """The rows that satisfy ``keep`` and are not late, with ``ts`` as the watermarked column.
-
-    Aggregates over ``ts`` then finish and forget by the arrival clock, ``lag`` behind the fastest.
-    """
-    kept = with_arrival_watermark(stream, name, keep & ~is_late(lateness), lateness + lag)
-    marked = kept.withMetadata("ts", kept.schema["arrived_at"].metadata)
-    return marked.withColumn("arrived_at", F.timestamp_micros(F.unix_micros("arrived_at")))

@@ -1,111 +1,47 @@
 """Noticing that a sensor has gone quiet, which takes a timer since no row announces it.
 
-Rows shrink to spans of activity before the shuffle, so a busy sensor brings only a few rows to
-its grouped state. That state is the spans whose gaps are not yet certain; usually there is one.
+No silence fits inside a block of time as long as the limit, so a block's first and last sign of
+life say all about it, and a busy sensor brings only a few rows to its window. A batch looks up only
+the sensors that it hears from or whose timers run out.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType
 
-from rillwatch.functions.times import ALLOWED_LATENESS, CALENDAR, elapsed, is_late, micros, to_epoch
-from rillwatch.operators.writes import has_key
-from rillwatch.schemas import LONG, TEXT, TIME, record
-from rillwatch.sources.topics import is_heartbeat
-from rillwatch.streaming.clocks import PARTITION_LAG, with_arrival_watermark
+from rillwatch.functions.times import CALENDAR, elapsed, micros, shifted, to_epoch
+from rillwatch.streaming.batches import MicroBatch
+from rillwatch.streaming.clocks import Horizon
+from rillwatch.streaming.state import KeyedState, hold, release
 
 MAX_SILENCE = timedelta(minutes=90)
 
-# Event times cross into Python as epoch microseconds, since pandas cannot hold every year.
-_SPAN = record(sensor_id=TEXT, first=LONG, last=LONG, arrived_at=TIME)
-_REPORT = record(sensor_id=TEXT, last_seen=LONG, resumed_at=LONG, at_close=BooleanType())
-
 
 def silence_reports(
-    measurements: DataFrame,
-    limit: timedelta = MAX_SILENCE,
-    lateness: timedelta = ALLOWED_LATENESS,
-    lag: timedelta = PARTITION_LAG,
+    batch: MicroBatch, signs: DataFrame, horizon: Horizon, limit: timedelta = MAX_SILENCE
 ) -> DataFrame:
     """Report each silence longer than ``limit`` while it lasts, and again with its ``resumed_at``.
 
-    Pass every micro-batch of the result through :func:`confirmed`.
+    Closing the topic runs out every timer. A sensor counts as silent then only if the others went
+    on for longer than ``limit`` without it.
     """
-    alive = has_key(["sensor_id", "ts"]) & ~is_late(lateness)
-    block, instant = to_epoch("ts", limit).alias("block"), F.unix_micros("ts").alias("at")
-    signs = measurements.where(alive | is_heartbeat())
-    spans = signs.select("sensor_id", block, instant, "arrived_at").mapInArrow(_spans, _SPAN)
-    reports = (
-        with_arrival_watermark(spans, "spans", has_key(["sensor_id"]), lateness + lag)
-        .groupBy("sensor_id")
-        .applyInPandasWithState(
-            partial(_watch, limit=micros(limit)),
-            outputStructType=_REPORT,
-            stateStructType="firsts array<long>, lasts array<long>, reported boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    spans = batch.cache(
+        release(batch, signs.select("sensor_id", "ts"), horizon)
+        .groupBy("sensor_id", to_epoch("ts", limit).alias("block"))
+        .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+        .drop("block")
     )
-    return reports.withColumns({n: F.timestamp_micros(n) for n in ("last_seen", "resumed_at")})
-
-
-def confirmed(reports: DataFrame, limit: timedelta = MAX_SILENCE) -> DataFrame:
-    """Drop the reports that only the closing of the topic caused.
-
-    Closing fires every sensor's timer. A sensor counts as silent then only if the others went on
-    for longer than ``limit`` without it.
-    """
-    end = reports.agg(F.max("last_seen")).scalar()
-    outlasted = elapsed("last_seen", end) > micros(limit)
-    return reports.where(~F.col("at_close") | outlasted).drop("at_close")
-
-
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """No silence fits inside a block, so its first and last sign of life say all about it."""
-    names = {"at_min": "first", "at_max": "last", "arrived_at_max": "arrived_at"}
-    for batch in batches:
-        blocks = pa.table(batch).group_by(["sensor_id", "block"], use_threads=False)
-        spans = blocks.aggregate([("at", "min"), ("at", "max"), ("arrived_at", "max")])
-        yield from spans.select(["sensor_id", *names]).rename_columns(names).to_batches()
-
-
-def _watch(
-    key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState, limit: int
-) -> Iterator[pd.DataFrame]:
-    firsts, lasts, reported = state.getOption or ([], [], False)
-    spans = list(zip(firsts, lasts))
-    for batch in batches:
-        spans = _bridged([*spans, *zip(batch["first"].tolist(), batch["last"].tolist())], limit)
-
-    now, reports = state.getCurrentWatermarkMs() * 1000, []
-    while len(spans) > 1 and spans[1][0] <= now:
-        reports.append((*key, spans.pop(0)[1], spans[0][0], False))
-        reported = False
-    last_seen = spans[0][1]
-    if not reported and last_seen + limit <= now:
-        reports.append((*key, last_seen, None, now > micros(CALENDAR)))
-        reported = True
-
-    state.update(([first for first, _ in spans], [last for _, last in spans], reported))
-    if not reported or len(spans) > 1:
-        state.setTimeoutTimestamp((spans[1][0] if reported else last_seen + limit) // 1000)
-    if reports:
-        yield pd.DataFrame(reports, columns=_REPORT.names, dtype=object)
-
-
-def _bridged(spans: list[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
-    """Sort spans, and join those with no more than ``limit`` between them."""
-    merged: list[tuple[int, int]] = []
-    for first, last in sorted(spans):
-        if merged and first - merged[-1][1] <= limit:
-            merged[-1] = (merged[-1][0], max(last, merged[-1][1]))
-        else:
-            merged.append((first, last))
-    return merged
+    latest = spans.groupBy("sensor_id").agg(F.max("last_seen").alias("last_seen"))
+    deadline, state = shifted("last_seen", limit), KeyedState(batch, "last_seen", ["sensor_id"])
+    state.write(latest)
+    expired = hold(batch, "timers", latest, deadline, horizon).where(horizon.has_passed(deadline))
+    known = state.read(latest.schema, latest.union(expired))
+
+    history = spans.unionByName(known, allowMissingColumns=True)
+    overdue = horizon.has_passed(deadline)
+    if horizon.after > micros(CALENDAR):
+        overdue = deadline < history.agg(F.max("last_seen")).scalar()
+    in_time = Window.partitionBy("sensor_id").orderBy("last_seen")
+    gaps = history.withColumn("resumed_at", F.lead("first_seen").over(in_time)).drop("first_seen")
+    return gaps.where(F.coalesce(elapsed("last_seen", "resumed_at") > micros(limit), overdue))

@@ -45,11 +45,15 @@ class KeyedState:
 
 def hold(batch: MicroBatch, name: str, rows: DataFrame, due: Column, horizon: Horizon) -> DataFrame:
     """Keep ``rows`` until the horizon passes their ``due`` time; returns them with those held."""
-    rows = rows.withColumn(_DUE, F.unix_micros(due))
-    pending = F.col(_DUE) >= horizon.after
-    batch.carry(name, rows.where(pending), lambda merged: merged.where(pending))
-    waiting = batch.carried(name, rows.schema).where(F.col(_DUE) >= horizon.before)
-    return waiting.unionByName(rows).drop(_DUE)
+    timed, pending = rows.withColumn(_DUE, F.unix_micros(due)), F.col(_DUE) >= horizon.after
+    batch.carry(name, timed.where(pending), lambda merged: merged.where(pending))
+    return held(batch, name, rows.schema, horizon).unionByName(rows)
+
+
+def held(batch: MicroBatch, name: str, schema: StructType, horizon: Horizon) -> DataFrame:
+    """The rows that earlier batches gave to :func:`hold`, and that were not due before this one."""
+    timed = batch.carried(name, StructType([*schema, StructField(_DUE, LongType())]))
+    return timed.where(F.col(_DUE) >= horizon.before).drop(_DUE)
 
 
 def release(

@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,44 @@ def test_sparks_own_watermark_allows_for_a_lagging_partition(site):
     assert site.table("delays").sort("hour_start").select("points").collect() == [(1,), (2,)]
 
 
+def test_arrival_delays_count_a_partition_that_is_read_a_day_behind(site):
+    for row in [(90_000, "fast", 90_000), (90_001, "fast", 90_001), (10, "slow", 10)]:
+        site.measure(row)
+        site.process(monitoring.start_arrival_delays, "measurements", "delays")
+    assert site.table("delays").sort("hour_start").select("points").collect() == [(1,), (2,)]
+
+
+def test_an_episode_waits_for_the_slowest_partition_and_grows_across_batches(site):
+    def alert(seconds, value=9, late_by=0):
+        return seconds + late_by, {**measurement(seconds, value)[1], "min": 0, "max": 2}
+
+    def deliver(*messages):
+        site.send("alerts", *messages, partition=0)
+        job = (alerting.start_alert_episodes, "alerts", "episodes", "late")
+        site.process(*job, lateness=timedelta(seconds=60))
+
+    site.send("alerts", alert(0), (1300, "marker"), partition=1)
+    deliver(alert(100), (800, "marker"))
+    deliver(alert(999), alert(999, value=99), alert(500, late_by=600))
+    deliver(alert(1899), (5000, "marker"))
+    episodes = site.read("episodes").sort("first_ts").toArrow().to_pydict()
+    assert episodes["last_ts"] == [at(999), at(1899)] and episodes["alerts"] == [3, 1]
+    assert len(set(episodes["max_severity"])) == 1
+    assert site.read("late").count() == site.total("episodes", "late") == 1
+
+
+def test_a_sensor_on_a_lagging_partition_is_not_called_silent(site):
+    job = (monitoring.start_silence_watch, "measurements", "silences", "late")
+    site.measure((0, "slow", 0), (0, "gone", 0), (5200, "other", 5200), partition=0)
+    site.measure((5700, "fast", 5700), partition=1)
+    site.process(*job)
+    site.measure((5300, "slow", 5300), (5400, "gone", 5000), (5700, "other", 5700), partition=0)
+    site.process(*job)
+    silent = rows_of(site.table("silences"))
+    assert silent == [{"sensor_id": "gone", "last_seen": at(0), "resumed_at": None}]
+    assert site.read("late").select("sensor_id").collect() == [("gone",)]
+
+
 def test_an_alert_read_two_hours_behind_the_measurements_is_followed_up(spark, site):
     job = (alerting.start_alert_followups, "alerts", "measurements", "followups")
     site.measure((60, "a", 60), (120, "a", 120), (7300, "a", 7300))
