@@ -149,8 +149,9 @@ def start_alert_followups(
 ) -> list[StreamingQuery]:
     """Tell for each live alert whether, and when, the sensor returned to its band.
 
-    Time follows the slower input, unless that has been silent for longer than ``patience``. Late
-    rows of either input are counted and go to ``late``, by default a folder in the checkpoint.
+    Time follows the slower input, unless that has been silent for longer than ``patience``, and
+    never passes a backlog. Late rows of either input are counted and go to ``late``, by default a
+    folder in the checkpoint.
     """
     inputs = {"measurements": Input(measurements, schemas.MEASUREMENTS), "alerts": Input(alerts)}
 

@@ -11,7 +11,7 @@ topic may deliver a record twice, and is then the same both times.
 
 import json
 from dataclasses import dataclass, field
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qsl, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,18 +85,16 @@ class FolderTopic:
         reader = spark.readStream.schema(self._stored).option("recursiveFileLookup", "true")
         if max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
-        stream = reader.parquet(self.path)
-        if skipped := ", ".join(f"{key}L" for key in json.loads(progress.read_text("start"))):
-            stream = stream.where(f"xxhash64(_metadata.file_path) NOT IN ({skipped})")
-        return stream.withColumn(FILE, F.col("_metadata.file_path"))
+        return _subscribed(reader.parquet(self.path), progress)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records published so far, without heartbeats."""
         return read_parquet(spark, self.path, self.schema).where(~is_heartbeat())
 
     def read_files(self, spark: SparkSession, files: list[str]) -> DataFrame:
-        """The records in some of the topic's files, with their envelopes."""
-        return spark.read.schema(self._stored).parquet(*files)
+        """The records in some of the topic's files, with their envelopes and their file."""
+        records = spark.read.schema(self._stored).parquet(*files)
+        return records.withColumn(FILE, F.col("_metadata.file_path"))
 
     def publish(self, records: DataFrame, segment: str) -> None:
         """Add records as one segment, unless a segment of that name is already there."""
@@ -169,15 +167,39 @@ class KafkaExport:
         self, spark: SparkSession, start: str, progress_dir: str, max_bytes: int | None = None
     ) -> DataFrame:
         """The mirrored topic as a stream."""
-        records = FolderTopic(self.path, StructType.fromDDL(KAFKA_RECORDS))
-        return kafka_messages(records.subscribe(spark, start, progress_dir, max_bytes))
+        return kafka_messages(self._records.subscribe(spark, start, progress_dir, max_bytes), FILE)
+
+    def read_files(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        """The messages in some of the folder's files, with their envelopes and their file."""
+        return kafka_messages(self._records.read_files(spark, files), FILE)
+
+    @property
+    def _records(self) -> FolderTopic:
+        return FolderTopic(self.path, StructType.fromDDL(KAFKA_RECORDS))
 
 
 Topic = FolderTopic | KafkaTopic | KafkaExport
 
 
-def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages in their envelopes.
+def subscribed_files(
+    spark: SparkSession, path: str, progress_dir: str, since_micros: int
+) -> dict[str, int]:
+    """When each file of a subscription was written, from ``since_micros`` on. None is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup="true")
+    written = F.unix_micros("modificationTime")
+    recent = _subscribed(files, Folder(spark, progress_dir)).where(written >= since_micros)
+    return {unquote(file): time for file, time in recent.select(FILE, written).collect()}
+
+
+def _subscribed(rows: DataFrame, progress: Folder) -> DataFrame:
+    """``rows`` with their file, less those of the files that a subscription has skipped."""
+    if skipped := ", ".join(f"{key}L" for key in json.loads(progress.read_text("start"))):
+        rows = rows.where(f"xxhash64(_metadata.file_path) NOT IN ({skipped})")
+    return rows.withColumn(FILE, F.col("_metadata.file_path"))
+
+
+def kafka_messages(records: DataFrame, *kept: str) -> DataFrame:
+    """Kafka records as messages in their envelopes, followed by the columns ``kept``.
 
     A record that one of our jobs sent gets its ``seq`` and ``arrived_at`` back from its headers.
     Any other gets a ``seq`` that is unique and rises within its partition, and the broker's time.
@@ -195,6 +217,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("payload"),
         F.coalesce(header("source"), "partition").alias("source_partition"),
         record_key(seq, F.col("value")).alias("record_key"),
+        *kept,
     )
 
 

@@ -21,7 +21,7 @@ from rillwatch.sources.caching import cached
 from rillwatch.sources.concurrency import SideBySide
 from rillwatch.sources.files import Folder
 from rillwatch.sources.tables import no_rows
-from rillwatch.sources.topics import open_topic
+from rillwatch.sources.topics import END_OF_TIME_MICROS, open_topic
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,8 @@ class MicroBatch:
     def __init__(self, rows: DataFrame, number: int, folder: Folder, producer: str):
         self.rows = rows
         self.number = number
+        # No record that a limit in bytes has left to later batches arrived before this time.
+        self.backlog_micros = END_OF_TIME_MICROS
         self.written_parts: list[str] = []
         self._folder = folder
         self._producer = producer
@@ -90,6 +92,18 @@ class MicroBatch:
             return initial
         return json.loads(self._folder.read_text(f"{name}/{self.number - 1:012d}.json"))
 
+    def observe(self, name: str, look: Callable[[Any], Any], initial: Any) -> Any:
+        """What ``look`` makes of the previous batch's finding; the same if the batch repeats."""
+        previous, own = (f"{name}/{number:012d}.json" for number in (self.number - 1, self.number))
+        if not self._folder.has(own):
+            before = self.recall(name, initial) if self._folder.has(previous) else initial
+            self.remember(name, look(before))
+        return json.loads(self._folder.read_text(own))
+
+    def is_claimed(self, name: str) -> bool:
+        """Whether any batch so far has asked for ``name``."""
+        return self._folder.has(f"claims/{name}")
+
     def claim(self, name: str) -> bool:
         """Whether this is the first batch to ask for ``name``."""
         self._folder.write_text_once(f"claims/{name}", str(self.number))

@@ -4,7 +4,7 @@ Device clocks cannot be trusted to say so: one that runs far ahead would push an
 watermark past everybody else's rows. The broker's clock can. A row is late if it arrives more
 than the allowed lateness after its event time, so once the arrival clock shows ``A``, no on-time
 row before ``A - lateness`` can follow. Results then depend on the rows alone, and not on where
-micro-batches happen to end.
+micro-batches happen to end. For the same reason the clock never passes an unread backlog.
 
 Partitions are read at their own pace, so the clock is that of the slowest. One that falls more than
 ``max_lag`` behind the fastest counts as quiet, and holds nobody back. If it then does deliver rows
@@ -70,7 +70,8 @@ class Clock:
                 reached, partition = self._reached[row.input], str(row.source_partition or 0)
                 reached[partition] = max(row.latest, reached.get(partition, row.latest))
         times = [t for seen in self._reached.values() for t in seen.values() or [BEGINNING_MICROS]]
-        time = max(self._time, min(times), max(times) - micros(self._max_lag))
+        slowest = max(min(times), max(times) - micros(self._max_lag))
+        time = max(self._time, min(slowest, self._batch.backlog_micros))
 
         self.received = sum(row.received for row in found)
         self._batch.count(**{name: sum(row[name] for row in found) for name in conditions})

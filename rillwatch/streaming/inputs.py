@@ -14,7 +14,18 @@ from rillwatch.functions.times import DAY, micros
 from rillwatch.operators.messages import MEASUREMENT, UPDATE, accepted, is_rejected
 from rillwatch.operators.packets import inspect_packets, packet_readings
 from rillwatch.sources.files import Folder
-from rillwatch.sources.topics import FILE, FolderTopic, Topic, is_heartbeat, open_topic, record_key
+from rillwatch.sources.topics import (
+    END_OF_TIME_MICROS,
+    FILE,
+    FolderTopic,
+    KafkaExport,
+    KafkaTopic,
+    Topic,
+    is_heartbeat,
+    open_topic,
+    record_key,
+    subscribed_files,
+)
 from rillwatch.streaming.batches import MicroBatch
 
 # For each kind of log, how messages are inspected, and how its records are taken from the result.
@@ -53,16 +64,21 @@ class Input:
             delivered = self._decoded(inspected.observe(f"{name}_decoding", undecodable), delivered)
         return delivered.select(*self.schema.names, "source_partition")
 
-    def in_batch(self, batch: MicroBatch, name: str, is_bounded: bool) -> DataFrame:
-        """The batch's records of the input ``name``, with ``input`` and ``source_partition``."""
+    def in_batch(
+        self, batch: MicroBatch, name: str, is_bounded: bool, progress_dir: str
+    ) -> DataFrame:
+        """The batch's records of the input ``name``, with ``input`` and ``source_partition``.
+
+        A bounded input also tells the batch where its unread backlog begins.
+        """
         topic, records = self.topic, batch.rows.where(F.col("input") == name)
+        if is_bounded:
+            records = _bounded(batch, name, topic, records, progress_dir)
         if not isinstance(topic, FolderTopic):
             records = self._first_deliveries(batch, name, records)
-        else:
-            records = _whole_segments(batch, topic, records) if is_bounded else records
-            if self.repeats:
-                keyed = records.withColumn("record_key", record_key(F.col("seq"), F.col("payload")))
-                records = self._first_deliveries(batch, name, keyed)
+        elif self.repeats:
+            keyed = records.withColumn("record_key", record_key(F.col("seq"), F.col("payload")))
+            records = self._first_deliveries(batch, name, keyed)
         if self._needs_decoding():
             messages = records.select(*schemas.MESSAGES.names, "source_partition")
             inspected = batch.cache(_DECODERS[self.schema][0](messages))
@@ -116,16 +132,67 @@ def records_of(rows: DataFrame, name: str, schema: StructType = schemas.MESSAGES
     return rows.where(F.col("input") == name).select(schema.names)
 
 
-def _whole_segments(batch: MicroBatch, topic: FolderTopic, delivered: DataFrame) -> DataFrame:
+def _bounded(
+    batch: MicroBatch, name: str, topic: Topic, records: DataFrame, progress_dir: str
+) -> DataFrame:
+    """The records that a batch takes under a limit in bytes, having noted what it leaves."""
+    if isinstance(topic, KafkaTopic):
+        # Kafka shares the limit among all partitions with a backlog, so each is in the batch.
+        reached = records.groupBy("source_partition").agg(F.max(F.unix_micros("arrived_at")))
+        arrivals = [arrival for _, arrival in reached.collect()]
+    else:
+        files = {unquote(file) for (file,) in records.select(FILE).distinct().collect()}
+        has_segments = isinstance(topic, FolderTopic)
+        taken = _whole_segments(batch, topic, files) if has_segments else files
+        own = [file for file in sorted(taken) if batch.claim(_claim_on(file))]
+        if has_segments:
+            records = topic.read_files(records.sparkSession, own) if own else records.limit(0)
+        arrivals = _unread_files(batch, name, topic, files, progress_dir).values()
+    earliest = min((time for time in arrivals if time is not None), default=END_OF_TIME_MICROS)
+    batch.backlog_micros = min(batch.backlog_micros, earliest)
+    return records
+
+
+def _unread_files(
+    batch: MicroBatch,
+    name: str,
+    topic: FolderTopic | KafkaExport,
+    delivered: set[str],
+    progress_dir: str,
+) -> dict[str, int | None]:
+    """The earliest arrival in each file that waits for a later batch, looked up once per file.
+
+    Spark delivers files in the order of their writing, so older ones need no further look.
+    """
+    spark = batch.rows.sparkSession
+
+    def look(before: tuple[int, dict]) -> tuple[int, dict]:
+        since, known = before
+        written = subscribed_files(spark, topic.path, progress_dir, since)
+        since = max((written.get(file, since) for file in delivered), default=since)
+        recent = (file for file, time in written.items() if time >= since)
+        unread = {file: known.get(file) for file in recent if not batch.is_claimed(_claim_on(file))}
+        if new := sorted(unread.keys() - known.keys()):
+            by_file = topic.read_files(spark, new).groupBy(FILE)
+            firsts = by_file.agg(F.min(F.unix_micros("arrived_at"))).collect()
+            unread |= {unquote(file): arrival for file, arrival in firsts}
+        return since, unread
+
+    return batch.observe(f"unread_{name}", look, (0, {}))[1]
+
+
+def _whole_segments(batch: MicroBatch, topic: FolderTopic, delivered: set[str]) -> set[str]:
     """A limit in bytes may end a batch inside a segment, whose files are in no particular order.
 
     So the first batch to touch a segment takes all of it, and later ones pass its files over.
     """
-    spark = delivered.sparkSession
-    files = {unquote(file) for (file,) in delivered.select(FILE).distinct().collect()}
+    spark, files = batch.rows.sparkSession, set(delivered)
     root = Folder(spark, topic.path).qualified_path()
     for segment in {file.rpartition("/")[0] for file in files}:
         if (folder := Folder(spark, segment)).qualified_path() != root:
             files.update(f"{segment}/{name}" for name in folder.names())
-    own = [file for file in sorted(files) if batch.claim(hashlib.sha256(file.encode()).hexdigest())]
-    return topic.read_files(spark, own) if own else delivered.limit(0)
+    return files
+
+
+def _claim_on(file: str) -> str:
+    return hashlib.sha256(file.encode()).hexdigest()

@@ -84,8 +84,10 @@ class StreamRun:
         )
 
         def prepare(batch: MicroBatch) -> None:
-            parts = [source.in_batch(batch, k, bool(limits.get(k))) for k, source in inputs.items()]
-            batch.rows = union(parts)
+            batch.rows = union(
+                source.in_batch(batch, key, bool(limits.get(key)), self._progress_dir(key))
+                for key, source in inputs.items()
+            )
             handle(batch)
 
         return self.each_batch(name, stream, prepare)
@@ -124,8 +126,11 @@ class StreamRun:
         folder.create()
         return self.spark.read.schema(schema).json(folder.path)
 
+    def _progress_dir(self, name: str) -> str:
+        return f"{self.checkpoint}/inputs/{name}"
+
     def _deliveries(self, name: str, source: Input, max_bytes: int | None) -> DataFrame:
-        progress = f"{self.checkpoint}/inputs/{name}"
+        progress = self._progress_dir(name)
         return source.topic.subscribe(self.spark, self.start or EARLIEST, progress, max_bytes)
 
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:

@@ -130,6 +130,36 @@ def test_a_backlog_runs_in_bounded_batches_with_the_same_result(spark, tmp_path)
     assert results[0] == results[1] and len(results[0]) > 190
 
 
+def test_a_day_of_backlog_is_followed_up_alike_in_bounded_batches(spark, tmp_path):
+    job = (alerting.start_alert_followups, "alerts", "measurements", "followups")
+    times = (0, 43_200, 86_400)
+    for limit in (None, 1):
+        site = Deployment(spark, tmp_path / str(limit))
+        site.run = replace(site.run, max_batch_bytes=limit)
+        site.send("alerts", *[(t, {**measurement(t, 9)[1], "min": 0, "max": 2}) for t in times])
+        for t in times:
+            site.measure((t + 60, "a", t + 60), (t + 120, "a", t + 120))
+        FolderTopic(f"{site.folder}/measurements").close(spark)
+        site.process(*job)
+        followed = rows_of(site.read("followups").sort("seq").select("followups", "recovered_at"))
+        assert followed == [{"followups": 2, "recovered_at": at(t + 60)} for t in times]
+        assert site.total("followups", "late") == 0
+
+
+@pytest.mark.parametrize("kind", ["messages", "kafka-export"])
+def test_time_waits_for_a_partition_that_lies_wholly_in_the_backlog(spark, site, kind):
+    site.run = replace(site.run, max_batch_bytes=1)
+    topic = FolderTopic(f"{site.folder}/the topic")
+    for partition, times in enumerate([(5000, 9000), (0, 9000)]):
+        site.send(f"sent-{partition}", *[measurement(t, 1) for t in times], partition=partition)
+        sent = site.read(f"sent-{partition}")
+        topic.publish(sent if kind == "messages" else through_a_broker(sent), str(partition))
+    address = f"{kind}:{topic.path}"
+    site.process(transport.start_deduplication, "unique", "late", measurements=address)
+    assert sorted(row.seq for row in site.read("unique").collect()) == [0, 2]
+    assert site.total("unique", "late") == 0
+
+
 def test_identity_and_heartbeats_survive_a_broker(spark):
     rows = [(7, at(1.5), '{"n": "ü"}', 5), (None, at(9), None, 2)]
     messages = spark.createDataFrame(rows, [*schemas.MESSAGES.names, "source_partition"])
