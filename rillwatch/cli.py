@@ -160,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
             stream.add_argument("--trigger", type=seconds, default="30", help="between batches")
             stream.add_argument("--once", action="store_true", help="process what is there and end")
             stream.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
-            stream.add_argument("--max-lag", type=seconds, default=MAX_LAG, help="of a partition")
+            stream.add_argument("--max-lag", type=seconds, default=MAX_LAG, help="of silence")
     return parser
 
 

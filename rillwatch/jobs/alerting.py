@@ -41,6 +41,7 @@ def start_neighborhood_alerts(
     *,
     measurements: str,
     alerts: str,
+    late: str | None = None,
     rule: AlertRule = STANDARD_RULE,
     lateness: timedelta = ALLOWED_LATENESS,
     order_by_arrival_time: bool = False,
@@ -48,13 +49,15 @@ def start_neighborhood_alerts(
     """Publish an alert when a live sensor twice deviates, increasingly, from its neighbourhood.
 
     Averages follow the order of arrival. A late measurement moves its average but is never an
-    outlier, because the pairs around its time have been decided. A heartbeat after each batch tells
-    consumers that a quiet alert topic is not a lagging one.
+    outlier, because the pairs around its time have been decided. It is counted and goes to
+    ``late``, by default a folder in the checkpoint. A heartbeat after each batch tells consumers
+    that a quiet alert topic is not a lagging one.
     """
 
     def handle(batch: MicroBatch) -> None:
         clock = Clock(batch, ["measurements"], lateness, run.max_lag)
         decoded, horizon = _decode_batch(batch, clock)
+        batch.publish(decoded.where(clock.is_late()), late or f"{run.checkpoint}/late")
         rows = decoded.select(*CORE_COLUMNS, "arrived_at")
         order = ["ts", *arrival_order(order_by_arrival_time)]
         with keys_of_at_most(clock.received):
@@ -72,14 +75,19 @@ def start_moving_averages(
     *,
     measurements: str,
     averages: str,
+    late: str | None = None,
     rule: AlertRule = STANDARD_RULE,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
-    """Give each on-time row of a live log its neighbourhood's average, in event order."""
+    """Give each on-time row of a live log its neighbourhood's average, in event order.
+
+    Late rows are counted and go to ``late``, by default a folder in the checkpoint.
+    """
 
     def handle(batch: MicroBatch) -> None:
         rows, clock = batch.cache(batch.rows), Clock(batch, ["measurements"], lateness, run.max_lag)
         horizon = clock.advance(rows, {"late": clock.is_late()})
+        batch.publish(rows.where(clock.is_late()), late or f"{run.checkpoint}/late")
         on_time = rows.where(is_usable() & ~clock.is_late()).select(*CORE_COLUMNS, "arrived_at")
         due = release(batch, on_time, horizon)
         batch.publish(continue_averages(batch, due, rule, EVENT_ORDER), averages)
@@ -93,17 +101,20 @@ def start_forecast_alerts(
     *,
     measurements: str,
     alerts: str,
+    late: str | None = None,
     warm_up: int = 20,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
     """Publish an alert when a live measurement leaves the 99 percent band of its ARIMA forecast.
 
     Each sensor's model learns from every on-time point, and speaks after ``warm_up`` steps.
+    Late measurements are counted and go to ``late``, by default a folder in the checkpoint.
     """
 
     def handle(batch: MicroBatch) -> None:
         clock = Clock(batch, ["measurements"], lateness, run.max_lag)
         decoded, horizon = _decode_batch(batch, clock)
+        batch.publish(decoded.where(clock.is_late()), late or f"{run.checkpoint}/late")
         on_time = decoded.where(~clock.is_late()).select(schemas.READINGS.names)
         points = first_write_wins(release(batch, on_time, horizon), ["sensor_id", "ts"])
         anomalies = continue_forecasts(batch, points, warm_up).where("is_anomaly")

@@ -6,19 +6,21 @@ than the allowed lateness after its event time, so once the arrival clock shows
 row before ``A - lateness`` can follow. Results then depend on the rows alone, and not on where
 micro-batches happen to end. For the same reason the clock never passes an unread backlog.
 
-Partitions are read at their own pace, so the clock is that of the slowest. One that falls more than
-``max_lag`` behind the fastest counts as quiet, and holds nobody back. If it then does deliver rows
-whose time has been settled, they are late like any other: counted and set aside, but never lost.
+Partitions are read at their own pace, so the clock is that of the slowest, however far behind it
+is. Only one that delivers nothing while the fastest moves on by more than ``max_lag`` counts as
+quiet, and holds the clock back by no more than that. If it then does deliver rows whose time has
+been settled, they are late like any other: counted and set aside, but never lost.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rillwatch.functions.times import ALLOWED_LATENESS, SECOND, interval, is_late, micros
+from rillwatch.functions.times import ALLOWED_LATENESS, CALENDAR, SECOND, interval, is_late, micros
 from rillwatch.sources.topics import END_OF_TIME_MICROS
 from rillwatch.streaming.batches import MicroBatch
 
@@ -49,7 +51,9 @@ class Clock:
     ):
         self._batch, self._lateness, self._max_lag = batch, lateness, max_lag
         unheard = {name: {} for name in inputs}
-        self._time, self._reached = batch.recall("clock", (BEGINNING_MICROS, unheard))
+        self._time, self._reached, *activity = batch.recall("clock", (BEGINNING_MICROS, unheard))
+        # The front is the newest arrival. A partition was heard at the front of its last batch.
+        self._front, self._heard = activity or (self._time, deepcopy(self._reached))
         self.received = 0
 
     def is_late(self) -> Column:
@@ -63,21 +67,38 @@ class Clock:
         counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         arrival = F.unix_micros("arrived_at")
         latest = F.max(arrival if by is None else F.when(by, arrival)).alias("latest")
-        partitions = rows.groupBy("input", "source_partition")
-        found = partitions.agg(latest, F.count("*").alias("received"), *counts).collect()
-        for row in found:
-            if row.input in self._reached and row.latest is not None:
-                reached, partition = self._reached[row.input], str(row.source_partition or 0)
-                reached[partition] = max(row.latest, reached.get(partition, row.latest))
-        times = [t for seen in self._reached.values() for t in seen.values() or [BEGINNING_MICROS]]
-        slowest = max(min(times), max(times) - micros(self._max_lag))
-        time = max(self._time, min(slowest, self._batch.backlog_micros))
+        progress = [latest, F.max(arrival).alias("reached"), F.count("*").alias("received")]
+        found = rows.groupBy("input", "source_partition").agg(*progress, *counts).collect()
+        self._hear([row for row in found if row.input in self._reached and row.reached is not None])
+        time = max(self._time, min(self._front, self._batch.backlog_micros, *self._positions()))
 
         self.received = sum(row.received for row in found)
         self._batch.count(**{name: sum(row[name] for row in found) for name in conditions})
-        self._batch.remember("clock", (time, self._reached))
+        self._batch.remember("clock", (time, self._reached, self._front, self._heard))
         return self._horizon(time)
 
+    def _hear(self, deliveries: list[Row]) -> None:
+        arrivals = [row.latest for row in deliveries if row.latest is not None]
+        self._front = max([self._front, *arrivals])
+        for name, reached in self._reached.items():
+            own = [row for row in deliveries if row.input == name]
+            # The first batch reads history, which shows an input alive only up to its own end.
+            end = max((row.reached for row in own), default=BEGINNING_MICROS)
+            for row in own:
+                partition = str(row.source_partition or 0)
+                reached[partition] = max(row.reached, reached.get(partition, row.reached))
+                self._heard[name][partition] = self._front if self._batch.number else end
+
+    def _positions(self) -> Iterator[int]:
+        """How far each partition lets the clock go. Closing a topic makes all of them quiet."""
+        cutoff, is_closed = self._front - micros(self._max_lag), self._front > micros(CALENDAR)
+        for name, reached in self._reached.items():
+            if not reached:
+                yield cutoff
+            for partition, time in reached.items():
+                is_quiet = is_closed or self._heard[name][partition] < cutoff
+                yield max(time, cutoff) if is_quiet else time
+
     def _horizon(self, time: int) -> Horizon:
         return Horizon(self._time - micros(self._lateness), time - micros(self._lateness))
 

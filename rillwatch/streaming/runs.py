@@ -33,7 +33,7 @@ class StreamRun:
     Spark settings for the job's queries alone.
 
     ``max_batch_bytes`` cuts a backlog into batches of about that size, each of which saves its
-    progress. A partition that is more than ``max_lag`` behind the others is not waited for.
+    progress. A partition is waited for unless it has delivered nothing for over ``max_lag``.
     """
 
     spark: SparkSession

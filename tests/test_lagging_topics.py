@@ -59,6 +59,33 @@ def test_an_on_time_row_behind_the_clock_is_set_aside_and_counted(site, job):
     assert site.total(job[2], "late") == 1
 
 
+def test_a_partition_that_keeps_delivering_is_waited_for_however_far_behind(spark, site):
+    job = (alerting.start_moving_averages, "measurements", "averages")
+    for t in (0, 1000, 2000):
+        site.measure((t, "slow", t), partition=1)
+        site.measure((t + 7200, "fast", t + 7200), partition=2)
+        if t == 2000:
+            FolderTopic(f"{site.folder}/measurements").close(spark)
+        site.process(*job)
+    assert sorted(row.seq for row in site.read("averages").collect()) == list(range(6))
+    assert site.total("averages", "late") == 0
+
+
+@pytest.mark.parametrize(
+    "job, output",
+    [
+        (alerting.start_moving_averages, "averages"),
+        (alerting.start_forecast_alerts, "alerts"),
+        (alerting.start_neighborhood_alerts, "alerts"),
+    ],
+)
+def test_averages_and_alerts_set_their_late_measurements_aside(site, job, output):
+    site.send("topic", measurement(100, 1), measurement(0, 7, late_by=200))
+    site.process(job, output, measurements=f"messages:{site.folder}/topic")
+    assert site.read("checkpoint/late").select("seq", "raw_value").collect() == [(1, 7)]
+    assert site.total(output, "late") == 1
+
+
 def test_sparks_own_watermark_allows_for_a_lagging_partition(site):
     for row in [(3680, "fast", 3680), (3681, "fast", 3681), (3599, "slow", 3599)]:
         site.measure(row)
