@@ -25,7 +25,7 @@ from rillwatch.sources.files import scratch_folder
 QUALITY_HOLDOUT = (3, 1)
 TOXICITY_HOLDOUT = (4, 2)
 LANGUAGE_MODEL_HOLDOUT = (7, 2)
-LANGUAGE_MODEL_ORDER = 2
+LANGUAGE_MODEL_ORDER = 3
 CONTEXT_TOKENS = 512
 
 

@@ -100,6 +100,17 @@ def test_a_model_too_large_to_map_gives_the_same_bits(spark, tmp_path):
     assert all(row.score > row.base_score for row in mapped.where("doc_id < 30").collect())
 
 
+def test_the_query_predicts_from_two_preceding_words(spark, tmp_path):
+    rows = list(enumerate(phrases(1, 150)))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    scored = queries.language_model_scores(spark, str(tmp_path))
+
+    plain = PlainModel([text for n, text in rows if zlib.crc32(b"%d" % n) % 7 != 2], order=3)
+    expected = [{"doc_id": n, "score": plain.score(text)} for n, text in rows]
+    assert_same_rows(scored.select("doc_id", "score"), expected)
+
+
 def test_the_base_columns_of_the_query_equal_their_sql(spark, fleet):
     rows = rows_of(queries.language_model_scores(spark, fleet).drop("score", "perplexity"))
     ids = [row["doc_id"] for row in rows]
