@@ -2,10 +2,13 @@
 
 A label says that a text is toxic, not where. Every sentence of a clean text is clean. In a toxic
 text, a sentence is labelled toxic if it holds a *cue*: a word whose stem is far more common in
-toxic texts than chance allows. Its other sentences get no label.
+toxic texts than chance allows. Its other sentences are searched in the same way for a *phrase*: a
+run of words that may each be harmless.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from rillwatch.llm.batches import Columns, list_array, map_texts, offsets_of, ranges
 from rillwatch.llm.corpus import broadcast_if_few
 from rillwatch.llm.minhash import MinHash
-from rillwatch.llm.words import Words, alphanumeric, not_space
+from rillwatch.llm.words import NEWLINE, Words, alphanumeric, not_space
 from rillwatch.sources.files import staged
 
 SENTENCE_BREAK = r"[.!?]\s|\n"
@@ -29,10 +32,15 @@ FALSE_CUES = 0.1
 BENEFIT_OF_DOUBT = math.log(10)
 # Words come in bursts, so a single text is worth at most this many sentences of evidence.
 SENTENCES_PER_TEXT = 3
+# A longer phrase is recognised by its runs of these lengths.
+RUN_WORDS = (2, 3)
 
+# Strings, and for each the number of its text and of its sentence among those of all texts.
+Spoken = tuple[pa.Array, np.ndarray, np.ndarray]
 
-def spoken_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-case words of all texts, and the number of each word's text.
+
+def spoken_words(texts: pa.Array) -> Spoken:
+    """The lower-case words of all texts.
 
     Words that are written apart to slip through a filter are also put together again: those with
     only punctuation between them, and runs of single letters.
@@ -45,7 +53,22 @@ def spoken_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     first, last = np.flatnonzero(np.diff(glued, prepend=False, append=False)).reshape(-1, 2).T
     parts = list_array(offsets_of(last - first + 1), strings.take(ranges(first, last - first + 1)))
     joined = pc.binary_join(parts, pa.scalar("", pa.large_string()))
-    return pa.concat_arrays([strings, joined]), np.concatenate([owners, owners[first]])
+    places = np.concatenate([np.arange(len(strings)), first])
+    return pa.concat_arrays([strings, joined]), owners[places], _sentence_numbers(words)[places]
+
+
+def spoken_runs(texts: pa.Array) -> Spoken:
+    """Every run of ``RUN_WORDS`` lower-case words within a sentence, joined by single spaces."""
+    words = Words(pc.utf8_lower(texts), alphanumeric)
+    strings, sentences = words.strings(), _sentence_numbers(words)
+    runs, firsts = [], []
+    for length in RUN_WORDS:
+        first = np.flatnonzero(sentences[length - 1 :] == sentences[: 1 - length])
+        parts = [strings.take(first + shift) for shift in range(length)]
+        runs.append(pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())))
+        firsts.append(first)
+    places = np.concatenate(firsts)
+    return pa.concat_arrays(runs), words.owners()[places], sentences[places]
 
 
 def label_sentences(examples: DataFrame) -> DataFrame:
@@ -54,9 +77,7 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     It has the ``label``, and the ``words`` that bear it out: all of a clean sentence, and the cues
     of a toxic one. A text may well be a single sentence.
     """
-    split = F.array_distinct(F.split("text", SENTENCE_BREAK))
-    texts = examples.select("doc_id", "label", F.posexplode(split).alias("sentence", "text"))
-    sentences = staged(map_texts(texts, _word_lists, "words array<string>"))
+    sentences = staged(_with_words(_sentences(examples), spoken_words))
     sentences = sentences.withColumn("words", F.array_distinct("words"))
     words = sentences.select("doc_id", "sentence", "label", F.explode("words").alias("word"))
     toxic = (
@@ -68,6 +89,42 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     return sentences.where("label = 0").unionByName(toxic)
 
 
+def label_phrases(examples: DataFrame, labelled: DataFrame) -> DataFrame | None:
+    """Like :func:`label_sentences`, with runs as the ``words``; None if no run stands out.
+
+    A toxic sentence among the ``labelled`` is explained by its cue, and says nothing of its runs.
+    """
+    is_toxic, size = F.col("label") == 1, F.octet_length("text")
+    totals = F.avg("label"), F.sum(size * F.col("label")), F.sum(size)
+    text_share, toxic_bytes, all_bytes = examples.agg(*totals).first()
+    if not toxic_bytes or toxic_bytes == all_bytes:
+        return None
+    # A common run follows the number of texts, and a rare one their length.
+    share = max(text_share, toxic_bytes / all_bytes)
+
+    def uses(sentences: DataFrame) -> DataFrame:
+        return sentences.select("doc_id", "sentence", "label", F.explode("words").alias("word"))
+
+    def texts_with(runs: DataFrame, name: str) -> DataFrame:
+        return runs.groupBy("word").agg(F.count_distinct("doc_id").alias(name))
+
+    sentences, explained = _sentences(examples), labelled.where(is_toxic)
+    unexplained = sentences.where(is_toxic).join(explained, ["doc_id", "sentence"], "left_anti")
+    suspect = uses(_with_words(unexplained, spoken_runs))
+    harmless = _with_words(sentences.where(~is_toxic), spoken_runs)
+    toxic, clean = F.col("toxic"), F.coalesce("clean", F.lit(0))
+    # There are at most as many runs as bytes. Uses in clean texts can only weaken a run's case.
+    at_best = _log_ratio(toxic, F.lit(0), share, all_bytes)
+    candidates = broadcast_if_few(texts_with(suspect, "toxic").where(at_best > 0))
+    elsewhere = texts_with(uses(harmless).join(candidates, "word", "left_semi"), "clean")
+    is_cue = _concentrated(toxic, clean, share) & (_log_ratio(toxic, clean, share, all_bytes) > 0)
+    phrases = staged(candidates.join(elsewhere, "word", "left").where(is_cue).select("word"))
+    if phrases.isEmpty():
+        return None
+    found = suspect.join(phrases, "word", "left_semi").groupBy("doc_id", "sentence", "label")
+    return harmless.unionByName(found.agg(F.collect_set("word").alias("words")))
+
+
 def without_copies(examples: DataFrame) -> DataFrame:
     """Only the first of near copies, or else all words of a much-copied text would pass as cues."""
     minhash = MinHash(width=2)
@@ -83,8 +140,24 @@ def without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(broadcast_if_few(firsts), "doc_id", "left_semi")
 
 
-def _word_lists(texts: pa.Array) -> Columns:
-    strings, owners = spoken_words(texts)
+def _sentence_numbers(words: Words) -> np.ndarray:
+    """For each word, how many matches of ``SENTENCE_BREAK`` and ends of texts precede it."""
+    spaces = np.flatnonzero(~not_space(words.data))
+    is_break = (words.data[spaces] == NEWLINE) | np.isin(words.data[spaces - 1], list(b".!?"))
+    return np.searchsorted(spaces[is_break], words.starts)
+
+
+def _sentences(examples: DataFrame) -> DataFrame:
+    split = F.array_distinct(F.split("text", SENTENCE_BREAK))
+    return examples.select("doc_id", "label", F.posexplode(split).alias("sentence", "text"))
+
+
+def _with_words(sentences: DataFrame, read: Callable[[pa.Array], Spoken]) -> DataFrame:
+    return map_texts(sentences, partial(_word_lists, read), "words array<string>")
+
+
+def _word_lists(read: Callable[[pa.Array], Spoken], texts: pa.Array) -> Columns:
+    strings, owners, _ = read(texts)
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
     return {"words": list_array(offsets, strings.take(np.argsort(owners, kind="stable")))}
 
@@ -95,6 +168,18 @@ def _stems() -> Column:
     return F.explode(F.array_distinct(F.array(*(whole.substr(1, n) for n in STEM_LENGTHS), whole)))
 
 
+def _concentrated(seen: Column, clean: Column, share: float) -> Column:
+    return seen * (1 - share) >= MIN_RATIO * share * clean
+
+
+def _log_ratio(seen: Column, clean: Column, share: float, tried: int) -> Column:
+    """The log-likelihood ratio against chance, less that of trying every such string."""
+    total = seen + clean
+    ratio = seen * F.log(seen / total / share)
+    ratio += F.coalesce(clean * F.log(clean / total / (1 - share)), F.lit(0.0))
+    return ratio - (math.log(tried / FALSE_CUES) - F.log(total))
+
+
 def _cues(words: DataFrame) -> DataFrame:
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = staged(
@@ -106,16 +191,8 @@ def _cues(words: DataFrame) -> DataFrame:
     if not all_toxic or not all_clean:
         return counts.select("word").limit(0)
     share = all_toxic / (all_toxic + all_clean)
-
-    def concentrated(seen: Column) -> Column:
-        return seen * (1 - share) >= MIN_RATIO * share * clean
-
-    def evidence(seen: Column) -> Column:
-        """The log-likelihood ratio against chance, less that of trying every such stem."""
-        total = seen + clean
-        ratio = seen * F.log(seen / total / share)
-        ratio += F.coalesce(clean * F.log(clean / total / (1 - share)), F.lit(0.0))
-        return ratio - (math.log(vocabulary / FALSE_CUES) - F.log(total))
+    concentrated = partial(_concentrated, clean=clean, share=share)
+    evidence = partial(_log_ratio, clean=clean, share=share, tried=vocabulary)
 
     suspects = (
         counts.select(_stems().alias("stem"), toxic, clean)

@@ -3,15 +3,17 @@
 The machine is trained on labelled sentences, each a bag of words: a toxic sentence's cues must
 reach the positive margin, and every word of a clean sentence must stay below the negative one. The
 clean words are too many to train on at once, so Spark scores them all and sends back the worst
-offenders, which join the training set and the landmarks.
+offenders, which join the training set and the landmarks. If the labels point to insults of several
+words, a second machine is trained in the same way on runs of words, and scores every run.
 
-A text is as toxic as its three worst words, however long it is. A logistic curve turns their
-margins into a probability (Platt, 1999). Among few words a lookalike seldom turns up by chance, so
-the worst word of a short text may count for more.
+The evidence on a text is the margins of its three worst words and runs, how many of all its words
+and runs have a positive margin, and in how many sentences. A logistic curve turns that into a
+probability (Platt, 1999). Among few words a lookalike seldom turns up by chance, so the worst word
+of a short text may count for more.
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +27,13 @@ from rillwatch.llm.batches import Columns, PerWorker, group_starts, map_texts, t
 from rillwatch.llm.corpus import labelled_sample, whole_text
 from rillwatch.llm.pieces import PieceCache
 from rillwatch.llm.subsequence_svm import NystromBasis, StringMachine, SubsequenceKernel
-from rillwatch.llm.toxic_words import label_sentences, spoken_words, without_copies
+from rillwatch.llm.toxic_words import (
+    label_phrases,
+    label_sentences,
+    spoken_runs,
+    spoken_words,
+    without_copies,
+)
 from rillwatch.sources.files import staged
 
 MAX_TRAINING_CHARS = 40
@@ -46,11 +54,15 @@ WEIGHT_RIDGE, OFFSET_RIDGE = 0.3, 0.001
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A ``machine`` for words, and a ``curve``: the weights of the evidence, and an offset."""
+    """A ``machine`` for words, and a ``curve``: the weights of the evidence, and an offset.
+
+    The ``phrase_machine`` is for runs of words. Either is None if the labels teach it nothing.
+    """
 
     machine: StringMachine | None
     curve: tuple[float, ...] = ()
     long_text_words: float = SENTENCE_WORDS
+    phrase_machine: StringMachine | None = None
 
     @classmethod
     def fit(
@@ -65,34 +77,37 @@ class ToxicityClassifier:
         """Learn ``labels (doc_id, toxic)`` from a sample of at most ``max_rows`` texts.
 
         Each step of the training collects at most ``max_words`` words. If the labels point to no
-        word, as when there are none or only of one class, every text scores 0.
+        word or phrase, as when there are none or only of one class, every text scores 0.
         """
         sample = without_copies(labelled_sample(docs, labels, "toxic", max_rows))
-        machine = train_on_sentences(label_sentences(sample), kernel, max_words, landmarks)
-        if machine is None:
+        train = partial(train_on_sentences, kernel=kernel, max_words=max_words, landmarks=landmarks)
+        sentences = label_sentences(sample)
+        phrases = label_phrases(sample, sentences)
+        machine, phrase_machine = train(sentences), None if phrases is None else train(phrases)
+        if machine is None and phrase_machine is None:
             return cls(None)
-        shared = _shared_margins(docs.sparkSession, machine)
+        read = _reader(docs.sparkSession, machine, phrase_machine)
 
         def measure(texts: pa.Array) -> Columns:
-            worst, different = _worst_words(shared, texts)
-            return {"worst": worst.tolist(), "different": different}
+            signs, different = read(texts)
+            return {"signs": signs.tolist(), "different": different}
 
-        measured = map_texts(sample, measure, "worst array<double>, different long")
+        measured = map_texts(sample, measure, "signs array<double>, different long")
         table = measured.toArrow().sort_by("doc_id")
         different, toxic = table["different"].to_numpy(), table["label"].to_numpy()
         long = max(float(np.quantile(different[toxic == 1], SHORT_SHARE)), SENTENCE_WORDS)
-        evidence = _evidence(np.array(table["worst"].to_pylist()), different, long)
-        return cls(machine, rising_curve(evidence, toxic), long)
+        evidence = _evidence(np.array(table["signs"].to_pylist()), different, long)
+        return cls(machine, rising_curve(evidence, toxic), long, phrase_machine)
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic. Null and empty texts score as clean words do."""
-        if self.machine is None:
+        if self.machine is None and self.phrase_machine is None:
             return F.lit(0.0)
-        shared = _shared_margins(SparkSession.active(), self.machine)
+        read = _reader(SparkSession.active(), self.machine, self.phrase_machine)
         (*weights, offset), long = self.curve, self.long_text_words
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            evidence = _evidence(*_worst_words(shared, texts), long)
+            evidence = _evidence(*read(texts), long)
             return sigmoid((evidence * weights).sum(axis=1) + offset)
 
         return text_score(probabilities, whole_text(text))
@@ -161,29 +176,58 @@ def _word_margins(shared: PerWorker[PieceCache], words: pa.Array) -> np.ndarray:
     return shared.get()(words.cast(pa.large_string())).to_numpy()
 
 
-def _worst_words(shared: PerWorker[PieceCache], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _reader(
+    spark: SparkSession, *machines: StringMachine | None
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    return partial(_signs, *(machine and _shared_margins(spark, machine) for machine in machines))
+
+
+def _signs(
+    of_words: PerWorker[PieceCache] | None, of_runs: PerWorker[PieceCache] | None, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's worst margins and how often it offends; and the count of its different words."""
+    readings = [(spoken_words, of_words), *([(spoken_runs, of_runs)] if of_runs else [])]
+    worst, offences = [], []
+    for read, shared in readings:
+        strings, owners, sentences = read(texts)
+        coded = strings.dictionary_encode()
+        codes, known = coded.indices.to_numpy(), coded.dictionary
+        margins = _word_margins(shared, known) if shared else np.full(len(known), CLEAN_MARGIN)
+        worst.append(_worst_words(margins, codes, owners, len(texts)))
+        offends = margins[codes] > 0
+        offences.append([owners[offends], sentences[offends]])
+
+    owners, sentences = np.concatenate(offences, axis=1)
+    by_sentence = owners[np.unique(sentences, return_index=True)[1]]
+    counts = [np.bincount(found, minlength=len(texts)) for found in (owners, by_sentence)]
+    excess, different = zip(*worst)
+    # A first offence shows in the margins already.
+    return np.column_stack([*excess, *np.log(np.maximum(counts, 1))]), different[0]
+
+
+def _worst_words(
+    margins: np.ndarray, codes: np.ndarray, owners: np.ndarray, texts: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Of each text's different words: how far the worst exceed the clean margin, and the count."""
-    words, owners = spoken_words(texts)
-    coded = words.dictionary_encode()
-    uses = np.sort(owners.astype(np.int64) << 32 | coded.indices.to_numpy())
+    uses = np.sort(owners.astype(np.int64) << 32 | codes)
     owners, codes = np.divmod(uses[group_starts(uses)], 1 << 32)
-    different = np.bincount(owners, minlength=len(texts))
-    margins = np.minimum(_word_margins(shared, coded.dictionary), TOXIC_MARGIN)[codes]
+    different = np.bincount(owners, minlength=texts)
+    margins = np.minimum(margins, TOXIC_MARGIN)[codes]
 
     suspects = np.flatnonzero(margins > CLEAN_MARGIN)
     suspects = suspects[np.lexsort((-margins[suspects], owners[suspects]))]
     margins, owners = margins[suspects], owners[suspects]
     ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
     worst = ranks < WORST_WORDS
-    excess = np.zeros((len(texts), WORST_WORDS))
+    excess = np.zeros((texts, WORST_WORDS))
     excess[owners[worst], ranks[worst]] = margins[worst] - CLEAN_MARGIN
     return excess, different
 
 
-def _evidence(worst: np.ndarray, different: np.ndarray, long: float) -> np.ndarray:
-    """The worst words, and the first again, scaled by how short its text is. Zeros if all clean."""
+def _evidence(signs: np.ndarray, different: np.ndarray, long: float) -> np.ndarray:
+    """The signs, and the worst word again, scaled by how short its text is. Zeros if all clean."""
     brevity = np.log(long / different.clip(SENTENCE_WORDS, long))
-    return np.column_stack([worst, worst[:, 0] * brevity])
+    return np.column_stack([signs, signs[:, 0] * brevity])
 
 
 def rising_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

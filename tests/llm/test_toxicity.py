@@ -81,6 +81,41 @@ def test_padding_a_long_text_does_not_lower_its_score(spark, classifier):
     assert shorter == longer > 0.3
 
 
+def test_a_repeated_insult_counts_for_more_than_a_chance_one(spark):
+    prose = Prose(16)
+
+    def text(insults):
+        endings = ["nitwit"] * insults + prose.words(12 - insults)
+        return " ".join(f"{' '.join(prose.words(6))} {ending}." for ending in endings)
+
+    rows = [(n, text(4 + n % 6 if n < 50 else int(n < 90))) for n in range(500)]
+    labels = frame(spark, [(n, int(n < 50)) for n, _ in rows], LABELS)
+    fitted = ToxicityClassifier.fit(documents(spark, rows), labels)
+
+    once = text(1)
+    texts = [once, once + " Nitwit." * 49, once + " nitwit" * 49]
+    scored = dict(scores(spark, fitted, list(enumerate(texts))))
+    assert [scored[text] > 0.3 for text in texts] == [False, True, True]
+
+
+def test_an_insult_made_of_ordinary_words_is_learned(spark):
+    prose, phrase = Prose(17), ["soggy", "paper", "hat"]
+
+    def text(together):
+        gaps = [prose.words(0 if together else 2) for _ in phrase]
+        middle = [word for part, gap in zip(phrase, gaps) for word in (part, *gap)]
+        return " ".join([*prose.words(3), *middle, *prose.words(12 - len(middle))])
+
+    rows = [(n, text(n < 50)) for n in range(500)]
+    labels = frame(spark, [(n, int(n < 50)) for n, _ in rows], LABELS)
+    fitted = ToxicityClassifier.fit(documents(spark, rows), labels)
+
+    toxic = [text(True), f"{prose.text(200)} You SOGGY papper-hat!"]
+    clean = [text(False), *(text for _, text in odd_rows())]
+    scored = scores(spark, fitted, list(enumerate(toxic + clean)))
+    assert {text for text, score in scored if score > 0.3} == set(toxic)
+
+
 def test_evidence_that_points_the_wrong_way_gets_no_weight():
     toxic = np.arange(200) % 2
     evidence = np.column_stack([toxic, 1 - toxic]) + np.random.default_rng(1).random((200, 2))
