@@ -2,7 +2,8 @@
 
 A single page can mislead: a long thread of replies outweighs a short article. But a host's pages
 share a template. So each page votes for the path of its best container, the votes are counted per
-host, and each page is extracted again at the best-supported path that it has.
+host, and each page is extracted again at the best-supported path that it has. All its containers
+at that path are joined in page order, except those that are furniture.
 """
 
 from collections.abc import Iterator

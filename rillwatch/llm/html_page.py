@@ -90,9 +90,9 @@ class Element:
         return ".".join([self.tag, *(name for name in self.classes if not HAS_DIGIT.search(name))])
 
     def continues(self, other: "Element") -> bool:
-        """Whether both are parts of one text: the same element, or siblings of equal classes."""
+        """Whether both are parts of one text: at the same path, or siblings of equal classes."""
         alike = self.parent is other.parent and self.classes == other.classes
-        return self is other or (alike and bool(self.classes))
+        return self.path_key == other.path_key or (alike and bool(self.classes))
 
     @property
     def path(self) -> str:

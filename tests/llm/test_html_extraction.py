@@ -74,6 +74,27 @@ def test_the_host_outvotes_a_misleading_page(spark, broadcast_rows):
     assert leaders == [("a.example", "body>div.k", 10), ("b.example", "body>div.m", 10)]
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div><p>{text}</div>",
+        "<div class='part part-{n}'><p>{text}</div>",
+        "<div class=row><div class=text><p>{text}</div></div>",
+    ],
+)
+def test_an_article_in_several_parts_is_kept_whole(spark, part):
+    prose = Prose(12)
+    texts = [prose.text(sentences) for sentences in (1, 12, 2)]
+    between = f"<div id=advert>{part.format(n=9, text=NOISE)}</div><div class=u>no</div>"
+    html = between.join(part.format(n=n, text=text) for n, text in enumerate(texts))
+    rows = [(1, "http://a.example/1", html), (2, "http://a.example/2", html), (3, None, html)]
+
+    result = extract_main_text(frame(spark, rows, PAGES))
+
+    expected = [(n, " ".join(texts), n < 3) for n in (1, 2, 3)]
+    assert tuples(result, "page_id", "text", "by_consensus") == expected
+
+
 def test_odd_pages(spark):
     url, long = "http://a.example/", Prose(10).text(5000)
     rows = [(1, url, "<article>same</article>")] * 2 + [(2, url, None), (3, url, "<main>other")]
