@@ -48,15 +48,18 @@ def stuck_stretches(
 ) -> DataFrame:
     """The stretches in which a sensor kept repeating one value."""
     changed = ~F.col("raw_value").eqNullSafe(F.col("before"))
+    held = F.when(changed, F.col("raw_value")).otherwise(F.col("before"))
     runs = (
         sensor_points(measurements)
         .lagged(F.col("raw_value"), "before")
         .running(MAX, {"first_ts": F.when(changed, F.col("ts"))})
-        .rows.groupBy("sensor_id", "first_ts")
+        # Most runs are a single point. Gathering only the repeats spares a group for each of those.
+        .rows.where(~changed | F.lit(min_points <= 1))
+        .groupBy("sensor_id", "first_ts")
         .agg(
             F.max("ts").alias("last_ts"),
-            F.count("*").alias("points"),
-            F.min_by("raw_value", "ts").alias("raw_value"),
+            (F.count_if(~changed) + 1).alias("points"),
+            F.min_by(held, "ts").alias("raw_value"),
         )
     )
     lasted = elapsed("first_ts", "last_ts") >= micros(min_duration)
