@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from rillwatch.models import arima
+from rillwatch.operators.ordering import in_order
 from rillwatch.operators.series import sensor_points
 from tests.support.tasks import as_if_large, largest_share
 
@@ -23,3 +25,10 @@ def test_looking_at_the_previous_point_keeps_the_fleet_spread(spark, small_slice
         points = sensor_points(readings(spark))
         assert points.has_slices
         assert largest_share(points.lagged(F.col("raw_value"), "before").rows) < 0.5
+
+
+def test_the_history_of_a_forecast_keeps_the_fleet_spread(spark, small_slices):
+    with as_if_large(spark):
+        points = in_order(readings(spark), ["sensor_id"], ["ts"])
+        assert points.has_slices
+        assert largest_share(arima.with_history(points).rows) < 0.5
