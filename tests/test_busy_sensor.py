@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from rillwatch.models import arima
+from rillwatch.operators.enrichment import enrich_on_arrival
 from rillwatch.operators.ordering import in_order
 from rillwatch.operators.series import sensor_points
 from tests.support.tasks import as_if_large, largest_share
@@ -32,3 +33,13 @@ def test_the_history_of_a_forecast_keeps_the_fleet_spread(spark, small_slices):
         points = in_order(readings(spark), ["sensor_id"], ["ts"])
         assert points.has_slices
         assert largest_share(arima.with_history(points).rows) < 0.5
+
+
+def test_live_enrichment_keeps_the_fleet_spread(spark, small_slices):
+    rows, unit = readings(spark), F.col("seq").cast("string")
+    updates = rows.drop("raw_value").withColumns({"parameter": F.lit("unit"), "value": unit})
+    with as_if_large(spark):
+        enriched = enrich_on_arrival(rows, updates.where("seq < 1000"))
+        assert largest_share(enriched) < 0.5
+        late = enriched.where("sensor_id = '0' AND seq >= 1000")
+        assert [row.unit for row in late.collect()] == ["990"] * 200
