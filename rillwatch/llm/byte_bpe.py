@@ -2,6 +2,7 @@
 
 import base64
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -85,11 +86,11 @@ class Codec:
     """One worker's encoder and decoder."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._transducer = Transducer(Merges(ranks))
+        transducer = Transducer(Merges(ranks))
         # This engine classes characters by the same version of Unicode as tiktoken's does.
-        self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
-        self._encoder = PieceEncoder(lambda pieces: [*map(self._encode_piece, pieces.to_pylist())])
+        splitter = Split(Regex(SPLIT_PATTERN), "isolated")
+        # The encoder must not refer back to the codec, or its tables would outlive their job.
+        self._encoder = PieceEncoder(partial(_encode_pieces, ranks, splitter, transducer))
         by_rank = {rank: token for token, rank in ranks.items()}
         self._unknown = max(by_rank) + 1
         tokens = [by_rank.get(rank, UNKNOWN_BYTES) for rank in range(self._unknown + 1)]
@@ -115,13 +116,19 @@ class Codec:
             yield stream.feed(bytes_of(self._tokens.take(known))[1].tobytes())
         yield stream.finish()
 
-    def _encode_piece(self, text: str) -> list[int]:
+
+def _encode_pieces(
+    ranks: dict[bytes, int], splitter: Split, transducer: Transducer, pieces: pa.Array
+) -> list[list[int]]:
+    def encode(text: str) -> list[int]:
         ids = []
-        for match, _ in self._splitter.pre_tokenize_str(text):
+        for match, _ in splitter.pre_tokenize_str(text):
             data = match.encode()
-            ids += [self._ranks[data]] if data in self._ranks else self._transducer.encode(data)
+            ids += [ranks[data]] if data in ranks else transducer.encode(data)
         return ids
 
+    return [*map(encode, pieces.to_pylist())]
+
 
 def _shared_codec(rows: DataFrame, ranks_file: str | Path) -> PerWorker[Codec]:
     return PerWorker(rows.sparkSession, Codec, read_ranks(ranks_file))

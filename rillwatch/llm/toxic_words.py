@@ -34,6 +34,8 @@ BENEFIT_OF_DOUBT = math.log(10)
 SENTENCES_PER_TEXT = 3
 # A longer phrase is recognised by its runs of these lengths.
 RUN_WORDS = (2, 3)
+# Listing words and runs copies a text many times over, so it is done on this much at a time.
+LISTING_BYTES = 512 << 10
 
 # Strings, and for each the number of its text and of its sentence among those of all texts.
 Spoken = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -153,7 +155,7 @@ def _sentences(examples: DataFrame) -> DataFrame:
 
 
 def _with_words(sentences: DataFrame, read: Callable[[pa.Array], Spoken]) -> DataFrame:
-    return map_texts(sentences, partial(_word_lists, read), "words array<string>")
+    return map_texts(sentences, partial(_word_lists, read), "words array<string>", LISTING_BYTES)
 
 
 def _word_lists(read: Callable[[pa.Array], Spoken], texts: pa.Array) -> Columns:
