@@ -16,9 +16,12 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from rillwatch.llm.batches import Columns, group_starts
+from rillwatch.llm.batches import Columns, group_starts, offsets_of
 from rillwatch.llm.task_files import attempt_name, create, map_table
 
+# A shard's buckets hold between this many keys and twice as many, on average.
+BUCKET_KEYS = 8
+
 
 def narrow(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest unsigned type that holds them."""
@@ -52,16 +55,20 @@ class Counts:
         return cls(keys[firsts], [column[firsts] for column in symbols], sums)
 
     def blocks(self, shards: int) -> Iterator[tuple[int, list[bytes]]]:
-        """For each shard, its symbols and counts as packed columns."""
+        """For each shard, its symbols and counts as packed columns, the first as rising steps."""
         columns = [narrow(column) for column in self.symbols + self.counts]
         compressor = zstandard.ZstdCompressor(level=1)
         for shard, part in shard_bounds(self.keys, shards):
-            yield shard, [_pack(column[part], compressor) for column in columns]
+            order = np.argsort(columns[0][part])
+            first, *others = (column[part][order] for column in columns)
+            steps = np.diff(first, prepend=first.dtype.type(0))
+            yield shard, [_pack(column, compressor) for column in (steps, *others)]
 
     def write(self, folder: str, stem: str) -> str:
         """Store the keys and counts as one shard, and return the file's name."""
-        columns = [self.keys, *map(narrow, self.counts)]
-        batch = pa.record_batch(columns, [f"column_{at}" for at in range(len(columns))])
+        parts = _encode_keys(self.keys) | _encode_counts(self.counts)
+        lists = [pa.LargeListArray.from_arrays([0, len(part)], part) for part in parts.values()]
+        batch = pa.record_batch(lists, list(parts))
         name = attempt_name(stem, "arrow")
         with create(folder, name) as file, pa.ipc.new_file(file, batch.schema) as writer:
             writer.write(batch)
@@ -71,10 +78,38 @@ class Counts:
 def unpack_blocks(blocks: Sequence[Sequence[bytes]]) -> list[np.ndarray]:
     """The columns of several blocks, each joined into one array."""
     decompressor = zstandard.ZstdDecompressor()
-    return [
-        np.concatenate([_unpack(packed, decompressor) for packed in column])
-        for column in zip(*blocks)
-    ]
+
+    def columns(block: Sequence[bytes]) -> list[np.ndarray]:
+        steps, *others = (_unpack(packed, decompressor) for packed in block)
+        return [np.cumsum(steps, dtype=steps.dtype), *others]
+
+    return [np.concatenate(column) for column in zip(*map(columns, blocks))]
+
+
+def _encode_keys(keys: np.ndarray) -> dict[str, np.ndarray]:
+    """Sorted keys in buckets by their high bits, which then need not be stored with each key."""
+    span = int(keys[-1] - keys[0]) + 1
+    low_bits = min((span * BUCKET_KEYS // len(keys)).bit_length(), 63)
+    buckets = keys >> low_bits
+    tails = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : (low_bits + 7) // 8]
+    return {
+        "layout": np.array([low_bits, buckets[0]], np.uint64),
+        "starts": narrow(offsets_of(np.bincount((buckets - buckets[0]).view(np.int64)))),
+        # The padding lets every tail be read as eight bytes.
+        "tails": np.append(tails, np.zeros(8, np.uint8)),
+    }
+
+
+def _encode_counts(columns: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
+    """The different rows of counts, which are few, and for each key the number of its row."""
+    codes = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        coded = pa.array(codes * (int(column.max()) + 1) + column).dictionary_encode()
+        codes = coded.indices.to_numpy().astype(np.int64)
+    examples = np.empty(len(coded.dictionary), np.int64)
+    examples[codes] = np.arange(len(codes))
+    rows = narrow(np.column_stack([column[examples] for column in columns]))
+    return {"codes": narrow(codes), "counts": rows.ravel()}
 
 
 def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -88,6 +123,41 @@ def _unpack(packed: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarr
     return np.ascontiguousarray(planes.T).view(f"u{packed[0]}").ravel()
 
 
+class Shard:
+    """A shard's file, mapped into memory. All 64 bits of a key are kept and compared."""
+
+    def __init__(self, folder: str, name: str, width: int):
+        table = map_table(folder, name)
+        parts = {part: table[part].chunk(0).values.to_numpy() for part in table.column_names}
+        self._low_bits, self._first_bucket = parts["layout"].tolist()
+        self._mask = np.uint64((1 << self._low_bits) - 1)
+        self._starts, self._codes = parts["starts"], parts["codes"]
+        stride = (self._low_bits + 7) // 8
+        self._tails = np.ndarray(len(self._codes), "<u8", parts["tails"], strides=(stride,))
+        self._counts = parts["counts"].reshape(-1, width)
+
+    def keys(self) -> np.ndarray:
+        """All keys, in order."""
+        sizes = np.diff(self._starts).astype(np.int64)
+        buckets = np.arange(len(sizes), dtype=np.uint64) + self._first_bucket
+        return buckets.repeat(sizes) << self._low_bits | self._tails & self._mask
+
+    def counts(self, places: np.ndarray | slice) -> np.ndarray:
+        """A row of counts for each of these places."""
+        return self._counts.take(self._codes[places], axis=0)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A place for each key, and whether the key is there. All buckets are bisected at once."""
+        buckets = (keys >> self._low_bits).view(np.int64) - self._first_bucket
+        at, ends = (self._starts.take(buckets + n, mode="clip").astype(np.int64) for n in (0, 1))
+        tails, sizes, last = keys & self._mask, ends - at, ends - 1
+        np.minimum(at, last, out=at)
+        for power in reversed(range(int(sizes.max() - 1).bit_length())):
+            probe = np.minimum(at + (1 << power), last)
+            at += (probe - at) * (self._tails[probe] & self._mask <= tails)
+        return at, (sizes > 0) & (self._tails[at] & self._mask == tails)
+
+
 @dataclass(frozen=True)
 class HashArray:
     """A stored table with ``width`` counts per key. ``files`` has a name and a size by shard."""
@@ -102,9 +172,9 @@ class HashArray:
 
     def entries(self, name: str) -> Columns:
         """The signed ``key`` and the list of ``counts`` of all entries in one file."""
-        keys, *counts = (column.to_numpy() for column in map_table(self.folder, name).columns)
-        lists = pa.FixedSizeListArray.from_arrays(np.column_stack(counts).ravel(), self.width)
-        return {"key": keys.view(np.int64), "counts": lists}
+        shard = Shard(self.folder, name, self.width)
+        lists = pa.FixedSizeListArray.from_arrays(shard.counts(slice(None)).ravel(), self.width)
+        return {"key": shard.keys().view(np.int64), "counts": lists}
 
 
 class MappedArray:
@@ -112,7 +182,7 @@ class MappedArray:
 
     def __init__(self, array: HashArray):
         self._array = array
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self._mapped: dict[int, Shard] = {}
         self._ranks, before = {}, 0
         for shard, (_, size) in sorted(array.files.items()):
             self._ranks[shard], before = before, before + size
@@ -123,14 +193,14 @@ class MappedArray:
         found = np.zeros((self._array.width + 1, len(distinct)), np.int64)
         for shard, part in shard_bounds(distinct, self._array.shards):
             if shard in self._ranks:
-                stored, *counts = self._shard(shard)
-                at = np.minimum(np.searchsorted(stored, distinct[part]), len(stored) - 1)
-                found[:, part] = [*(column[at] for column in counts), at + self._ranks[shard] + 1]
-                found[:, part] *= stored[at] == distinct[part]
+                stored = self._shard(shard)
+                at, is_there = stored.find(distinct[part])
+                found[:-1, part], found[-1, part] = stored.counts(at).T, at + self._ranks[shard] + 1
+                found[:, part] *= is_there
         return found.take(places, axis=1)
 
-    def _shard(self, shard: int) -> list[np.ndarray]:
+    def _shard(self, shard: int) -> Shard:
         if shard not in self._mapped:
-            table = map_table(self._array.folder, self._array.files[shard][0])
-            self._mapped[shard] = [column.chunk(0).to_numpy() for column in table.columns]
+            array = self._array
+            self._mapped[shard] = Shard(array.folder, array.files[shard][0], array.width)
         return self._mapped[shard]

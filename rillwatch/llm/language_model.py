@@ -8,8 +8,9 @@ word, and an unseen context leaves the lower order's probability as it is.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,8 @@ from rillwatch.llm.batches import (
 )
 from rillwatch.llm.corpus import join_documents, keyed_texts, texts_of
 from rillwatch.llm.hash_arrays import HashArray, MappedArray
-from rillwatch.llm.ngram_counts import NgramCounter, Tokens, begin_symbol, ngram_reader
+from rillwatch.llm.ngram_counts import NgramCounter, Tokens, begin_symbol, ngram_reader, table_keys
 from rillwatch.llm.task_files import folder_uri
-from rillwatch.llm.words import hash_tuples
 from rillwatch.sources.files import Folder
 
 DESCRIPTION = "model.json"
@@ -131,13 +131,14 @@ class LanguageModel:
     def _sum_in_place(self, docs: DataFrame) -> DataFrame:
         mapped = {name: MappedArray(table) for name, table in self.tables.items()}
         begin = begin_symbol(self.tables["words"])
+        ranked, order, formula = self.ranked, self.order, self._formula()
 
         def add_up(texts: pa.Array) -> Columns:
             tokens = Tokens(texts)
             words = mapped["words"].look_up(tokens.keys())
-            ngrams = tokens.ngrams(words[-1] if self.ranked else tokens.hashes, self.order, begin)
+            ngrams = tokens.ngrams(words[-1] if ranked else tokens.hashes, order, begin)
             found = {name: mapped[name].look_up(keys) for name, keys in _keys(ngrams).items()}
-            terms = self._terms(found | {"words": words})
+            terms = formula(found | {"words": words})
             return {name: group_sums(terms[name], tokens.offsets) for name in SUMS}
 
         return map_texts(texts_of(docs), add_up, ", ".join(f"{name} long" for name in SUMS))
@@ -145,6 +146,7 @@ class LanguageModel:
     def _sum_by_joins(self, docs: DataFrame) -> DataFrame:
         document = ("doc_id", "text_key")
         read = ngram_reader(self.tables["words"], self.ranked, self.order)
+        tables, formula = self.tables, self._formula()
 
         def token_keys(batches: Batches) -> Iterator[Columns]:
             for batch in text_slices(batches):
@@ -158,9 +160,9 @@ class LanguageModel:
             for batch in batches:
                 found = {
                     name: batch[name].flatten().to_numpy().reshape(-1, table.width).T
-                    for name, table in self.tables.items()
+                    for name, table in tables.items()
                 }
-                yield columns_of(batch) | self._terms(found)
+                yield columns_of(batch) | formula(found)
 
         def longs(*names: str) -> str:
             return ", ".join(f"{name} long" for name in (*document, *names))
@@ -175,24 +177,32 @@ class LanguageModel:
         totals = map_batches(rows, terms, longs(*SUMS)).groupBy(*document).agg(*sums)
         return join_documents(texts.drop("text"), totals)
 
-    def _terms(self, found: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
-        """What each token adds to the ``SUMS``, from the counts that each table has for it."""
-        size, total, ones, twos = self.summaries["grams1"][:4]
-        found = {**found, "contexts1": np.array([[total], [ones], [twos], [size - ones - twos]])}
-        words, outcomes = found["words"][0], len(self.tables["words"]) + 1
-        likelihood = np.full(len(words), 1 / outcomes)
-        for order in range(1, self.order + 1):
-            count, context = found[f"grams{order}"][0], found[f"contexts{order}"]
-            discounts = self.discounts(order)
-            spared = sum(discounts[n] * context[n] for n in (1, 2, 3))
-            mass = count - discounts[np.minimum(count, 3)] + spared * likelihood
-            np.divide(mass, context[0], out=likelihood, where=context[0] > 0)
-        return {
-            "n_tokens": np.ones(len(words), np.int64),
-            "n_known": np.sign(words),
-            **_log_digits("base_score", (words + 1) / (self.train_tokens + outcomes)),
-            **_log_digits("score", likelihood),
-        }
+    def _formula(self) -> Callable[[Mapping[str, np.ndarray]], dict[str, np.ndarray]]:
+        """``_terms`` with this model's sums and discounts, which is all that tasks need of it."""
+        discounts = [self.discounts(order) for order in range(1, self.order + 1)]
+        return partial(_terms, self.summaries, discounts)
+
+
+def _terms(
+    summaries: dict[str, list[int]], by_order: list[np.ndarray], found: Mapping[str, np.ndarray]
+) -> dict[str, np.ndarray]:
+    """What each token adds to the ``SUMS``, from the counts that each table has for it."""
+    size, total, ones, twos = summaries["grams1"][:4]
+    found = {**found, "contexts1": np.array([[total], [ones], [twos], [size - ones - twos]])}
+    vocabulary, train_tokens = summaries["words"][:2]
+    words, outcomes = found["words"][0], vocabulary + 1
+    likelihood = np.full(len(words), 1 / outcomes)
+    for order, discounts in enumerate(by_order, start=1):
+        count, context = found[f"grams{order}"][0], found[f"contexts{order}"]
+        spared = sum(discounts[n] * context[n] for n in (1, 2, 3))
+        mass = count - discounts[np.minimum(count, 3)] + spared * likelihood
+        np.divide(mass, context[0], out=likelihood, where=context[0] > 0)
+    return {
+        "n_tokens": np.ones(len(words), np.int64),
+        "n_known": np.sign(words),
+        **_log_digits("base_score", (words + 1) / (train_tokens + outcomes)),
+        **_log_digits("score", likelihood),
+    }
 
 
 def _can_be_mapped(tables: list[HashArray], max_entries: int) -> bool:
@@ -203,8 +213,9 @@ def _can_be_mapped(tables: list[HashArray], max_entries: int) -> bool:
 def _keys(ngrams: list[np.ndarray]) -> dict[str, np.ndarray]:
     """Each token's key in every table of n-grams and contexts."""
     orders = range(1, len(ngrams) + 1)
-    contexts = {f"contexts{n}": hash_tuples(ngrams[-n:-1]) for n in orders[1:]}
-    return {f"grams{n}": hash_tuples(ngrams[-n:]) for n in orders} | contexts
+    symbols = {f"grams{n}": ngrams[-n:] for n in orders}
+    symbols |= {f"contexts{n}": ngrams[-n:-1] for n in orders[1:]}
+    return {table: table_keys(table, columns) for table, columns in symbols.items()}
 
 
 def _log_digits(name: str, probabilities: np.ndarray) -> dict[str, np.ndarray]:

@@ -2,13 +2,17 @@
 
 import math
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from rillwatch.llm import queries, queries_sql
+from rillwatch.llm.hash_arrays import Counts, HashArray, MappedArray
 from rillwatch.llm.language_model import LanguageModel
 from tests.llm.support import Prose, corpus_sql, documents, odd_rows, tuples
 from tests.support.data import assert_same_rows, rows_of
@@ -100,6 +104,46 @@ def test_a_model_too_large_to_map_gives_the_same_bits(spark, tmp_path):
     assert all(row.score > row.base_score for row in mapped.where("doc_id < 30").collect())
 
 
+def test_training_leaves_no_shuffle_files_behind(spark, tmp_path):
+    manager = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffles():
+        return {file.name.split("_")[1] for top in folders for file in top.glob("*/shuffle_*")}
+
+    before = shuffles()
+    LanguageModel.train(documents(spark, list(enumerate(phrases(1, 150)))), str(tmp_path), 3)
+    deadline = time.monotonic() + 2
+    # The one that may stay holds the size of the corpus, as a number per task.
+    while len(shuffles() - before) > 1:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_one_frequent_context_does_not_widen_all_entries_of_its_shard(tmp_path):
+    keys = np.arange(10_000, dtype=np.uint64)
+    counts = [np.append(1 << 40, np.arange(1, len(keys)) % cycle) for cycle in (2, 3, 4, 5)]
+
+    name = Counts(keys, [keys], counts).write(tmp_path.as_uri(), "contexts")
+
+    table = HashArray(tmp_path.as_uri(), 1, len(counts), {0: (name, len(keys))})
+    assert np.array_equal(MappedArray(table).look_up(keys)[:-1], counts)
+    assert (tmp_path / name).stat().st_size < 10 * len(keys)
+
+
+@pytest.mark.parametrize(("size", "bits"), [(1, 64), (2, 64), (255, 9), (5_000, 40), (5_000, 64)])
+def test_a_stored_key_differs_from_all_that_are_one_bit_away(tmp_path, size, bits):
+    keys = np.unique(~np.random.default_rng(size).integers(1 << bits, size=size, dtype=np.uint64))
+    name = Counts(keys, [keys], [np.arange(len(keys)) + 1]).write(tmp_path.as_uri(), "grams")
+    table = HashArray(tmp_path.as_uri(), 1, 1, {0: (name, len(keys))})
+
+    asked = np.concatenate([keys, *(keys ^ np.uint64(1 << bit) for bit in range(64))])
+    ranks = {key: rank for rank, key in enumerate(keys.tolist(), start=1)}
+    expected = [ranks.get(key, 0) for key in asked.tolist()]
+    assert MappedArray(table).look_up(asked).tolist() == [expected, expected]
+    assert np.array_equal(table.entries(name)["key"], keys.view(np.int64))
+
+
 def test_the_query_predicts_from_two_preceding_words(spark, tmp_path):
     rows = list(enumerate(phrases(1, 150)))
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
