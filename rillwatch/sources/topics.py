@@ -36,6 +36,9 @@ KAFKA_RECORDS = (
 )
 # Kafka limits a batch by its records, so a limit in bytes is divided by this.
 TYPICAL_RECORD_BYTES = 200
+# JSON compresses so well that one row group, which no two tasks can share, would hold millions of
+# messages. Spark deals short files out evenly, and by default gives a task 32 of them at most.
+MESSAGES_PER_FILE = 25_000
 
 
 def is_heartbeat() -> Column:
@@ -98,7 +101,8 @@ class FolderTopic:
 
     def publish(self, records: DataFrame, segment: str) -> None:
         """Add records as one segment, unless a segment of that name is already there."""
-        Folder(records.sparkSession, self.path).write_rows_once(segment, records)
+        options = {"maxRecordsPerFile": MESSAGES_PER_FILE} if "payload" in records.columns else {}
+        Folder(records.sparkSession, self.path, **options).write_rows_once(segment, records)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream. It must be the topic's only producer."""

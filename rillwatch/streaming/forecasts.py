@@ -24,14 +24,17 @@ def continue_forecasts(batch: MicroBatch, points: DataFrame, warm_up: int) -> Da
 
     is_new = F.col("seq").isNotNull()
     own = {f"own_{n}": F.when(is_new, term).otherwise(F.col(n)) for n, term in terms.items()}
+    # A new point's own terms follow from its history, so the cache need not hold them.
+    known = {n: SUM.merge(F.col(n), F.when(~is_new, F.col(f"own_{n}"))) for n in terms}
     learned = batch.cache(
         arima.with_history(in_order(rows, ["sensor_id"], ["ts"]))
         .transform(lambda series: series.withColumns(own))
         .running(SUM, {name: F.col(f"own_{name}") for name in terms}, inclusive=False)
-        .rows
+        .rows.withColumns(known)
+        .drop(*own)
     )
     is_last = F.col("recency") == 1
-    totals = {n: F.when(is_last, SUM.merge(F.col(n), F.col(f"own_{n}"))) for n in terms}
+    totals = {n: F.when(is_last, SUM.merge(F.col(n), F.when(is_new, terms[n]))) for n in terms}
     tails = latest_per_sensor(learned, len(arima.HISTORY))
     state.write(tails.withColumns(totals).select(stored.names))
 

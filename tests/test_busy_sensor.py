@@ -6,6 +6,7 @@ from rillwatch.models import arima
 from rillwatch.operators.enrichment import enrich_on_arrival
 from rillwatch.operators.ordering import in_order
 from rillwatch.operators.series import sensor_points
+from rillwatch.sources.topics import FolderTopic
 from tests.support.tasks import as_if_large, largest_share
 
 
@@ -43,3 +44,15 @@ def test_live_enrichment_keeps_the_fleet_spread(spark, small_slices):
         assert largest_share(enriched) < 0.5
         late = enriched.where("sensor_id = '0' AND seq >= 1000")
         assert [row.unit for row in late.collect()] == ["990"] * 200
+
+
+def test_the_messages_that_one_task_published_are_read_by_many(spark, tmp_path):
+    messages = spark.range(100_000, numPartitions=1).select(
+        F.col("id").alias("seq"),
+        F.timestamp_seconds("id").alias("arrived_at"),
+        F.format_string('{"n": "a", "t": %d}', "id").alias("payload"),
+    )
+    topic = FolderTopic(str(tmp_path))
+    topic.publish(messages, "backlog")
+    assert largest_share(topic.read(spark)) < 0.5
+    assert topic.read(spark).sort("seq").collect() == messages.collect()
