@@ -10,6 +10,7 @@ and scalar into a string that is tagged with what it was::
 A *member* below is such a tagged value. Nested objects and arrays stay JSON text.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,6 +20,9 @@ from rillwatch.functions.binding import evaluated_once, let
 from rillwatch.functions.numbers import JSON_INTEGER, JSON_NUMBER, parse_integer, parse_number
 from rillwatch.schemas import TEXT, record
 
+# A string without escapes, whose value is just what stands between its quotes.
+PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+
 # Groups: 1 the inside of a string, 2 a number, 3 a literal. A bare token in front of a colon is
 # left alone, because quoting it would turn an invalid key into a valid one.
 _SCALAR = rf'"((?:[^"\\]++|\\.)*+)"|(?:({JSON_NUMBER})|(true|false|null))(?!\s*+:)'
@@ -66,6 +70,29 @@ def member(parsed: Column, key: str) -> Column:
     return parsed[f"={key}"]
 
 
+def plain_pieces(payload: Column, layout: dict[str, str]) -> Column:
+    """A payload cut at its quotes, or null unless it is an object of exactly this ``layout``.
+
+    That names the keys in order, each with ``PLAIN_STRING`` or the pattern of a bare number. Such
+    an object is strict JSON and needs no parser. Select the result as a column before using it.
+    """
+    pairs = ", ?".join(f'"{re.escape(key)}": ?{spelling}' for key, spelling in layout.items())
+    return evaluated_once(F.when(payload.rlike(rf"\A\{{{pairs}\}}\z"), F.split(payload, '"')))
+
+
+def plain_values(pieces: Column, layout: dict[str, str]) -> dict[str, Column]:
+    """The text of each key's value among :func:`plain_pieces`."""
+    values, key_place = {}, 1
+    for key, spelling in layout.items():
+        if spelling == PLAIN_STRING:
+            values[key] = pieces[key_place + 2]
+            key_place += 4
+        else:
+            values[key] = F.btrim(pieces[key_place + 1], F.lit(":,} "))
+            key_place += 2
+    return values
+
+
 def is_missing(value: Column) -> Column:
     """Whether a member is absent or a JSON null."""
     return value.isNull() | (value == "null=")

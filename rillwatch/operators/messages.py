@@ -12,29 +12,42 @@ from pyspark.sql import functions as F
 
 from rillwatch.functions import json_values as json
 from rillwatch.functions.binding import evaluated_once
-from rillwatch.functions.numbers import JSON_NUMBER, finite_or_null
+from rillwatch.functions.numbers import JSON_INTEGER, JSON_NUMBER, finite_or_null
 from rillwatch.functions.times import MILLISECOND, SECOND, from_epoch, to_epoch
 from rillwatch.schemas import NO_CELL, UNCONVERTED, UNKNOWN
 from rillwatch.sources.topics import is_heartbeat
 
 
 class ValueType(NamedTuple):
-    """How a value is read from a JSON member and written to one. Both give null for the unfit."""
+    """How a value is read from a JSON member and written to one. Both give null for the unfit.
+
+    ``spelling`` matches the value as it is written, and ``convert`` reads it from such text.
+    """
 
     read: Callable[[Column], Column]
+    spelling: str
+    convert: Callable[[Column], Column] = lambda text: text
     write: Callable[[Column], Column] = lambda value: value
 
 
 def epoch_time(unit: timedelta) -> ValueType:
     """A time sent as a whole number of ``unit`` since the epoch."""
     return ValueType(
-        lambda member: from_epoch(json.as_integer(member), unit), lambda ts: to_epoch(ts, unit)
+        lambda member: from_epoch(json.as_integer(member), unit),
+        JSON_INTEGER,
+        lambda text: from_epoch(text.try_cast("long"), unit),
+        lambda ts: to_epoch(ts, unit),
     )
 
 
-TEXT = ValueType(json.as_text)
-INTEGER = ValueType(json.as_integer)
-NUMBER = ValueType(json.as_number, finite_or_null)
+TEXT = ValueType(json.as_text, json.PLAIN_STRING)
+INTEGER = ValueType(json.as_integer, JSON_INTEGER, lambda text: text.try_cast("long"))
+NUMBER = ValueType(
+    json.as_number,
+    JSON_NUMBER,
+    lambda text: finite_or_null(text.try_cast("double")),
+    finite_or_null,
+)
 
 
 class Field(NamedTuple):
@@ -61,9 +74,10 @@ class MessageFormat:
         """Add the decoded columns and, for a faulty message, a ``reason``.
 
         The reason is ``bad_json``, ``missing_field`` or ``bad_field``. Unfit values are null.
+        A message that is laid out as :attr:`payload` writes it is spared the JSON parser.
         """
-        parsed, values, reason = self._decoding
-        decoded = messages.withColumn("_json", parsed).withColumn("_values", values)
+        steps, reason = self._decoding
+        decoded = reduce(lambda rows, step: rows.withColumn(*step), steps.items(), messages)
         return decoded.select(*messages.columns, "_values.*", reason)
 
     def decode(self, messages: DataFrame) -> DataFrame:
@@ -91,9 +105,12 @@ class MessageFormat:
         return rows.select("seq", "arrived_at", self.payload)
 
     @cached_property
-    def _decoding(self) -> tuple[Column, Column, Column]:
+    def _decoding(self) -> tuple[dict[str, Column], Column]:
         """The expressions of :meth:`inspect`, built once and not for every micro-batch."""
-        parsed = json.members(F.col("payload"), [field.key for field in self.fields])
+        layout = {field.key: field.type.spelling for field in self.fields}
+        texts = json.plain_values(F.col("_pieces"), layout)
+        plain = [field.type.convert(texts[field.key]).alias(field.column) for field in self.fields]
+        is_parsed = F.col("_plain").isNull()
         values, lacking = [], [F.lit(False)]
         for field in self.fields:
             member = json.member(F.col("_json"), field.key)
@@ -104,11 +121,17 @@ class MessageFormat:
                 value = F.when(json.is_missing(member), field.default).otherwise(value)
             values.append(value.alias(field.column))
         reason = (
-            F.when(F.col("_json").isNull(), "bad_json")
-            .when(reduce(or_, lacking), "missing_field")
+            F.when(is_parsed & F.col("_json").isNull(), "bad_json")
+            .when(is_parsed & reduce(or_, lacking), "missing_field")
             .when(reduce(or_, [F.col("_values")[c].isNull() for c in self.columns]), "bad_field")
         )
-        return parsed, evaluated_once(F.struct(*values)), reason.alias("reason")
+        steps = {
+            "_pieces": json.plain_pieces(F.col("payload"), layout),
+            "_plain": F.when(F.col("_pieces").isNotNull(), F.struct(*plain)),
+            "_json": json.members(F.when(is_parsed, F.col("payload")), list(layout)),
+            "_values": evaluated_once(F.coalesce("_plain", F.struct(*values))),
+        }
+        return steps, reason.alias("reason")
 
 
 def measurement_format(time_unit: timedelta) -> MessageFormat:

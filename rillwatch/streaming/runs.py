@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from rillwatch import schemas
 from rillwatch.functions.times import interval
 from rillwatch.sources.files import Folder
-from rillwatch.sources.topics import EARLIEST, LATEST, open_topic
+from rillwatch.sources.topics import EARLIEST, FILE, LATEST, open_topic
 from rillwatch.streaming.batches import MicroBatch, merged_parts
 from rillwatch.streaming.inputs import Input
 
@@ -131,7 +131,9 @@ class StreamRun:
 
     def _deliveries(self, name: str, source: Input, max_bytes: int | None) -> DataFrame:
         progress = self._progress_dir(name)
-        return source.topic.subscribe(self.spark, self.start or EARLIEST, progress, max_bytes)
+        stream = source.topic.subscribe(self.spark, self.start or EARLIEST, progress, max_bytes)
+        # Spark prunes no column of a batch, and only a bounded one asks for each record's file.
+        return stream if max_bytes else stream.drop(FILE)
 
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger is None:
