@@ -21,6 +21,7 @@ from rillwatch.llm.task_files import attempt_name, create, map_table
 
 # A shard's buckets hold between this many keys and twice as many, on average.
 BUCKET_KEYS = 8
+HEAD_BITS = 16
 
 
 def narrow(values: np.ndarray) -> np.ndarray:
@@ -28,6 +29,37 @@ def narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned integers in rising order, and the position that each came from.
+
+    ``sort`` is several times faster than ``argsort``, so the positions ride in the values' low
+    bits. The few values that differ only in the bits that gave way are put right afterwards.
+    """
+    position_bits = len(values).bit_length()
+    lost_bits = max(int(values.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = values >> np.uint64(lost_bits)
+    packed <<= position_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << position_bits) - 1
+    order = packed.view(np.int64)
+    ordered = values.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered.take(mended), order.take(mended)
+    return ordered, order
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different unsigned integers in rising order, and each value's place among them."""
+    ordered, order = sort_with_order(values)
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(values), np.int64)
+    places[order] = np.cumsum(is_first) - 1
+    return ordered.compress(is_first), places
+
+
 def shard_bounds(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     """The shards that these keys fall into, each with its part of them."""
     numbers = (sorted_keys >> 32) * np.uint64(shards) >> 32
@@ -48,19 +80,19 @@ class Counts:
         cls, keys: np.ndarray, symbols: Sequence[np.ndarray], counts: Sequence[np.ndarray]
     ) -> "Counts":
         """Add up the counts of the rows with equal keys."""
-        order = np.argsort(keys)
-        starts = group_starts(keys[order])
-        firsts = order[starts]
-        sums = [np.add.reduceat(column[order], starts, dtype=np.int64) for column in counts]
-        return cls(keys[firsts], [column[firsts] for column in symbols], sums)
+        ordered, order = sort_with_order(keys)
+        starts = group_starts(ordered)
+        firsts = order.take(starts)
+        sums = [np.add.reduceat(column.take(order), starts, dtype=np.int64) for column in counts]
+        return cls(ordered.take(starts), [column.take(firsts) for column in symbols], sums)
 
     def blocks(self, shards: int) -> Iterator[tuple[int, list[bytes]]]:
         """For each shard, its symbols and counts as packed columns, the first as rising steps."""
         columns = [narrow(column) for column in self.symbols + self.counts]
         compressor = zstandard.ZstdCompressor(level=1)
         for shard, part in shard_bounds(self.keys, shards):
-            order = np.argsort(columns[0][part])
-            first, *others = (column[part][order] for column in columns)
+            first, order = sort_with_order(columns[0][part])
+            others = (column[part].take(order) for column in columns[1:])
             steps = np.diff(first, prepend=first.dtype.type(0))
             yield shard, [_pack(column, compressor) for column in (steps, *others)]
 
@@ -87,16 +119,19 @@ def unpack_blocks(blocks: Sequence[Sequence[bytes]]) -> list[np.ndarray]:
 
 
 def _encode_keys(keys: np.ndarray) -> dict[str, np.ndarray]:
-    """Sorted keys in buckets by their high bits, which then need not be stored with each key."""
+    """Sorted keys in buckets by their high bits, which then need not be stored with each key.
+
+    The next bits are a key's *head*, which nearly always tells it from the others in its bucket,
+    and the rest is its *tail*. They are stored apart, so that a search reads few bytes.
+    """
     span = int(keys[-1] - keys[0]) + 1
     low_bits = min((span * BUCKET_KEYS // len(keys)).bit_length(), 63)
-    buckets = keys >> low_bits
-    tails = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : (low_bits + 7) // 8]
+    buckets, tail_bits = keys >> low_bits, max(low_bits - HEAD_BITS, 0)
     return {
-        "layout": np.array([low_bits, buckets[0]], np.uint64),
+        "layout": np.array([low_bits, tail_bits, buckets[0]], np.uint64),
         "starts": narrow(offsets_of(np.bincount((buckets - buckets[0]).view(np.int64)))),
-        # The padding lets every tail be read as eight bytes.
-        "tails": np.append(tails, np.zeros(8, np.uint8)),
+        "heads": (keys >> tail_bits).astype(f"u{HEAD_BITS // 8}"),
+        "tails": narrow(keys & (1 << tail_bits) - 1),
     }
 
 
@@ -115,7 +150,7 @@ def _encode_counts(columns: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
 def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Bytes of equal significance go together, since the high ones compress well."""
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
-    return bytes([values.itemsize]) + compressor.compress(planes.tobytes())
+    return bytes([values.itemsize]) + compressor.compress(planes.ravel())
 
 
 def _unpack(packed: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
@@ -129,33 +164,52 @@ class Shard:
     def __init__(self, folder: str, name: str, width: int):
         table = map_table(folder, name)
         parts = {part: table[part].chunk(0).values.to_numpy() for part in table.column_names}
-        self._low_bits, self._first_bucket = parts["layout"].tolist()
-        self._mask = np.uint64((1 << self._low_bits) - 1)
-        self._starts, self._codes = parts["starts"], parts["codes"]
-        stride = (self._low_bits + 7) // 8
-        self._tails = np.ndarray(len(self._codes), "<u8", parts["tails"], strides=(stride,))
-        self._counts = parts["counts"].reshape(-1, width)
+        if "heads" not in parts:
+            raise ValueError(f"{name} is stored in an earlier layout; train the model again")
+        self._low_bits, self._tail_bits, self._first_bucket = parts["layout"].tolist()
+        self._starts, self._heads, self._tails = parts["starts"], parts["heads"], parts["tails"]
+        self._codes, self._counts = parts["codes"], parts["counts"].reshape(-1, width)
 
     def keys(self) -> np.ndarray:
         """All keys, in order."""
         sizes = np.diff(self._starts).astype(np.int64)
         buckets = np.arange(len(sizes), dtype=np.uint64) + self._first_bucket
-        return buckets.repeat(sizes) << self._low_bits | self._tails & self._mask
+        heads = self._heads.astype(np.uint64) << self._tail_bits
+        return buckets.repeat(sizes) << self._low_bits | heads | self._tails
 
-    def counts(self, places: np.ndarray | slice) -> np.ndarray:
+    def counts(self, places: np.ndarray) -> np.ndarray:
         """A row of counts for each of these places."""
-        return self._counts.take(self._codes[places], axis=0)
+        return self._counts.take(self._codes.take(places, mode="clip"), axis=0)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A place for each key, and whether the key is there. All buckets are bisected at once."""
         buckets = (keys >> self._low_bits).view(np.int64) - self._first_bucket
-        at, ends = (self._starts.take(buckets + n, mode="clip").astype(np.int64) for n in (0, 1))
-        tails, sizes, last = keys & self._mask, ends - at, ends - 1
-        np.minimum(at, last, out=at)
-        for power in reversed(range(int(sizes.max() - 1).bit_length())):
-            probe = np.minimum(at + (1 << power), last)
-            at += (probe - at) * (self._tails[probe] & self._mask <= tails)
-        return at, (sizes > 0) & (self._tails[at] & self._mask == tails)
+        starts, ends = (self._starts.take(at, mode="clip") for at in (buckets, buckets + 1))
+        heads = (keys >> self._tail_bits).astype(self._heads.dtype)
+        tails = keys & (1 << self._tail_bits) - 1
+        at, left = starts.astype(np.int64), narrow(ends - starts)
+        for power in reversed(range(int(left.max()).bit_length())):
+            step = left.dtype.type(1 << power)
+            is_below = self._heads[step - 1 :].take(at, mode="clip") < heads
+            passed = (is_below & (left >= step)).view(np.uint8) * step
+            at += passed
+            left -= passed
+
+        def compare(rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+            """Whether each of these keys is at its place, and whether it may still follow."""
+            same_head = self._heads.take(at[rows], mode="clip") == heads[rows]
+            same_head &= left[rows] > 0
+            seen = self._tails.take(at[rows], mode="clip")
+            return same_head & (seen == tails[rows]), same_head & (seen < tails[rows])
+
+        is_there, is_tied = compare(slice(None))
+        tied = np.flatnonzero(is_tied)
+        while len(tied):
+            at[tied] += 1
+            left[tied] -= 1
+            is_there[tied], is_tied = compare(tied)
+            tied = tied[is_tied]
+        return at, is_there
 
 
 @dataclass(frozen=True)
@@ -173,8 +227,9 @@ class HashArray:
     def entries(self, name: str) -> Columns:
         """The signed ``key`` and the list of ``counts`` of all entries in one file."""
         shard = Shard(self.folder, name, self.width)
-        lists = pa.FixedSizeListArray.from_arrays(shard.counts(slice(None)).ravel(), self.width)
-        return {"key": shard.keys().view(np.int64), "counts": lists}
+        keys = shard.keys().view(np.int64)
+        counts = shard.counts(np.arange(len(keys))).ravel()
+        return {"key": keys, "counts": pa.FixedSizeListArray.from_arrays(counts, self.width)}
 
 
 class MappedArray:
@@ -187,17 +242,21 @@ class MappedArray:
         for shard, (_, size) in sorted(array.files.items()):
             self._ranks[shard], before = before, before + size
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """A row for each count and a last one for the key's rank from 1; zeros if it is absent."""
-        distinct, places = np.unique(keys, return_inverse=True)
-        found = np.zeros((self._array.width + 1, len(distinct)), np.int64)
-        for shard, part in shard_bounds(distinct, self._array.shards):
+    def look_up(self, keys: np.ndarray, picks: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row for each count and a last one for the key's rank from 1; zeros if it is absent.
+
+        There is a column for each of ``keys[picks]``.
+        """
+        asked, places = distinct(keys)
+        found = np.empty((len(asked), self._array.width + 1), np.int64)
+        is_there = np.zeros(len(asked), bool)
+        for shard, part in shard_bounds(asked, self._array.shards):
             if shard in self._ranks:
                 stored = self._shard(shard)
-                at, is_there = stored.find(distinct[part])
-                found[:-1, part], found[-1, part] = stored.counts(at).T, at + self._ranks[shard] + 1
-                found[:, part] *= is_there
-        return found.take(places, axis=1)
+                at, is_there[part] = stored.find(asked[part])
+                found[part, :-1], found[part, -1] = stored.counts(at), at + (self._ranks[shard] + 1)
+        found[np.flatnonzero(~is_there)] = 0
+        return found.take(places[picks], axis=0).T
 
     def _shard(self, shard: int) -> Shard:
         if shard not in self._mapped:

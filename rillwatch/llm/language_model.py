@@ -27,7 +27,7 @@ from rillwatch.llm.batches import (
     text_slices,
 )
 from rillwatch.llm.corpus import join_documents, keyed_texts, texts_of
-from rillwatch.llm.hash_arrays import HashArray, MappedArray
+from rillwatch.llm.hash_arrays import HashArray, MappedArray, distinct
 from rillwatch.llm.ngram_counts import NgramCounter, Tokens, begin_symbol, ngram_reader, table_keys
 from rillwatch.llm.task_files import folder_uri
 from rillwatch.sources.files import Folder
@@ -133,12 +133,24 @@ class LanguageModel:
         begin = begin_symbol(self.tables["words"])
         ranked, order, formula = self.ranked, self.order, self._formula()
 
+        def look_up(tokens: Tokens) -> dict[str, np.ndarray]:
+            """Each token's counts. Tables of single tokens are asked once per different word."""
+            hashes, places = distinct(tokens.hashes)
+            words = mapped["words"].look_up(table_keys("words", [hashes]))
+            symbols = np.insert(words[-1].astype(np.uint64) if ranked else hashes, 0, begin)
+            picks = tokens.ngrams(places + 1, order, begin=0)
+            ngrams = [symbols[column] for column in picks]
+            found = {"words": words[:1].take(places, axis=1)}
+            for name, span in _spans(order).items():
+                if len(picks[span]) == 1:
+                    found[name] = mapped[name].look_up(table_keys(name, [symbols]), *picks[span])
+                else:
+                    found[name] = mapped[name].look_up(table_keys(name, ngrams[span]))
+            return found
+
         def add_up(texts: pa.Array) -> Columns:
             tokens = Tokens(texts)
-            words = mapped["words"].look_up(tokens.keys())
-            ngrams = tokens.ngrams(words[-1] if ranked else tokens.hashes, order, begin)
-            found = {name: mapped[name].look_up(keys) for name, keys in _keys(ngrams).items()}
-            terms = formula(found | {"words": words})
+            terms = formula(look_up(tokens))
             return {name: group_sums(terms[name], tokens.offsets) for name in SUMS}
 
         return map_texts(texts_of(docs), add_up, ", ".join(f"{name} long" for name in SUMS))
@@ -210,12 +222,15 @@ def _can_be_mapped(tables: list[HashArray], max_entries: int) -> bool:
     return files <= MAX_MAPPED_FILES and sum(map(len, tables)) <= max_entries
 
 
+def _spans(order: int) -> dict[str, slice]:
+    """For every table of n-grams and contexts, the columns of an n-gram that make up its key."""
+    grams = {f"grams{n}": slice(-n, None) for n in range(1, order + 1)}
+    return grams | {f"contexts{n}": slice(-n, -1) for n in range(2, order + 1)}
+
+
 def _keys(ngrams: list[np.ndarray]) -> dict[str, np.ndarray]:
     """Each token's key in every table of n-grams and contexts."""
-    orders = range(1, len(ngrams) + 1)
-    symbols = {f"grams{n}": ngrams[-n:] for n in orders}
-    symbols |= {f"contexts{n}": ngrams[-n:-1] for n in orders[1:]}
-    return {table: table_keys(table, columns) for table, columns in symbols.items()}
+    return {table: table_keys(table, ngrams[span]) for table, span in _spans(len(ngrams)).items()}
 
 
 def _log_digits(name: str, probabilities: np.ndarray) -> dict[str, np.ndarray]:

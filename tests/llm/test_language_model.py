@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rillwatch.llm import queries, queries_sql
+from rillwatch.llm import ngram_counts, queries, queries_sql
 from rillwatch.llm.hash_arrays import Counts, HashArray, MappedArray
 from rillwatch.llm.language_model import LanguageModel
 from tests.llm.support import Prose, corpus_sql, documents, odd_rows, tuples
@@ -104,6 +104,18 @@ def test_a_model_too_large_to_map_gives_the_same_bits(spark, tmp_path):
     assert all(row.score > row.base_score for row in mapped.where("doc_id < 30").collect())
 
 
+def test_a_model_counted_without_ranks_can_still_be_mapped(spark, tmp_path):
+    texts, rows = phrases(1, 150), [*enumerate(phrases(2, 30)), *odd_rows()]
+    training = documents(spark, list(enumerate(texts)))
+    model = LanguageModel.train(training, str(tmp_path), 3, max_mapped=0)
+
+    scored = model.score(documents(spark, rows))
+
+    plain = PlainModel(texts, 3)
+    expected = [{"doc_id": doc_id, "score": plain.score(text)} for doc_id, text in rows]
+    assert_same_rows(scored.select("doc_id", "score"), expected)
+
+
 def test_training_leaves_no_shuffle_files_behind(spark, tmp_path):
     manager = spark._jsc.sc().env().blockManager().diskBlockManager()
     folders = [Path(folder.getPath()) for folder in manager.localDirs()]
@@ -120,6 +132,54 @@ def test_training_leaves_no_shuffle_files_behind(spark, tmp_path):
         time.sleep(0.1)
 
 
+def test_training_reads_the_texts_once_for_all_shares(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, list(enumerate(phrases(1, 150))))
+    LanguageModel.train(docs.mapInArrow(counting, docs.schema), str(tmp_path), 3)
+
+    # Once each for the size of the corpus, its words and its n-grams.
+    assert reads.value == 3 * 150
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["one"]])
+def test_shares_may_be_empty(spark, tmp_path, texts):
+    model = LanguageModel.train(documents(spark, list(enumerate(texts))), str(tmp_path), 3)
+
+    scored = model.score(documents(spark, [(0, "one two")]))
+
+    assert_same_rows(scored.select("score"), [{"score": PlainModel(texts, 3).score("one two")}])
+
+
+def test_each_share_is_flushed_by_itself_and_loses_no_ngram(monkeypatch):
+    monkeypatch.setattr(ngram_counts, "TOKENS_PER_FLUSH", 100)
+    slices = np.random.default_rng(1).integers(300, size=(30, 3, 50), dtype=np.uint64)
+
+    flushes = [np.stack(columns) for columns in ngram_counts._flushes(map(list, slices))]
+
+    assert Counter(zip(*np.hstack(flushes))) == Counter(zip(*np.hstack(slices)))
+    assert all(len(set(columns[-2] % ngram_counts.SHARES)) == 1 for columns in flushes)
+    assert max(len(columns[0]) for columns in flushes) < 100 + 50
+
+
+@pytest.mark.parametrize("size", [0, 1, 1_024, 5_000])
+@pytest.mark.parametrize("kind", [np.uint8, np.uint32, np.uint64])
+def test_keys_that_differ_in_their_lowest_bits_are_summed_apart(kind, size):
+    high, low = np.random.default_rng(size).integers(8, size=(2, size), dtype=kind)
+    keys = high << np.iinfo(kind).bits - 3 | low
+
+    sums = Counts.summed(keys, [keys], [np.ones(size, np.uint8)])
+
+    expected, counts = np.unique(keys, return_counts=True)
+    assert sums.keys.tolist() == sums.symbols[0].tolist() == expected.tolist()
+    assert sums.counts[0].tolist() == counts.tolist()
+
+
 def test_one_frequent_context_does_not_widen_all_entries_of_its_shard(tmp_path):
     keys = np.arange(10_000, dtype=np.uint64)
     counts = [np.append(1 << 40, np.arange(1, len(keys)) % cycle) for cycle in (2, 3, 4, 5)]
@@ -144,6 +204,19 @@ def test_a_stored_key_differs_from_all_that_are_one_bit_away(tmp_path, size, bit
     assert np.array_equal(table.entries(name)["key"], keys.view(np.int64))
 
 
+@pytest.mark.parametrize("crowd", [3, 300])
+def test_stored_keys_that_share_all_their_high_bits_are_told_apart(tmp_path, crowd):
+    highs = np.sort(np.random.default_rng(crowd).integers(1 << 54, size=50, dtype=np.uint64))
+    asked = (highs[:, None] << 10 | np.arange(2 * crowd + 1, dtype=np.uint64)).ravel()
+    is_stored = asked % 2 == 1
+    keys = asked[is_stored]
+    name = Counts(keys, [keys], [np.arange(len(keys)) + 1]).write(tmp_path.as_uri(), "grams")
+    table = HashArray(tmp_path.as_uri(), 1, 1, {0: (name, len(keys))})
+
+    expected = (np.cumsum(is_stored) * is_stored).tolist()
+    assert MappedArray(table).look_up(asked).tolist() == [expected, expected]
+
+
 def test_the_query_predicts_from_two_preceding_words(spark, tmp_path):
     rows = list(enumerate(phrases(1, 150)))
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
