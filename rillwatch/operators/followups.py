stream_alert_followup: search once, and only near the alerts

Symptom: Following up alerts shuffled several times as much data as the job received.
Evidence: On 2.06 million measurements the minute-level join ran three times a batch and the second-level join twice, each over all that an alerted sensor had sent; the query shuffled 339 MB in 95 stages.
Fix: The search starts from the quarter hours that an alert's period touches, takes only their measurements, and keeps each level for the batch instead of computing it again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1365 -> 1018 s, shuffle 2.91 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 17.11 -> 12.94 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 208 MB; at 6 GB of input CPU 4841 -> 3182 s, shuffle 19.19 -> 4.53 GB, spill 12.35 -> 1.50 GB, read 101.93 -> 77.95 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 1007 -> 604 MB.

@@ -5,6 +5,7 @@ summaries of the minutes after it. It opens only the minutes that its period cut
 its first value back in the band; then likewise the seconds of those, and only then single values.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 
@@ -18,19 +19,29 @@ _ALERT = ("seq", "sensor_id", "ts")
 
 
 def follow_up(
-    alerts: DataFrame, measurements: DataFrame, within: timedelta = QUARTER_HOUR
+    alerts: DataFrame,
+    measurements: DataFrame,
+    within: timedelta = QUARTER_HOUR,
+    cache: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Each alert with the number of measurements soon after it, and the first back in its band."""
-    minutes = F.sequence(to_epoch("ts", MINUTE), to_epoch(shifted("ts", within), MINUTE))
-    opened = alerts.select(*_ALERT, "lower", "upper", F.explode(minutes).alias("block"))
+    """Each alert with the number of measurements soon after it, and the first back in its band.
+
+    What several steps read goes through ``cache``, so that the caller decides how long it is kept.
+    """
+    quarters = F.sequence(*[to_epoch(end, QUARTER_HOUR) for end in ("ts", shifted("ts", within))])
+    opened = alerts.select(*_ALERT, "lower", "upper", F.explode(quarters).alias("block"))
+    nearby = cache(_in_opened(measurements, opened, QUARTER_HOUR))
     found = [alerts.select(*_ALERT, F.lit(0).alias("points"), F.lit(None).alias("recovered"))]
     levels = [
-        (MINUTE, to_epoch("ts", MINUTE)),
+        (QUARTER_HOUR, to_epoch("ts", MINUTE)),
         (MINUTE, to_epoch("ts", SECOND)),
         (SECOND, F.struct("ts", "raw_value")),
     ]
     for block, part in levels:
-        met = _meet(opened, _summaries(measurements, block, part), within)
+        met = _meet(opened, _summaries(nearby, block, part), within)
+        if block > SECOND:
+            # Both the result and the next level read it.
+            met = cache(met)
         found.append(met.where("settled").select(found[0].columns))
         still_open = met.where(~F.col("settled"))
         opened = still_open.select(*_ALERT, "lower", "upper", F.col("part").alias("block"))
@@ -41,6 +52,12 @@ def follow_up(
     )
 
 
+def _in_opened(measurements: DataFrame, opened: DataFrame, block: timedelta) -> DataFrame:
+    blocks = opened.select(F.col("sensor_id").alias("_sensor"), F.col("block").alias("_block"))
+    same = [F.col("sensor_id") == F.col("_sensor"), to_epoch("ts", block) == F.col("_block")]
+    return measurements.join(blocks, same, "left_semi")
+
+
 def _summaries(measurements: DataFrame, block: timedelta, part: Column) -> DataFrame:
     parts = ["sensor_id", to_epoch("ts", block).alias("block"), part.alias("part")]
     return measurements.groupBy(parts).agg(
@@ -67,4 +84,5 @@ def _meet(opened: DataFrame, summaries: DataFrame, within: timedelta) -> DataFra
         .where((last > start) & (first <= end))
         .withColumn("settled", inside & (all_in_band | none_in_band | too_late))
         .withColumn("recovered", F.when(all_in_band, first))
+        .select(*_ALERT, "lower", "upper", "part", "points", "settled", "recovered")
     )

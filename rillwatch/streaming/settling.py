@@ -67,5 +67,4 @@ def alert_followups(
     usable = measurements.where(is_usable()).select("sensor_id", "ts", "raw_value")
     due = batch.cache(release(batch, alerts, horizon, over))
     recent = hold(batch, "measurements", usable, over, horizon)
-    alerted = due.select("sensor_id").distinct()
-    return follow_up(due, batch.cache(recent.join(alerted, "sensor_id", "left_semi")), within)
+    return follow_up(due, recent, within, batch.cache)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +24,14 @@ def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task delivers, when all columns are computed."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, added to ``tally`` every time that Spark computes them."""
+
+    def count(batches):
+        for batch in batches:
+            tally.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
