stream_alert_followup: read each batch once

Symptom: The job read every measurement and every alert twice from its topics.
Evidence: No filter reaches below a micro-batch, so parting it by input scanned all of it once per input: 4.2 million rows read for 2.1 million delivered.
Fix: Folder topics without a byte limit stay together in the batch. The job caches that batch in place of the reunited one, and decodes the alerts from the cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1365 -> 1018 s, shuffle 2.91 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 17.11 -> 12.94 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 208 MB; at 6 GB of input CPU 4841 -> 3182 s, shuffle 19.19 -> 4.53 GB, spill 12.35 -> 1.50 GB, read 101.93 -> 77.95 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 1007 -> 604 MB.

@@ -168,12 +168,13 @@ def start_alert_followups(
 
     def handle(batch: MicroBatch) -> None:
         clock = Clock(batch, list(inputs), lateness, max(patience, run.max_lag))
-        is_alert = F.col("input") == "alerts"
-        messages = batch.rows.where(is_alert).drop(*MEASUREMENT.columns)
-        measured = batch.rows.where(~is_alert)
-        rows = batch.cache(measured.unionByName(ALERT.inspect(messages), allowMissingColumns=True))
+        delivered, is_alert = batch.cache(batch.rows), F.col("input") == "alerts"
+        inspected = batch.cache(ALERT.inspect(delivered.where(is_alert).drop(*MEASUREMENT.columns)))
+        # Counting first fills both caches. The two sides of the union would each read the batch.
+        batch.report(inspected, {"undecodable": F.count_if(is_rejected())})
+        rows = delivered.where(~is_alert).unionByName(inspected, allowMissingColumns=True)
         is_sound = F.col("reason").isNull()
-        counted = {"undecodable": is_rejected(), "late": is_sound & clock.is_late()}
+        counted = {"late": is_sound & clock.is_late()}
         horizon = clock.advance(rows, counted)
         batch.publish(rows.where(counted["late"]), late or f"{run.checkpoint}/late")
 

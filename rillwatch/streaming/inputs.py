@@ -56,6 +56,11 @@ class Input:
         """The topic at the address."""
         return open_topic(self.address, self.schema)
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether records are taken as they are delivered, with no decoding and none dropped."""
+        return isinstance(self.topic, FolderTopic) and not (self.repeats or self._needs_decoding())
+
     def as_stream(self, delivered: DataFrame, name: str) -> DataFrame:
         """The records of a subscription. Undecodable ones are counted in the query's progress."""
         if self._needs_decoding():

@@ -82,12 +82,15 @@ class StreamRun:
             self._deliveries(key, source, limits.get(key)).withColumn("input", F.lit(key))
             for key, source in inputs.items()
         )
+        is_plain = not self.max_batch_bytes and all(source.is_plain for source in inputs.values())
 
         def prepare(batch: MicroBatch) -> None:
-            batch.rows = union(
+            rows = union(
                 source.in_batch(batch, key, bool(limits.get(key)), self._progress_dir(key))
                 for key, source in inputs.items()
             )
+            # Each side of a union reads the whole batch, so plain inputs are left together.
+            batch.rows = batch.rows.select(rows.columns) if is_plain and len(inputs) > 1 else rows
             handle(batch)
 
         return self.each_batch(name, stream, prepare)

@@ -15,6 +15,11 @@ def measured(seconds, value, late_by=0):
     return seconds + late_by, "a", at(seconds), value, "1,2", "level", "cm", 1.0, 1
 
 
+def rows_read(queries):
+    """Spark counts a row of a stream every time that it is read."""
+    return sum(progress.numInputRows for query in queries for progress in query.recentProgress)
+
+
 def test_each_level_of_a_followup_summarises_only_nearby_measurements_once(site, monkeypatch):
     tally, summaries = site.spark.sparkContext.accumulator(0), followups._summaries
     monkeypatch.setattr(
@@ -48,3 +53,18 @@ def test_followups_of_null_keys_repeats_and_quarter_hour_borders(spark):
     assert_same_rows(followups.follow_up(alerts, measurements), expected)
     unanswered = [row | {"followups": 0, "recovered_at": None} for row in expected]
     assert_same_rows(followups.follow_up(alerts, measurements.limit(0)), unanswered)
+
+
+def test_followups_read_measurements_and_alerts_once(site):
+    nameless = (70, None, *measured(70, 1.0)[2:])
+    log = [measured(60, 1.0), measured(60, 1.0), nameless, measured(90, 1.0, late_by=30_000)]
+    site.log("measurements", schemas.MEASUREMENTS, *log)
+    site.send("alerts", alert(0, 0, 2), (4000, alert(1, 0, 2)[1]))
+    site.log("alerts", schemas.MESSAGES, (4001, None), (4002, ""))
+    queries = site.process(alerting.start_alert_followups, "alerts", "measurements", "followups")
+
+    assert site.read("followups").select("followups").collect() == [(2,)]
+    assert site.total("followups", "undecodable") == 2
+    late = site.read("checkpoint/late").select("input", "location", "upper").sort("input")
+    assert late.collect() == [("alerts", None, 2.0), ("measurements", "1,2", None)]
+    assert rows_read(queries) == site.sent
