@@ -83,12 +83,10 @@ def start_enrichment(
     """
 
     def handle(batch: MicroBatch) -> None:
-        parsed = batch.cache(conventions.inspect(batch.rows.where(F.col("input") == "packets")))
-        decoded = batch.cache(UPDATE.inspect(records_of(batch.rows, "updates")))
+        parsed, decoded = _inspect_batch(batch, conventions)
         clock = Clock(batch, ["packets"], timedelta(0), run.max_lag)
         verdicts = {"passed": F.col("reason").isNull(), "rejected": is_rejected()}
         arrivals = clock.advance(parsed, verdicts)
-        batch.publish(_rejects(parsed, decoded), quarantine)
 
         arrived = accepted(decoded)
         if snapshot and batch.number == 0:
@@ -102,6 +100,8 @@ def start_enrichment(
         encoded = apply_attributes(joined).select(*envelope, MEASUREMENT.payload)
         heartbeats = parsed.where(is_heartbeat()).select(encoded.columns)
         batch.publish(encoded.unionByName(heartbeats), measurements)
+        # Last, so that it finds the updates decoded.
+        batch.publish(_rejects(parsed, decoded), quarantine)
 
     inputs = {"packets": Input(packets), "updates": Input(updates)}
     return [run.consume("enrichment", inputs, handle)]
@@ -176,6 +176,18 @@ def refresh_snapshot(
     return {"entries": table.read().count()}
 
 
+def _inspect_batch(batch: MicroBatch, conventions: Conventions) -> tuple[DataFrame, DataFrame]:
+    """A batch's inspected packets and updates, from a single read of both.
+
+    The updates pass the packet parser in a column of their own, and are decoded from its cache.
+    """
+    is_packet, payload = F.col("input") == "packets", F.col("payload")
+    apart = {"payload": F.when(is_packet, payload), "update": F.when(~is_packet, payload)}
+    both = batch.cache(conventions.inspect(batch.rows.withColumns(apart)))
+    updates = records_of(both.withColumn("payload", F.col("update")), "updates")
+    return both.where(is_packet), batch.cache(without_sound_payloads(UPDATE.inspect(updates)))
+
+
 def _rejects(packets: DataFrame, updates: DataFrame) -> DataFrame:
     from_packets = rejected(packets).withColumn("source", F.lit("packets"))
     return from_packets.unionByName(rejected(updates).withColumn("source", F.lit("updates")))

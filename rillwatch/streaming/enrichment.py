@@ -1,6 +1,7 @@
 """Enrichment of a live stream. The state is the updates that a later reading could still need."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ def enrich_at_once(
     no harm if the update topic is read further than the readings.
     """
     passed = F.unix_micros("arrived_at") <= arrivals.after
-    known = _known_updates(batch, readings, updates, passed, 2, ["arrived_at", "seq"])
-    return enrich_on_arrival(readings, known)
+    with _known_updates(batch, readings, updates, passed, 2, ["arrived_at", "seq"]) as known:
+        return enrich_on_arrival(readings, known)
 
 
 def enrich_when_settled(
@@ -30,10 +31,11 @@ def enrich_when_settled(
 ) -> DataFrame:
     """Hold readings until no on-time update can still precede them, then enrich by event time."""
     due, settled = release(batch, readings, horizon), horizon.has_passed("ts")
-    known = _known_updates(batch, due, updates_of(updates), settled, 1, ["ts", "seq"])
-    return enrich_asof(due, known)
+    with _known_updates(batch, due, updates_of(updates), settled, 1, ["ts", "seq"]) as known:
+        return enrich_asof(due, known)
 
 
+@contextmanager
 def _known_updates(
     batch: MicroBatch,
     readings: DataFrame,
@@ -41,17 +43,18 @@ def _known_updates(
     is_past: Column,
     keep: int,
     order: Sequence[str],
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The stored and new updates of the batch's sensors.
 
     A sensor with a new update is stored anew, with the last ``keep`` past updates of each attribute
-    and all that still lie ahead.
+    and all that still lie ahead. That write begins after the block, whose search for busy sensors
+    fills the cache; side by side, each would decode and compile the updates.
     """
     state = KeyedState(batch, "updates", ["sensor_id"])
     updated = updates.select("sensor_id")
     stored = state.read(updates.schema, readings.select("sensor_id").union(updated))
     known = batch.cache(stored.unionByName(updates))
+    yield known
     changed = known.join(updated, "sensor_id", "left_semi") if batch.number else known
     latest = newest_updates(changed.where(is_past), keep, order).drop("recency")
     state.write(latest.unionByName(changed.where(~is_past)))
-    return known

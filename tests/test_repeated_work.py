@@ -1,9 +1,11 @@
 """Live jobs read a batch once and reuse what they compute. All records here are made up."""
 
 from rillwatch import schemas
-from rillwatch.jobs import alerting
+from rillwatch.jobs import alerting, enrichment
 from rillwatch.operators import followups
+from rillwatch.operators.messages import MEASUREMENT
 from tests.support.data import assert_same_rows, at, millis, rows_of
+from tests.support.deployments import packet, update
 from tests.support.tasks import tallied
 
 
@@ -68,3 +70,22 @@ def test_followups_read_measurements_and_alerts_once(site):
     late = site.read("checkpoint/late").select("input", "location", "upper").sort("input")
     assert late.collect() == [("alerts", None, 2.0), ("measurements", "1,2", None)]
     assert rows_read(queries) == site.sent
+
+
+def test_enrichment_reads_packets_and_updates_once(site):
+    site.send("updates", update(0, "cm"), update(0, "cm"))
+    site.send("packets", packet(10, 1.0), packet(10, 1.0))
+    for topic in ("packets", "updates"):
+        site.log(topic, schemas.MESSAGES, (11, None), (12, ""), (13, f"broken {topic}"))
+    job = (enrichment.start_enrichment, "packets", "updates", "measurements", "quarantine")
+    queries = site.process(*job)
+
+    published = MEASUREMENT.decode(site.read("measurements")).select("raw_value", "unit")
+    assert published.collect() == [(1.0, "cm")] * 2
+    assert site.read("quarantine").sort("seq").select("source", "payload", "reason").collect() == [
+        (topic, payload, "bad_json")
+        for topic in ("packets", "updates")
+        for payload in (None, "", f"broken {topic}")
+    ]
+    assert [site.total("enrichment", verdict) for verdict in ("passed", "rejected")] == [2, 3]
+    assert rows_read(queries) == site.sent
