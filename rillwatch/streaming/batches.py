stream_ewma: compute a batch's starting and new averages once

Symptom: A batch looked up its stored averages four times, and folded part of its rows twice.
Evidence: On 2.06 million measurements the state was scanned, joined and ranked anew for the sample, two trials and the fold. Two writes raced to fill the cache of averages, so 116 MB of shuffle were read for 108 written.
Fix: The stored averages are kept for the batch, and the state write fills the cache of new ones before other readers start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1320 -> 972 s, shuffle 1.09 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 16.97 -> 14.89 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4864 -> 3546 s, shuffle 6.52 -> 6.33 GB, spill 5.61 -> 4.51 GB, read 101.40 -> 88.78 GB, longest task 65 -> 56 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1068 -> 893 s, shuffle 1.05 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 13.72 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -75,9 +75,13 @@ class MicroBatch:
         """Add counters to those that :meth:`finish` logs and keeps in the checkpoint."""
         self._counters.update(values)
 
+    def await_writes(self) -> None:
+        """Wait for the writes begun so far, and so for the caches that they fill."""
+        self._writes.results()
+
     def finish(self) -> None:
         """Wait for the batch's writes and record its counters. A failed write fails the batch."""
-        self._writes.results()
+        self.await_writes()
         if self._counters:
             self.remember("counters", self._counters)
             log.info("%s, batch %d: %s", self._folder.path, self.number, self._counters)

@@ -27,6 +27,9 @@ def continue_averages(
     """
     state = KeyedState(batch, "averages", NEIGHBORHOOD)
     seeds = state.read(measurements.select(*NEIGHBORHOOD, "raw_value").schema, measurements)
+    if batch.number:
+        # The search for busy keys, the trials of their slices and the fold all read them.
+        seeds = batch.cache(seeds)
     rows = measurements.withColumn("is_new", F.lit(True)).unionByName(
         seeds.withColumn("is_new", F.lit(False)), allowMissingColumns=True
     )
@@ -34,6 +37,8 @@ def continue_averages(
     averaged = batch.cache(with_deviation(rows, rule, order))
     last_average = F.max_by("average", F.struct(*order)).alias("raw_value")
     state.write(averaged.groupBy(*NEIGHBORHOOD).agg(last_average))
+    # A reader that started beside this write would fold the rows again on other executors.
+    batch.await_writes()
     return averaged.where("is_new").drop("is_new")
 
 

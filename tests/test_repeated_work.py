@@ -4,6 +4,7 @@ from rillwatch import schemas
 from rillwatch.jobs import alerting, enrichment
 from rillwatch.operators import followups
 from rillwatch.operators.messages import MEASUREMENT
+from rillwatch.streaming.state import KeyedState
 from tests.support.data import assert_same_rows, at, millis, rows_of
 from tests.support.deployments import packet, update
 from tests.support.tasks import tallied
@@ -89,3 +90,23 @@ def test_enrichment_reads_packets_and_updates_once(site):
     ]
     assert [site.total("enrichment", verdict) for verdict in ("passed", "rejected")] == [2, 3]
     assert rows_read(queries) == site.sent
+
+
+def test_stored_averages_are_looked_up_once_a_batch(site, monkeypatch):
+    def untyped(seconds, value, sensor_id="a"):
+        return seconds, sensor_id, at(seconds), value, None, None, None, 1.0, 1
+
+    job = (alerting.start_moving_averages, "measurements", "averages")
+    site.log("measurements", schemas.MEASUREMENTS, measured(0, 10.0), untyped(0, 50.0))
+    site.log("measurements", schemas.MEASUREMENTS, untyped(100, 60.0))
+    site.process(*job)
+
+    tally, read = site.spark.sparkContext.accumulator(0), KeyedState.read
+    monkeypatch.setattr(KeyedState, "read", lambda *arguments: tallied(read(*arguments), tally))
+    repeated, nameless = measured(110, 20.0), untyped(300, 0.0, sensor_id=None)
+    site.log("measurements", schemas.MEASUREMENTS, repeated, repeated, nameless)
+    site.process(*job)
+
+    averages = site.read("averages").sort("seq").collect()
+    assert [row.average for row in averages] == [10.0, 50.0, 51.0, 11.0, 11.9]
+    assert tally.value == 2
