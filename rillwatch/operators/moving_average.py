stream_ewma: sort a busy neighbourhood once for all of its trials

Symptom: Every search for the exact start of a busy key's slices scanned the whole input again, and shuffled and sorted that key anew.
Evidence: In a batch of 1.0 million measurements, the second trial scanned all 1,026,853 rows to fold 41,170 of them.
Fix: The first trial keeps the sorted values of the keys that were cut, and later trials filter those. They are released when the starts are known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1320 -> 972 s, shuffle 1.09 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 16.97 -> 14.89 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4864 -> 3546 s, shuffle 6.52 -> 6.33 GB, spill 5.61 -> 4.51 GB, read 101.40 -> 88.78 GB, longest task 65 -> 56 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1068 -> 893 s, shuffle 1.05 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 13.72 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rillwatch.operators.ordering import SLICE, OrderedRows, in_order
+from rillwatch.sources.caching import cached
 
 # After this many times 1 / weight rows, an average's start has faded below double precision. Slices
 # are at least that long, so a first trial ends within a few bits of the truth.
@@ -128,22 +129,24 @@ def _slice_starts(ordered: OrderedRows, value: str, weights: dict) -> DataFrame:
     """The exact average that each slice takes over. What is collected is bounded by the cuts."""
     key = F.to_json(F.struct(*ordered.keys)).alias("_key")
     narrow = ordered.rows_in_slices.select(SLICE, *ordered.keys, *ordered.order, value)
+    arranged = narrow.repartition(SLICE).sortWithinPartitions(SLICE, *ordered.order)
     slices: dict[tuple[int, str], _Slice] = {}
-    unsettled, guesses = narrow, {}
-    while True:
-        arranged = unsettled.repartition(SLICE).sortWithinPartitions(SLICE, *ordered.order)
-        attempt = partial(_try_starts, guesses=guesses, weights=weights)
-        trials = arranged.select(SLICE, key, value).mapInArrow(attempt, from_arrow_schema(_TRIALS))
-        for trial in trials.toArrow().to_pylist():
-            starts, ends = trial["starts"], trial["ends"]
-            new = _Slice(trial["key"], trial["rows"], starts[0])
-            known = slices.setdefault((trial["slice"], trial["name"]), new)
-            known.latest_trial = (starts[0], ends[0])
-            known.ends.update(zip(map(float.hex, starts), ends))
-        guesses, open_slices = _chain(slices, weights)
-        if not open_slices:
-            break
-        unsettled = narrow.where(f"{SLICE} IN ({', '.join(map(str, open_slices))})")
+    # Only the first pass reads the input. The others find the large keys' values already sorted.
+    with cached(arranged.select(SLICE, key, value)) as values:
+        unsettled, guesses = values, {}
+        while True:
+            attempt = partial(_try_starts, guesses=guesses, weights=weights)
+            trials = unsettled.mapInArrow(attempt, from_arrow_schema(_TRIALS))
+            for trial in trials.toArrow().to_pylist():
+                starts, ends = trial["starts"], trial["ends"]
+                new = _Slice(trial["key"], trial["rows"], starts[0])
+                known = slices.setdefault((trial["slice"], trial["name"]), new)
+                known.latest_trial = (starts[0], ends[0])
+                known.ends.update(zip(map(float.hex, starts), ends))
+            guesses, open_slices = _chain(slices, weights)
+            if not open_slices:
+                break
+            unsettled = values.where(f"{SLICE} IN ({', '.join(map(str, open_slices))})")
 
     numbers = sorted({number for number, _ in slices})
     starts = {name: pa.array([guesses[n, name] for n in numbers], pa.float64()) for name in weights}

@@ -1,9 +1,12 @@
 """Live jobs read a batch once and reuse what they compute. All records here are made up."""
 
+from itertools import accumulate
+
 from rillwatch import schemas
 from rillwatch.jobs import alerting, enrichment
 from rillwatch.operators import followups
 from rillwatch.operators.messages import MEASUREMENT
+from rillwatch.operators.moving_average import with_moving_averages
 from rillwatch.streaming.state import KeyedState
 from tests.support.data import assert_same_rows, at, millis, rows_of
 from tests.support.deployments import packet, update
@@ -110,3 +113,15 @@ def test_stored_averages_are_looked_up_once_a_batch(site, monkeypatch):
     averages = site.read("averages").sort("seq").collect()
     assert [row.average for row in averages] == [10.0, 50.0, 51.0, 11.0, 11.9]
     assert tally.value == 2
+
+
+def test_all_trials_of_a_large_null_key_share_one_pass_over_the_input(spark, small_slices):
+    tally = spark.sparkContext.accumulator(0)
+    rows = spark.range(4_000).selectExpr("id", "string(null) key", "double(id % 7) x")
+    averaged = with_moving_averages(tallied(rows, tally), ["key"], ["id"], "x", {"average": 0.1})
+
+    table = averaged.toArrow().sort_by("id")
+    expected = accumulate(table["x"].to_pylist(), lambda mean, x: mean + (x - mean) * 0.1)
+    assert table["average"].to_pylist() == list(expected)
+    # One pass finds the large key, one serves its trials, and one is the fold.
+    assert tally.value == 3 * len(table)
